@@ -30,10 +30,20 @@ def level_drops(progress: DataFrame) -> DataFrame:
     return with_previous_level(monthly_levels(progress)).where("lvs < prev_lvs")
 
 
+def active_cohort(progress: DataFrame, month: date) -> DataFrame:
+    """The monthly levels, up to a month, of the students who have a level then in any subject."""
+    active = graded(progress.where(in_month(month)))
+    return present_in(monthly_levels(progress.where(up_to_month(month))), active, STUDENT_KEY)
+
+
 def active_level_drops(progress: DataFrame, month: date) -> DataFrame:
-    """The drops, up to a month, of the students who have a level in that month in any subject."""
+    """The drops in the history of a month's active cohort.
+
+    Drops are far fewer than monthly levels, so they are found first and joined second.
+    """
     drops = level_drops(progress.where(up_to_month(month))).drop("prev_month")
-    return present_in(drops, graded(progress.where(in_month(month))), STUDENT_KEY)
+    active = graded(progress.where(in_month(month))).select(*STUDENT_KEY).distinct()
+    return join_on(drops, active, STUDENT_KEY)
 
 
 def spike_suspects(progress: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ two-digit years here rather than in a parser setting, and turns impossible dates
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import ColumnLike, strip
+from rollbook.functions.text import ColumnLike, extract, strip
 
 MONTH_NAMES = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 # Day zero of spreadsheet date serials.
@@ -47,7 +47,7 @@ def parse_date(text: ColumnLike) -> Column:
 
 def parse_iso_date(text: ColumnLike) -> Column:
     """The date in `YYYY-MM-DD`, which may be padded."""
-    return F.regexp_extract(strip(text), rf"\A{_ISO_DATE}\z", 0).try_cast("date")
+    return extract(strip(text), rf"\A({_ISO_DATE})\z").try_cast("date")
 
 
 def tidy_date_text(text: ColumnLike) -> Column:
@@ -59,7 +59,7 @@ def lenient_dates(text: ColumnLike) -> dict[str, Column]:
     """Further readings of tidied text, by name of the shape. At most one of them is not null."""
     name = F.regexp_extract(text, "[A-Za-z]{3}", 0)
     number = F.find_in_set(F.upper(name), F.lit(",".join(MONTH_NAMES))).cast("string")
-    serial = F.regexp_extract(text, r"\A\d{5}\z", 0).try_cast("int")
+    serial = extract(text, r"\A(\d{5})\z").try_cast("int")
     return {
         "spacing": parse_date(text),
         "with_time": _rewrite(text, _WITH_TIME).try_cast("date"),

@@ -1,16 +1,15 @@
 """Reading integers from text. Bad text gives null, whatever the session's ANSI mode."""
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from rollbook.functions.text import ColumnLike, strip
+from rollbook.functions.text import ColumnLike, extract, strip
 
 
 def parse_integer(text: ColumnLike) -> Column:
     """An optionally signed run of digits that fits 64 bits."""
-    return F.regexp_extract(strip(text), r"\A[+-]?[0-9]+\z", 0).try_cast("bigint")
+    return extract(strip(text), r"\A([+-]?[0-9]+)\z").try_cast("bigint")
 
 
 def coerce_integer(text: ColumnLike) -> Column:
     """An integer, also where a spreadsheet wrote it as `12.0`. Fractions give null."""
-    return F.regexp_extract(strip(text), r"\A([+-]?[0-9]{1,18})(?:\.0*)?\z", 1).try_cast("bigint")
+    return extract(strip(text), r"\A([+-]?[0-9]{1,18})(?:\.0*)?\z").try_cast("bigint")

@@ -77,6 +77,15 @@ def phone_contact(tel: ColumnLike) -> Column:
     return F.when(F.length(digits) >= 10, F.substring(digits, -10, 10))
 
 
+def extract(text: ColumnLike, pattern: str) -> Column:
+    """The pattern's first group, or null without a match.
+
+    `regexp_extract` gives the empty text instead, and a cast that fails on it is twenty times
+    slower than one that succeeds.
+    """
+    return F.when(F.rlike(text, F.lit(pattern)), F.regexp_extract(text, pattern, 1))
+
+
 def look_up(key: ColumnLike, mapping: Mapping[str, str | int]) -> Column:
     """The value that a small, fixed mapping gives for the key, or null."""
     entries = F.create_map(*(F.lit(part) for entry in mapping.items() for part in entry))

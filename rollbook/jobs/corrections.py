@@ -1,5 +1,7 @@
 """Applying a log of level corrections to the archive or to raw report files."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from rollbook.operators.corrections import ACTIVE, Matches, flagged, missing_files
@@ -12,6 +14,13 @@ from rollbook.sinks.exports import export_all, side_by_side
 from rollbook.sinks.named_files import write_named_files
 
 
+class Corrected(NamedTuple):
+    """The rows that a run corrects, and its counts and audit lists by name."""
+
+    rows: DataFrame
+    audits: dict[str, DataFrame]
+
+
 def _audit_lists(
     matches: Matches, log: DataFrame, entries: DataFrame, files: DataFrame, dry_run: bool
 ) -> dict[str, DataFrame]:
@@ -29,7 +38,7 @@ def correct_archive(
     output: str,
     flag_value: str | None = ACTIVE,
     dry_run: bool = False,
-) -> tuple[DataFrame, dict[str, DataFrame]]:
+) -> Corrected:
     """Apply the entries flagged `flag_value`, or all for None, and revise the changed reports.
 
     Returns the corrected rows and the audit lists, which are also exported under `output`.
@@ -47,7 +56,7 @@ def correct_archive(
 
     if not dry_run:
         side_by_side(log.sparkSession, revise_changed_reports, lambda: export_all(output, **audits))
-    return matches.apply_to(rows), audits
+    return Corrected(matches.apply_to(rows), audits)
 
 
 def correct_files(
@@ -57,7 +66,7 @@ def correct_files(
     flag_value: str | None = ACTIVE,
     dry_run: bool = False,
     level_header: str = LEVEL_HEADER,
-) -> tuple[DataFrame, dict[str, DataFrame]]:
+) -> Corrected:
     """Like `correct_archive`, for raw CSV reports. Each changed file is rewritten at its `path`.
 
     Returns the edits and the audit lists. These include the `unusable_files`, and are exported
@@ -71,4 +80,4 @@ def correct_files(
     if not dry_run:
         export_all(output, **audits)
         write_named_files(edits.changed_files().select("path", "row_no", "text"))
-    return edits.edits(), audits
+    return Corrected(edits.edits(), audits)

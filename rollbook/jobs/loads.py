@@ -23,6 +23,7 @@ from rollbook.operators.ordering import number_rows
 from rollbook.schemas import PROGRESS, PROGRESS_KEY, STUDENT_KEY, STUDENTS
 from rollbook.sinks.database import DatabaseTable
 from rollbook.sinks.exports import export_all, report_counts, side_by_side
+from rollbook.sinks.folders import Folder
 from rollbook.sinks.tables import Table, save_table
 from rollbook.sources.batches import BatchFiles, with_batch_headers
 from rollbook.workspace import materialize
@@ -199,11 +200,12 @@ def bulk_append(
     return added
 
 
-def save_key_summary(progress: DataFrame, path: str) -> DataFrame:
-    """Save a compact summary of the stored progress keys, and return it as saved."""
-    return save_table(summarize_keys(progress, PROGRESS_KEY), path)
+def save_key_summary(progress: DataFrame, path: str) -> None:
+    """Save a compact summary of the stored progress keys, in place of an earlier one."""
+    save_table(summarize_keys(progress, PROGRESS_KEY), path)
 
 
-def screen_batch(batch: DataFrame, summary: DataFrame) -> DataFrame:
+def screen_batch(batch: DataFrame, path: str) -> DataFrame:
     """Mark the batch rows that may be stored already, reading only a saved key summary."""
+    summary = batch.sparkSession.read.parquet(Folder(batch.sparkSession, path).path)
     return screen(batch, summary, PROGRESS_KEY)

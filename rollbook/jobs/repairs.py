@@ -18,16 +18,14 @@ def _store_changes(progress: Table, whole_months: DataFrame, changed: str) -> in
     return sum(changes.values())
 
 
-def patch_worksheet_numbers(
-    patch: DataFrame, progress: Table, output: str, apply: bool = False
-) -> DataFrame:
-    """Preview a patch of worksheet numbers, returning its counts, or `apply` it.
+def preview_patch(patch: DataFrame, progress: Table) -> DataFrame:
+    """Count what a patch of worksheet numbers would change, reading only the patch's months."""
+    return repairs.preview_patch(progress.read(progress.count_by_month(patch)), patch)
 
-    Applying reports `patch` and returns the whole table, with `patched` on the changed rows.
-    """
+
+def apply_patch(patch: DataFrame, progress: Table, output: str) -> DataFrame:
+    """Patch worksheet numbers and report `patch`. Returns the table with `patched` rows marked."""
     months = progress.count_by_month(patch)
-    if not apply:
-        return repairs.preview_patch(progress.read(months), patch)
     patched = materialize(repairs.patch_numbers(progress.read(months), patch))
     updated = _store_changes(progress, patched, "patched")
     report_counts(patch.sparkSession, output, "patch", {"updated": updated})

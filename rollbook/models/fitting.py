@@ -9,6 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.text import extract
 from rollbook.workspace import materialize
 
 WORKSHEETS_PER_LEVEL = 120
@@ -19,7 +20,7 @@ _TAG_BUCKETS = 512
 
 def worksheet_fraction(wks_no: str = "wks_no") -> Column:
     """How far through its level a number like `46P` is, from 0 to 1. Null without digits."""
-    number = F.regexp_extract(wks_no, r"\A\s*(\d{1,3})(?!\d)", 1).try_cast("int")
+    number = extract(wks_no, r"\A\s*(\d{1,3})(?!\d)").try_cast("int")
     return F.when(number <= WORKSHEETS_PER_LEVEL, number / WORKSHEETS_PER_LEVEL)
 
 

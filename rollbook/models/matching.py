@@ -97,7 +97,7 @@ def exact_counts(at_least: np.ndarray) -> np.ndarray:
 
 
 def match_chances(counts: np.ndarray) -> np.ndarray:
-    """Each pattern's chance of being one child. Agreeing on more fields never lowers it."""
+    """Each pattern's chance of being one child, capped by that of any fuller agreement."""
     agreement = _FIRST_GUESS
     close = counts[_AGREES.sum(axis=1) >= 3].sum()
     sizes = np.array([close / 2, close / 2, counts.sum() - close]) + 1
@@ -112,7 +112,7 @@ def match_chances(counts: np.ndarray) -> np.ndarray:
             break
     chances = membership[:, 0]
     for agrees in _AGREES.T.astype(bool):
-        chances[agrees] = np.maximum(chances[agrees], chances[~agrees])
+        chances[~agrees] = np.minimum(chances[~agrees], chances[agrees])
     return chances
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.file_names import file_key
 from rollbook.functions.text import ColumnLike, normalize, or_empty, subject_initial
-from rollbook.operators.keys import absent_from, join_on, present_in
+from rollbook.operators.keys import absent_from, join_on
 from rollbook.operators.ordering import with_previous
 from rollbook.workspace import write_through
 
@@ -30,8 +30,8 @@ def with_file_key(rows: DataFrame) -> DataFrame:
 
 def addressed(rows: DataFrame, entries: DataFrame) -> DataFrame:
     """The report rows or files that some entry addresses, with their file_key."""
-    named = with_file_key(entries).where("file_key IS NOT NULL")
-    return present_in(with_file_key(rows), named, FILE_ADDRESS)
+    named = with_file_key(entries).select(*FILE_ADDRESS).dropna().distinct()
+    return join_on(with_file_key(rows), named, FILE_ADDRESS)
 
 
 def name_forms(first_name: ColumnLike, last_name: ColumnLike) -> Column:

@@ -12,9 +12,12 @@ from rollbook.operators.ordering import ascending
 
 def dated(report_rows: DataFrame) -> DataFrame:
     """The archived rows whose file name gives a month, with that month as report_month."""
-    # Exploding zero or one month drops undated rows without reading each name a second time.
-    month = F.array_compact(F.array(file_month("file_name")))
-    return report_rows.withColumn("report_month", F.explode(month))
+    return (
+        report_rows.withColumn("report_month", file_month("file_name"))
+        # Spark pushes no filter below an explode, and so does not parse each name a second time.
+        .withColumn("report_month", F.explode(F.array("report_month")))
+        .where("report_month IS NOT NULL")
+    )
 
 
 def level_ordinals(level_codes: DataFrame) -> DataFrame:

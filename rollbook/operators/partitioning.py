@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 _BLOCK_BITS = 12
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
+def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Give every core a share of a scan that is small in bytes but costly to process.
 
     A scan with enough partitions already is left alone, so large inputs are not shuffled.

@@ -6,37 +6,35 @@ from rollbook.analytics import report_quality
 from rollbook.jobs import rebuilds
 from rollbook.operators.history import corrected_facts, reconcile
 from rollbook.plans.inputs import read_tables
-from rollbook.sources.warehouse import read_table
+from rollbook.sources.warehouse import read_report_rows, read_table
 from rollbook.workspace import scratch_folder
 
-_CORRECTED_ARCHIVE = ("report_rows", "level_corrections", "name_fixes", "level_codes")
 
-
-def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "report_rows")
+def _rows_and(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_report_rows(spark, data_dir), *read_tables(spark, data_dir, *names)]
 
 
 def rebuild_progress_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level that each student reached in each subject and month, by the corrected archive."""
-    inputs = read_tables(spark, data_dir, *_CORRECTED_ARCHIVE)
+    inputs = _rows_and(spark, data_dir, "level_corrections", "name_fixes", "level_codes")
     return rebuilds.rebuild_progress(*inputs, scratch_folder(spark, "history"))
 
 
 def rebuild_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per student in the archive, with names fixed and dates parsed."""
-    inputs = read_tables(spark, data_dir, "report_rows", "name_fixes")
+    inputs = _rows_and(spark, data_dir, "name_fixes")
     return rebuilds.rebuild_roster(*inputs, scratch_folder(spark, "roster"))
 
 
 def reconcile_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys on which the stored progress table and the corrected archive disagree."""
-    facts = corrected_facts(*read_tables(spark, data_dir, *_CORRECTED_ARCHIVE))
-    return reconcile(facts, read_table(spark, data_dir, "stored_progress"))
+    inputs = _rows_and(spark, data_dir, "level_corrections", "name_fixes", "level_codes")
+    return reconcile(corrected_facts(*inputs), read_table(spark, data_dir, "stored_progress"))
 
 
 def export_ordered_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the archive's facts as CSV in one total order, and return them with their line."""
-    inputs = read_tables(spark, data_dir, "report_rows", "level_codes")
+    inputs = _rows_and(spark, data_dir, "level_codes")
     return rebuilds.export_progress(*inputs, scratch_folder(spark, "export"))
 
 
@@ -49,12 +47,13 @@ def rejected_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's addresses and phone numbers with the months in which they held."""
-    return rebuilds.keep_contact_history(_rows(spark, data_dir), scratch_folder(spark, "contacts"))
+    rows = read_report_rows(spark, data_dir)
+    return rebuilds.keep_contact_history(rows, scratch_folder(spark, "contacts"))
 
 
 def subject_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows whose declared subject contradicts their level, and whether a row is lost to it."""
-    return report_quality.subject_mismatches(_rows(spark, data_dir))
+    return report_quality.subject_mismatches(read_report_rows(spark, data_dir))
 
 
 def unknown_level_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,29 +64,29 @@ def unknown_level_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_unparsed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The birth and enrollment dates that the loader reads as null, recovered where possible."""
-    return report_quality.recover_dates(_rows(spark, data_dir))
+    return report_quality.recover_dates(read_report_rows(spark, data_dir))
 
 
 def report_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived report's blank fields and repeated lines."""
-    return report_quality.quality_profile(_rows(spark, data_dir))
+    return report_quality.quality_profile(read_report_rows(spark, data_dir))
 
 
 def missing_monthly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months for which a center's report is missing from the archive."""
-    return report_quality.missing_months(_rows(spark, data_dir))
+    return report_quality.missing_months(read_table(spark, data_dir, "report_rows"))
 
 
 def resent_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The levels and worksheet numbers that changed when a report was sent again."""
-    return report_quality.resent_changes(_rows(spark, data_dir))
+    return report_quality.resent_changes(read_report_rows(spark, data_dir))
 
 
 def near_duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of archived reports that have most of their lines in common."""
-    return report_quality.near_duplicate_reports(_rows(spark, data_dir))
+    return report_quality.near_duplicate_reports(read_report_rows(spark, data_dir))
 
 
 def approx_shared_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The emails and phone numbers that are on so many rows that they must be placeholders."""
-    return report_quality.shared_contacts(_rows(spark, data_dir))
+    return report_quality.shared_contacts(read_report_rows(spark, data_dir))

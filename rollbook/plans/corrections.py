@@ -5,25 +5,26 @@ from pyspark.sql import functions as F
 
 from rollbook.analytics.report_quality import correction_effect
 from rollbook.jobs.corrections import correct_archive, correct_files
-from rollbook.operators.corrections import Matches, flagged, missing_files
+from rollbook.operators.corrections import Matches, flagged, missing_files, routed
 from rollbook.operators.names import fix_names, resolve_fix_chains, with_full_name
 from rollbook.plans.inputs import read_tables
 from rollbook.schemas import REPORT_KEY
 from rollbook.sinks.archive import ReportArchive
 from rollbook.sinks.folders import Folder
 from rollbook.sinks.named_files import path_below
+from rollbook.sources.warehouse import read_report_rows, read_table
 from rollbook.workspace import scratch_folder
 
 
 def _log_and_rows(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_tables(spark, data_dir, "level_corrections", "report_rows")
+    return [read_table(spark, data_dir, "level_corrections"), read_report_rows(spark, data_dir)]
 
 
 def correct_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the active corrections to the archive, and return each row's level before and after."""
     log, rows = _log_and_rows(spark, data_dir)
     output = scratch_folder(spark, "corrections")
-    corrected, _ = correct_archive(log, ReportArchive(rows, f"{output}/revisions"), output)
+    corrected = correct_archive(log, ReportArchive(rows, f"{output}/revisions"), output).rows
     return corrected.select("row_id", *REPORT_KEY, "old_level", "wks_level", "applied_seq")
 
 
@@ -34,8 +35,7 @@ def correct_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = Folder(spark, f"{output}/reports").uri()
     # Nothing keeps two rows of the table from having one name, so the id is part of the path.
     path = path_below(folder, files.center, F.expr("string(file_id)"), files.file_name)
-    edits, _ = correct_files(log, files.withColumn("path", path), output)
-    return edits
+    return correct_files(log, files.withColumn("path", path), output).rows
 
 
 def correction_trail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +49,12 @@ def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return Matches.in_archive(flagged(log), rows).audit(log)
 
 
+def route_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived report that each active correction addresses, however it spells the name."""
+    log, rows = read_tables(spark, data_dir, "level_corrections", "report_rows")
+    return routed(flagged(log), rows).select("seq", "center", "file_name", "report_file")
+
+
 def missing_correction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active corrections that name no file, or one that their center does not have."""
     log, rows, files = read_tables(
@@ -72,8 +78,8 @@ def ambiguous_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correction_effect_on_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many level drops the active corrections resolve and introduce at each center."""
-    names = ("report_rows", "level_corrections", "level_codes")
-    return correction_effect(*read_tables(spark, data_dir, *names))
+    log, rows = _log_and_rows(spark, data_dir)
+    return correction_effect(rows, log, read_table(spark, data_dir, "level_codes"))
 
 
 def apply_name_fixes(spark: SparkSession, data_dir: str) -> DataFrame:

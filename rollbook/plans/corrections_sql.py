@@ -65,14 +65,19 @@ FROM entries ANTI JOIN known USING (center, wanted)
 WHERE wanted IS NOT NULL GROUP BY center, wanted
 """
 
-UNMATCHED_CORRECTIONS = f"""
-SELECT seq, c.center, min(r.file_name) AS report_file, student_name, subject
+ROUTE_CORRECTIONS = f"""
+SELECT seq, c.center, c.file_name, min(r.file_name) AS report_file
 FROM {ACTIVE} c JOIN report_rows r
     ON c.center = r.center AND {file_key("c.file_name")} = {file_key("r.file_name")}
-WHERE seq NOT IN (SELECT seq FROM {matches(ACTIVE)})
 GROUP BY ALL
 """
 
+UNMATCHED_CORRECTIONS = f"""
+SELECT seq, center, report_file, student_name, subject
+FROM ({ROUTE_CORRECTIONS}) JOIN level_corrections USING (seq, center)
+WHERE seq NOT IN (SELECT seq FROM {matches(ACTIVE)})
+"""
+
 AMBIGUOUS_CORRECTIONS = f"""
 SELECT seq, c.center, min(m.file_name) AS report_file, student_name, subject,
     count(*) AS matched_rows

@@ -11,33 +11,34 @@ from rollbook.operators.cleaning import REQUIRED_ROLES, CleanedReports
 from rollbook.operators.headers import header_roles
 from rollbook.plans.inputs import TARGET_MONTH, read_tables
 from rollbook.schemas import REPORT_KEY
-from rollbook.sources.reports import ReportScan, scan_csv_reports, scan_workbooks
+from rollbook.sources.reports import scan_csv_headers, scan_csv_reports, scan_workbooks
 from rollbook.sources.warehouse import read_table
 from rollbook.workspace import scratch_folder
 
 
-def _csv_reports(spark: SparkSession, data_dir: str) -> ReportScan:
-    return scan_csv_reports(read_table(spark, data_dir, "report_files"))
+def _report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "report_files")
 
 
 def report_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every CSV report, numbered, verbatim, and tagged with file and center."""
-    return _csv_reports(spark, data_dir).tagged_records()
+    return scan_csv_reports(_report_files(spark, data_dir)).tagged_records()
 
 
 def report_header_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each column of each CSV report holds, and whether only its position says so."""
-    return header_roles(_csv_reports(spark, data_dir).records)
+    return header_roles(scan_csv_headers(_report_files(spark, data_dir)).records)
 
 
 def skipped_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report files that the progress build or the roster build leaves out, and why."""
-    return CleanedReports(_csv_reports(spark, data_dir)).skipped_files(*REQUIRED_ROLES)
+    headers = scan_csv_headers(_report_files(spark, data_dir))
+    return CleanedReports(headers).skipped_files(*REQUIRED_ROLES)
 
 
 def footer_cut_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each report's footer is cut off, and how many full rows are lost with it."""
-    return CleanedReports(_csv_reports(spark, data_dir)).footer_cuts()
+    return CleanedReports(scan_csv_reports(_report_files(spark, data_dir))).footer_cuts()
 
 
 def report_file_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +68,7 @@ def workbooks_without_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV reports' rows with headers repaired, doubled columns merged and footers cut."""
-    files = read_table(spark, data_dir, "report_files")
-    return intake.clean_reports(files, scratch_folder(spark, "clean"))
+    return intake.clean_reports(_report_files(spark, data_dir), scratch_folder(spark, "clean"))
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +85,7 @@ def build_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per student in the CSV reports, with the first known value of each detail."""
-    files = read_table(spark, data_dir, "report_files")
-    return intake.build_roster(files, scratch_folder(spark, "roster"))
+    return intake.build_roster(_report_files(spark, data_dir), scratch_folder(spark, "roster"))
 
 
 def prepare_progress_batch(

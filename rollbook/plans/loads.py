@@ -55,6 +55,36 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.preview_loads(*read_tables(spark, data_dir, *names))
 
 
+def dedupe_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one row of the roster batch that counts for each student."""
+    return loading.first_student_rows(read_table(spark, data_dir, "student_batch")).drop("batch_at")
+
+
+def best_progress_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one row of the progress batch that counts for each key."""
+    batch = read_table(spark, data_dir, "progress_batch")
+    return loading.best_progress_rows(batch).drop("batch_at")
+
+
+def new_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the roster load would add, with the ids that they would get."""
+    batch, roster = read_tables(spark, data_dir, "student_batch", "stored_students")
+    return loading.new_students(batch.drop("batch_at"), roster)
+
+
+def new_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the progress load would add."""
+    batch, stored = read_tables(spark, data_dir, "progress_batch", "stored_progress")
+    return loading.new_progress(batch, stored).drop("batch_at", "student_id")
+
+
+def link_student_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows that the next load will link, which is all it changes in them, with the id."""
+    stored, roster = read_tables(spark, data_dir, "stored_progress", "stored_students")
+    linked = loading.linkable(stored, loading.roster_ids(roster))
+    return linked.drop("student_id").withColumnRenamed("roster_id", "student_id")
+
+
 def progress_batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the load inserts or skips each progress batch row, and if a skipped one differs."""
     batch, stored = read_tables(spark, data_dir, "progress_batch", "stored_progress")
@@ -70,7 +100,8 @@ def unrostered_students(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_new_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which progress batch rows may be stored already, going by a saved summary of the keys."""
     batch, stored = read_tables(spark, data_dir, "progress_batch", "stored_progress")
-    summary = loads.save_key_summary(stored, scratch_folder(spark, "key-summary"))
+    summary = scratch_folder(spark, "key-summary")
+    loads.save_key_summary(stored, summary)
     return loads.screen_batch(batch, summary).select("row_id", "maybe_stored")
 
 

@@ -49,6 +49,25 @@ SELECT *, after_dedupe - inserted AS skipped FROM (
         (SELECT count(*) FROM {_UNLINKED_TABLE} p WHERE student_id IS NULL AND {_ON_ROSTER}))
 """
 
+DEDUPE_STUDENTS = f"SELECT * EXCLUDE (batch_at) FROM {_FIRST_STUDENTS}"
+
+BEST_PROGRESS_ROW = f"SELECT * EXCLUDE (batch_at) FROM {_BEST_PROGRESS}"
+
+NEW_STUDENTS = f"""
+SELECT * EXCLUDE (batch_at), {PARSED_DATES}, row_number() OVER (ORDER BY row_id)
+    + (SELECT coalesce(max(student_id), 0) FROM stored_students) AS student_id
+FROM {_NEW_STUDENTS}
+"""
+
+NEW_PROGRESS = f"SELECT * EXCLUDE (batch_at) FROM {_NEW_PROGRESS}"
+
+LINK_STUDENT_ID = f"""
+SELECT p.* REPLACE (s.student_id::VARCHAR AS student_id)
+FROM stored_progress p
+JOIN {first_rows("stored_students", STUDENT, "student_id")} s ON {same("p", "s", STUDENT)}
+WHERE p.student_id IS NULL
+"""
+
 PROGRESS_BATCH_OUTCOMES = f"""
 SELECT b.row_id, w.row_id AS winner_id, CASE
     WHEN b.row_id != w.row_id THEN 'lost_in_batch'

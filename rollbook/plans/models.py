@@ -8,7 +8,7 @@ from rollbook.jobs.reports import redate_reports
 from rollbook.models import dropout, levels, matching, reports
 from rollbook.plans.inputs import read_tables
 from rollbook.sources.reports import scan_csv_reports
-from rollbook.sources.warehouse import read_table
+from rollbook.sources.warehouse import read_report_rows, read_table
 from rollbook.workspace import scratch_folder
 
 _FIRST_SCORED_REPORTS = date(2025, 11, 1)
@@ -50,8 +50,8 @@ def suspect_level_model(
     spark: SparkSession, data_dir: str, scored_from: date = date(2025, 1, 1)
 ) -> DataFrame:
     """How likely each newer report row's level is wrong, learned from earlier corrections."""
-    tables = read_tables(spark, data_dir, "report_rows", "level_corrections", "level_codes")
-    return reports.suspect_levels(*tables, scored_from)
+    tables = read_tables(spark, data_dir, "level_corrections", "level_codes")
+    return reports.suspect_levels(read_report_rows(spark, data_dir), *tables, scored_from)
 
 
 def column_role_model(
@@ -79,5 +79,5 @@ def student_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_report_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived report's true month, beside the one in its name; redated rows are written."""
-    tables = read_tables(spark, data_dir, "report_rows", "level_codes")
-    return redate_reports(*tables, scratch_folder(spark, "report-months"))
+    rows, level_codes = read_report_rows(spark, data_dir), read_table(spark, data_dir, "level_codes")
+    return redate_reports(rows, level_codes, scratch_folder(spark, "report-months"))

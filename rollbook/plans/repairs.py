@@ -20,8 +20,7 @@ def patch_worksheet_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The progress table after its worksheet numbers are patched from the batch."""
     output = scratch_folder(spark, "patch")
     patch = read_table(spark, data_dir, "progress_batch")
-    progress = working_progress(spark, data_dir, output)
-    return repairs.patch_worksheet_numbers(patch, progress, output, apply=True)
+    return repairs.apply_patch(patch, working_progress(spark, data_dir, output), output)
 
 
 def merge_progress_batch(spark: SparkSession, data_dir: str) -> DataFrame:

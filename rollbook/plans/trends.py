@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.analytics import centers, enrollment, levels
 from rollbook.jobs.reports import export_level_drops
 from rollbook.plans.inputs import REPORT_MONTH
-from rollbook.sources.warehouse import read_table
+from rollbook.sources.warehouse import read_report_rows, read_table
 from rollbook.workspace import scratch_folder
 
 
@@ -24,6 +24,11 @@ def level_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.level_drops(_progress(spark, data_dir))
 
 
+def active_cohort(spark: SparkSession, data_dir: str, month: date = REPORT_MONTH) -> DataFrame:
+    """The level history, month by month, of the students who are active in a month."""
+    return levels.active_cohort(_progress(spark, data_dir), month)
+
+
 def active_level_drops(spark: SparkSession, data_dir: str, month: date = REPORT_MONTH) -> DataFrame:
     """Export and return every fall in level of the students who are active in a month."""
     return export_level_drops(_progress(spark, data_dir), month, scratch_folder(spark, "drops"))
@@ -101,7 +106,7 @@ def center_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def absence_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students reported absent for two or more months running, and whether they came back."""
-    return enrollment.absence_streaks(read_table(spark, data_dir, "report_rows"))
+    return enrollment.absence_streaks(read_report_rows(spark, data_dir))
 
 
 def approx_active_students(spark: SparkSession, data_dir: str) -> DataFrame:

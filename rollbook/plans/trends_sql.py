@@ -1,6 +1,17 @@
 """The trend queries that SQL can state, for DuckDB."""
 
-from rollbook.plans.sql_terms import KEY, PEOPLE, PERSON, STEPS, STUDENT, TRACK, code, fold, month, same
+from rollbook.plans.sql_terms import (
+    KEY,
+    PEOPLE,
+    PERSON,
+    STEPS,
+    STUDENT,
+    TRACK,
+    code,
+    fold,
+    month,
+    same,
+)
 
 _REPORT_MONTH = "DATE '2025-12-01'"
 _ATTENDED = f"""(SELECT DISTINCT {STUDENT}, center, {month("progress_date")} AS attended
@@ -16,11 +27,12 @@ def _latest(subject: str) -> str:
 
 LEVEL_DROPS = f"SELECT {KEY}, lvs, prev_month, prev_lvs FROM {STEPS} WHERE lvs < prev_lvs"
 
-ACTIVE_LEVEL_DROPS = f"""
-SELECT {KEY}, lvs, prev_lvs FROM ({LEVEL_DROPS}) d
-WHERE progress_date <= {_REPORT_MONTH} AND EXISTS (
-    FROM {STEPS} a WHERE a.progress_date = {_REPORT_MONTH} AND {same("a", "d", STUDENT)})
-"""
+_ACTIVE_STEPS = f"""(FROM {STEPS} s WHERE progress_date <= {_REPORT_MONTH} AND EXISTS (
+    FROM {STEPS} a WHERE a.progress_date = {_REPORT_MONTH} AND {same("a", "s", STUDENT)}))"""
+
+ACTIVE_COHORT = f"SELECT {KEY}, lvs FROM {_ACTIVE_STEPS}"
+
+ACTIVE_LEVEL_DROPS = f"SELECT {KEY}, lvs, prev_lvs FROM {_ACTIVE_STEPS} WHERE lvs < prev_lvs"
 
 LEVEL_SPIKE_SUSPECTS = f"""
 SELECT {KEY}, prev_lvs, lvs, next_lvs,

@@ -1,10 +1,11 @@
 """Roster and progress batches as headed CSV files: their formats, checks and typed rows."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType
 
 from rollbook.functions.dates import parse_iso_date
 from rollbook.functions.numbers import coerce_integer, parse_integer
@@ -16,8 +17,9 @@ from rollbook.operators.headers import (
     NUMBER_HEADER,
     PHONE_HEADERS,
 )
+from rollbook.schemas import text_schema
 from rollbook.sources.csv_records import ROW_ID, csv_headers, csv_records, named_fields
-from rollbook.sources.folders import InputRefused, csv_files
+from rollbook.sources.folders import STRICT_CSV, InputRefused, csv_files
 from rollbook.workspace import materialize
 
 # The headers that each kind of batch may have, and the columns they feed.
@@ -205,4 +207,10 @@ def read_batch(spark: SparkSession, path: str, kind: str, aliases: Aliases = Non
     """
     batch = BatchFiles(batch_files(spark, path, kind), aliases)
     batch.require_all_accepted()
-    return batch.staged(kind).selectExpr(f"{ROW_ID} AS row_id", *_columns(kind))
+    return materialize(batch.staged(kind).selectExpr(f"{ROW_ID} AS row_id", *_columns(kind)))
+
+
+def read_by_position(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """Read a headed CSV file whose columns are known by their order, whatever it calls them."""
+    schema = text_schema(names, lvs=LongType(), progress_date=DateType())
+    return spark.read.schema(schema).options(**STRICT_CSV).csv(path)

@@ -63,16 +63,28 @@ def csv_records(files: DataFrame) -> DataFrame:
     )
 
 
+def header_records(files: DataFrame) -> DataFrame:
+    """Just row 0 of `csv_records`, for which nothing else is parsed or shuffled."""
+    return (
+        files.select("file_id", F.expr("0L AS row_no"), _first_line().alias("line"))
+        .where("line != ''")
+        .withColumn("fields", F.transform(raw_fields("line"), _unquote))
+    )
+
+
+def _first_line() -> Column:
+    return F.regexp_extract("csv_text", _RECORD, 0)
+
+
 def csv_headers(files: DataFrame, column_of: Callable[[Column], Column]) -> DataFrame:
     """Replace each file's `csv_text` by its stripped `header` and the `columns` that it feeds.
 
     `column_of` names the column for a header, or gives null. Both arrays are null for a file
     without records.
     """
-    line = F.regexp_extract("csv_text", _RECORD, 0)
     header = F.transform(raw_fields("line"), lambda field: strip(or_empty(_unquote(field))))
     return (
-        files.withColumn("line", line)
+        files.withColumn("line", _first_line())
         .withColumn("header", F.when(F.expr("line != ''"), header))
         .withColumn("columns", F.transform("header", column_of))
         .drop("csv_text", "line")

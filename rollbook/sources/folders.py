@@ -16,6 +16,9 @@ from rollbook.functions.text import look_up
 
 Centers = Mapping[str, str] | None
 
+# Options that make Spark's own reader take standard, headed CSV and fail on a bad record.
+STRICT_CSV = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST"}
+
 
 class InputRefused(ValueError):
     """An input cannot be used as it is. Nothing has been written."""
@@ -43,11 +46,20 @@ def watch_csv_files(
 
 
 def watch_rows(
-    spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    file_format: str = "parquet",
+    max_files: int | None = None,
 ) -> DataFrame:
-    """The rows of the Parquet files that land in a folder, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, **_limit(max_files)).parquet(folder)
+    """The rows of the files that land in a folder, as a stream with a declared schema.
+
+    CSV files must have the schema's columns as their header. A bad one stops the stream.
+    """
+    reader = spark.readStream.format(file_format).schema(schema)
+    if file_format == "csv":
+        reader = reader.options(enforceSchema=False, **STRICT_CSV)
+    return reader.options(recursiveFileLookup=True, **_limit(max_files)).load(folder)
 
 
 def _limit(max_files: int | None) -> dict[str, int]:

@@ -1,5 +1,6 @@
 """Monthly reports, sent as CSV or as workbooks, brought into one shape."""
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -10,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rollbook.functions.file_names import file_month
 from rollbook.operators.partitioning import join_per_file, spread
 from rollbook.sources import xlsx
-from rollbook.sources.csv_records import csv_records
+from rollbook.sources.csv_records import csv_records, header_records
 from rollbook.workspace import materialize
 
 REPORT_SHEET = "S"
@@ -38,13 +39,25 @@ class ReportScan(NamedTuple):
 
 def scan_csv_reports(files: DataFrame, december_fix: bool = True) -> ReportScan:
     """Parse, once, the `csv_text` of the files whose name ends in `.csv`."""
+    scan = _scan_csv(files, csv_records, december_fix)
+    return scan._replace(records=materialize(scan.records))
+
+
+def scan_csv_headers(files: DataFrame, december_fix: bool = True) -> ReportScan:
+    """Like `scan_csv_reports` without the data records, for checks that need only headers."""
+    return _scan_csv(files, header_records, december_fix)
+
+
+def _scan_csv(
+    files: DataFrame, read: Callable[[DataFrame], DataFrame], december_fix: bool
+) -> ReportScan:
     is_csv = F.endswith("file_name", F.lit(".csv"))
     last_value = "array_max(transform(fields, (field, n) -> if(field IS NULL, 0, n + 1)))"
-    records = csv_records(files.where(is_csv)).selectExpr(
+    records = read(files.where(is_csv)).selectExpr(
         "file_id", "row_no", f"slice(fields, 1, {last_value}) AS cells"
     )
     unread = files.where(~is_csv).selectExpr("file_id", "'not_csv' AS reason")
-    return ReportScan(_catalogue(files, december_fix), materialize(records), unread)
+    return ReportScan(_catalogue(files, december_fix), records, unread)
 
 
 def scan_workbooks(

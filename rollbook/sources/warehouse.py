@@ -1,6 +1,9 @@
 """The tables of a warehouse folder, each a Parquet file or folder called `<table>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rollbook.operators.partitioning import spread
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -8,6 +11,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the report archive for work on its text, which takes far longer than reading it."""
+    return spread(read_table(spark, data_dir, "report_rows"), F.expr("row_id div 512"))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table's files as a stream."""
     schema = read_table(spark, data_dir, name).schema

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from rollbook.cli import main
 from rollbook.session import build_session
 from tests.support.warehouse import Warehouse, roughen
 
@@ -66,3 +67,14 @@ def _running(request, spark, warehouse) -> Iterator[dict[object, Future]]:
 def result(_running, query):
     """The result of the test's `query` on its module's `warehouse`, as an Arrow table."""
     return _running[query].result()
+
+
+@pytest.fixture
+def run(spark):
+    """Run a command as the command line would, and check its exit status."""
+
+    def run_command(*arguments, status=0, **options):
+        flags = (f"--{name.replace('_', '-')}={value}" for name, value in options.items())
+        assert main([*arguments, *flags]) == status
+
+    return run_command
