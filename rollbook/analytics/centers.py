@@ -101,7 +101,7 @@ def _fit(cells: DataFrame, factor: str, given: DataFrame, other: str, penalty: f
 def _solve_directly(cells: DataFrame, size: int, penalty: float) -> DataFrame:
     """Eliminate the centers from the normal equations in Spark, and solve the small remainder.
 
-    Each center contributes the outer product of its moves per level, of which it has `size` at most.
+    Each center adds the outer product of its moves per level, of which it has `size` at most.
     """
     entries = (
         cells.groupBy("center")

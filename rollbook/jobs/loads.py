@@ -53,7 +53,10 @@ ARRIVAL = ("landed_at", "file_id")
 
 
 def unseen_progress(
-    batch: DataFrame, progress: Table, order: Sequence[str] = ROW_ORDER, delivery: Sequence[str] = ()
+    batch: DataFrame,
+    progress: Table,
+    order: Sequence[str] = ROW_ORDER,
+    delivery: Sequence[str] = (),
 ) -> DataFrame:
     """The batch's best row for each key that isn't stored. Only the batch's months are read."""
     stored = progress.read(progress.count_by_month(batch))
@@ -100,7 +103,11 @@ def load_students(
 
 
 def load_progress(
-    batch: DataFrame, progress: Table, roster: DataFrame, output: str, order: Sequence[str] = ROW_ORDER
+    batch: DataFrame,
+    progress: Table,
+    roster: DataFrame,
+    output: str,
+    order: Sequence[str] = ROW_ORDER,
 ) -> DataFrame:
     """Add the batch's unseen keys, link ids, report `progress_load`, and return the added rows."""
     added = unseen_progress(batch, progress, order)
@@ -151,11 +158,11 @@ def stage_progress_files(batches: BatchFiles, output: str) -> DataFrame:
 def salvage_progress_files(batches: BatchFiles, output: str) -> DataFrame:
     """Split progress files into a loadable batch `progress` and a `quarantine` of raw records."""
     rows = materialize(batches.salvaged())
-    unusable = rows.where("NOT usable").join(batches.files.select("file_id", "file_name"), "file_id")
+    unusable = rows.where("NOT usable").selectExpr("file_id", "row_no", "to_json(fields) AS fields")
     export_all(
         output,
         progress=with_batch_headers(rows.where("usable").orderBy("file_id", "row_no"), "progress"),
-        quarantine=unusable.selectExpr("file_id", "file_name", "row_no", "to_json(fields) AS fields"),
+        quarantine=batches.files.select("file_id", "file_name").join(unusable, "file_id"),
     )
     return rows.drop("fields")
 
@@ -168,6 +175,8 @@ def load_database(
     output: str,
 ) -> tuple[DataFrame, DataFrame]:
     """Run both loads against database tables, one transaction each. Returns the added rows."""
+    students.add_text_columns("tel", "source_file")
+    progress.add_text_columns("notes")
     roster = materialize(students.read().select("student_id", *STUDENT_KEY))
     added_students = new_students(student_batch, roster).select(*STUDENTS.names)
     students.change(added_students)

@@ -14,11 +14,16 @@ from rollbook.workspace import materialize
 
 
 def rebuild_progress(
-    report_rows: DataFrame, log: DataFrame, name_fixes: DataFrame, level_codes: DataFrame, output: str
+    report_rows: DataFrame,
+    log: DataFrame,
+    name_fixes: DataFrame,
+    level_codes: DataFrame,
+    output: str,
 ) -> DataFrame:
     """Write the table `progress_history`: one fact per key, with corrections and name fixes."""
     facts = history.corrected_facts(report_rows, log, name_fixes, level_codes)
-    return save_table(history.progress_history(facts), f"{output}/progress_history", "progress_date")
+    best = history.progress_history(facts)
+    return save_table(best, f"{output}/progress_history", dated_by="progress_date")
 
 
 def rebuild_roster(report_rows: DataFrame, name_fixes: DataFrame, output: str) -> DataFrame:

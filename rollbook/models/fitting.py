@@ -54,8 +54,8 @@ def predict_chance(examples: DataFrame, label: str, name: str) -> DataFrame:
     training, scored = _split(examples)
     if training.isEmpty():
         return scored.withColumn(name, F.lit(0.5)).drop("features")
-    chance = vector_to_array("probability")[1].alias(name)
-    return _classify(training, F.col(label), scored).select(*scored.columns, chance).drop("features")
+    outcome, chance = F.col(label), vector_to_array("probability")[1].alias(name)
+    return _classify(training, outcome, scored).select(*scored.columns, chance).drop("features")
 
 
 def predict_class(examples: DataFrame, label: str, classes: list[str], name: str) -> DataFrame:

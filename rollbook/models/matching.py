@@ -23,7 +23,9 @@ FIELDS = ("first_name", "last_name", "birth_date", "address", "tel", "email")
 
 _PATTERNS = np.arange(2 ** len(FIELDS))
 _AGREES = (_PATTERNS[:, None] >> np.arange(len(FIELDS))) & 1
-# Where learning starts: each field's chance to agree for one child, a household and strangers.
+_CHILD, _HOUSEHOLD, _STRANGERS = range(3)
+_FIRST_NAME = FIELDS.index("first_name")
+# Where learning starts: each field's chance to agree in each of the three classes.
 _FIRST_GUESS = np.array(
     [
         [0.9, 0.9, 0.9, 0.8, 0.8, 0.8],
@@ -108,9 +110,12 @@ def match_chances(counts: np.ndarray) -> np.ndarray:
         # The first guess counts as one more pair, which keeps every chance between 0 and 1.
         sizes = pairs.sum(axis=0) + 1
         before, agreement = agreement, (pairs.T @ _AGREES + _FIRST_GUESS) / sizes[:, None]
+        # Siblings share a first name no more often than strangers. Without this, the data cannot
+        # tell a child with a mistyped birth date from a sibling of the same name.
+        agreement[_HOUSEHOLD, _FIRST_NAME] = agreement[_STRANGERS, _FIRST_NAME]
         if np.allclose(before, agreement, rtol=1e-6, atol=0):
             break
-    chances = membership[:, 0]
+    chances = membership[:, _CHILD]
     for agrees in _AGREES.T.astype(bool):
         chances[~agrees] = np.minimum(chances[~agrees], chances[agrees])
     return chances

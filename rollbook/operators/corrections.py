@@ -36,9 +36,9 @@ def addressed(rows: DataFrame, entries: DataFrame) -> DataFrame:
 
 def name_forms(first_name: ColumnLike, last_name: ColumnLike) -> Column:
     """The names under which an entry finds a student: both together, or a one-word name alone."""
-    both = normalize(F.concat_ws(" ", first_name, last_name))
-    alone = F.array(normalize(first_name), normalize(last_name))
-    return F.array_append(F.filter(alone, lambda name: ~name.contains(" ")), both)
+    names = normalize(first_name), normalize(last_name)
+    both = F.trim(F.concat_ws(" ", *names))
+    return F.array(both, *(F.when(name.contains(" "), both).otherwise(name) for name in names))
 
 
 def levels_differ(before: ColumnLike, after: ColumnLike) -> Column:
@@ -195,7 +195,8 @@ class Matches:
     def _changes_per_center(self) -> DataFrame:
         # Rows that match the same targets see the same entries, so each such run is replayed once.
         alike = (
-            self._hits.groupBy("row_id", "center", "file_name", or_empty("old_level").alias("level"))
+            self._hits.withColumn("level", or_empty("old_level"))
+            .groupBy("row_id", "center", "file_name", "level")
             .agg(F.sort_array(F.collect_list("target")).alias("run"))
             .groupBy("center", "file_name", "level", "run")
             .count()

@@ -101,7 +101,7 @@ def file_layouts(records: DataFrame) -> DataFrame:
 
     roles: the roles that the file has.
     places: for each of `REPORT_FIELDS`, the columns that can supply it, most preferred first.
-    unmerged: all named columns that are not part of a merged field.
+    counted: all named columns, those of a merged field together and each other one alone.
     """
     preferred = (LEVEL_HEADER, NUMBER_HEADER, *PHONE_HEADERS)
     preference = F.coalesce(
@@ -115,6 +115,9 @@ def file_layouts(records: DataFrame) -> DataFrame:
         .groupBy("file_id")
         .agg(F.sort_array(F.collect_list(column)).alias("named"))
     )
+    columns_of = "role -> filter(named, c -> c.column_role = role).column_no"
+    merged = f"filter(transform(array{MERGED_ROLES}, {columns_of}), places -> size(places) > 0)"
+    others = f"filter(named, c -> c.column_role NOT IN {MERGED_ROLES})"
     return (
         records.where("row_no = 0")
         .join(named, "file_id", "left")
@@ -122,8 +125,7 @@ def file_layouts(records: DataFrame) -> DataFrame:
         .selectExpr(
             "file_id",
             "named.column_role AS roles",
-            f"transform(array{REPORT_FIELDS},"
-            " role -> filter(named, c -> c.column_role = role).column_no) AS places",
-            f"filter(named, c -> c.column_role NOT IN {MERGED_ROLES}).column_no AS unmerged",
+            f"transform(array{REPORT_FIELDS}, {columns_of}) AS places",
+            f"{merged} || transform({others}, c -> array(c.column_no)) AS counted",
         )
     )

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import is_blank, strip
 from rollbook.operators.corrections import Matches, flagged
 from rollbook.operators.facts import dated, to_facts
-from rollbook.operators.keys import present_in
 from rollbook.operators.loading import best_progress_rows
 from rollbook.operators.names import as_people, fix_names
 from rollbook.operators.roster import consolidate, with_parsed_dates
@@ -44,7 +43,9 @@ def reconcile(facts: DataFrame, progress: DataFrame) -> DataFrame:
     """
     value = "struct(lvs, wks_no)"
     reported = materialize(facts.selectExpr(*PROGRESS_KEY, f"{value} AS reported"))
-    stored = present_in(progress, reported, ["progress_date"])
+    # File names can spell 1,200 months at most, and as a list they prune the stored table's scan.
+    months = reported.agg(F.collect_set("progress_date")).first()[0]
+    stored = progress.where(F.col("progress_date").isin(months))
     finding = """CASE
         WHEN stored IS NULL THEN 'not_stored'
         WHEN reported IS NULL THEN 'not_reported'
@@ -86,7 +87,6 @@ def contact_versions(report_rows: DataFrame) -> DataFrame:
         .agg(F.max_by("field_value", "row_id").alias("field_value"))
         .withColumn("before", F.lag("field_value").over(in_time))
         .where("NOT field_value <=> before")
-        .select(
-            *field, "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"), "field_value"
-        )
+        .withColumn("valid_to", F.lead("valid_from").over(in_time))
+        .select(*field, "valid_from", "valid_to", "field_value")
     )

@@ -129,19 +129,18 @@ def batch_outcomes(batch: DataFrame, progress: DataFrame) -> DataFrame:
     winners = best_progress_rows(batch).select(
         *PROGRESS_KEY, F.expr("row_id AS winner_id"), values.alias("sent")
     )
-    stored = progress.select(*PROGRESS_KEY, values.alias("kept")).distinct()
-    verdict = (
-        "CASE WHEN count(kept) = 0 THEN 'inserted'"
-        " WHEN bool_or(kept = sent) THEN 'stored_same' ELSE 'stored_differs' END AS verdict"
-    )
-    verdicts = (
-        join_on(winners, stored, PROGRESS_KEY, "left")
-        .groupBy(*PROGRESS_KEY, "winner_id")
-        .agg(F.expr(verdict))
-    )
-    return join_on(batch, verdicts, PROGRESS_KEY, "left").selectExpr(
-        "row_id", "winner_id", "if(row_id = winner_id, verdict, 'lost_in_batch') AS outcome"
+    stored = (
+        join_on(progress, winners, PROGRESS_KEY)
+        .groupBy("winner_id")
+        .agg(F.bool_or(values == F.col("sent")).alias("same"))
     )
+    outcome = """CASE
+        WHEN row_id != winner_id THEN 'lost_in_batch'
+        WHEN same IS NULL THEN 'inserted'
+        WHEN same THEN 'stored_same'
+        ELSE 'stored_differs' END AS outcome"""
+    verdicts = winners.join(stored, "winner_id", "left")
+    return join_on(batch, verdicts, PROGRESS_KEY, "left").selectExpr("row_id", "winner_id", outcome)
 
 
 def summarize_batches(student_batch: DataFrame, progress_batch: DataFrame) -> DataFrame:

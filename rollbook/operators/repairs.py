@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import parse_date
 from rollbook.functions.text import as_code, fold_email, full_name, normalize, strip
-from rollbook.operators.keys import flag_present, join_on
+from rollbook.operators.keys import absent_from, flag_present, join_on
 from rollbook.operators.loading import best_progress_rows, new_progress, roster_ids
 from rollbook.schemas import PERSON_KEY, PROGRESS, PROGRESS_KEY, RAW_DATES, STUDENT_KEY
 
@@ -88,9 +88,12 @@ def look_up_dates(students: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored dates for each listed key. A key that finds nobody has a null student_id."""
     listed = keys.groupBy(*STUDENT_KEY).agg(F.count("*").alias("times_listed"))
     dates = ("dob_raw", "dob", "enrollment_date_raw", "enrollment_date")
-    return listed.join(students, list(STUDENT_KEY), "left").select(
+    # A left join could not split a key that many roster rows share; an inner join can.
+    found = join_on(students, listed.dropna(), STUDENT_KEY).select(
         *STUDENT_KEY, "student_id", "times_listed", *dates
     )
+    nobody = absent_from(listed, students.select(*STUDENT_KEY).dropna(), STUDENT_KEY)
+    return found.unionByName(nobody, allowMissingColumns=True)
 
 
 def find_missing_links(progress: DataFrame, students: DataFrame) -> DataFrame:

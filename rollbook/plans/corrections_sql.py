@@ -39,7 +39,8 @@ FROM {_trail("level_corrections")}
 
 CORRECTION_AUDIT = f"""
 WITH trail AS {_trail(ACTIVE)},
-centers AS (SELECT center, (SELECT count(*) FROM {ACTIVE} a WHERE a.center = c.center) AS corrections
+centers AS (
+    SELECT center, (SELECT count(*) FROM {ACTIVE} a WHERE a.center = c.center) AS corrections
     FROM (SELECT DISTINCT center FROM level_corrections) c)
 SELECT *, 'apply' AS run_mode,
     (SELECT count(*) FROM trail t WHERE t.center = c.center AND changed) AS updated_rows,

@@ -38,7 +38,7 @@ def skipped_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def footer_cut_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each report's footer is cut off, and how many full rows are lost with it."""
-    return CleanedReports(scan_csv_reports(_report_files(spark, data_dir))).footer_cuts()
+    return CleanedReports(scan_csv_reports(_report_files(spark, data_dir))).footer_cuts
 
 
 def report_file_months(spark: SparkSession, data_dir: str) -> DataFrame:

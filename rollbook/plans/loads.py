@@ -13,11 +13,10 @@ from rollbook.operators.keys import flag_present
 from rollbook.operators.roster import with_parsed_dates
 from rollbook.plans.inputs import TARGET_MONTH, read_tables, working_progress, working_students
 from rollbook.schemas import PROGRESS_KEY, STUDENT_COLUMNS
-from rollbook.sinks.database import DatabaseTable, embedded_database
-from rollbook.sinks.tables import Table, month_number, students_table
+from rollbook.sinks.tables import month_number
 from rollbook.sources.batches import BatchFiles
 from rollbook.sources.warehouse import read_table
-from rollbook.workspace import materialize, scratch_folder
+from rollbook.workspace import scratch_folder
 
 
 def _batch_files(spark: SparkSession, data_dir: str, kind: str | None = None) -> BatchFiles:
@@ -25,12 +24,6 @@ def _batch_files(spark: SparkSession, data_dir: str, kind: str | None = None) ->
     return BatchFiles(files.where(files.kind == kind) if kind else files)
 
 
-def _with_stored_ids(students: Table, added: DataFrame) -> DataFrame:
-    return flag_present(students.read(), added, ["student_id"], "added").selectExpr(
-        "student_id", "if(added, NULL, student_id) AS stored_id", *STUDENT_COLUMNS
-    )
-
-
 def parse_student_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster batch's typed birth and enrollment dates beside what they parse to."""
     return with_parsed_dates(read_table(spark, data_dir, "student_batch")).select(
@@ -79,7 +72,7 @@ def new_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_student_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored rows that the next load will link, which is all it changes in them, with the id."""
+    """The stored rows that the next load will link, with the id that each will get."""
     stored, roster = read_tables(spark, data_dir, "stored_progress", "stored_students")
     linked = loading.linkable(stored, loading.roster_ids(roster))
     return linked.drop("student_id").withColumnRenamed("roster_id", "student_id")
@@ -134,7 +127,9 @@ def load_students(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "load-students")
     students = working_students(spark, data_dir, output)
     added = loads.load_students(read_table(spark, data_dir, "student_batch"), students, output)
-    return _with_stored_ids(students, added)
+    return flag_present(students.read(), added, ["student_id"], "added").selectExpr(
+        "student_id", "if(added, NULL, student_id) AS stored_id", *STUDENT_COLUMNS
+    )
 
 
 def load_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,47 +160,6 @@ def monthly_load_cycle(spark: SparkSession, data_dir: str, month: date = TARGET_
     return loaded.withColumn("linked", F.isnotnull("student_id"))
 
 
-def load_database_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run both loads on a copy of the tables in an embedded database, and count rows per center.
-
-    Only this process sees that database, so the query needs a local session. On a cluster, call
-    `jobs.loads.load_database` with the tables of a database that the executors can reach.
-    """
-    output = scratch_folder(spark, "database")
-    student_batch, progress_batch, stored_students, stored_progress = read_tables(
-        spark, data_dir, "student_batch", "progress_batch", "stored_students", "stored_progress"
-    )
-    with embedded_database(spark, output) as database:
-        students = DatabaseTable(database, "students", "student_id")
-        progress = DatabaseTable(database, "progress", "progress_id")
-        students.create(stored_students)
-        progress.create(stored_progress)
-        added = loads.load_database(student_batch, progress_batch, students, progress, output)
-        counts = (
-            flag_present(table.read(), rows, [table.id_column], "added")
-            .groupBy(F.lit(table.name).alias("table_name"), "center")
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_if("added").alias("inserted"),
-                F.count("student_id").alias("with_id"),
-            )
-            for table, rows in zip((students, progress), added)
-        )
-        return materialize(reduce(DataFrame.union, counts))
-
-
-def legacy_bulk_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The roster after both batches are appended, unchecked, to one that lacks tel and source."""
-    output = scratch_folder(spark, "bulk-append")
-    roster, student_batch, progress_batch = read_tables(
-        spark, data_dir, "stored_students", "student_batch", "progress_batch"
-    )
-    students = students_table(spark, f"{output}/tables/students", roster.drop("tel", "source_file"))
-    progress = working_progress(spark, data_dir, output)
-    added = loads.bulk_append(student_batch, progress_batch, students, progress)
-    return _with_stored_ids(students, added).drop("student_id")
-
-
 def backup_tables(spark: SparkSession, data_dir: str, stamp: str | None = None) -> DataFrame:
     """Back up both tables as CSV, and profile every column of the backup as it reads back."""
     names = ("stored_students", "stored_progress")

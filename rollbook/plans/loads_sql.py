@@ -16,9 +16,9 @@ _FIRST_STUDENTS = first_rows("student_batch", STUDENT, "row_id")
 _BEST_PROGRESS = first_rows("progress_batch", KEY, f"{FURTHEST}, row_id")
 _NEW_STUDENTS = unseen(_FIRST_STUDENTS, "stored_students", STUDENT)
 _NEW_PROGRESS = unseen(_BEST_PROGRESS, "stored_progress", KEY)
-_UNLINKED_TABLE = f"""(SELECT {FACTS}, student_id, false AS inserted FROM stored_progress
+PROGRESS_BEFORE_LINKING = f"""(SELECT {FACTS}, student_id, false AS inserted FROM stored_progress
     UNION ALL SELECT {FACTS}, NULL, true FROM {_NEW_PROGRESS})"""
-_ON_ROSTER = f"EXISTS (FROM {ALL_STUDENTS} s WHERE {same('p', 's', STUDENT)})"
+ON_ROSTER = f"EXISTS (FROM {ALL_STUDENTS} s WHERE {same('p', 's', STUDENT)})"
 
 PARSE_STUDENT_DATES = f"""
 SELECT row_id, dob_raw, enrollment_date_raw, {PARSED_DATES} FROM student_batch
@@ -46,7 +46,8 @@ SELECT *, after_dedupe - inserted AS skipped FROM (
         (SELECT count(*) FROM progress_batch),
         (SELECT count(*) FROM {_BEST_PROGRESS}),
         (SELECT count(*) FROM {_NEW_PROGRESS}),
-        (SELECT count(*) FROM {_UNLINKED_TABLE} p WHERE student_id IS NULL AND {_ON_ROSTER}))
+        (SELECT count(*) FROM {PROGRESS_BEFORE_LINKING} p
+            WHERE student_id IS NULL AND {ON_ROSTER}))
 """
 
 DEDUPE_STUDENTS = f"SELECT * EXCLUDE (batch_at) FROM {_FIRST_STUDENTS}"
@@ -81,31 +82,14 @@ FROM progress_batch b JOIN {_BEST_PROGRESS} w ON {same("b", "w", KEY)}
 UNROSTERED_STUDENTS = f"""
 SELECT *, EXISTS (FROM {ALL_STUDENTS} s WHERE {same("p", "s", "full_name")}) AS name_known
 FROM (SELECT {STUDENT}, count(*) AS batch_rows FROM progress_batch GROUP BY ALL) p
-WHERE NOT {_ON_ROSTER}
+WHERE NOT {ON_ROSTER}
 """
 
 LOAD_PROGRESS = f"""
 SELECT * REPLACE (coalesce(student_id,
     (SELECT min(s.student_id)::VARCHAR FROM stored_students s WHERE {same("p", "s", STUDENT)}))
     AS student_id)
-FROM {_UNLINKED_TABLE} p
-"""
-
-LOAD_DATABASE_TABLES = f"""
-SELECT table_name, center, count(*) AS row_count, count(*) FILTER (added) AS inserted,
-    count(*) FILTER (has_id) AS with_id
-FROM (SELECT 'students' AS table_name, center, false AS added, true AS has_id FROM stored_students
-    UNION ALL SELECT 'students', center, true, true FROM {_NEW_STUDENTS}
-    UNION ALL SELECT 'progress', center, inserted, student_id IS NOT NULL OR {_ON_ROSTER}
-    FROM {_UNLINKED_TABLE} p)
-GROUP BY ALL
-"""
-
-LEGACY_BULK_APPEND = """
-SELECT student_id AS stored_id, * EXCLUDE (student_id, tel, source_file) FROM stored_students
-UNION ALL BY NAME
-SELECT first_name, last_name, dob_raw, address, tel, source_file, email, enrollment_date_raw
-FROM student_batch
+FROM {PROGRESS_BEFORE_LINKING} p
 """
 
 BACKUP_TABLES = " UNION ALL ".join(

@@ -79,5 +79,5 @@ def student_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_report_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived report's true month, beside the one in its name; redated rows are written."""
-    rows, level_codes = read_report_rows(spark, data_dir), read_table(spark, data_dir, "level_codes")
-    return redate_reports(rows, level_codes, scratch_folder(spark, "report-months"))
+    rows, codes = read_report_rows(spark, data_dir), read_table(spark, data_dir, "level_codes")
+    return redate_reports(rows, codes, scratch_folder(spark, "report-months"))

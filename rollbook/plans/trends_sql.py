@@ -153,8 +153,8 @@ grid AS (
     FROM visits GROUP BY cohort_month)
 SELECT g.cohort_month, months_since::INT AS months_since, cohort_size, count(attended) AS retained,
     count(attended) / cohort_size AS retention
-FROM grid g LEFT JOIN visits v
-    ON v.cohort_month = g.cohort_month AND date_diff('month', v.cohort_month, attended) = months_since
+FROM grid g LEFT JOIN visits v ON v.cohort_month = g.cohort_month
+    AND date_diff('month', v.cohort_month, attended) = months_since
 GROUP BY g.cohort_month, months_since, cohort_size
 """
 

@@ -35,7 +35,7 @@ class Table:
         self._folder = Folder(spark, path)
         self._schema = schema
         self._dated_by = dated_by
-        self._month = f"coalesce(year({dated_by}) * 100 + month({dated_by}), 0)" if dated_by else "0"
+        self._month = f"ifnull(year({dated_by}) * 100 + month({dated_by}), 0)" if dated_by else "0"
         self._seed = seed
         self._rows: DataFrame | None = None
         self._in_shape = False
@@ -101,7 +101,7 @@ class Table:
         found = self._spark.read.parquet(self._folder.path)
         expected = {*self._schema.names, *([_MONTH] if self._dated_by else [])}
         if unknown := sorted(set(found.columns) - expected):
-            raise ValueError(f"{self._folder.path} has columns that a rewrite would lose: {unknown}")
+            raise ValueError(f"A rewrite of {self._folder.path} would lose the columns {unknown}.")
         self._in_shape = set(found.columns) == expected
         if self._in_shape and self._dated_by:
             return found.selectExpr(*self._schema.names, _MONTH)

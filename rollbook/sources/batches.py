@@ -107,7 +107,8 @@ class BatchFiles:
     def _text_rows(self) -> DataFrame:
         """The data records of the files with a valid header, every column as text."""
         records = materialize(csv_records(self._known).drop("line"))
-        return named_fields(records, self._headers.where("size(violations) = 0"), _columns(*HEADERS))
+        valid = self._headers.where("size(violations) = 0")
+        return named_fields(records, valid, _columns(*HEADERS))
 
     @cached_property
     def refusals(self) -> DataFrame:

@@ -10,6 +10,7 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from rollbook.functions.text import look_up
@@ -41,7 +42,7 @@ def watch_csv_files(
     reader = spark.readStream.format("binaryFile").schema(
         "path string, modificationTime timestamp, length long, content binary"
     )
-    landed = reader.options(recursiveFileLookup=True, **_limit(max_files)).load(folder)
+    landed = _watch(reader, folder, max_files)
     return _as_text(_describe(landed.withColumn("file_id", F.xxhash64("path")), centers))
 
 
@@ -59,11 +60,14 @@ def watch_rows(
     reader = spark.readStream.format(file_format).schema(schema)
     if file_format == "csv":
         reader = reader.options(enforceSchema=False, **STRICT_CSV)
-    return reader.options(recursiveFileLookup=True, **_limit(max_files)).load(folder)
+    return _watch(reader, folder, max_files)
 
 
-def _limit(max_files: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": max_files} if max_files else {}
+def _watch(reader: DataStreamReader, folder: str, max_files: int | None) -> DataFrame:
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    # By default Spark passes over a file that is a week older than the newest it has seen.
+    return reader.options(recursiveFileLookup=True, maxFileAge="36500d").load(folder)
 
 
 def _read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

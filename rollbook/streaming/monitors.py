@@ -111,8 +111,8 @@ def count_arrivals(report_rows: DataFrame, output: str, every: str | None = None
         spark = changed.sparkSession
         files = Table(spark, f"{output}/file_arrivals", changed.schema, dated_by="week_start")
         if months := files.replace_keys(changed, changed, (*_WEEK, "file_name")):
-            totals = (F.sum(name).alias(name) for name in counts)
-            weeks = files.read(months).groupBy(*_WEEK).agg(F.count("*").alias("file_count"), *totals)
+            sums = (F.sum(name).alias(name) for name in counts)
+            weeks = files.read(months).groupBy(*_WEEK).agg(F.count("*").alias("file_count"), *sums)
             arrival_table(spark, output).write(weeks, replacing=months)
 
     return start_stream(per_file, update, output, every)

@@ -1,5 +1,10 @@
-"""The Spark session, the warehouses and the query results that all tests share."""
+"""The Spark session and the warehouses that all tests share.
 
+A small Spark job leaves most cores idle, so tests run several at a time in that one session and are
+reported in order. `--at-once 0` runs them in the usual way, as does any test with other fixtures.
+"""
+
+import inspect
 import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -8,73 +13,71 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from rollbook.cli import main
 from rollbook.session import build_session
+from tests.support.stops import stoppable_folders
 from tests.support.warehouse import Warehouse, roughen
 
-_QUERIES_AT_ONCE = 6
+_SHARED_FIXTURES = {"spark", "rough", "sizeable"}
 
 
 def pytest_addoption(parser):
     parser.addoption("--warehouse", help="compare the queries on this folder of tables instead")
+    parser.addoption("--at-once", type=int, default=6, help="how many tests run at the same time")
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # On small inputs the optimizing JIT compiler costs more time than it saves.
+        # On small inputs, compiling and describing plans takes longer than running them.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[*]", settings)
+    with stoppable_folders():
+        yield build_session("local[*]", settings)
 
 
-@pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def _given(scale: str) -> Warehouse:
+    return Warehouse(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
 @pytest.fixture(scope="session")
-def rough(request, data_root, tmp_path_factory) -> Warehouse:
+def rough(request, tmp_path_factory) -> Warehouse:
     """Small tables with nulls, odd text, odd files and a hot key."""
     if chosen := request.config.getoption("--warehouse", None):
         return Warehouse(chosen)
-    return roughen(Warehouse(data_root / "sf0.001"), tmp_path_factory.mktemp("rough"))
+    return roughen(_given("sf0.001"), tmp_path_factory.mktemp("rough"))
 
 
 @pytest.fixture(scope="session")
-def sizeable(request, data_root) -> Warehouse:
+def sizeable(request) -> Warehouse:
     """Tables that are large enough to judge a model or an estimate."""
-    return Warehouse(request.config.getoption("--warehouse", None) or data_root / "sf0.01")
-
-
-@pytest.fixture(scope="module")
-def _running(request, spark, warehouse) -> Iterator[dict[object, Future]]:
-    """The module's selected queries, started together since each leaves most cores idle."""
-    selected = (item for item in request.session.items if item.module is request.module)
-    queries = [item.callspec.params["query"] for item in selected if "result" in item.fixturenames]
-    pool = ThreadPoolExecutor(_QUERIES_AT_ONCE)
-    yield {
-        query: pool.submit(lambda run=query: run(spark, warehouse.path).toArrow())
-        for query in dict.fromkeys(queries)
-    }
+    chosen = request.config.getoption("--warehouse", None)
+    return Warehouse(chosen) if chosen else _given("sf0.01")
+
+
+@pytest.fixture(scope="session", autouse=True)
+def started_tests(request, tmp_path_factory) -> Iterator[dict[pytest.Item, Future]]:
+    at_once = request.config.getoption("--at-once", 0)
+    pool, started = ThreadPoolExecutor(max(at_once, 1)), {}
+    for test in request.session.items if at_once else ():
+        arguments = dict(test.callspec.params) if hasattr(test, "callspec") else {}
+        needed = inspect.signature(test.function).parameters.keys() - arguments
+        if "started_tests" in test.fixturenames and needed <= {*_SHARED_FIXTURES, "tmp_path"}:
+            arguments |= {name: request.getfixturevalue(name) for name in needed & _SHARED_FIXTURES}
+            if "tmp_path" in needed:
+                arguments["tmp_path"] = tmp_path_factory.mktemp("test")
+            started[test] = pool.submit(test.function, **arguments)
+    yield started
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture
-def result(_running, query):
-    """The result of the test's `query` on its module's `warehouse`, as an Arrow table."""
-    return _running[query].result()
-
-
-@pytest.fixture
-def run(spark):
-    """Run a command as the command line would, and check its exit status."""
-
-    def run_command(*arguments, status=0, **options):
-        flags = (f"--{name.replace('_', '-')}={value}" for name, value in options.items())
-        assert main([*arguments, *flags]) == status
-
-    return run_command
+def pytest_pyfunc_call(pyfuncitem):
+    if running := pyfuncitem.funcargs["started_tests"].get(pyfuncitem):
+        running.result()
+        return True
+    return None

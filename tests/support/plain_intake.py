@@ -47,8 +47,8 @@ def _sheet_of(content):
     sheets = part("workbook.xml").findall("{*}sheets/{*}sheet[@name='S']")
     if not sheets:
         return None
-    links = part("_rels/workbook.xml.rels")
-    target = next(link.get("Target") for link in links if link.get("Id") in sheets[0].attrib.values())
+    links, about_sheet = part("_rels/workbook.xml.rels"), sheets[0].attrib.values()
+    target = next(link.get("Target") for link in links if link.get("Id") in about_sheet)
     strings = part("sharedStrings.xml") if "xl/sharedStrings.xml" in archive.namelist() else []
     grid = {}
     for cell in part(target).findall(".//{*}c"):
@@ -99,7 +99,9 @@ class Report:
                 return "wks_level"
             if "NO" in upper or "#" in upper:
                 return "wks_no"
-        return _ROLES.get("Subject (M/E)" if header.startswith("Subject (M/E).") else header, "other")
+        if header.startswith("Subject (M/E)."):
+            return "declared_subject"
+        return _ROLES.get(header, "other")
 
     def _parse(self, cells):
         cells = [None if cell in _NULLS else cell for cell in cells] + [None] * len(self.roles)
@@ -179,9 +181,12 @@ def facts(rows, tables):
 
 
 def roster(rows):
+    def first_value(lines, name):
+        return next((line[name] for line in lines if line[name] is not None), None)
+
     folded = ({**row, "email": row["email"] and row["email"].lower()} for row in rows)
     ordered = sorted(folded, key=lambda row: (row["center"], row["file_name"], row["row_no"]))
     return [
-        {name: next((r[name] for r in lines if r[name] is not None), None) for name in ROSTER_COLUMNS}
+        {name: first_value(lines, name) for name in ROSTER_COLUMNS}
         for lines in grouped(ordered, ("email", "first_name", "last_name")).values()
     ]

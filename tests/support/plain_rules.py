@@ -64,8 +64,9 @@ def file_month(name):
 
 
 def parse_date(text):
+    iso = r"(?a)(\d{4})-(\d\d)-(\d\d)(?:\s+(\d\d):(\d\d):(\d\d))?"
     try:
-        if found := re.fullmatch(r"(?a)(\d{4})-(\d\d)-(\d\d)(?:\s+(\d\d):(\d\d):(\d\d))?", text or ""):
+        if found := re.fullmatch(iso, text or ""):
             return datetime(*map(int, found.groups("0"))).date()
         if re.fullmatch(r"(?a)\d\d?/\d\d?/(\d\d|\d{4})", text or ""):
             month, day, year = text.split("/")

@@ -12,15 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rollbook.sinks.folders import Folder
+from rollbook.cli import build_parser
 
 _ARRIVALS = itertools.count(int(time.time()) - 100_000)
 
 
-class Stopped(Exception):
-    """Stands for a process that dies."""
-
-
 def student(name: str, **more) -> dict:
     return {
         "first_name": name,
@@ -61,13 +57,8 @@ def stored(folder: Path | str, *columns: str) -> list[tuple]:
     return sorted((tuple(row[name] for name in columns or row) for row in rows), key=str)
 
 
-def stop_at_move(monkeypatch, folder_name: str, moves_allowed: int) -> None:
-    """Stop, once, in the middle of a change to the folder with this name."""
-    move, calls = Folder._move, itertools.count()
-
-    def move_or_stop(folder, source, target):
-        if folder.path.endswith(folder_name) and next(calls) == moves_allowed:
-            raise Stopped
-        move(folder, source, target)
-
-    monkeypatch.setattr(Folder, "_move", move_or_stop)
+def run(spark: SparkSession, *arguments: str, **options) -> dict[str, DataFrame] | None:
+    """Run a command with its options parsed as the command line parses them."""
+    flags = (f"--{name.replace('_', '-')}={value}" for name, value in options.items())
+    parsed = vars(build_parser().parse_args([*arguments, *flags]))
+    return parsed.pop("command")(spark, **parsed)

@@ -50,6 +50,8 @@ class Warehouse:
 
 
 def _damaged(value, rng: random.Random):
+    if rng.random() >= _DAMAGE_RATE:
+        return value
     if isinstance(value, str):
         return rng.choice([None, "", " ", "None", f" {value}\xa0\n", value.upper(), "😀" + value])
     if isinstance(value, date):
@@ -69,10 +71,7 @@ def _roughen_rows(rows: list[dict], filled: tuple[str, ...], rng: random.Random)
         for n, copy in enumerate(copies, 1):
             copy[filled[0]] = highest + 30_000 * n
     damaged = [
-        {
-            name: _damaged(value, rng) if name not in filled and rng.random() < _DAMAGE_RATE else value
-            for name, value in row.items()
-        }
+        {name: value if name in filled else _damaged(value, rng) for name, value in row.items()}
         for row in rows + copies
     ]
     rng.shuffle(damaged)
@@ -112,13 +111,14 @@ def _aimed_corrections(rows: list[dict], rng: random.Random) -> list[dict]:
 
 
 def roughen(source: Warehouse, folder: Path) -> Warehouse:
-    """Copy the tables, adding nulls, odd text, odd files, repeats and a key with a third of the rows."""
+    """Copy the tables, adding nulls, odd text and files, repeats, and one very hot key each."""
     rng = random.Random(7)
-    tables = {name: _roughen_rows(source[name], filled, rng) for name, filled in _ROW_TABLES.items()}
+    tables = {name: _roughen_rows(source[name], _ROW_TABLES[name], rng) for name in _ROW_TABLES}
 
     reports = files.odd_reports()
     texts = [files.csv_text(*records) for records in reports]
-    texts += ["", "\ufeff\r\n", "\ufeff\n" + files.csv_text(*reports[0], newline="\r\n\r\n").strip()]
+    spaced_out = files.csv_text(*reports[0], newline="\r\n\r\n").strip()
+    texts += ["", "\ufeff\r\n", f"\ufeff\n{spaced_out}"]
     odd_reports = _odd_files("csv_text", texts, "csv")
     tables["report_files"] = source["report_files"] + odd_reports
 
@@ -127,8 +127,8 @@ def roughen(source: Warehouse, folder: Path) -> Warehouse:
     tables["workbooks"] = source["workbooks"] + _odd_files("xlsx_bytes", books, "xlsx")
 
     kinds, texts = zip(*files.odd_batches() * 2)
-    batches = [{**file, "kind": kind} for file, kind in zip(_odd_files("csv_text", texts, "csv"), kinds)]
-    tables["load_files"] = source["load_files"] + batches
+    batches = zip(_odd_files("csv_text", texts, "csv"), kinds)
+    tables["load_files"] = source["load_files"] + [{**file, "kind": kind} for file, kind in batches]
 
     pat = {"first_name": "Pat", "last_name": "Doe", "declared_subject": "M", "wks_level": "MB2"}
     aims = rng.choices(tables["report_rows"], k=40) + [{**file, **pat} for file in odd_reports]

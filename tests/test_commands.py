@@ -1,4 +1,4 @@
-"""The batch commands, run from the command line on real folders."""
+"""The batch commands, run on real folders."""
 
 import json
 from datetime import date
@@ -6,33 +6,32 @@ from datetime import date
 import pytest
 from pyspark.sql.types import StructType
 
+from rollbook.cli import main
 from rollbook.schemas import PROGRESS, REPORT_ROWS, STUDENTS
 from rollbook.sinks.database import DatabaseTable, embedded_database
-from rollbook.sinks.tables import progress_table
+from rollbook.sources.folders import InputRefused
 from tests.support.compare import exported, files_in
 from tests.support.files import FORM, PROGRESS_HEADER, csv_text, line, sheet_xml, workbook
-from tests.support.tables import Stopped, fact, frame, put, put_rows, stop_at_move, stored, student
+from tests.support.stops import Stopped, stop_after
+from tests.support.tables import fact, frame, put, put_rows, run, stored, student
 
 _LOG_HEADER = "Subject,Name,Change to,file name,Active changes\n"
+_NAME_FIXES = "Wrong First,Wrong Last,Right First,Right Last\nSAm,Doe,Sam,Doe\n"
+_SAM = 'Full Name,Email\n"Doe, Sam",doe@example.org\n'
+_STAMP = "20260215_090000"
 
 
-@pytest.fixture
-def out(tmp_path):
-    return tmp_path / "out"
+def _level_codes(folder):
+    return put(folder / "levels.csv", "Wks. Level,Lvs Value\nMA1,1\nMA2,2\nma2,5\nEA1,1\n")
 
 
-@pytest.fixture
-def level_codes(tmp_path):
-    return put(tmp_path / "levels.csv", "Wks. Level,Lvs Value\nMA1,1\nMA2,2\nma2,5\nEA1,1\n")
-
-
-@pytest.fixture
-def tables(spark, tmp_path):
+def _tables(folder):
     """Pat is on the roster. Sam is not, and has an unlinked row in February."""
-    paths = {name: tmp_path / "tables" / name for name in ("students", "progress")}
+    paths = {name: folder / "tables" / name for name in ("students", "progress")}
     put_rows(paths["students"] / "old.parquet", STUDENTS, [student("Pat", student_id=7)])
     rows = [fact("Pat", 1, student_id="7"), fact("Sam", 2), fact("Pat", 3, student_id="7")]
-    progress_table(spark, str(paths["progress"])).replace(frame(spark, PROGRESS, rows))
+    for month, row in enumerate(rows, 202601):
+        put_rows(paths["progress"] / f"month={month}" / "old.parquet", PROGRESS, [row])
     return paths
 
 
@@ -44,72 +43,93 @@ def _progress_csv(*rows):
     return f"{PROGRESS_HEADER}\n{''.join(lines)}"
 
 
+def _archive(folder, *lines):
+    rows = [
+        student(name, row_id=n, file_name=file, declared_subject="M", wks_level=level, tel=str(n))
+        for n, (name, file, level) in enumerate(lines)
+    ]
+    put_rows(folder / "archive" / "rows.parquet", REPORT_ROWS, rows)
+    return folder / "archive"
+
+
 def _counts(path):
     return tuple(json.loads(path.read_text()).values())
 
 
-def _column(folder, *names):
+def _listed(folder, *names):
     return [tuple(record[name] for name in names) for record in exported(folder)]
 
 
-def test_workbooks_become_csv_files_named_after_them(run, tmp_path, out):
+def test_workbooks_become_csv_files_named_after_them(spark, tmp_path):
+    north, out = tmp_path / "North", tmp_path / "out"
     records = [FORM, line("Pat", "Doe", "MA1", notes='a,"b"\nc'), [None] * 15, ["x"] + [None] * 14]
-    put(tmp_path / "North" / "E+M 100% DEC 011526.xlsx", workbook(sheet_xml(*records)))
-    put(tmp_path / "North" / "cut.xlsx", b"PK")
-    put(tmp_path / "North" / "other.xlsx", workbook("", sheet="T"))
+    put(north / "E+M 100% DEC 011526.xlsx", workbook(sheet_xml(*records)))
+    put(north / "cut.xlsx", b"PK")
+    put(north / "other.xlsx", workbook("", sheet="T"))
     put(out / "csv" / "North" / "E+M 100% DEC 011526.csv", "older")
-    run("convert-workbooks", folders=tmp_path / "North", output=out)
+    run(spark, "convert-workbooks", folders=north, output=out)
     assert files_in(out / "csv") == {"North/E+M 100% DEC 011526.csv": csv_text(*records).encode()}
-    unread = sorted(_column(out / "unread_workbooks", "file_name", "reason"))
+    unread = sorted(_listed(out / "unread_workbooks", "file_name", "reason"))
     assert unread == [("cut.xlsx", "unreadable"), ("other.xlsx", "no_sheet")]
 
-    inputs = files_in(tmp_path / "North")
-    for _ in range(2):
-        run("ingest-workbooks", folders=tmp_path / "North", output=out)
-    assert stored(out / "ingested_rows", "first_name", "report_month") == [("Pat", date(2025, 12, 1))]
-    assert len(exported(out / "workbooks_without_rows")) == 2
-    assert files_in(tmp_path / "North") == inputs
+
+def test_a_stopped_intake_leaves_no_duplicates_and_touches_no_input(spark, tmp_path):
+    north, out = tmp_path / "North", tmp_path / "out"
+    put(north / "R DEC 011526.xlsx", workbook(sheet_xml(FORM, line("Pat", "Doe", "MA1"))))
+    put(north / "cut.xlsx", b"PK")
+    inputs = files_in(north)
+    stop_after(2, out / "ingested_rows")
+    with pytest.raises(Stopped):
+        run(spark, "ingest-workbooks", folders=north, output=out)
+    run(spark, "ingest-workbooks", folders=north, output=out)
+    assert stored(out / "ingested_rows", "report_month") == [(date(2025, 12, 1),)]
+    assert _listed(out / "workbooks_without_rows", "file_name") == [("cut.xlsx",)]
+    assert files_in(north) == inputs
 
 
-def test_csv_reports_become_ordered_batches(run, tmp_path, out, level_codes):
-    reports = tmp_path / "reports"
+def test_csv_reports_become_ordered_batches(spark, tmp_path):
+    reports, out = tmp_path / "reports", tmp_path / "out"
     south = [line("Al", "Zed", "ma2", tel=None), line("Bo", "Zed", "MZ9", address=None, tel=None)]
     put(reports / "South" / "R DEC 011525.csv", csv_text(FORM, *south))
     put(reports / "North" / "R JAN 021526.csv", csv_text(FORM, line("Zoe", "Abe", "EA1")))
     put(reports / "North" / "R FEB 031526.csv", "Name,Email\n")
-    put(reports / "North" / "R MAR 041526.csv", "")
+    put(reports / "North" / "empty.csv", "")
+    paths = {"folders": reports, "output": out}
 
-    run("build-progress", "--no-december-fix", folders=reports, level_codes=level_codes, output=out)
-    assert _column(out / "progress", "Center", "Full Name", "Subject", "lvs", "Date") == [
+    run(spark, "build-progress", "--no-december-fix", level_codes=_level_codes(tmp_path), **paths)
+    assert _listed(out / "progress", "Center", "Full Name", "Subject", "lvs", "Date") == [
         ("North", "Abe, Zoe", "English", "1", "2026-01-01"),
         ("South", "Zed, Al", "Math", "2", "2025-12-01"),
     ]
-    assert _column(out / "repeated_level_codes", "wks_level", "entries") == [("MA2", "2")]
-    assert ("R MAR 041526.csv", "no_header") in _column(out / "skipped_files", "file_name", "reason")
+    assert _listed(out / "repeated_level_codes", "wks_level", "entries") == [("MA2", "2")]
+    assert ("empty.csv", "no_header") in _listed(out / "skipped_files", "file_name", "reason")
 
-    run("build-roster", folders=reports, output=out)
-    assert _column(out / "students", "First Name") == [("Zoe",), ("Al",), ("Bo",)]
-    assert ("missing:dob_raw",) in _column(out / "skipped_files", "reason")
+    run(spark, "build-roster", **paths)
+    assert _listed(out / "students", "First Name") == [("Zoe",), ("Al",), ("Bo",)]
+    assert ("missing:dob_raw",) in _listed(out / "skipped_files", "reason")
 
-    run("clean-reports", folders=reports, output=out, null_threshold=3)
+    run(spark, "clean-reports", null_threshold=3, **paths)
     assert stored(out / "cleaned_reports", "first_name") == [("Al",), ("Zoe",)]
 
 
-def test_a_stopped_monthly_cycle_ends_right_when_run_again(
-    run, tmp_path, out, tables, level_codes, monkeypatch
-):
-    records = [FORM, line("Pat", "Doe", "MA2"), line("SAm", "Doe", "MA1"), line("Sam", "Doe", "MA2")]
-    put(tmp_path / "North" / "R JAN 021526.xlsx", workbook(sheet_xml(*records)))
-    put(tmp_path / "North" / "R APR 051526.xlsx", workbook(sheet_xml(*records)))
-    fixes = put(tmp_path / "fixes.csv", "Wrong First,Wrong Last,Right First,Right Last\nSAm,Doe,Sam,Doe")
-    options = {"level_codes": level_codes, "name_fixes": fixes, "stamp": "20260215_090000", **tables}
+def _january(folder):
+    lines = [line("Pat", "Doe", "MA2"), line("SAm", "Doe", "MA1"), line("Sam", "Doe", "MA2")]
+    for name in ("R JAN 021526.xlsx", "R APR 051526.xlsx"):
+        put(folder / "North" / name, workbook(sheet_xml(FORM, *lines)))
+    fixes = put(folder / "fixes.csv", _NAME_FIXES)
+    return {"folders": folder / "North", "month": "2026-01", "name_fixes": fixes}
+
+
+def test_a_stopped_monthly_cycle_ends_right_when_run_again(spark, tmp_path):
+    tables, out = _tables(tmp_path), tmp_path / "out"
+    options = {**_january(tmp_path), **tables, "level_codes": _level_codes(tmp_path)}
     before = {name: stored(path) for name, path in tables.items()}
 
-    stop_at_move(monkeypatch, "tables/progress", 2)
+    stop_after(2, tables["progress"])
     with pytest.raises(Stopped):
-        run("monthly-load-cycle", folders=tmp_path / "North", month="2026-01", output=out, **options)
-    assert _column(out / "progress", "Full Name", "lvs") == [("Doe, Sam", "1"), ("Doe, Sam", "2")]
-    run("monthly-load-cycle", folders=tmp_path / "North", month="2026-01", output=out, **options)
+        run(spark, "monthly-load-cycle", output=out, stamp=_STAMP, **options)
+    assert _listed(out / "progress", "Full Name", "lvs") == [("Doe, Sam", "1"), ("Doe, Sam", "2")]
+    run(spark, "monthly-load-cycle", output=out, stamp=_STAMP, **options)
 
     assert stored(tables["students"], "student_id", "dob") == [(7, None), (8, date(2016, 2, 3))]
     assert stored(tables["progress"], "student_id", "month", "lvs") == [
@@ -118,11 +138,26 @@ def test_a_stopped_monthly_cycle_ends_right_when_run_again(
         ("8", 202601, 2),
         ("8", 202602, 1),
     ]
-    run("restore-tables", backup=out / "backups" / "20260215_090000", **tables)
+    run(spark, "restore-tables", backup=out / "backups" / _STAMP, **tables)
     assert {name: stored(path) for name, path in tables.items()} == before
 
 
-def test_loads_count_their_rows_and_add_nothing_the_second_time(run, tmp_path, out, tables):
+def test_prepared_batches_can_be_reviewed_without_changing_the_tables(spark, tmp_path):
+    tables, out = _tables(tmp_path), tmp_path / "out"
+    options, before = {**_january(tmp_path), "output": out}, files_in(tmp_path / "tables")
+    codes = _level_codes(tmp_path)
+    run(spark, "prepare-student-batch", students=tables["students"], **options)
+    run(spark, "prepare-progress-batch", progress=tables["progress"], level_codes=codes, **options)
+    batches = {"student_batch": out / "students", "progress_batch": out / "progress"}
+    assert run(spark, "review-batches", **batches, **tables)["counts"].collect() == [
+        ("students", 1, 1, 1, 0, None),
+        ("progress", 2, 1, 1, 0, 2),
+    ]
+    assert files_in(tmp_path / "tables") == before
+
+
+def test_loads_count_their_rows_and_add_nothing_the_second_time(spark, tmp_path):
+    tables, out = _tables(tmp_path), tmp_path / "out"
     roster = 'Email,Full Name,Phone\n,"Doe, Kim",1\n,"Doe, Kim",2\ndoe@example.org,"Doe, Sam",3\n'
     roster = put(tmp_path / "students.csv", roster)
     rows = _progress_csv(("Pat", 1, "99"), ("Pat", 4, "101"), ("Pat", 4, "96"))
@@ -130,8 +165,8 @@ def test_loads_count_their_rows_and_add_nothing_the_second_time(run, tmp_path, o
     march = files_in(tables["progress"] / "month=202603")
 
     def load():
-        run("load-students", batch=roster, students=tables["students"], output=out)
-        run("load-progress", batch=batch, output=out, aliases="Page=Wks. No.", **tables)
+        run(spark, "load-students", batch=roster, students=tables["students"], output=out)
+        run(spark, "load-progress", batch=batch, output=out, aliases="Page=Wks. No.", **tables)
         return _counts(out / "student_load.json"), _counts(out / "progress_load.json")
 
     assert load() == ((3, 2, 2, 0), (3, 2, 1, 1, 2))
@@ -155,111 +190,122 @@ def test_loads_count_their_rows_and_add_nothing_the_second_time(run, tmp_path, o
         (f"{PROGRESS_HEADER},Age\n", "Age"),
         (_progress_csv(("Pat", 4, "1"), ("Pat", 13, "1")), "bad_date"),
     ],
+    ids=["empty", "unknown_header", "bad_date"],
 )
-def test_a_bad_batch_is_refused_before_anything_is_written(run, tmp_path, capsys, text, complaint):
+def test_a_bad_batch_is_refused_before_anything_is_written(spark, tmp_path, text, complaint):
     paths = {name: tmp_path / name for name in ("students", "progress", "output")}
-    run("load-progress", batch=put(tmp_path / "batch.csv", text), status=1, **paths)
-    assert complaint in capsys.readouterr().err
+    with pytest.raises(InputRefused, match=complaint):
+        run(spark, "load-progress", batch=put(tmp_path / "batch.csv", text), **paths)
     assert [path.name for path in tmp_path.iterdir()] == ["batch.csv"]
 
 
-def test_batch_files_load_in_the_order_they_landed(run, tmp_path, out, tables):
-    put(tmp_path / "in" / "progress_b.csv", _progress_csv(("Sam", 4, "1")))
-    put(tmp_path / "in" / "progress_a.csv", _progress_csv(("Sam", 4, "2")))
-    put(tmp_path / "in" / "progress_c.csv", _progress_csv(("Sam", 5, "1"), ("Sam", 13, "1")))
-    put(tmp_path / "in" / "students.csv", 'Full Name,Email\n"Doe, Sam",doe@example.org\n')
-    run("load-batch-files", folder=tmp_path / "in", output=out, **tables)
+def test_batch_files_load_in_the_order_they_landed(spark, tmp_path):
+    tables, folder, out = _tables(tmp_path), tmp_path / "in", tmp_path / "out"
+    put(folder / "progress_b.csv", _progress_csv(("Sam", 4, "1")))
+    put(folder / "progress_a.csv", _progress_csv(("Sam", 4, "2")))
+    put(folder / "progress_c.csv", _progress_csv(("Sam", 5, "1"), ("Sam", 13, "1")))
+    put(folder / "students.csv", _SAM)
+    run(spark, "load-batch-files", folder=folder, output=out, **tables)
     assert stored(tables["progress"], "month", "student_id", "wks_no")[3:] == [(202604, "8", "1")]
-    assert _column(out / "refused_files", "file_name", "row_no") == [("progress_c.csv", "2")]
+    assert _listed(out / "refused_files", "file_name", "row_no") == [("progress_c.csv", "2")]
+
 
-    run("salvage-progress-files", folder=tmp_path / "in" / "progress_c.csv", output=out)
-    assert "2026-13-01" in exported(out / "quarantine")[0]["fields"]
-    run("stage-progress-files", folder=out / "progress", output=out)
-    assert stored(out / "staged_progress", "progress_date") == [(date(2026, 5, 1),)]
+def test_what_is_salvaged_from_a_bad_file_can_be_staged(spark, tmp_path):
+    bad = put(tmp_path / "p.csv", _progress_csv(("Sam", 5, "1"), ("Sam", 13, "1")))
+    run(spark, "salvage-progress-files", folder=bad, output=tmp_path)
+    assert "2026-13-01" in exported(tmp_path / "quarantine")[0]["fields"]
+    run(spark, "stage-progress-files", folder=tmp_path / "progress", output=tmp_path)
+    assert stored(tmp_path / "staged_progress", "progress_date") == [(date(2026, 5, 1),)]
 
 
-def test_database_tables_are_loaded_and_backed_up(spark, run, tmp_path, out):
+def test_database_tables_are_loaded_and_backed_up(spark, tmp_path):
     batches = {
-        "student_batch": put(tmp_path / "s.csv", 'Full Name,Email\n"Doe, Sam",doe@example.org\n'),
+        "student_batch": put(tmp_path / "s.csv", _SAM),
         "progress_batch": put(tmp_path / "p.csv", _progress_csv(("Sam", 2, "1"), ("Sam", 3, "1"))),
     }
     with embedded_database(spark, str(tmp_path)) as database:
         DatabaseTable(database, "pupils", "student_id").create(frame(spark, STUDENTS, []))
         rows = frame(spark, PROGRESS, [fact("Sam", 2), fact("Sam ", 3)])
-        DatabaseTable(database, "progress", "progress_id").create(rows)
-        options = {"url": database.url, "students": "pupils", "output": out}
+        DatabaseTable(database, "progress", "progress_id").create(rows.drop("notes"))
+        options = {"url": database.url, "students": "pupils", "output": tmp_path}
         for expected in ((2, 2, 1, 1, 2), (2, 2, 0, 2, 0)):
-            run("load-database-tables", **batches, **options)
-            assert _counts(out / "progress_load.json") == expected
-        run("backup-database-tables", stamp="20260215_090000", **options)
-    saved = sorted(_column(out / "20260215_090000" / "progress", "first_name", "student_id"))
+            run(spark, "load-database-tables", **batches, **options)
+            assert _counts(tmp_path / "progress_load.json") == expected
+        run(spark, "backup-database-tables", stamp=_STAMP, **options)
+    saved = sorted(_listed(tmp_path / _STAMP / "progress", "first_name", "student_id"))
     assert saved == [("Sam", "1"), ("Sam", "1"), ("Sam ", "")]
 
 
-def test_old_tables_gain_their_missing_columns_and_can_be_compacted(run, tmp_path, level_codes):
+def test_old_tables_gain_their_missing_columns_and_can_be_compacted(spark, tmp_path):
     def without(schema, *names):
         return StructType([field for field in schema if field.name not in names])
 
-    tables = {name: tmp_path / name for name in ("students", "progress")}
+    students, progress = tmp_path / "students", tmp_path / "progress"
     old_roster = without(STUDENTS, "tel", "source_file")
-    put_rows(tables["students"] / "old.parquet", old_roster, [student("Pat", student_id=7)])
-    put_rows(tables["progress"] / "old.parquet", without(PROGRESS, "notes"), [fact("Pat", 1)])
-    students = put(tmp_path / "s.csv", "a,b,c,d,e,f,g,h\nSam,Doe,2/3/16,, 555 ,R.csv,,\n")
-    progress = put(tmp_path / "p.csv", "a,b,c,d,e,f,g\n" + "Sam,Doe,,Math,MA2,1,2026-02-01\n" * 2)
-    run("legacy-bulk-append", student_batch=students, progress_batch=progress, **tables)
-    assert stored(tables["students"], "student_id", "tel") == [(7, None), (8, " 555 ")]
-    assert stored(tables["progress"], "lvs", "notes") == [(1, None), (None, None), (None, None)]
-    run("compact-stored-progress", progress=tables["progress"], level_codes=level_codes)
-    assert stored(tables["progress"], "full_name", "lvs") == [("Doe, Pat", 1), ("Doe, Sam", 2)]
-
-
-def test_a_patch_only_previews_unless_applied(run, tmp_path, out, tables, capsys):
-    patch = put(tmp_path / "p.csv", _progress_csv(("Pat", 1, ""), ("Pat", 3, "10"), ("Pat", 4, "1")))
-    progress = tables["progress"]
-    before = files_in(progress)
-    run("patch-worksheet-numbers", patch=patch, progress=progress, output=out)
-    assert "rows_to_update" in capsys.readouterr().out
+    put_rows(students / "old.parquet", old_roster, [student("Pat", student_id=7)])
+    put_rows(progress / "old.parquet", without(PROGRESS, "notes"), [fact("Pat", 1)])
+    twice = "a,b,c,d,e,f,g\n" + "Sam,Doe,,Math,MA2,1,2026-02-01\n" * 2
+    batches = {
+        "student_batch": put(tmp_path / "s.csv", "a,b,c,d,e,f,g,h\nSam,Doe,,, 555 ,R.csv,,\n"),
+        "progress_batch": put(tmp_path / "p.csv", twice),
+    }
+    run(spark, "legacy-bulk-append", students=students, progress=progress, **batches)
+    assert stored(students, "student_id", "tel") == [(7, None), (8, " 555 ")]
+    assert stored(progress, "lvs", "notes") == [(1, None), (None, None), (None, None)]
+    run(spark, "compact-stored-progress", progress=progress, level_codes=_level_codes(tmp_path))
+    assert stored(progress, "full_name", "lvs") == [("Doe, Pat", 1), ("Doe, Sam", 2)]
+
+
+def test_a_patch_only_previews_unless_applied(spark, tmp_path):
+    progress, out = _tables(tmp_path)["progress"], tmp_path / "out"
+    rows = _progress_csv(("Pat", 1, ""), ("Pat", 3, "10"), ("Pat", 4, "1"))
+    patch = put(tmp_path / "p.csv", rows)
+    options, before = {"progress": progress, "output": out}, files_in(progress)
+    shown = run(spark, "patch-worksheet-numbers", patch=patch, **options)
+    assert shown["preview"].collect() == [(1, 1)]
     assert files_in(progress) == before and not out.exists()
 
-    run("patch-worksheet-numbers", "--apply", patch=patch, progress=progress, output=out)
+    run(spark, "patch-worksheet-numbers", "--apply", patch=patch, **options)
     assert _counts(out / "patch.json") == (1,)
     assert stored(progress, "month", "wks_no") == [(202601, None), (202602, "10"), (202603, "10")]
-    run("merge-progress-batch", batch=patch, progress=progress, output=out)
+    run(spark, "merge-progress-batch", batch=patch, **options)
     changed = {name.partition("/")[0] for name in files_in(progress).keys() - before.keys()}
     assert changed == {"month=202601", "month=202604"}
 
 
-def test_roster_repairs_reach_both_tables(run, tmp_path, out, tables):
+def test_roster_repairs_reach_both_tables(spark, tmp_path):
+    tables = _tables(tmp_path)
     roster = [
         student("pat ", student_id=3),
         student("Sam", student_id=9, email=" DOE@example.org", dob_raw="2/3/16"),
     ]
     put_rows(tables["students"] / "more.parquet", STUDENTS, roster)
     keys = put(tmp_path / "keys.csv", 'Full Name,Email\n"Doe, Sam", DOE@example.org\n')
-    run("backfill-student-dates", keys=keys, students=tables["students"], output=out)
-    run("relink-student-ids", output=out, **tables)
-    run("merge-duplicate-students", output=out, **tables)
+    run(spark, "backup-tables", output=tmp_path, stamp=_STAMP, **tables)
+    run(spark, "backfill-student-dates", keys=keys, students=tables["students"], output=tmp_path)
+    run(spark, "relink-student-ids", output=tmp_path, **tables)
+    run(spark, "merge-duplicate-students", output=tmp_path, **tables)
     assert stored(tables["students"], "student_id", "dob") == [(3, None), (9, date(2016, 2, 3))]
     assert stored(tables["progress"], "student_id") == [("3",), ("3",), ("9",)]
+    assert len(exported(tmp_path / _STAMP / "students")) == 3
 
 
-def test_a_batch_is_reviewed_and_screened_without_changing_tables(run, tmp_path, out, tables, capsys):
+def test_a_saved_summary_screens_a_later_batch(spark, tmp_path):
     batch = put(tmp_path / "p.csv", _progress_csv(("Pat", 1, "1"), ("Pat", 4, "1")))
-    students, before = put(tmp_path / "s.csv", "Full Name,Email\n"), files_in(tmp_path / "tables")
-    run("review-batches", student_batch=students, progress_batch=batch, **tables)
-    assert "2026-04-01" in capsys.readouterr().out
-    run("save-key-summary", progress=tables["progress"], summary=tmp_path / "keys")
-    run("screen-batch", batch=batch, summary=tmp_path / "keys", output=out)
-    assert sorted(_column(out / "screened", "row_id", "maybe_stored")) == [("1", "true"), ("2", "false")]
-    assert files_in(tmp_path / "tables") == before
+    summary = tmp_path / "keys"
+    run(spark, "save-key-summary", progress=_tables(tmp_path)["progress"], summary=summary)
+    run(spark, "screen-batch", batch=batch, summary=summary, output=tmp_path)
+    screened = _listed(tmp_path / "screened", "row_id", "maybe_stored")
+    assert sorted(screened) == [("1", "true"), ("2", "false")]
 
 
-def test_corrections_rewrite_only_the_level_in_only_the_changed_files(run, tmp_path, out):
-    folder = tmp_path / "North"
-    report = '\ufeffName,Subject1,Notes, wks. level \r\n"Pat Doe",M,"a\nb",MA1,x\r\nSam,M\r\nKim,M,,"MA1"\r\n'
+def test_corrections_rewrite_only_the_level_in_only_the_changed_files(spark, tmp_path):
+    folder, out = tmp_path / "North", tmp_path / "out"
+    records = ["\ufeffName,Subject1,Notes, wks. level ", '"Pat Doe",M,"a\nb",MA1,x', "Sam,M"]
+    report = "\r\n".join([*records, 'Kim,M,,"MA1"', ""])
     put(folder / "Changed 100%.csv", report)
     put(folder / "same.csv", report)
-    put(folder / "no level.csv", "Name,Subject\nPat Doe,M\n")
+    put(folder / "no level.csv", "Name,Subject,Notes\nPat Doe,M\n")
     put(folder / "latin.csv", "Name,Subject,Wks. Level,Café\nPat Doe,M,MA1\n".encode("latin-1"))
     entries = [
         "math,pat  doe,MA9,changed 100%,Active",
@@ -276,51 +322,71 @@ def test_corrections_rewrite_only_the_level_in_only_the_changed_files(run, tmp_p
     options = {"log": log, "center": "North", "folders": folder, "output": out}
     before, untouched = files_in(folder), (folder / "same.csv").stat().st_mtime
 
-    run("correct-report-files", "--dry-run", **options)
+    run(spark, "correct-report-files", "--dry-run", **options)
     assert files_in(folder) == before and not out.exists()
-    run("correct-report-files", **options)
+    run(spark, "correct-report-files", **options)
     corrected = report.replace("MA1,x", "MA2,x").replace("Sam,M", 'Sam,M,,"M,2"')
     assert files_in(folder) == {**before, "Changed 100%.csv": corrected.encode()}
     assert (folder / "same.csv").stat().st_mtime == untouched
-    assert _column(out / "counts", "corrections", "updated_rows", "files_changed") == [("8", "3", "1")]
-    assert sorted(_column(out / "unusable_files", "problem")) == [("no_level_column",), ("not_utf8",)]
-    assert _column(out / "missing_files", "file_key") == [("lost",)]
-    assert ("same.csv",) in _column(out / "unmatched_entries", "report_file")
+    counts = _listed(out / "counts", "corrections", "updated_rows", "files_changed")
+    assert counts == [("8", "3", "1")]
+    assert set(_listed(out / "unusable_files", "problem")) == {("no_level_column",), ("not_utf8",)}
+    assert _listed(out / "missing_files", "file_key") == [("lost",)]
+    assert ("same.csv",) in _listed(out / "unmatched_entries", "report_file")
 
 
-def test_archive_corrections_revise_only_changed_reports_and_only_once(run, tmp_path, out):
-    rows = [
-        student(name, row_id=n, file_name=file_name, declared_subject="M", wks_level="MA1")
-        for n, (name, file_name) in enumerate([("Pat", "a.csv"), ("Sam", "a.csv"), ("Pat", "b.csv")])
-    ]
-    put_rows(tmp_path / "archive" / "rows.parquet", REPORT_ROWS, rows)
+def test_archive_corrections_revise_only_changed_reports_and_only_once(spark, tmp_path):
+    lines = [("Pat", "a.csv", "MA1"), ("Sam", "a.csv", "MA1"), ("Pat", "b.csv", "MA1")]
     log = put(tmp_path / "log.csv", _LOG_HEADER + "M,Doe,MA3,a,Archive\nM,Pat,MA2,a,Active\n")
+    options = {"log": log, "center": "North", "archive": _archive(tmp_path, *lines)}
     revisions = tmp_path / "revisions"
-    options = {"log": log, "center": "North", "archive": tmp_path / "archive", "output": out}
     for flags in ([], ["--all-entries"], ["--all-entries"]):
-        run("correct-levels", *flags, revisions=revisions, **options)
+        run(spark, "correct-levels", *flags, revisions=revisions, output=tmp_path, **options)
     assert stored(revisions, "revision", "row_id", "wks_level") == [
         (1, 0, "MA2"),
         (1, 1, "MA1"),
         (2, 0, "MA2"),
         (2, 1, "MA3"),
     ]
-    assert _column(out / "ambiguous_entries", "student_name", "matched_rows") == [("Doe", "2")]
-
-
-def test_level_drops_are_exported_in_order(run, tmp_path, out):
+    assert _listed(tmp_path / "ambiguous_entries", "student_name", "matched_rows") == [("Doe", "2")]
+
+
+def test_tables_are_rebuilt_from_the_archive(spark, tmp_path):
+    january, february = "R JAN 021526.csv", "R FEB 031526.csv"
+    lines = [("SAm", january, "MA1"), ("Pat", january, "MZ"), ("Pat", february, "MA2")]
+    paths = {"archive": _archive(tmp_path, *lines), "output": tmp_path}
+    codes, fixes = _level_codes(tmp_path), put(tmp_path / "fixes.csv", _NAME_FIXES)
+    log = put(tmp_path / "log.csv", f"Center,{_LOG_HEADER}North,M,Pat,MA1,{january},Active\n")
+
+    run(spark, "rebuild-progress-history", log=log, level_codes=codes, name_fixes=fixes, **paths)
+    history = stored(tmp_path / "progress_history", "first_name", "lvs")
+    assert history == [("Pat", 1), ("Pat", 2), ("Sam", 1)]
+    run(spark, "rebuild-roster", **paths)
+    assert stored(tmp_path / "roster", "first_name", "line_count") == [("Pat", 2), ("SAm", 1)]
+    run(spark, "export-ordered-progress", level_codes=codes, **paths)
+    assert _listed(tmp_path / "progress", "First Name") == [("Pat",), ("SAm",)]
+    assert stored(tmp_path / "quarantine", "tel", "reason") == [("1", "unknown_level")]
+    run(spark, "contact-history", **paths)
+    versions = stored(tmp_path / "contact_history", "field_value", "valid_to")
+    assert versions == [("0", None), ("1", date(2026, 2, 1)), ("2", None)]
+
+
+def test_level_drops_are_exported_in_order(spark, tmp_path):
     history = [(1, 3), (2, 4), (4, 2), (5, 2)]
     rows = [fact(name, month, lvs) for name in ("Sam", "Pat") for month, lvs in history]
-    rows += [fact("Gone", 1, 5), fact("Gone", 2, 1)]
-    put_rows(tmp_path / "progress" / "rows.parquet", PROGRESS, rows)
-    run("active-level-drops", progress=tmp_path / "progress", month="2026-05", output=out)
-    assert _column(out / "level_drops", "Full Name", "Date", "lvs", "prev_lvs") == [
+    progress = tmp_path / "progress"
+    put_rows(progress / "rows.parquet", PROGRESS, [*rows, fact("Gone", 1, 5), fact("Gone", 2, 1)])
+    run(spark, "active-level-drops", progress=progress, month="2026-05", output=tmp_path)
+    assert _listed(tmp_path / "level_drops", "Full Name", "Date", "lvs", "prev_lvs") == [
         ("Doe, Pat", "2026-04-01", "2", "4"),
         ("Doe, Sam", "2026-04-01", "2", "4"),
     ]
 
 
-def test_a_named_query_can_be_run_and_stored(run, sizeable, out):
-    run("query", name="patch_preview", warehouse=sizeable.path, output=out)
-    assert len(stored(out / "patch_preview")) == 1
-    run("query", name="no_such_query", warehouse=sizeable.path, status=1)
+def test_the_command_line_shows_results_and_explains_refusals(spark, sizeable, tmp_path, capsys):
+    options = [f"--warehouse={sizeable.path}", f"--output={tmp_path}"]
+    assert main(["query", "--name=patch_preview", *options]) == 0
+    assert "rows_to_update" in capsys.readouterr().out
+    assert len(stored(tmp_path / "patch_preview")) == 1
+    assert main(["query", "--name=no_such_query", *options]) == 1
+    assert "patch_preview" in capsys.readouterr().err

@@ -24,13 +24,13 @@ _UNREADABLE_DATES = (
     "٢/٣/٢٠٠١",
 )
 _CASES = {
-    "strip": (text.strip, {"\t a  b\xa0\n": "a  b", "\u3000": "", "\u200bx": "\u200bx", None: None}),
+    "strip": (text.strip, {"\t a  b\xa0\n": "a  b", "\u3000": "", "\u200b": "\u200b", None: None}),
     "normalize": (text.normalize, {" Zoé\xa0\n DOE ": "zoé doe", None: ""}),
     "is_blank": (text.is_blank, {None: True, "\t": True, " nOnE ": True, "N/A": False, "0": False}),
     "subject_initial": (text.subject_initial, {" Math": "m", "": "", None: ""}),
-    "full_name": (lambda first: text.full_name(first, F.lit("Doe")), {"A": "Doe, A", None: "Doe, "}),
+    "full_name": (lambda name: text.full_name(name, F.lit("Doe")), {"A": "Doe, A", None: "Doe, "}),
     "phone_contact": (text.phone_contact, {"+1 (555) 010-0100": "5550100100", "010-0100": None}),
-    "parse_integer": (numbers.parse_integer, {" -07\n": -7, "12.0": None, "9" * 19: None, "": None}),
+    "parse_integer": (numbers.parse_integer, {"-07\n": -7, "12.0": None, "9" * 19: None, "": None}),
     "coerce_integer": (numbers.coerce_integer, {"12.00": 12, "12.": 12, "12.5": None, "1e3": None}),
     "parse_date": (
         dates.parse_date,

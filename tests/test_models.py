@@ -5,7 +5,6 @@ from collections import Counter
 from datetime import date
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from rollbook.models import fitting
@@ -20,11 +19,6 @@ from tests.support.plain_intake import csv_reports
 from tests.support.plain_rules import file_month
 
 
-@pytest.fixture(scope="module")
-def warehouse(sizeable):
-    return sizeable
-
-
 def _area_under_roc(table, label, score):
     labels, scores = (np.array(table[name].to_pylist()) for name in (label, score))
     assert ((0 <= scores) & (scores <= 1)).all()
@@ -33,47 +27,49 @@ def _area_under_roc(table, label, score):
     return beaten.mean() / 2 / len(negatives)
 
 
-def _assert_examples(result, prediction, warehouse, statement):
+def _assert_examples(result, prediction, sizeable, statement):
     assert result[prediction].null_count == 0
-    assert_same_rows(result.drop(prediction).to_pylist(), warehouse.sql(statement).to_pylist())
+    assert_same_rows(result.drop(prediction).to_pylist(), sizeable.sql(statement).to_pylist())
 
 
-@pytest.mark.parametrize("query", [models.dropout_risk_model])
-def test_dropout_risk_ranks_leavers_higher(result, warehouse):
+def test_dropout_risk_ranks_leavers_higher(spark, sizeable):
+    result = models.dropout_risk_model(spark, sizeable.path).toArrow()
     examples = f"""
-        WITH seen AS (SELECT DISTINCT full_name, email, {sql.month("progress_date")} AS progress_date
+        WITH seen AS (
+            SELECT DISTINCT full_name, email, {sql.month("progress_date")} AS progress_date
             FROM stored_progress WHERE full_name IS NOT NULL)
         SELECT *, NOT EXISTS (FROM seen later WHERE {sql.same("s", "later", sql.STUDENT)}
-            AND date_diff('month', s.progress_date, later.progress_date) IN (1, 2, 3)) AS dropped_out
+            AND date_diff('month', s.progress_date, later.progress_date) IN (1, 2, 3)
+        ) AS dropped_out
         FROM seen s WHERE progress_date BETWEEN '2025-07-01' AND '2025-09-01'"""
-    _assert_examples(result, "risk", warehouse, examples)
+    _assert_examples(result, "risk", sizeable, examples)
     assert _area_under_roc(result, "dropped_out", "risk") >= 0.62
 
 
-@pytest.mark.parametrize("query", [models.dropout_risk_model])
-def test_dropout_risk_does_not_depend_on_later_rows(result, spark, warehouse):
+def test_dropout_risk_does_not_depend_on_later_rows(spark, sizeable):
+    result = models.dropout_risk_model(spark, sizeable.path).toArrow()
     july = date(2025, 7, 1)
-    known = read_table(spark, warehouse.path, "stored_progress").where("progress_date < '2025-08'")
+    known = read_table(spark, sizeable.path, "stored_progress").where("progress_date < '2025-08'")
     then = dropout_risk(known, date(2025, 3, 1), july, july).drop("dropped_out")
     now = [row for row in result.drop("dropped_out").to_pylist() if row["progress_date"] == july]
     assert_same_rows(rows_of(then), now)
 
 
-@pytest.mark.parametrize("query", [models.level_forecast_model])
-def test_level_forecast_beats_predicting_no_change(result, warehouse):
+def test_level_forecast_beats_predicting_no_change(spark, sizeable):
+    result = models.level_forecast_model(spark, sizeable.path).toArrow()
     examples = f"""
         WITH levels AS {sql.monthly_levels("stored_progress")}
         SELECT {sql.TRACK}, lvs, (SELECT lvs FROM levels later WHERE progress_date = '2025-12-01'
             AND {sql.same("l", "later", sql.TRACK)}) AS actual_lvs
         FROM levels l WHERE progress_date = '2025-06-01'"""
-    _assert_examples(result, "predicted_lvs", warehouse, examples)
+    _assert_examples(result, "predicted_lvs", sizeable, examples)
     known = result.to_pandas().dropna(subset="actual_lvs")
-    error, unchanged = ((known[n] - known.actual_lvs).abs().mean() for n in ("predicted_lvs", "lvs"))
-    assert error <= 0.75 * unchanged
+    error = (known.predicted_lvs - known.actual_lvs).abs().mean()
+    assert error <= 0.75 * (known.lvs - known.actual_lvs).abs().mean()
 
 
-@pytest.mark.parametrize("query", [models.placement_level_model])
-def test_placement_beats_predicting_the_mean(result, warehouse):
+def test_placement_beats_predicting_the_mean(spark, sizeable):
+    result = models.placement_level_model(spark, sizeable.path).toArrow()
     def examples(enrolled):
         return f"""
             SELECT s.student_id, subject, max(lvs) AS start_lvs
@@ -83,23 +79,23 @@ def test_placement_beats_predicting_the_mean(result, warehouse):
                 AND year(enrollment_date) {enrolled}
             GROUP BY ALL"""
 
-    _assert_examples(result, "predicted_lvs", warehouse, examples(">= 2025"))
-    mean, scored = warehouse.sql(examples("< 2025")).to_pandas().start_lvs.mean(), result.to_pandas()
+    _assert_examples(result, "predicted_lvs", sizeable, examples(">= 2025"))
+    mean, scored = sizeable.sql(examples("< 2025")).to_pandas().start_lvs.mean(), result.to_pandas()
     error = (scored.predicted_lvs - scored.start_lvs).abs().mean()
     assert error <= 0.6 * (mean - scored.start_lvs).abs().mean()
 
 
-@pytest.mark.parametrize("query", [models.suspect_level_model])
-def test_corrected_levels_are_the_most_suspect(result, warehouse):
+def test_corrected_levels_are_the_most_suspect(spark, sizeable):
+    result = models.suspect_level_model(spark, sizeable.path).toArrow()
     examples = f"""
         SELECT row_id, {sql.normalize("old_level")} != {sql.normalize("wks_level")} AS corrected
         FROM {sql.CORRECTED} WHERE year({sql.file_month("file_name")}) >= 2025"""
-    _assert_examples(result, "suspicion", warehouse, examples)
+    _assert_examples(result, "suspicion", sizeable, examples)
     assert _area_under_roc(result, "corrected", "suspicion") >= 0.82
 
 
-def _scored_columns(warehouse):
-    for report in csv_reports(warehouse):
+def _scored_columns(sizeable):
+    for report in csv_reports(sizeable):
         for n, role in enumerate(report.roles):
             filled = sum(any(cells[n : n + 1]) for cells in report.records[1:])
             if filled >= 5 and report.month and report.month >= date(2025, 11, 1):
@@ -107,34 +103,35 @@ def _scored_columns(warehouse):
                 yield (report.file["file_id"], n), role, known
 
 
-@pytest.mark.parametrize("query", [models.column_role_model])
-def test_columns_are_recognised_by_their_cells(result, warehouse):
+def test_columns_are_recognised_by_their_cells(spark, sizeable):
+    result = models.column_role_model(spark, sizeable.path).toArrow()
     named = ("declared_subject", "email", "tel", "wks_level", "wks_no")
     rows = result.to_pylist()
-    assert sorted(((row["file_id"], row["column_no"]), row["column_role"]) for row in rows) == sorted(
+    found = [((row["file_id"], row["column_no"]), row["column_role"]) for row in rows]
+    assert sorted(found) == sorted(
         (column, role if role in named else "rest")
-        for column, role, known in _scored_columns(warehouse)
+        for column, role, known in _scored_columns(sizeable)
         if known
     )
     assert np.mean([row["column_role"] == row["predicted_role"] for row in rows]) >= 0.9
 
 
-@pytest.mark.parametrize("query", [models.unnamed_column_roles])
-def test_renamed_level_columns_are_found(result, warehouse):
+def test_renamed_level_columns_are_found(spark, sizeable):
+    result = models.unnamed_column_roles(spark, sizeable.path).toArrow()
     predicted = {(r["file_id"], r["column_no"]): r["predicted_role"] for r in result.to_pylist()}
-    assert set(predicted) == {column for column, _, known in _scored_columns(warehouse) if not known}
-    headers = {report.file["file_id"]: report.headers for report in csv_reports(warehouse)}
+    assert set(predicted) == {column for column, _, known in _scored_columns(sizeable) if not known}
+    headers = {report.file["file_id"]: report.headers for report in csv_reports(sizeable)}
     renamed = [(file, n) for file, n in predicted if headers[file][n] in ("Booklet", "Level")]
     assert {predicted[column] for column in renamed} == {"wks_level"}
 
 
-@pytest.mark.parametrize("query", [models.pace_segments])
-def test_segments_are_tight_clusters(result, warehouse):
+def test_segments_are_tight_clusters(spark, sizeable):
+    result = models.pace_segments(spark, sizeable.path).toArrow()
     examples = f"""
         SELECT {sql.TRACK}, arg_min(lvs, progress_date) AS start_lvs, count(*) AS observed_months,
             sum(lvs - prev_lvs) / date_diff('month', min(progress_date), max(progress_date)) AS pace
         FROM {sql.STEPS} GROUP BY ALL HAVING count(*) >= 6"""
-    _assert_examples(result, "segment", warehouse, examples)
+    _assert_examples(result, "segment", sizeable, examples)
     tracks = result.to_pandas()
     points = tracks[["start_lvs", "observed_months", "pace"]].to_numpy()
     points /= points.std(axis=0)
@@ -145,13 +142,13 @@ def test_segments_are_tight_clusters(result, warehouse):
     assert ((points - means[tracks.segment]) ** 2).mean() <= 0.6
 
 
-@pytest.mark.parametrize("query", [models.student_match_model])
-def test_batch_rows_with_a_stored_key_are_matched(result, warehouse):
-    known = warehouse.sql(
+def test_batch_rows_with_a_stored_key_are_matched(spark, sizeable):
+    result = models.student_match_model(spark, sizeable.path).toArrow()
+    known = sizeable.sql(
         "SELECT row_id FROM student_batch SEMI JOIN stored_students USING (full_name, email)"
     )
     verdicts = {row["row_id"]: row["is_match"] for row in result.to_pylist()}
-    assert len(result) == len(verdicts) == len(warehouse["student_batch"])
+    assert len(result) == len(verdicts) == len(sizeable["student_batch"])
     assert np.mean([verdicts[row_id] for row_id in known["row_id"].to_pylist()]) >= 0.97
 
 
@@ -187,21 +184,21 @@ def test_pattern_counts_equal_those_of_all_pairs():
     assert exact_counts(np.array(at_least)).tolist() == [patterns[p] for p in range(64)]
 
 
-@pytest.mark.parametrize("query", [models.infer_report_months])
-def test_every_report_gets_a_month_and_most_keep_their_own(result, warehouse):
-    reports = warehouse.sql("SELECT DISTINCT center, file_name FROM report_rows")
+def test_every_report_gets_a_month_and_most_keep_their_own(spark, sizeable):
+    result = models.infer_report_months(spark, sizeable.path).toArrow()
+    reports = sizeable.sql("SELECT DISTINCT center, file_name FROM report_rows")
     assert_same_rows(result.select(["center", "file_name"]).to_pylist(), reports.to_pylist())
     assert result["inferred_month"].null_count == 0
     assert 0 < np.mean(result["redated"].to_pylist()) < 0.06
 
 
-def test_months_are_recovered_when_names_are_hidden_or_wrong(spark, warehouse):
+def test_months_are_recovered_when_names_are_hidden_or_wrong(spark, sizeable):
     lot = F.pmod(F.xxhash64("center", "file_name"), F.lit(16))
     disguise = F.when(lot == 0, "|no month").when(lot == 1, "|JAN 020119.csv").otherwise("")
-    rows = read_table(spark, warehouse.path, "report_rows")
+    rows = read_table(spark, sizeable.path, "report_rows")
     inferred = infer_months(
         rows.withColumn("file_name", F.concat("file_name", disguise)),
-        read_table(spark, warehouse.path, "level_codes"),
+        read_table(spark, sizeable.path, "level_codes"),
     )
     hidden = inferred.where(F.col("file_name").contains("|")).collect()
     right = [row.inferred_month == file_month(row.file_name.split("|")[0]) for row in hidden]

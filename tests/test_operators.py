@@ -23,9 +23,8 @@ def rng():
 def test_components_of_a_long_chain_a_star_and_loners(spark, rng):
     nodes = rng.sample(range(-5000, 5000), 400)
     edges = [*zip(nodes[:199], nodes[1:200]), *((nodes[200], node) for node in nodes[200:390])]
-    found = connected_groups(
-        spark.createDataFrame(zip(nodes), "node long"), spark.createDataFrame(edges, "a long, b long")
-    )
+    links = spark.createDataFrame(edges, "a long, b long")
+    found = connected_groups(spark.createDataFrame(zip(nodes), "node long"), links)
     expected = [(node, min(group), len(group)) for node, group in components(nodes, edges).items()]
     assert sorted(found.collect()) == sorted(expected)
 
@@ -96,4 +95,5 @@ def test_both_ways_of_fitting_pace_effects_agree(spark, rng):
         for month in (1, 2, 3)
     ]
     progress = frame(spark, PROGRESS, rows)
-    assert_same_rows(rows_of(pace_effects(progress, direct_limit=0)), rows_of(pace_effects(progress)))
+    in_turns = pace_effects(progress, direct_limit=0)
+    assert_same_rows(rows_of(in_turns), rows_of(pace_effects(progress)))

@@ -1,7 +1,5 @@
 """The physical plans that the scale of the jobs depends on."""
 
-import pytest
-
 from rollbook.analytics.levels import active_level_drops
 from rollbook.operators.keys import join_on
 from rollbook.operators.loading import best_progress_rows
@@ -18,8 +16,7 @@ def _plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.fixture
-def large(spark):
+def _as_if_large(spark):
     """A session that treats small inputs as it would huge ones."""
     session = spark.newSession()
     for name, value in {
@@ -35,38 +32,44 @@ def large(spark):
     return session
 
 
-def test_a_hot_key_is_split_when_joined_to_an_aggregate(large):
+def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark):
+    large = _as_if_large(spark)
     rows = large.range(90_000).selectExpr("xxhash64(id)", "if(id % 3 = 0, NULL, id) AS key")
     joined = join_on(rows, rows.groupBy("key").count(), ["key"], "left")
     assert joined.toArrow().num_rows == 90_000
     assert "skew=true" in _plan(joined)
 
 
-def test_a_huge_file_is_joined_by_many_tasks(large):
+def test_a_huge_file_is_joined_by_many_tasks(spark):
+    large = _as_if_large(spark)
     records = large.range(200_000).selectExpr("1 AS file_id", "id AS row_no")
     joined = join_per_file(records, large.range(3).selectExpr("id AS file_id"))
     sizes = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
     assert max(size for _, size in sizes) < 200_000 / 5
 
 
-def test_copies_of_a_key_are_dropped_before_the_shuffle(large, sizeable):
+def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, sizeable):
+    large = _as_if_large(spark)
     plan = _plan(best_progress_rows(read_table(large, sizeable.path, "progress_batch")))
     assert "row_number(), 1, Partial" in plan.partition("Exchange")[2]
 
 
-def test_csv_is_parsed_without_python(large, sizeable):
+def test_csv_is_parsed_without_python(spark, sizeable):
+    large = _as_if_large(spark)
     plan = _plan(csv_records(read_table(large, sizeable.path, "report_files")))
     assert "Python" not in plan and "Arrow" not in plan
 
 
-def test_the_drop_report_reads_only_its_columns_and_months(large, sizeable):
+def test_the_drop_report_reads_only_its_columns_and_months(spark, sizeable):
+    large = _as_if_large(spark)
     progress = read_table(large, sizeable.path, "stored_progress")
     plan = _plan(active_level_drops(progress, REPORT_MONTH))
     assert "LessThanOrEqual(progress_date,2025-12-31)" in plan
     assert not any(word in plan for word in ("notes", "SinglePartition", "NestedLoop", "Cartesian"))
 
 
-def test_reading_months_prunes_partitions(large, tmp_path):
+def test_reading_months_prunes_partitions(spark, tmp_path):
+    large = _as_if_large(spark)
     table = progress_table(large, str(tmp_path))
     table.replace(frame(large, PROGRESS, [fact("Pat", 1), fact("Pat", 2)]))
     assert "= 202602" in _plan(table.read([202602])).partition("PartitionFilters")[2]

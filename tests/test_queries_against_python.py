@@ -192,7 +192,8 @@ def cycled(tables):
     ]
     for inserted, rows in ((False, old), (True, new)):
         for row in rows:
-            found = ids.get(key_of(row, STUDENT)) if row["student_id"] is None else row["student_id"]
+            held = row["student_id"]
+            found = ids.get(key_of(row, STUDENT)) if held is None else held
             yield {**row, "student_id": found, "inserted": inserted, "linked": found is not None}
 
 
@@ -380,18 +381,14 @@ def pace_effects(tables):
         }
 
 
-@pytest.fixture(scope="module")
-def warehouse(rough):
-    return rough
-
-
 @pytest.mark.parametrize(("query", "expected"), _CASES)
-def test_query_equals_its_brute_force_version(result, expected, warehouse):
-    assert_same_rows(result.to_pylist(), list(expected(warehouse)))
+def test_query_equals_its_brute_force_version(spark, rough, query, expected):
+    result = query(spark, rough.path).toArrow()
+    assert_same_rows(result.to_pylist(), list(expected(rough)))
 
 
-@pytest.mark.parametrize("query", [loads.refused_load_files])
-def test_refused_files_name_their_first_fault(result, warehouse):
-    faults = {file["file_id"]: plain_batches.stage(file)[1] for file in warehouse["load_files"]}
+def test_refused_files_name_their_first_fault(spark, rough):
+    result = loads.refused_load_files(spark, rough.path).toArrow()
+    faults = {file["file_id"]: plain_batches.stage(file)[1] for file in rough["load_files"]}
     found = {row["file_id"]: (row["row_no"], row["reason"]) for row in result.to_pylist()}
     assert found == {file_id: fault for file_id, fault in faults.items() if fault}

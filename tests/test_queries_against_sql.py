@@ -17,13 +17,9 @@ def _stated_queries():
                 yield pytest.param(query, statement, id=name.lower())
 
 
-@pytest.fixture(scope="module")
-def warehouse(rough):
-    return rough
-
-
 @pytest.mark.parametrize(("query", "statement"), list(_stated_queries()))
-def test_query_equals_its_statement(result, statement, warehouse):
-    expected = warehouse.sql(statement)
+def test_query_equals_its_statement(spark, rough, query, statement):
+    result = query(spark, rough.path).toArrow()
+    expected = rough.sql(statement)
     assert {f.name: f.type for f in result.schema} == {f.name: f.type for f in expected.schema}
     assert_same_rows(result.to_pylist(), expected.to_pylist())

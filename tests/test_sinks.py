@@ -12,17 +12,18 @@ from rollbook.sinks.exports import export_csv
 from rollbook.sinks.named_files import path_below, write_named_files
 from rollbook.sinks.tables import progress_table
 from tests.support.compare import assert_same_rows, exported, files_in, rows_of
-from tests.support.tables import Stopped, fact, frame, put, stop_at_move, stored, student
+from tests.support.stops import Stopped, stop_after
+from tests.support.tables import fact, frame, put, stored, student
 
 _ODD_TEXTS = [None, "", " a ", "a\r\nb", "\r", '"', '""', '\\"', "#a", "\\N", "😀,", "x" * 40_000]
 
 
 @pytest.mark.parametrize("moves_allowed", range(6))
-def test_a_change_that_is_stopped_is_absent_or_whole(spark, tmp_path, monkeypatch, moves_allowed):
+def test_a_change_that_is_stopped_is_absent_or_whole(spark, tmp_path, moves_allowed):
     path = str(tmp_path / "progress")
     before = [fact("Old", 1), fact("Old", 2)]
     progress_table(spark, path).replace(frame(spark, PROGRESS, before))
-    stop_at_move(monkeypatch, "progress", moves_allowed)
+    stop_after(moves_allowed, tmp_path / "progress")
     added = frame(spark, PROGRESS, [fact("New", month) for month in (1, 2, 3)])
     with pytest.raises(Stopped):
         progress_table(spark, path).write(added, replacing=[202601])
@@ -73,33 +74,27 @@ def test_named_files_keep_their_order_and_stay_in_their_folder(spark, tmp_path):
     assert [file.read_text() for file in (tmp_path / "out").glob("*/*")] == ["ab"]
 
 
-@pytest.fixture
-def roster(spark, tmp_path):
-    rows = [
-        student(text, student_id=n, dob=date(2016, 2, 29) if n else None)
-        for n, text in enumerate(_ODD_TEXTS)
-    ]
+def test_a_database_change_that_fails_leaves_every_value_as_it_was(spark, tmp_path):
+    rows = [student(text, student_id=n, dob=date(2016, 2, 29)) for n, text in enumerate(_ODD_TEXTS)]
+    before = frame(spark, STUDENTS, [*rows, {"student_id": -1}])
+    inserts = frame(spark, STUDENTS, [student("New", student_id=99)])
     with embedded_database(spark, str(tmp_path)) as database:
         table = DatabaseTable(database, "roster", "student_id")
-        table.create(frame(spark, STUDENTS, rows))
-        yield table, rows_of(frame(spark, STUDENTS, rows))
+        table.create(before)
+        with pytest.raises(Py4JJavaError):
+            table.change(inserts, updates=inserts.selectExpr("student_id", "1 AS no_such_column"))
+        assert_same_rows(rows_of(table.read()), rows_of(before))
 
 
-def test_a_database_change_that_fails_leaves_every_value_as_it_was(spark, roster):
-    table, before = roster
-    inserts = frame(spark, STUDENTS, [student("New", student_id=99)])
-    with pytest.raises(Py4JJavaError):
-        table.change(inserts, updates=inserts.selectExpr("student_id", "1 AS no_such_column"))
-    assert_same_rows(rows_of(table.read()), before)
-
-
-def test_rows_that_a_repeated_task_staged_twice_are_inserted_once(spark, roster, monkeypatch):
-    table, before = roster
-    create, repeats = Database.create, iter([True, False])
-    monkeypatch.setattr(
-        Database,
-        "create",
-        lambda self, name, rows: create(self, name, rows.union(rows) if next(repeats) else rows),
-    )
-    table.change(frame(spark, STUDENTS, [student("New", student_id=99)]))
-    assert table.read().count() == len(before) + 1
+def test_rows_that_a_repeated_task_staged_twice_are_inserted_once(spark, tmp_path):
+    repeats = iter([False, True, False])
+
+    class Repeating(Database):
+        def create(self, name, rows):
+            super().create(name, rows.union(rows) if next(repeats) else rows)
+
+    with embedded_database(spark, str(tmp_path)) as database:
+        table = DatabaseTable(Repeating(spark, database.url), "numbers", "id")
+        table.create(spark.range(2))
+        table.change(spark.range(2, 4))
+        assert sorted(table.read().collect()) == [(0,), (1,), (2,), (3,)]

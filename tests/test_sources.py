@@ -24,7 +24,7 @@ def test_csv_records_read_back_whatever_a_csv_writer_wrote(spark):
     texts = [(n, csv_text(*records, newline="\r\n")) for n, records in enumerate(files)]
     found = csv_records(spark.createDataFrame(texts, ["file_id", "csv_text"])).collect()
     assert {(row.file_id, row.row_no): row.fields for row in found} == {
-        (n, row_no): record for n, records in enumerate(files) for row_no, record in enumerate(records)
+        (n, row_no): record for n, file in enumerate(files) for row_no, record in enumerate(file)
     }
 
 

@@ -1,5 +1,6 @@
 """The streaming commands, over several micro-batches and with a stop in the middle of one."""
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -7,20 +8,16 @@ from pyspark.errors import StreamingQueryException
 
 from rollbook.schemas import CORRECTIONS, PROGRESS, PROGRESS_BATCH, REPORT_ROWS, STUDENT_BATCH
 from tests.support.files import FORM, csv_text, line
-from tests.support.tables import fact, put, put_rows, stop_at_move, stored, student
+from tests.support.stops import stop_after
+from tests.support.tables import fact, put, put_rows, run, stored, student
 
 
-@pytest.fixture
-def stop_and_resume(run, monkeypatch):
-    """Run a command that stops just after it commits a change to a folder, then run it again."""
-
-    def interrupted(folder_name, command, **options):
-        stop_at_move(monkeypatch, folder_name, 1)
-        with pytest.raises(StreamingQueryException, match="Stopped"):
-            run(command, **options)
-        run(command, **options)
-
-    return interrupted
+def _stop_and_resume(spark, table, command, **options):
+    """Run a command that stops just after it commits a change to a table, then run it again."""
+    stop_after(1, table)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        run(spark, command, **options)
+    run(spark, command, **options)
 
 
 def _delivered(day, *rows):
@@ -33,79 +30,82 @@ def _report_row(month, day=2):
     return student("Pat", file_name=f"R {month} 061526.csv", landed_at=landed_at)
 
 
-def test_batches_load_once_and_are_linked_when_their_student_arrives(run, stop_and_resume, tmp_path):
+def test_batches_load_once_and_are_linked_when_their_student_arrives(spark, tmp_path):
     names = ("student_folder", "progress_folder", "students", "progress", "output")
     paths = {name: tmp_path / name for name in names}
     first = _delivered(2, fact("Pat", 1, 2), fact("Pat", 1, 3), fact("Sam", 1))
     put_rows(paths["student_folder"] / "1", STUDENT_BATCH, _delivered(2, student("Pat")))
     put_rows(paths["progress_folder"] / "1", PROGRESS_BATCH, first)
-    stop_and_resume("/progress", "watch-batches", **paths)
+    _stop_and_resume(spark, paths["progress"], "watch-batches", **paths)
     assert stored(paths["progress"], "lvs", "student_id") == [(1, None), (3, "1")]
 
+    second = _delivered(9, fact("Pat", 1, 9))
     put_rows(paths["student_folder"] / "2", STUDENT_BATCH, _delivered(9, student("Sam")))
-    put_rows(paths["progress_folder"] / "2", PROGRESS_BATCH, first + _delivered(9, fact("Pat", 1, 9)))
-    run("watch-batches", **paths)
+    put_rows(paths["progress_folder"] / "2", PROGRESS_BATCH, first + second)
+    run(spark, "watch-batches", **paths)
     assert stored(paths["progress"], "lvs", "student_id") == [(1, "2"), (3, "1")]
     counts = stored(paths["output"] / "progress_counts", "micro_batch", "processed", "inserted")
     assert counts == [(0, 3, 2), (1, 1, 0), (1, 3, 0)]
 
 
-def test_students_keep_their_ids_across_restarts(run, stop_and_resume, tmp_path):
+def test_students_keep_their_ids_across_restarts(spark, tmp_path):
     def land(name, rows):
         records = ([row.get(column) for column in STUDENT_BATCH.names] for row in rows)
         put(tmp_path / "folder" / name, csv_text(STUDENT_BATCH.names, *records))
 
     paths = {name: tmp_path / name for name in ("folder", "students", "output")}
-    land("1.csv", _delivered(9, student("Sam", tel="late")) + _delivered(2, student("Sam", tel="1")))
-    stop_and_resume("/students", "watch-students", file_format="csv", **paths)
-    land("2.csv", _delivered(16, student("Al"), student("Sam", tel="later")))
-    run("watch-students", file_format="csv", **paths)
+    land("1.csv", _delivered(9, student("Sam", tel="2")) + _delivered(2, student("Sam", tel="1")))
+    _stop_and_resume(spark, paths["students"], "watch-students", file_format="csv", **paths)
+    land("2.csv", _delivered(16, student("Al"), student("Sam", tel="3")))
+    run(spark, "watch-students", file_format="csv", **paths)
     assert stored(paths["students"], "student_id", "tel") == [(1, "1"), (2, None)]
 
 
-def test_the_first_report_to_land_wins_and_bad_ones_are_recorded(stop_and_resume, tmp_path):
+def test_the_first_report_to_land_wins_and_bad_ones_are_recorded(spark, tmp_path):
     paths = {name: tmp_path / name for name in ("folder", "facts", "output")}
-    codes = put(tmp_path / "levels.csv", "Wks. Level,Lvs\nMA1,1\nMA2,2\n")
-    north = paths["folder"] / "North"
+    paths["level_codes"] = put(tmp_path / "levels.csv", "Wks. Level,Lvs\nMA1,1\nMA2,2\n")
+    north, resent = paths["folder"] / "North", [line(name, "Doe", "MA2") for name in ("Pat", "Sam")]
     put(north / "Z JAN 021526.csv", csv_text(FORM, line("Pat", "Doe", "MA1")))
     put(north / "notes.txt", "hello")
-    put(north / "A JAN 022026.csv", csv_text(FORM, *(line(n, "Doe", "MA2") for n in ("Pat", "Sam"))))
-    stop_and_resume("/facts", "watch-reports", level_codes=codes, max_files=2, **paths)
+    put(north / "A JAN 022026.csv", csv_text(FORM, *resent))
+    _stop_and_resume(spark, paths["facts"], "watch-reports", max_files=2, **paths)
     assert stored(paths["facts"], "first_name", "lvs") == [("Pat", 1), ("Sam", 2)]
     assert stored(paths["output"] / "skipped_files", "center", "reason") == [("North", "not_csv")]
 
 
-def test_corrections_may_arrive_in_any_order_and_twice(stop_and_resume, tmp_path):
-    def entry(seq, name, level):
+def test_corrections_may_arrive_in_any_order_and_twice(spark, tmp_path):
+    def entry(seq, name):
         fixed = {"center": "North", "file_name": "r jan 061526", "active_flag": "Active"}
-        return {"seq": seq, "student_name": name, "change_to": level, **fixed}
+        return {"seq": seq, "student_name": name, "change_to": f"MA{seq}", **fixed}
 
     paths = {name: tmp_path / name for name in ("folder", "archive", "output")}
+    levels = paths["output"] / "corrected_levels"
     put_rows(paths["archive"] / "1", REPORT_ROWS, [{**_report_row("JAN"), "row_id": 5}])
-    put_rows(paths["folder"] / "1", CORRECTIONS, [entry(9, "Pat", "MA9"), entry(4, "Nobody", "MA4")])
-    put_rows(paths["folder"] / "2", CORRECTIONS, [entry(2, "Pat Doe", "MA2"), entry(9, "Pat", "MA9")])
-    stop_and_resume("/corrected_levels", "watch-corrections", max_files=1, **paths)
-    columns = ("row_id", "wks_level", "applied_seq", "corrections")
-    assert stored(paths["output"] / "corrected_levels", *columns) == [(5, "MA9", 9, 2)]
+    put_rows(paths["folder"] / "1", CORRECTIONS, [entry(9, "Pat"), entry(4, "Nobody")])
+    put_rows(paths["folder"] / "2", CORRECTIONS, [entry(2, "Pat Doe"), entry(9, "Pat")])
+    _stop_and_resume(spark, levels, "watch-corrections", max_files=1, **paths)
+    assert stored(levels, "row_id", "wks_level", "applied_seq", "corrections") == [(5, "MA9", 9, 2)]
     assert stored(paths["output"] / "unmatched", "seq") == [(4,)]
 
 
-def test_a_late_month_withdraws_one_alert_and_adds_another(run, stop_and_resume, tmp_path):
+def test_a_late_month_withdraws_one_alert_and_adds_another(spark, tmp_path):
     paths = {name: tmp_path / name for name in ("folder", "history", "output")}
+    alerts = paths["output"] / "alerts"
     put_rows(paths["history"] / "1", PROGRESS, [fact("Pat", 1, 6), fact("Pat", 2, 5)])
     put_rows(paths["folder"] / "1", PROGRESS_BATCH, [fact("Pat", 2, 9), fact("Pat", 4, 4)])
-    run("watch-level-drops", **paths)
-    assert stored(paths["output"] / "alerts", "month", "prev_lvs") == [(202604, 5)]
+    run(spark, "watch-level-drops", **paths)
+    assert stored(alerts, "month", "prev_lvs") == [(202604, 5)]
     put_rows(paths["folder"] / "2", PROGRESS_BATCH, [fact("Pat", 3, 3)])
-    stop_and_resume("/alerts", "watch-level-drops", **paths)
-    assert stored(paths["output"] / "alerts", "month", "prev_lvs") == [(202603, 5)]
+    _stop_and_resume(spark, alerts, "watch-level-drops", **paths)
+    assert stored(alerts, "month", "prev_lvs") == [(202603, 5)]
 
 
-def test_arrivals_are_not_counted_twice(stop_and_resume, tmp_path):
+def test_arrivals_are_not_counted_twice(spark, tmp_path):
     paths = {name: tmp_path / name for name in ("folder", "output")}
     put_rows(paths["folder"] / "1", REPORT_ROWS, [_report_row("MAY", 1), _report_row("none", 8)])
     put_rows(paths["folder"] / "2", REPORT_ROWS, [_report_row("MAY", 1), _report_row("APR", 7)])
-    stop_and_resume("/file_arrivals", "watch-arrivals", max_files=1, **paths)
+    per_file = paths["output"] / "file_arrivals"
+    _stop_and_resume(spark, per_file, "watch-arrivals", max_files=1, **paths)
     columns = ("week_start", "row_count", "file_count", "undated_rows", "late_rows")
     assert stored(paths["output"] / "weekly_arrivals", *columns) == [
         (date(2026, 6, 1), 3, 2, 0, 1),
@@ -113,12 +113,14 @@ def test_arrivals_are_not_counted_twice(stop_and_resume, tmp_path):
     ]
 
 
-def test_a_late_report_joins_two_spells(run, stop_and_resume, tmp_path):
+def test_a_late_report_joins_two_spells_however_old_its_file_is(spark, tmp_path):
     paths = {name: tmp_path / name for name in ("folder", "output")}
+    spells = paths["output"] / "spells"
     put_rows(paths["folder"] / "1", REPORT_ROWS, [_report_row("JAN"), _report_row("MAY")])
-    run("watch-enrollment", **paths)
-    assert len(stored(paths["output"] / "spells")) == 2
+    run(spark, "watch-enrollment", **paths)
+    assert len(stored(spells)) == 2
     put_rows(paths["folder"] / "2", REPORT_ROWS, [_report_row("MAR"), _report_row("MAY")])
-    stop_and_resume("/spells", "watch-enrollment", **paths)
-    spells = stored(paths["output"] / "spells", "start_month", "end_month", "reported_months")
-    assert spells == [(date(2026, 1, 1), date(2026, 5, 1), 3)]
+    os.utime(paths["folder"] / "2", (1e9, 1e9))
+    _stop_and_resume(spark, spells, "watch-enrollment", **paths)
+    joined = (date(2026, 1, 1), date(2026, 5, 1), 3)
+    assert stored(spells, "start_month", "end_month", "reported_months") == [joined]
