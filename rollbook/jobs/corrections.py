@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from rollbook.operators.corrections import ACTIVE, Matches, flagged, missing_files
+from rollbook.operators.corrections import ACTIVE, Matches, flagged, known_files, missing_files
 from rollbook.operators.headers import LEVEL_HEADER
 from rollbook.operators.keys import present_in
 from rollbook.operators.report_edits import ReportEdits
@@ -24,10 +24,11 @@ class Corrected(NamedTuple):
 def _audit_lists(
     matches: Matches, log: DataFrame, entries: DataFrame, files: DataFrame, dry_run: bool
 ) -> dict[str, DataFrame]:
+    known = known_files(files)
     return {
         "counts": matches.audit(log).where(f"run_mode = '{'dry_run' if dry_run else 'apply'}'"),
-        "missing_files": missing_files(entries, files),
-        "unmatched_entries": matches.unmatched(files),
+        "missing_files": missing_files(entries, known),
+        "unmatched_entries": matches.unmatched(known),
         "ambiguous_entries": matches.ambiguous(),
     }
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from rollbook.operators.key_filter import screen, summarize_keys
 from rollbook.operators.loading import (
     ROW_ORDER,
+    count_linkable,
     link_ids,
     linkable,
     load_counts,
@@ -75,21 +76,25 @@ def add_and_link(progress: Table, added: DataFrame, ids: DataFrame) -> int:
     Only the months that hold a newly linked row are rewritten; others are appended to.
     """
     added = added.selectExpr(*PROGRESS.names)
-    relinked, linked_new = side_by_side(
+    relinked, linked_new, nothing_added = side_by_side(
         added.sparkSession,
-        lambda: progress.count_by_month(linkable(progress.read(), ids)),
-        lambda: linkable(added, ids).count(),
+        lambda: progress.count_by_month(count_linkable(progress.read(), ids), "count"),
+        lambda: progress.count_by_month(count_linkable(added, ids), "count"),
+        added.isEmpty,
     )
-    if relinked or not added.isEmpty():
+    if relinked or not nothing_added:
         progress.write(link_ids(progress.read(relinked).union(added), ids), replacing=relinked)
-    return sum(relinked.values()) + linked_new
+    return sum(relinked.values()) + sum(linked_new.values())
 
 
-def _report_load(
-    output: str, name: str, batch: DataFrame, added: DataFrame, key: Sequence[str], **more: int
-) -> None:
-    counts = load_counts(batch, added, key).first().asDict()
-    report_counts(batch.sparkSession, output, name, {**counts, **more})
+def _report_students(output: str, batch: DataFrame, added: DataFrame) -> None:
+    counts = load_counts(batch, added, STUDENT_KEY).first().asDict()
+    report_counts(batch.sparkSession, output, "student_load", counts)
+
+
+def _report_progress(output: str, batch: DataFrame, added: DataFrame, linked: int) -> None:
+    counts = load_counts(batch, added, PROGRESS_KEY).first().asDict()
+    report_counts(batch.sparkSession, output, "progress_load", {**counts, "linked": linked})
 
 
 def load_students(
@@ -98,7 +103,7 @@ def load_students(
     """Add the batch's unseen students, report `student_load`, and return the added rows."""
     added = new_students(batch, students.read(), order)
     add_students(students, added)
-    _report_load(output, "student_load", batch, added, STUDENT_KEY)
+    _report_students(output, batch, added)
     return added
 
 
@@ -112,7 +117,7 @@ def load_progress(
     """Add the batch's unseen keys, link ids, report `progress_load`, and return the added rows."""
     added = unseen_progress(batch, progress, order)
     linked = add_and_link(progress, added, roster_ids(roster))
-    _report_load(output, "progress_load", batch, added, PROGRESS_KEY, linked=linked)
+    _report_progress(output, batch, added, linked)
     return added
 
 
@@ -180,7 +185,7 @@ def load_database(
     roster = materialize(students.read().select("student_id", *STUDENT_KEY))
     added_students = new_students(student_batch, roster).select(*STUDENTS.names)
     students.change(added_students)
-    _report_load(output, "student_load", student_batch, added_students, STUDENT_KEY)
+    _report_students(output, student_batch, added_students)
 
     row_key = progress.id_column
     ids = roster_ids(roster.union(added_students.select(*roster.columns)))
@@ -190,7 +195,7 @@ def load_database(
     links = materialize(linkable(stored, ids).selectExpr(row_key, "roster_id AS student_id"))
     progress.change(link_ids(added, ids).select(row_key, *PROGRESS.names), updates=links)
     linked = links.count() + linkable(added, ids).count()
-    _report_load(output, "progress_load", progress_batch, added, PROGRESS_KEY, linked=linked)
+    _report_progress(output, progress_batch, added, linked)
     return added_students, added
 
 

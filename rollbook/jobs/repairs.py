@@ -75,7 +75,8 @@ def merge_duplicate_students(students: Table, progress: Table, output: str) -> D
     Progress is repointed before the duplicates go, so a stop in between leaves no dangling id.
     """
     duplicates = materialize(repairs.find_duplicate_students(students.read(), progress.read()))
-    moved = progress.count_by_month(repairs.repoint(progress.read(), duplicates).where("moved"))
+    linked = progress.read().groupBy("student_id", "progress_date").count()
+    moved = progress.count_by_month(repairs.repoint(linked, duplicates).where("moved"), "count")
     if moved:
         progress.write(repairs.repoint(progress.read(moved), duplicates), replacing=moved)
     merged = duplicates.where("student_id != survivor_id")

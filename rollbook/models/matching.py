@@ -75,7 +75,7 @@ def match_students(batch: DataFrame, students: DataFrame) -> DataFrame:
     )
     best = (
         subsets.where("first_row IS NOT NULL AND pattern > 0")
-        .join(shared.hint("merge"), ["pattern", "content"])
+        .join(shared.hint("merge"), ["content", "pattern"])
         .groupBy("first_row")
         .agg(F.max(evidence).alias("best"))
         .join(profiles.drop("student_id"), "first_row")

@@ -12,7 +12,8 @@ from rollbook.functions.file_names import file_key
 from rollbook.functions.text import ColumnLike, normalize, or_empty, subject_initial
 from rollbook.operators.keys import absent_from, join_on
 from rollbook.operators.ordering import with_previous
-from rollbook.workspace import write_through
+from rollbook.schemas import REPORT_KEY
+from rollbook.workspace import materialize, write_through
 
 ACTIVE = "Active"
 FILE_ADDRESS = ("center", "file_key")
@@ -46,27 +47,30 @@ def levels_differ(before: ColumnLike, after: ColumnLike) -> Column:
     return or_empty(before) != or_empty(after)
 
 
-def missing_files(entries: DataFrame, files: DataFrame) -> DataFrame:
-    """Each entry that names no file, and a count for each file that its center does not have."""
+def known_files(rows: DataFrame) -> DataFrame:
+    """The address of each file among report rows or files, with its name as report_file.
+
+    If several names have one key, the lowest stands for them.
+    """
+    # Left lazy, the two aggregates would be fused and the key worked out for every row.
+    files = materialize(rows.select(*REPORT_KEY).distinct())
+    return with_file_key(files).groupBy(*FILE_ADDRESS).agg(F.min("file_name").alias("report_file"))
+
+
+def missing_files(entries: DataFrame, known: DataFrame) -> DataFrame:
+    """Each entry that names no file, and a count for each file that is not `known`."""
     keyed = with_file_key(entries)
     blank = keyed.where("file_key IS NULL").selectExpr(
         "center", "'(blank)' AS file_key", "seq", "student_name", "1L AS corrections"
     )
-    known = with_file_key(files.select("center", "file_name").distinct())
     named = keyed.where("file_key IS NOT NULL").groupBy(*FILE_ADDRESS)
     unknown = absent_from(named.agg(F.count("*").alias("corrections")), known, FILE_ADDRESS)
     return blank.unionByName(unknown, allowMissingColumns=True)
 
 
-def routed(entries: DataFrame, files: DataFrame) -> DataFrame:
-    """The entries whose file exists, with its real name as report_file; the lowest if several."""
-    names = (
-        with_file_key(files.select("center", "file_name").distinct())
-        .where("file_key IS NOT NULL")
-        .groupBy(*FILE_ADDRESS)
-        .agg(F.min("file_name").alias("report_file"))
-    )
-    return join_on(with_file_key(entries), names, FILE_ADDRESS)
+def routed(entries: DataFrame, known: DataFrame) -> DataFrame:
+    """The entries whose file is `known`, with its real name as report_file."""
+    return join_on(with_file_key(entries).where("file_key IS NOT NULL"), known, FILE_ADDRESS)
 
 
 def _with_target(entries: DataFrame) -> DataFrame:
@@ -155,9 +159,9 @@ class Matches:
         entries = self._entries if among is None else _with_target(among)
         return absent_from(entries, self._hits, ["target"]).drop("target")
 
-    def unmatched(self, files: DataFrame) -> DataFrame:
-        """The entries whose file is among `files` but holds no matching student."""
-        return routed(self.without_match(), files).select(
+    def unmatched(self, known: DataFrame) -> DataFrame:
+        """The entries whose file is `known` but holds no matching student."""
+        return routed(self.without_match(), known).select(
             "seq", "center", "report_file", "student_name", "subject"
         )
 

@@ -53,6 +53,20 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnLik
     return top_per_key(rows, key, order, 1, "_rank").drop("_rank")
 
 
+def first_per_new_key(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[ColumnLike]
+) -> DataFrame:
+    """The first row of each key that `stored` lacks.
+
+    Stored keys compete with the rows and always win. That takes one shuffle where deduplicating
+    and then joining takes four, and copies on either side are dropped before it.
+    """
+    taken = stored.selectExpr(*key, "true AS _stored")
+    rivals = rows.unionByName(taken, allowMissingColumns=True)
+    winners = first_per_key(rivals, key, (F.desc("_stored"), *order))
+    return winners.where("_stored IS NULL").drop("_stored")
+
+
 def key_hash(key: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash of the columns. Unlike a plain hash it tells which of them are null."""
     return F.expr(f"xxhash64({seed}, {', '.join(f'`{name}`, isnull(`{name}`)' for name in key)})")

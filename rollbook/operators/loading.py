@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.keys import absent_from, first_per_key, flag_present, join_on, top_per_key
+from rollbook.operators.keys import (
+    absent_from,
+    first_per_key,
+    first_per_new_key,
+    flag_present,
+    join_on,
+    top_per_key,
+)
 from rollbook.operators.ordering import ascending, number_rows
 from rollbook.operators.roster import with_parsed_dates
 from rollbook.schemas import PROGRESS_KEY, STUDENT_KEY
@@ -13,21 +20,21 @@ from rollbook.schemas import PROGRESS_KEY, STUDENT_KEY
 ROW_ORDER = ("row_id",)
 
 
-def first_student_rows(batch: DataFrame, order: Sequence[str] = ROW_ORDER) -> DataFrame:
+def first_student_rows(batch: DataFrame) -> DataFrame:
     """One whole row per student: the first in the batch."""
-    return first_per_key(batch, STUDENT_KEY, ascending(*order))
+    return first_per_key(batch, STUDENT_KEY, ROW_ORDER)
 
 
-def best_progress_rows(
-    batch: DataFrame, order: Sequence[str] = ROW_ORDER, delivery: Sequence[str] = ()
-) -> DataFrame:
+def _furthest_first(*tie_break: str) -> list[Column | str]:
+    return [F.desc("lvs"), F.desc("wks_no"), *tie_break]
+
+
+def best_progress_rows(batch: DataFrame) -> DataFrame:
     """One whole row per progress key: the highest level, then the greatest worksheet number.
 
-    Worksheet numbers are text (`46P`, `TEST`) and compare as such. `order` breaks ties. If the
-    batch holds several deliveries, the earliest by `delivery` wins, as when loading them in turn.
+    Worksheet numbers are text (`46P`, `TEST`) and compare as such. The lowest row_id breaks ties.
     """
-    furthest = (F.desc("lvs"), F.desc("wks_no"))
-    return first_per_key(batch, PROGRESS_KEY, (*delivery, *furthest, *order))
+    return first_per_key(batch, PROGRESS_KEY, _furthest_first(*ROW_ORDER))
 
 
 def with_new_ids(rows: DataFrame, students: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -40,7 +47,7 @@ def new_students(
     batch: DataFrame, students: DataFrame, order: Sequence[str] = ROW_ORDER
 ) -> DataFrame:
     """The rows that a load adds to the roster, materialized, with parsed dates and new ids."""
-    unseen = absent_from(first_student_rows(batch, order), students, STUDENT_KEY)
+    unseen = first_per_new_key(batch, students, STUDENT_KEY, ascending(*order))
     return with_new_ids(with_parsed_dates(unseen), students, order)
 
 
@@ -50,10 +57,14 @@ def new_progress(
     order: Sequence[str] = ROW_ORDER,
     delivery: Sequence[str] = (),
 ) -> DataFrame:
-    """The rows that a load adds to the progress table. A stored key wins, whatever its values."""
+    """The rows that a load adds: the best of each key, unless it is stored with whatever values.
+
+    `order` breaks ties. If the batch holds several deliveries, the earliest by `delivery` wins a
+    key, as it would if they were loaded in turn.
+    """
     if "student_id" not in batch.columns:
         batch = batch.withColumn("student_id", F.expr("string(NULL)"))
-    return absent_from(best_progress_rows(batch, order, delivery), progress, PROGRESS_KEY)
+    return first_per_new_key(batch, progress, PROGRESS_KEY, (*delivery, *_furthest_first(*order)))
 
 
 def roster_ids(students: DataFrame) -> DataFrame:
@@ -66,13 +77,16 @@ def linkable(progress: DataFrame, ids: DataFrame) -> DataFrame:
     return join_on(progress.where("student_id IS NULL"), ids, STUDENT_KEY)
 
 
+def count_linkable(progress: DataFrame, ids: DataFrame) -> DataFrame:
+    """The `count` of linkable rows per student and date, taken before they are joined."""
+    return linkable(progress.groupBy(*STUDENT_KEY, "student_id", "progress_date").count(), ids)
+
+
 def link_ids(progress: DataFrame, ids: DataFrame) -> DataFrame:
     """Fill missing student ids from `ids`. Rows that have one bypass the join."""
-    filled = (
-        join_on(progress.where("student_id IS NULL").drop("student_id"), ids, STUDENT_KEY, "left")
-        .withColumnRenamed("roster_id", "student_id")
-    )
-    return progress.where("student_id IS NOT NULL").unionByName(filled)
+    unlinked = progress.where("student_id IS NULL").drop("student_id")
+    found = join_on(unlinked, ids, STUDENT_KEY, "left").withColumnRenamed("roster_id", "student_id")
+    return progress.where("student_id IS NOT NULL").unionByName(found)
 
 
 def load_counts(
@@ -102,7 +116,13 @@ def preview_loads(
     """The counts that loading both batches would report, students first, without writing."""
 
     def batch_keys(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-        return flag_present(batch.groupBy(*key).count(), stored, key, "stored")
+        return (
+            batch.selectExpr(*key, "1 AS sent")
+            .union(stored.selectExpr(*key, "NULL"))
+            .groupBy(*key)
+            .agg(F.sum("sent").alias("count"), F.expr("bool_or(sent IS NULL) AS stored"))
+            .where("count > 0")
+        )
 
     tallies = _tallies("count", inserted="NOT stored")
     student_counts = batch_keys(student_batch, students, STUDENT_KEY).agg(

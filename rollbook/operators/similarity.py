@@ -58,7 +58,7 @@ def close_texts(texts: DataFrame) -> DataFrame:
     others = signed.withColumnRenamed("text", "text_b").hint("merge")
     return (
         signed.withColumnRenamed("text", "text_a")
-        .join(others, ["block", "signature"])
+        .join(others, ["signature", "block"])
         .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
         .where("text_a < text_b AND distance >= 0")
         .drop("signature")

@@ -11,6 +11,7 @@ from rollbook.plans.sql_terms import (
     same,
     unseen,
 )
+from rollbook.schemas import PROGRESS, STUDENTS
 
 _FIRST_STUDENTS = first_rows("student_batch", STUDENT, "row_id")
 _BEST_PROGRESS = first_rows("progress_batch", KEY, f"{FURTHEST}, row_id")
@@ -94,12 +95,11 @@ FROM {PROGRESS_BEFORE_LINKING} p
 
 BACKUP_TABLES = " UNION ALL ".join(
     f"""
-    SELECT '{table}' AS table_name, column_name, count(*) AS row_count,
-        count(*) - count(cell) AS null_count, count(DISTINCT cell) AS distinct_count,
-        coalesce(sum(length(cell)), 0)::BIGINT AS total_length
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM {table})
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-    GROUP BY column_name
+    SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS row_count,
+        count(*) - count({name}) AS null_count, count(DISTINCT {name}) AS distinct_count,
+        coalesce(sum(length({name}::VARCHAR)), 0)::BIGINT AS total_length
+    FROM {table}
     """
-    for table in ("stored_students", "stored_progress")
+    for table, schema in (("stored_students", STUDENTS), ("stored_progress", PROGRESS))
+    for name in schema.names
 )

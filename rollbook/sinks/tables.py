@@ -49,9 +49,10 @@ class Table:
         """The rows of all other months."""
         return self._current().where(f"NOT {_among(months)}").drop(_MONTH)
 
-    def count_by_month(self, rows: DataFrame) -> dict[int, int]:
-        """The months of this table that the rows belong in, each with its number of rows."""
-        return dict(rows.selectExpr(f"{self._month} AS {_MONTH}").groupBy(_MONTH).count().collect())
+    def count_by_month(self, rows: DataFrame, weight: str = "1") -> dict[int, int]:
+        """The months of this table that the rows belong in, each with its sum of `weight`."""
+        month = F.expr(self._month).alias(_MONTH)
+        return dict(rows.groupBy(month).agg(F.expr(f"sum({weight})")).collect())
 
     def in_months(self, rows: DataFrame, months: Collection[int]) -> DataFrame:
         """Those of the rows that belong in the given months."""
