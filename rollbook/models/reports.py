@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import as_code, normalize, strip, subject_initial
 from rollbook.models.fitting import predict_chance, predict_class, with_features
 from rollbook.operators.facts import dated, level_ordinals
-from rollbook.operators.headers import header_roles
+from rollbook.operators.headers import with_roles
 from rollbook.operators.history import corrected_rows
 from rollbook.operators.keys import join_on
-from rollbook.sources.reports import ReportScan
+from rollbook.sources.reports import records_of
 from rollbook.workspace import materialize
 
 _LEVEL_FEATURES = {
@@ -83,35 +83,29 @@ def suspect_levels(
     )
 
 
-def predict_column_roles(scan: ReportScan, scored_from: date) -> DataFrame:
+def predict_column_roles(scan: DataFrame, scored_from: date) -> DataFrame:
     """Predict, from its cells alone, the role of each column in the files from a month on.
 
     Columns whose header a rule understands have a column_role, and in earlier files they are the
     training examples. For all others column_role is null and the prediction is the only answer.
     """
     shares = (F.avg(F.col("cell").rlike(shape).cast("int")) for shape in _CELL_SHAPES.values())
-    columns = (
-        scan.records.where("row_no > 0")
-        .select("file_id", F.posexplode("cells").alias("column_no", "cell"))
-        .where("cell IS NOT NULL")
-        .withColumn("cell", strip("cell"))
-        .groupBy("file_id", "column_no")
-        .agg(F.count("*").alias("cells"), F.array(*shares).alias("shares"))
-        .where(F.col("cells") >= _MIN_CELLS)
-    )
-    role = F.col("column_role")
+    role = F.get("roles", "column_no")
     known_role = (
-        F.when(F.col("by_position") | role.isin("dropped", "other"), None)
+        F.when((role != F.get("named_roles", "column_no")) | role.isin("dropped", "other"), None)
         .when(role.isin(COLUMN_CLASSES), role)
         .otherwise("rest")
     )
+    training = F.col("report_month") < F.lit(scored_from)
     examples = (
-        columns.join(header_roles(scan.records), ["file_id", "column_no"])
-        .join(scan.files.where("report_month IS NOT NULL"), "file_id")
-        .withColumns(
-            {"column_role": known_role, "training": F.col("report_month") < F.lit(scored_from)}
-        )
-        .where("NOT training OR column_role IS NOT NULL")
+        records_of(materialize(with_roles(scan.where("report_month IS NOT NULL"))))
+        .where("row_no > 0")
+        .selectExpr("*", "posexplode(slice(cells, 1, size(roles))) AS (column_no, cell)")
+        .where("cell IS NOT NULL")
+        .withColumns({"cell": strip("cell"), "column_role": known_role, "training": training})
+        .groupBy("file_id", "column_no", "column_role", "training")
+        .agg(F.count("*").alias("cells"), F.array(*shares).alias("shares"))
+        .where(f"cells >= {_MIN_CELLS} AND (column_role IS NOT NULL OR NOT training)")
     )
     features = {name: f"shares[{n}]" for n, name in enumerate(_CELL_SHAPES)}
     examples = with_features(examples, features).select(

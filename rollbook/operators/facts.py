@@ -5,19 +5,15 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.file_names import file_month
 from rollbook.functions.text import as_code, is_blank, strip, subject_of_level
-from rollbook.operators.keys import flag_present, join_on
+from rollbook.operators.keys import flag_present, join_on, where_known
 from rollbook.operators.names import strip_names, with_full_name
 from rollbook.operators.ordering import ascending
 
 
 def dated(report_rows: DataFrame) -> DataFrame:
     """The archived rows whose file name gives a month, with that month as report_month."""
-    return (
-        report_rows.withColumn("report_month", file_month("file_name"))
-        # Spark pushes no filter below an explode, and so does not parse each name a second time.
-        .withColumn("report_month", F.explode(F.array("report_month")))
-        .where("report_month IS NOT NULL")
-    )
+    rows = report_rows.withColumn("report_month", file_month("file_name"))
+    return where_known(rows, "report_month")
 
 
 def level_ordinals(level_codes: DataFrame) -> DataFrame:

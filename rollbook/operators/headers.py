@@ -1,10 +1,11 @@
 """Working out what each column of a report holds, file by file."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import ColumnLike, collapse, look_up
 from rollbook.schemas import REPORT_FIELDS
+from rollbook.sources.reports import files_of
 
 LEVEL_HEADER = "Wks. Level"
 NUMBER_HEADER = "Wks. No."
@@ -60,72 +61,62 @@ def role_by_name(header: Column) -> Column:
     )
 
 
-def header_roles(
-    records: DataFrame, fallbacks: tuple[tuple[str, int], ...] = FALLBACK_POSITIONS
+def with_roles(
+    scan: DataFrame, fallbacks: tuple[tuple[str, int], ...] = FALLBACK_POSITIONS
 ) -> DataFrame:
-    """One row per header cell: file_id, column_no, header_text, column_role and by_position.
+    """Tidy a scan's header, and add each column's role by its name and in the end (`roles`).
 
     A file without a level or number header has that role given to the column at the fallback
     position, counted as if unnamed columns were gone and doubled ones merged.
     """
-    role, column_no = F.col("column_role"), F.col("column_no")
-    header = Window.partitionBy("file_id")
-    leftmost = F.min(column_no).over(Window.partitionBy("file_id", "column_role")) == column_no
-    counted = (role != "dropped") & (leftmost | ~role.isin(*MERGED_ROLES))
-    columns = (
-        records.where("row_no = 0")
-        .repartition("file_id")
-        .select("file_id", F.posexplode("cells").alias("column_no", "header_text"))
-        .withColumn("header_text", collapse("header_text"))
-        .withColumn("column_role", role_by_name(F.col("header_text")))
-        .withColumns({"counted": counted, "named_role": role})
-        .withColumn(
-            "position",
-            F.when(F.col("counted"), F.count_if("counted").over(header.orderBy(column_no)) - 1),
-        )
+    is_repeat = f"role IN {MERGED_ROLES} AND array_position(named_roles, role) <= n"
+    counted = f"transform(named_roles, (role, n) -> if(role = 'dropped' OR {is_repeat}, NULL, n))"
+    resolved = (
+        scan.withColumn("header", F.transform("header", collapse))
+        .withColumn("named_roles", F.transform("header", role_by_name))
+        .selectExpr("*", "named_roles AS roles", f"array_compact({counted}) AS counted")
     )
     for wanted, position in fallbacks:
-        stands_in = F.expr(f"position = {position}") & F.bool_and(role != wanted).over(header)
-        columns = columns.withColumn("column_role", F.when(stands_in, wanted).otherwise(role))
-    return columns.selectExpr(
-        "file_id",
-        "column_no",
-        "header_text",
-        "column_role",
-        "column_role != named_role AS by_position",
+        stands_in = f"n <=> get(counted, {position}) AND NOT array_contains(roles, '{wanted}')"
+        roles = F.expr(f"transform(roles, (role, n) -> if({stands_in}, '{wanted}', role))")
+        resolved = resolved.withColumn("roles", roles)
+    return resolved.drop("counted")
+
+
+def header_roles(scan: DataFrame) -> DataFrame:
+    """One row per header cell: file_id, column_no, header_text, column_role and by_position."""
+    columns = F.posexplode(F.arrays_zip("header", "roles", "named_roles"))
+    return (
+        with_roles(files_of(scan))
+        .select("file_id", columns.alias("column_no", "cell"))
+        .selectExpr(
+            "file_id",
+            "column_no",
+            "cell.header AS header_text",
+            "cell.roles AS column_role",
+            "cell.roles != cell.named_roles AS by_position",
+        )
     )
 
 
-def file_layouts(records: DataFrame) -> DataFrame:
-    """One row per file that has a header, saying where its fields are.
+def with_layout(scan: DataFrame) -> DataFrame:
+    """Add to a scan its `roles`, and two lists of column numbers that say where its fields are.
 
-    roles: the roles that the file has.
     places: for each of `REPORT_FIELDS`, the columns that can supply it, most preferred first.
-    counted: all named columns, those of a merged field together and each other one alone.
+    fields: all named columns, those of a merged field together and each other one alone.
     """
     preferred = (LEVEL_HEADER, NUMBER_HEADER, *PHONE_HEADERS)
-    preference = F.coalesce(
-        look_up("header_text", {header: n for n, header in enumerate(preferred)}),
-        F.lit(len(preferred)),
-    )
-    column = F.struct(preference.alias("preference"), "column_no", "column_role")
-    named = (
-        header_roles(records)
-        .where("column_role != 'dropped'")
-        .groupBy("file_id")
-        .agg(F.sort_array(F.collect_list(column)).alias("named"))
-    )
-    columns_of = "role -> filter(named, c -> c.column_role = role).column_no"
-    merged = f"filter(transform(array{MERGED_ROLES}, {columns_of}), places -> size(places) > 0)"
-    others = f"filter(named, c -> c.column_role NOT IN {MERGED_ROLES})"
+    preference = f"-array_position(array{preferred[::-1]}, header[n])"
+    column = f"struct({preference} AS preference, n AS n, role AS role)"
+    columns_of = "role -> filter(ranked, c -> c.role = role).n"
+    merged = f"filter(transform(array{MERGED_ROLES}, {columns_of}), columns -> size(columns) > 0)"
+    others = f"filter(ranked, c -> c.role NOT IN {('dropped', *MERGED_ROLES)})"
     return (
-        records.where("row_no = 0")
-        .join(named, "file_id", "left")
-        .selectExpr("file_id", "coalesce(named, array()) AS named")
+        with_roles(scan)
+        .withColumn("ranked", F.expr(f"sort_array(transform(roles, (role, n) -> {column}))"))
         .selectExpr(
-            "file_id",
-            "named.column_role AS roles",
+            "* EXCEPT (ranked, header, named_roles)",
             f"transform(array{REPORT_FIELDS}, {columns_of}) AS places",
-            f"{merged} || transform({others}, c -> array(c.column_no)) AS counted",
+            f"{merged} || transform({others}, c -> array(c.n)) AS fields",
         )
     )

@@ -36,6 +36,15 @@ def flag_present(rows: DataFrame, other: DataFrame, key: Sequence[str], flag: st
     return join_on(rows, keys, key, "left").withColumn(flag, F.isnotnull(flag))
 
 
+def where_known(rows: DataFrame, name: str) -> DataFrame:
+    """The rows in which a column that is costly to compute is not null.
+
+    Spark would push a plain filter down with a second copy of all that the column is computed from.
+    It pushes none below an explode.
+    """
+    return rows.withColumn(name, F.explode(F.array(name))).where(F.isnotnull(name))
+
+
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[ColumnLike], count: int, rank: str
 ) -> DataFrame:

@@ -1,29 +1,14 @@
-"""Spreading work evenly when inputs are few or one file is far larger than the rest."""
+"""Spreading work whose cost is far greater than its size in bytes suggests."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# A file's records are shuffled in blocks of 2 ** _BLOCK_BITS.
-_BLOCK_BITS = 12
 
 
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
-    """Give every core a share of a scan that is small in bytes but costly to process.
-
-    A scan with enough partitions already is left alone, so large inputs are not shuffled.
-    """
+    """Give every core a share of a small scan. A scan with enough partitions is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *by)
 
 
-def record_block() -> Column:
-    """The block of its file that a record belongs to."""
-    return F.shiftright("row_no", _BLOCK_BITS)
-
-
-def join_per_file(records: DataFrame, per_file: DataFrame) -> DataFrame:
-    """Join each record to its file's row, salted by block so that a huge file is split up."""
-    blocked = records.withColumn("_block", record_block())
-    copies = blocked.select("file_id", "_block").distinct().join(per_file, "file_id")
-    # Spark sizes records by their compressed source, and without the hint may broadcast them.
-    return blocked.join(copies.hint("shuffle_hash"), ["file_id", "_block"]).drop("_block")
+def scatter(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Shuffle into all of the session's shuffle partitions, which Spark will not merge again."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import look_up, normalize
 from rollbook.operators.corrections import Matches, addressed, name_forms
 from rollbook.operators.headers import LEVEL_HEADER
-from rollbook.operators.partitioning import join_per_file
+from rollbook.operators.keys import present_in
 from rollbook.sources.csv_records import (
     BYTE_ORDER_MARK,
-    csv_headers,
+    csv_blocks,
     csv_records,
     named_fields,
     quote,
     raw_fields,
+    with_columns,
 )
 from rollbook.workspace import materialize
 
@@ -44,8 +45,7 @@ class ReportEdits:
             subject = F.when(name.startswith("subject"), "declared_subject")
             return subject.otherwise(look_up(name, column_of_header))
 
-        opened = addressed(files, entries)
-        styled = opened.withColumns(
+        opened = addressed(files, entries).withColumns(
             {
                 "is_utf8": F.is_valid_utf8("csv_text"),
                 "prefix": F.regexp_extract("csv_text", rf"\A{BYTE_ORDER_MARK}?", 0),
@@ -58,8 +58,8 @@ class ReportEdits:
             .when(~_has("wks_level"), "no_level_column")
             .when(~_has("declared_subject"), "no_subject_column")
         )
-        self._files = materialize(csv_headers(styled, column_of).withColumn("problem", problem))
-        self._records = materialize(csv_records(opened))
+        blocks = with_columns(csv_blocks(opened), column_of)
+        self._blocks = materialize(blocks.withColumn("problem", problem))
         self.matches = Matches(entries, self._findable_rows())
 
     def _findable_rows(self) -> DataFrame:
@@ -67,18 +67,14 @@ class ReportEdits:
             F.when(_has("first_name") & _has("last_name"), name_forms("first_name", "last_name")),
             F.when(_has("whole_name"), F.array(normalize("whole_name"))),
         )
-        rows = named_fields(self._records, self.usable_files(), _FIELDS)
+        rows = named_fields(self._blocks.where("problem IS NULL"), _FIELDS)
         return rows.withColumns(
             {"row_id": F.struct("file_id", "row_no"), "names": F.flatten(F.array_compact(names))}
         )
 
-    def usable_files(self) -> DataFrame:
-        """The addressed files that can be corrected."""
-        return self._files.where("problem IS NULL")
-
     def unusable_files(self) -> DataFrame:
         """The addressed files that are left alone, with the problem."""
-        unusable = self._files.where("problem IS NOT NULL")
+        unusable = self._blocks.where("first_row = 0 AND problem IS NOT NULL")
         return unusable.select("file_id", "center", "file_name", "problem")
 
     def edits(self) -> DataFrame:
@@ -94,7 +90,6 @@ class ReportEdits:
         and the file keeps its byte order mark and its kind of line end.
         """
         changes = self.edits().where("changed")
-        files = self._files.join(changes.select("file_id").distinct(), "file_id", "left_semi")
         place = F.expr("int(array_position(columns, 'wks_level'))")
         padding = F.array_repeat(F.lit(""), place - F.size("fields"))
         edited = F.transform(
@@ -103,7 +98,7 @@ class ReportEdits:
         )
         line = F.when(F.col("changed"), F.array_join(edited, ",")).otherwise(F.col("line"))
         return (
-            join_per_file(self._records, files)
+            csv_records(present_in(self._blocks, changes, ["file_id"]))
             .join(changes, ["file_id", "row_no"], "left")
             .withColumn("text", F.concat(F.expr("if(row_no = 0, prefix, '')"), line, "newline"))
         )

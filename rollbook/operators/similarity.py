@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.keys import join_on
+from rollbook.operators.partitioning import scatter
 from rollbook.workspace import materialize
 
 MAX_EDITS = 2
@@ -49,12 +50,8 @@ def close_texts(texts: DataFrame) -> DataFrame:
         F.expr("array(0L)")
     )
     # Signing multiplies the rows, so their bytes must not decide the number of tasks.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    signed = (
-        join_on(texts, sizes, ["block"])
-        .repartition(tasks, "block", "text")
-        .select("block", "text", F.explode(signatures).alias("signature"))
-    )
+    sized = scatter(join_on(texts, sizes, ["block"]), "block", "text")
+    signed = sized.select("block", "text", F.explode(signatures).alias("signature"))
     others = signed.withColumnRenamed("text", "text_b").hint("merge")
     return (
         signed.withColumnRenamed("text", "text_a")

@@ -11,7 +11,13 @@ from rollbook.operators.cleaning import REQUIRED_ROLES, CleanedReports
 from rollbook.operators.headers import header_roles
 from rollbook.plans.inputs import TARGET_MONTH, read_tables
 from rollbook.schemas import REPORT_KEY
-from rollbook.sources.reports import scan_csv_headers, scan_csv_reports, scan_workbooks
+from rollbook.sources.reports import (
+    FILE_COLUMNS,
+    records_of,
+    scan_csv_headers,
+    scan_csv_reports,
+    scan_workbooks,
+)
 from rollbook.sources.warehouse import read_table
 from rollbook.workspace import scratch_folder
 
@@ -22,12 +28,13 @@ def _report_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every CSV report, numbered, verbatim, and tagged with file and center."""
-    return scan_csv_reports(_report_files(spark, data_dir)).tagged_records()
+    records = records_of(scan_csv_reports(_report_files(spark, data_dir)))
+    return records.select(*FILE_COLUMNS, "row_no", "cells")
 
 
 def report_header_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each column of each CSV report holds, and whether only its position says so."""
-    return header_roles(scan_csv_headers(_report_files(spark, data_dir)).records)
+    return header_roles(scan_csv_headers(_report_files(spark, data_dir)))
 
 
 def skipped_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +45,7 @@ def skipped_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def footer_cut_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each report's footer is cut off, and how many full rows are lost with it."""
-    return CleanedReports(scan_csv_reports(_report_files(spark, data_dir))).footer_cuts
+    return CleanedReports(scan_csv_reports(_report_files(spark, data_dir))).footer_cuts()
 
 
 def report_file_months(spark: SparkSession, data_dir: str) -> DataFrame:

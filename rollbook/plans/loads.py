@@ -100,7 +100,7 @@ def approx_new_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_file_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing, unknown and repeated headers of each batch file."""
-    return _batch_files(spark, data_dir).violations()
+    return _batch_files(spark, data_dir).violations().drop("kind", "file_name")
 
 
 def refused_load_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,15 @@ from rollbook.operators.headers import (
     NUMBER_HEADER,
     PHONE_HEADERS,
 )
+from rollbook.operators.keys import where_known
 from rollbook.schemas import text_schema
-from rollbook.sources.csv_records import ROW_ID, csv_headers, csv_records, named_fields
+from rollbook.sources.csv_records import (
+    ROW_ID,
+    csv_blocks,
+    named_fields,
+    with_columns,
+    with_header_line,
+)
 from rollbook.sources.folders import STRICT_CSV, InputRefused, csv_files
 from rollbook.workspace import materialize
 
@@ -58,6 +65,8 @@ REQUIRED_HEADERS = {
 
 Aliases = Mapping[str, str] | None
 
+_FILE = ("file_id", "kind", "file_name")
+_KNOWN_KIND = f"kind IN {tuple(HEADERS)}"
 _REFUSALS_SHOWN = 10
 
 
@@ -79,6 +88,10 @@ class BatchFiles:
     """
 
     def __init__(self, files: DataFrame, aliases: Aliases = None):
+        self.files = files.select(*_FILE, "landed_at", "csv_text")
+        self._aliases = aliases
+
+    def _with_columns(self, files: DataFrame) -> DataFrame:
         column_of_header = {
             f"{kind}:{header}": column
             for kind, headers in HEADERS.items()
@@ -86,29 +99,27 @@ class BatchFiles:
         }
 
         def standard(header: Column) -> Column:
-            return F.coalesce(look_up(header, aliases), header) if aliases else header
+            return F.coalesce(look_up(header, self._aliases), header) if self._aliases else header
 
         def column_of(header: Column) -> Column:
             return look_up(F.concat_ws(":", "kind", standard(header)), column_of_header)
 
-        self.files = files
-        self._known = files.where(f"kind IN {tuple(HEADERS)}")
-        headers = csv_headers(self._known, column_of)
-        self._headers = materialize(
-            headers.withColumn("header", F.transform("header", standard))
-            .withColumn("violations", _header_violations())
-        )
+        return with_columns(files, column_of).withColumn("header", F.transform("header", standard))
 
     def violations(self) -> DataFrame:
-        """What is wrong with each file's header: file_id, problem and header_text."""
-        return self._headers.selectExpr("file_id", "inline(violations)")
+        """What is wrong with each file's header, as problem and header_text. No record is read."""
+        headers = self._with_columns(with_header_line(self.files.where(_KNOWN_KIND)))
+        return headers.select(*_FILE, F.inline(_header_violations()))
+
+    @cached_property
+    def _blocks(self) -> DataFrame:
+        blocks = self._with_columns(csv_blocks(self.files.where(_KNOWN_KIND)))
+        return materialize(blocks.withColumn("violations", _header_violations()))
 
     @cached_property
     def _text_rows(self) -> DataFrame:
         """The data records of the files with a valid header, every column as text."""
-        records = materialize(csv_records(self._known).drop("line"))
-        valid = self._headers.where("size(violations) = 0")
-        return named_fields(records, valid, _columns(*HEADERS))
+        return named_fields(self._blocks.where("size(violations) = 0"), _columns(*HEADERS))
 
     @cached_property
     def refusals(self) -> DataFrame:
@@ -123,20 +134,20 @@ class BatchFiles:
             .when(unreadable("progress_date", parse_iso_date("progress_date")), "bad_date")
         )
         bad_records = self._text_rows.select(
-            "file_id", "row_no", reason.alias("reason"), F.to_json("fields").alias("detail")
-        ).where("reason IS NOT NULL")
-        bad_headers = self.violations().selectExpr("file_id", "0", "problem", "header_text")
-        bad_kinds = self.files.where(f"kind NOT IN {tuple(HEADERS)}").selectExpr(
-            "file_id", "NULL", "'unknown_kind'", "kind"
+            *_FILE, "row_no", reason.alias("reason"), F.col("line").alias("detail")
+        )
+        bad_headers = self._blocks.selectExpr(*_FILE, "0", "inline(violations)")
+        bad_kinds = self.files.where(f"NOT {_KNOWN_KIND}").selectExpr(
+            *_FILE, "NULL", "'unknown_kind'", "kind"
         )
-        first_faults = (
-            bad_records.union(bad_headers)
+        return materialize(
+            where_known(bad_records, "reason")
+            .union(bad_headers)
             .union(bad_kinds)
-            .groupBy("file_id")
+            .groupBy(*_FILE)
             .agg(F.expr("min(struct(row_no, reason, detail)) AS fault"))
+            .select(*_FILE, "fault.*")
         )
-        refused = self.files.join(first_faults, "file_id")
-        return materialize(refused.select("file_id", "kind", "file_name", "fault.*"))
 
     def staged(self, kind: str) -> DataFrame:
         """The typed rows of the accepted files of one kind, with file_id, row_no and landed_at."""
@@ -163,12 +174,12 @@ class BatchFiles:
 
     def require_valid_headers(self) -> None:
         """Raise `InputRefused` if any header breaks its format."""
-        _refuse(self._headers.selectExpr("file_name", "inline(violations)"))
+        _refuse(self.violations())
 
     def require_all_accepted(self) -> None:
         """Raise `InputRefused` if any header or record is bad."""
         self.require_valid_headers()
-        _refuse(self.refusals.drop("file_id", "kind"))
+        _refuse(self.refusals)
 
 
 def _header_violations() -> Column:
@@ -187,7 +198,7 @@ def _header_violations() -> Column:
 
 
 def _refuse(faults: DataFrame) -> None:
-    if examples := faults.take(_REFUSALS_SHOWN):
+    if examples := faults.drop("file_id", "kind").take(_REFUSALS_SHOWN):
         raise InputRefused("\n".join(["Batch refused:", *(str(row.asDict()) for row in examples)]))
 
 

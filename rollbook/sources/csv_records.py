@@ -3,6 +3,9 @@
 Spark's CSV reader applies one header to all files, pads short records and has no line numbers.
 Reports need all three, so records and fields are cut out with regular expressions in the JVM.
 The quantifiers are possessive, which keeps matching linear and off the stack for any field length.
+
+Files are first cut into blocks of records that carry their file's header. A huge file is then
+parsed by many tasks, and no join is needed to bring header and records together.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,15 +14,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import ColumnLike, or_empty, strip
-from rollbook.operators.partitioning import join_per_file, record_block
+from rollbook.operators.partitioning import scatter
 
 BYTE_ORDER_MARK = "\ufeff"
 # One number that orders records across the files of a folder scan.
 ROW_ID = "shiftleft(file_id, 32) + row_no"
+RECORDS_PER_BLOCK = 1_000
 
+# A file up to this size is one block, however many records it has.
+_SMALL_FILE_BYTES = 100_000
 _QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
 _FIELD = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\A{BYTE_ORDER_MARK}|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_BLOCK = rf"(?:{_RECORD}(?:\r?\n)*+){{1,{RECORDS_PER_BLOCK}}}+"
+
+
+def lines_of(text: ColumnLike) -> Column:
+    """The records of CSV text, without their line ends. Zero-length lines are no records."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
 def raw_fields(line: ColumnLike) -> Column:
@@ -27,6 +39,11 @@ def raw_fields(line: ColumnLike) -> Column:
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"({_QUOTED}[^,]*+),"), 1)
 
 
+def fields_of(line: ColumnLike) -> Column:
+    """A record's values. Empty fields are null and all others verbatim text."""
+    return F.transform(raw_fields(line), _unquote)
+
+
 def quote(value: Column) -> Column:
     """A value written as a CSV field. Null gives the empty field."""
     mark = F.lit('"')
@@ -35,71 +52,69 @@ def quote(value: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    mark = F.lit('"')
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), mark)
-    return (
-        F.when(field.isin("", '""'), None)
-        .when(F.like(field, F.lit('"%"')), inner)
-        .otherwise(field)
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.like('"%"'), inner).otherwise(field)
+
+
+def with_header_line(files: DataFrame) -> DataFrame:
+    """Drop the byte order mark of `csv_text` and add its first record, empty if it has none."""
+    text = F.col("csv_text")
+    unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return files.withColumn("csv_text", unmarked).withColumn(
+        "header_line", F.regexp_extract(text, _RECORD, 0)
     )
 
 
-def csv_records(files: DataFrame) -> DataFrame:
-    """One row per record of each file's `csv_text`: file_id, row_no, line and fields.
+def csv_blocks(files: DataFrame) -> DataFrame:
+    """Cut each file's `csv_text` into at least one block: header_line, first_row and text.
 
-    The header is row 0. Empty fields are null and all others verbatim text. Records are spread
-    over the cluster before their fields are parsed, so a huge file does not hold up one task.
+    The header is row 0 and belongs to the first block. The files' other columns are kept.
     """
-    lines = F.posexplode(F.regexp_extract_all("csv_text", F.lit(_RECORD), 0))
-    return (
-        files.select("file_id", lines.alias("row_no", "line"))
-        .repartition("file_id", record_block())
-        .withColumns(
-            {
-                "row_no": F.expr("bigint(row_no)"),
-                "fields": F.transform(raw_fields("line"), _unquote),
-            }
-        )
+    small = F.octet_length("csv_text") <= _SMALL_FILE_BYTES
+    texts = F.when(small, F.array("csv_text")).otherwise(
+        F.regexp_extract_all("csv_text", F.lit(_BLOCK), 0)
     )
+    blocks = (
+        with_header_line(files)
+        .select("*", F.posexplode_outer(texts).alias("block_no", "text"))
+        .withColumn("first_row", F.expr(f"coalesce(block_no, 0L) * {RECORDS_PER_BLOCK}"))
+        .drop("csv_text", "block_no")
+    )
+    return scatter(blocks, "file_id", "first_row")
 
 
-def header_records(files: DataFrame) -> DataFrame:
-    """Just row 0 of `csv_records`, for which nothing else is parsed or shuffled."""
+def csv_records(blocks: DataFrame) -> DataFrame:
+    """One row per record of the blocks, with its row_no, its line as written, and its fields."""
     return (
-        files.select("file_id", F.expr("0L AS row_no"), _first_line().alias("line"))
-        .where("line != ''")
-        .withColumn("fields", F.transform(raw_fields("line"), _unquote))
+        blocks.select("*", F.posexplode(lines_of("text")).alias("row_no", "line"))
+        .withColumns({"row_no": F.expr("first_row + row_no"), "fields": fields_of("line")})
+        .drop("text", "first_row")
     )
 
 
-def _first_line() -> Column:
-    return F.regexp_extract("csv_text", _RECORD, 0)
-
-
-def csv_headers(files: DataFrame, column_of: Callable[[Column], Column]) -> DataFrame:
-    """Replace each file's `csv_text` by its stripped `header` and the `columns` that it feeds.
+def with_columns(files: DataFrame, column_of: Callable[[Column], Column]) -> DataFrame:
+    """Replace header_line by the stripped `header` and the `columns` that it feeds.
 
     `column_of` names the column for a header, or gives null. Both arrays are null for a file
     without records.
     """
-    header = F.transform(raw_fields("line"), lambda field: strip(or_empty(_unquote(field))))
+    header = F.transform(fields_of("header_line"), lambda name: strip(or_empty(name)))
     return (
-        files.withColumn("line", _first_line())
-        .withColumn("header", F.when(F.expr("line != ''"), header))
+        files.withColumn("header", F.when(F.expr("header_line != ''"), header))
         .withColumn("columns", F.transform("header", column_of))
-        .drop("csv_text", "line")
+        .drop("header_line")
     )
 
 
-def named_fields(records: DataFrame, headers: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The data records of the files in `headers`, with one more column per name.
+def named_fields(blocks: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The data records of blocks that have `columns`, with one more column per name.
 
     The leftmost header that feeds a column counts. Absent columns and missing fields are null.
     """
     places = ", ".join(f"int(array_position(columns, '{name}')) - 1" for name in names)
-    located = headers.withColumn("_places", F.expr(f"array({places})"))
     return (
-        join_per_file(records.where("row_no > 0"), located)
+        csv_records(blocks.withColumn("_places", F.expr(f"array({places})")))
+        .where("row_no > 0")
         .withColumns({name: F.expr(f"get(fields, _places[{n}])") for n, name in enumerate(names)})
         .drop("_places")
     )

@@ -1,85 +1,92 @@
-"""Monthly reports, sent as CSV or as workbooks, brought into one shape."""
+"""Monthly reports, sent as CSV or as workbooks, brought into one shape.
+
+A scan has one row per block of a file's records, and at least one for every file:
+
+- file_id, center, file_name and report_month describe the file;
+- header holds the cells of its row 0;
+- records holds the cells of the block's rows, which are numbered from first_row;
+- reason says why a file gave no records, and is null for the others.
+
+A row's cells end with the last one that has a value.
+"""
 
-from collections.abc import Callable
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollbook.functions.file_names import file_month
-from rollbook.operators.partitioning import join_per_file, spread
+from rollbook.operators.partitioning import spread
 from rollbook.sources import xlsx
-from rollbook.sources.csv_records import csv_records, header_records
-from rollbook.workspace import materialize
+from rollbook.sources.csv_records import csv_blocks, fields_of, lines_of, with_header_line
 
+FILE_COLUMNS = ("file_id", "center", "file_name")
 REPORT_SHEET = "S"
 # Four banner rows stand above the header.
 HEADER_ROW = 5
 
 
-class ReportScan(NamedTuple):
-    """Report files and their cells.
+def scan_csv_reports(files: DataFrame, december_fix: bool = True) -> DataFrame:
+    """Scan the `csv_text` of the files whose name ends in `.csv`. Other columns are kept."""
+    return _parsed(csv_blocks(_only(files, "csv_text", ".csv")), december_fix)
 
-    files: file_id, center, file_name and report_month of every file, read or not.
-    records: file_id, row_no (0 is the header) and cells, up to the last one with a value.
-    unread: file_id and reason of the files that could not be opened.
-    """
 
-    files: DataFrame
-    records: DataFrame
-    unread: DataFrame
+def scan_csv_headers(files: DataFrame) -> DataFrame:
+    """Like `scan_csv_reports` without the data records, for checks that need only headers."""
+    headers = with_header_line(_only(files, "csv_text", ".csv")).drop("csv_text")
+    return _parsed(headers.selectExpr("*", "header_line AS text", "0L AS first_row"), True)
 
-    def tagged_records(self) -> DataFrame:
-        """The records with their file's center and name."""
-        tagged = join_per_file(self.records, self.files)
-        return tagged.select("file_id", "center", "file_name", "row_no", "cells")
 
+def scan_workbooks(
+    files: DataFrame, sheet: str = REPORT_SHEET, header_row: int = HEADER_ROW
+) -> DataFrame:
+    """Scan the report sheet in the `xlsx_bytes` of the files whose name ends in `.xlsx`.
 
-def scan_csv_reports(files: DataFrame, december_fix: bool = True) -> ReportScan:
-    """Parse, once, the `csv_text` of the files whose name ends in `.csv`."""
-    scan = _scan_csv(files, csv_records, december_fix)
-    return scan._replace(records=materialize(scan.records))
+    A damaged workbook, or one without the sheet, gets a reason and stops nothing.
+    """
+    workbooks = _only(files, "xlsx_bytes", ".xlsx").select(*FILE_COLUMNS, "xlsx_bytes")
+    decode = partial(xlsx.decode_workbooks, sheet=sheet, header_row=header_row)
+    blocks = spread(workbooks, "file_id").mapInArrow(decode, from_arrow_schema(xlsx.SCHEMA))
+    return blocks.withColumn("report_month", file_month("file_name"))
 
 
-def scan_csv_headers(files: DataFrame, december_fix: bool = True) -> ReportScan:
-    """Like `scan_csv_reports` without the data records, for checks that need only headers."""
-    return _scan_csv(files, header_records, december_fix)
+def files_of(scan: DataFrame) -> DataFrame:
+    """One row per scanned file."""
+    return scan.where("first_row = 0")
 
 
-def _scan_csv(
-    files: DataFrame, read: Callable[[DataFrame], DataFrame], december_fix: bool
-) -> ReportScan:
-    is_csv = F.endswith("file_name", F.lit(".csv"))
-    last_value = "array_max(transform(fields, (field, n) -> if(field IS NULL, 0, n + 1)))"
-    records = read(files.where(is_csv)).selectExpr(
-        "file_id", "row_no", f"slice(fields, 1, {last_value}) AS cells"
+def records_of(scan: DataFrame) -> DataFrame:
+    """One row per scanned record, with its row_no and cells."""
+    # For a plain explode Spark adds a test for empty arrays, which would parse every block twice.
+    return (
+        scan.select("*", F.posexplode_outer("records").alias("row_no", "cells"))
+        .where("row_no IS NOT NULL")
+        .withColumn("row_no", F.expr("first_row + row_no"))
+        .drop("records", "first_row")
     )
-    unread = files.where(~is_csv).selectExpr("file_id", "'not_csv' AS reason")
-    return ReportScan(_catalogue(files, december_fix), records, unread)
 
 
-def scan_workbooks(
-    files: DataFrame, sheet: str = REPORT_SHEET, header_row: int = HEADER_ROW
-) -> ReportScan:
-    """Decode, once, the report sheet in the `xlsx_bytes` of the files that end in `.xlsx`.
+def _only(files: DataFrame, content: str, extension: str) -> DataFrame:
+    wanted = F.endswith("file_name", F.lit(extension))
+    return files.withColumn(content, F.when(wanted, F.col(content)))
 
-    A damaged workbook, or one without the sheet, is listed as unread and stops nothing.
-    """
-    is_workbook = F.endswith("file_name", F.lit(".xlsx"))
-    workbooks = spread(files.where(is_workbook).select("file_id", "xlsx_bytes"), "file_id")
-    decode = partial(xlsx.decode_workbooks, sheet=sheet, header_row=header_row)
-    decoded = materialize(workbooks.mapInArrow(decode, from_arrow_schema(xlsx.SCHEMA)))
-    unread = (
-        files.where(~is_workbook)
-        .selectExpr("file_id", "'not_xlsx' AS reason")
-        .union(decoded.where("reason IS NOT NULL").select("file_id", "reason"))
-    )
-    records = decoded.where("reason IS NULL").drop("reason")
-    return ReportScan(_catalogue(files, december_fix=True), records, unread)
+
+def _cells(lines: Column) -> Column:
+    def up_to_last_value(fields: Column) -> Column:
+        ends = F.transform(fields, lambda field, n: F.when(F.isnull(field), 0).otherwise(n + 1))
+        return F.slice(fields, 1, F.array_max(ends))
+
+    return F.transform(F.transform(lines, fields_of), up_to_last_value)
 
 
-def _catalogue(files: DataFrame, december_fix: bool) -> DataFrame:
-    month = file_month("file_name", december_fix).alias("report_month")
-    return files.select("file_id", "center", "file_name", month)
+def _parsed(blocks: DataFrame, december_fix: bool) -> DataFrame:
+    reason = "if(header_line IS NULL, 'not_csv', if(header_line = '', 'no_header', NULL))"
+    return blocks.withColumns(
+        {
+            "report_month": file_month("file_name", december_fix),
+            "header": _cells(F.array("header_line"))[0],
+            "records": _cells(lines_of("text")),
+            "reason": F.expr(reason),
+        }
+    ).drop("header_line", "text")

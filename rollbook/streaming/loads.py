@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from rollbook.jobs.loads import ARRIVAL, add_and_link, add_students, unseen_progress
 from rollbook.operators.cleaning import CleanedReports
 from rollbook.operators.facts import to_facts
-from rollbook.operators.keys import join_on
 from rollbook.operators.loading import load_counts, new_students, roster_ids
 from rollbook.schemas import PROGRESS_BATCH, PROGRESS_KEY, STUDENT_BATCH, STUDENT_KEY
 from rollbook.sinks.exports import side_by_side
@@ -94,8 +93,7 @@ def load_reports(
         reports = CleanedReports(scan_csv_reports(landed))
         skipped = Journal(landed.sparkSession, f"{output}/skipped_files")
         skipped.record(batch_id, reports.skipped_files("progress"))
-        rows = to_facts(reports.rows("progress"), level_codes)
-        rows = materialize(join_on(rows, landed.select(*ARRIVAL), ["file_id"], "left"))
+        rows = materialize(to_facts(reports.rows("progress", keep=["landed_at"]), level_codes))
         added = unseen_progress(rows, facts, ["row_no"], ARRIVAL)
         if not added.isEmpty():
             facts.write(added)

@@ -114,6 +114,7 @@ def odd_reports() -> list[list[list]]:
     """Reports, as records, that each strain one rule."""
     pat, sam = line("Pat", "Doe", "MB2"), line(" Sam\t", "Roe\xa0", " eb3x ", "46P")
     messy = line("Lee", "Poe", "EA1", notes='say "hi",\r\nthen\\', email="Poe@Example.org\n")
+    many = [line(f"Kid{n}", "Large", "MA1", str(n)) for n in range(4200)]
     footer = [None, None, "Head count", "2"]
     return [
         [FORM, pat, messy, sam, footer, pat],
@@ -127,7 +128,9 @@ def odd_reports() -> list[list[list]]:
         [_form_with({0: "Unnamed: 0", 4: "Subject (M/E).1", 10: "AWKS LEVEL"}), pat, sam],
         [_form_with({0: "NOV Wks. Level", 4: "Tel"}), pat, line("Kim", "Doe", None, tel=None)],
         [_form_with({2: " last name ", 3: "Name", 12: "Email", 13: "Notes"}), pat, sam],
-        [FORM, *(line(f"Kid{n}", "Large", "MA1", str(n)) for n in range(4200)), footer, sam],
+        [FORM, *many, footer, sam],
+        [FORM, *many[:1500], footer, *many[:1500], footer, sam],
+        [FORM, *many[:999], footer, *many[:1200]],
     ]
 
 

@@ -3,11 +3,10 @@
 from rollbook.analytics.levels import active_level_drops
 from rollbook.operators.keys import join_on
 from rollbook.operators.loading import best_progress_rows
-from rollbook.operators.partitioning import join_per_file
 from rollbook.plans.inputs import REPORT_MONTH
 from rollbook.schemas import PROGRESS
 from rollbook.sinks.tables import progress_table
-from rollbook.sources.csv_records import csv_records
+from rollbook.sources.csv_records import csv_blocks, csv_records
 from rollbook.sources.warehouse import read_table
 from tests.support.tables import fact, frame
 
@@ -40,12 +39,13 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark):
     assert "skew=true" in _plan(joined)
 
 
-def test_a_huge_file_is_joined_by_many_tasks(spark):
+def test_a_huge_file_is_parsed_by_many_tasks_without_python(spark):
     large = _as_if_large(spark)
-    records = large.range(200_000).selectExpr("1 AS file_id", "id AS row_no")
-    joined = join_per_file(records, large.range(3).selectExpr("id AS file_id"))
-    sizes = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
-    assert max(size for _, size in sizes) < 200_000 / 5
+    file = large.range(1).selectExpr("id AS file_id", "repeat('a,b\\n', 200000) AS csv_text")
+    records = csv_records(csv_blocks(file))
+    sizes = dict(records.selectExpr("spark_partition_id() AS task").groupBy(1).count().collect())
+    assert sum(sizes.values()) == 200_000 > 5 * max(sizes.values())
+    assert "Python" not in _plan(records) and "Arrow" not in _plan(records)
 
 
 def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, sizeable):
@@ -54,12 +54,6 @@ def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, sizeable):
     assert "row_number(), 1, Partial" in plan.partition("Exchange")[2]
 
 
-def test_csv_is_parsed_without_python(spark, sizeable):
-    large = _as_if_large(spark)
-    plan = _plan(csv_records(read_table(large, sizeable.path, "report_files")))
-    assert "Python" not in plan and "Arrow" not in plan
-
-
 def test_the_drop_report_reads_only_its_columns_and_months(spark, sizeable):
     large = _as_if_large(spark)
     progress = read_table(large, sizeable.path, "stored_progress")

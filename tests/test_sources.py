@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from rollbook.sources.control import read_corrections, read_level_codes
-from rollbook.sources.csv_records import csv_records
+from rollbook.sources.csv_records import csv_blocks, csv_records
 from rollbook.sources.folders import InputRefused, csv_files
 from rollbook.sources.xlsx import decode_workbooks
 from tests.support.files import csv_text, workbook
@@ -21,8 +21,9 @@ def test_csv_records_read_back_whatever_a_csv_writer_wrote(spark):
 
     files = [[[field() for _ in range(rng.randint(1, 5))] for _ in range(6)] for _ in range(200)]
     files.append([["long", '",\n' * 200_000], ["wide"] * 20_000])
+    files.append([["many blocks"], *(["\ufeff", field(), field()] for _ in range(12_000))])
     texts = [(n, csv_text(*records, newline="\r\n")) for n, records in enumerate(files)]
-    found = csv_records(spark.createDataFrame(texts, ["file_id", "csv_text"])).collect()
+    found = csv_records(csv_blocks(spark.createDataFrame(texts, ["file_id", "csv_text"]))).collect()
     assert {(row.file_id, row.row_no): row.fields for row in found} == {
         (n, row_no): record for n, file in enumerate(files) for row_no, record in enumerate(file)
     }
@@ -30,8 +31,8 @@ def test_csv_records_read_back_whatever_a_csv_writer_wrote(spark):
 
 def _decoded(content):
     batch = pa.record_batch({"file_id": [1], "xlsx_bytes": [content]})
-    rows = [row for part in decode_workbooks([batch], "S", 5) for row in part.to_pylist()]
-    return [row["reason"] or row["cells"] for row in rows]
+    (block,) = (row for part in decode_workbooks([batch], "S", 5) for row in part.to_pylist())
+    return block["records"] or [block["reason"]]
 
 
 @pytest.mark.parametrize(
