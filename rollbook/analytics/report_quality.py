@@ -16,7 +16,8 @@ from rollbook.functions.text import (
 )
 from rollbook.operators.facts import dated, level_ordinals, to_facts
 from rollbook.operators.history import corrected_rows
-from rollbook.operators.keys import flag_present, join_on
+from rollbook.operators.keys import flag_present, join_on, present_in
+from rollbook.operators.ordering import with_previous
 from rollbook.operators.similarity import MAX_EDITS, edit_signatures, similar_sets
 from rollbook.schemas import PERSON_KEY, PROGRESS_KEY, RAW_DATES, REPORT_KEY
 from rollbook.workspace import materialize
@@ -139,32 +140,35 @@ def missing_months(report_rows: DataFrame) -> DataFrame:
 def resent_changes(report_rows: DataFrame) -> DataFrame:
     """The levels and worksheet numbers that changed when a month's report was sent again.
 
-    A student's line counts once per file, so the window holds one row for each time it was sent.
+    Few months have several files, so those are found first and only their rows are compared.
     """
+    month = ("center", "report_month")
+    files = materialize(dated(report_rows.select(*REPORT_KEY).distinct()))
+    resent = present_in(files, files.groupBy(*month).count().where("count > 1"), month)
     line = (*PERSON_KEY, "declared_subject")
-    entry = ("center", "report_month", *line)
-    as_sent = Window.partitionBy(*entry).orderBy("new.landed_at", "new.row_id")
-    version = F.struct("row_id", "landed_at", "file_name", "wks_level", "wks_no")
+    versions = (
+        join_on(report_rows, resent, REPORT_KEY)
+        .withColumns({name: normalize(name) for name in line})
+        .groupBy(*month, *line, "file_name")
+        .agg(F.expr("max(struct(row_id, landed_at, file_name, wks_level, wks_no)) AS sent"))
+    )
     new, old = (
-        F.array(normalize(f"{side}.wks_level"), normalize(f"{side}.wks_no"))
-        for side in ("new", "old")
+        F.array(normalize(f"{version}.wks_level"), normalize(f"{version}.wks_no"))
+        for version in ("sent", "previous.sent")
     )
     return (
-        dated(report_rows)
-        .withColumns({name: normalize(name) for name in line})
-        .groupBy(*entry, "file_name")
-        .agg(F.max(version).alias("new"))
-        .withColumn("old", F.lag("new").over(as_sent))
-        .where(F.isnotnull("old") & (new != old))
+        with_previous(versions, (*month, *line), ("sent.landed_at", "sent.row_id"), "sent")
+        .where(F.isnotnull("previous") & (new != old))
         .selectExpr(
-            "new.row_id",
-            *entry,
-            "old.file_name AS old_file",
-            "new.file_name AS new_file",
-            "old.wks_level AS old_level",
-            "new.wks_level AS new_level",
-            "old.wks_no AS old_no",
-            "new.wks_no AS new_no",
+            "sent.row_id",
+            *month,
+            *line,
+            "previous.sent.file_name AS old_file",
+            "sent.file_name AS new_file",
+            "previous.sent.wks_level AS old_level",
+            "sent.wks_level AS new_level",
+            "previous.sent.wks_no AS old_no",
+            "sent.wks_no AS new_no",
         )
     )
 

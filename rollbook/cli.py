@@ -75,7 +75,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("rollbook").setLevel(logging.INFO)
     try:
         results = command(build_session(), **options)
-    except InputRefused as refusal:
+    except (InputRefused, FileNotFoundError, FileExistsError) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     for title, rows in (results or {}).items():

@@ -41,8 +41,8 @@ def backup_tables(
 ) -> None:
     """Back up both tables as CSV under one stamp, by default the current time."""
     tables = {
-        "students": students_table(spark, students).read(),
-        "progress": progress_table(spark, progress).read(),
+        "students": students_table(spark, students).existing().read(),
+        "progress": progress_table(spark, progress).existing().read(),
     }
     backups.back_up(tables, output, stamp or backups.new_stamp())
 
@@ -73,7 +73,7 @@ def load_progress(
 ) -> None:
     """Add a progress batch's unseen keys, and link rows to the roster."""
     rows = read_batch(spark, batch, "progress", aliases)
-    roster = students_table(spark, students).read()
+    roster = students_table(spark, students).existing().read()
     loads.load_progress(rows, progress_table(spark, progress), roster, output)
 
 
@@ -165,7 +165,7 @@ def legacy_bulk_append(
 
 def save_key_summary(spark: SparkSession, progress: str, summary: str) -> None:
     """Save a compact summary of the stored progress keys."""
-    loads.save_key_summary(progress_table(spark, progress).read(), summary)
+    loads.save_key_summary(progress_table(spark, progress).existing().read(), summary)
 
 
 def screen_batch(

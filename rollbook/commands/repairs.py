@@ -20,7 +20,7 @@ def patch_worksheet_numbers(
 ) -> dict[str, DataFrame]:
     """Count the stored worksheet numbers that differ from a batch's, or `apply` the batch's."""
     rows = read_batch(spark, patch, "progress", aliases)
-    table = progress_table(spark, progress)
+    table = progress_table(spark, progress).existing()
     if not apply:
         return {"preview": repairs.preview_patch(rows, table)}
     repairs.apply_patch(rows, table, output)
@@ -32,31 +32,33 @@ def merge_progress_batch(
 ) -> None:
     """Insert a batch's unseen keys and take over the worksheet numbers of its stored ones."""
     rows = read_batch(spark, batch, "progress", aliases)
-    repairs.merge_batch(rows, progress_table(spark, progress), output)
+    repairs.merge_batch(rows, progress_table(spark, progress).existing(), output)
 
 
 def backfill_student_dates(
     spark: SparkSession, keys: str, students: str, output: str
 ) -> dict[str, DataFrame]:
     """Parse the dates of the students in a CSV of Full Name and Email again, and show them."""
-    listed, roster = read_student_keys(spark, keys), students_table(spark, students)
+    listed, roster = read_student_keys(spark, keys), students_table(spark, students).existing()
     repairs.backfill_dates(listed, roster, output)
     return {"dates": look_up_dates(roster.read(), listed).orderBy(*STUDENT_KEY)}
 
 
 def relink_student_ids(spark: SparkSession, students: str, progress: str, output: str) -> None:
     """Link progress rows that lack a student id, whatever the case and padding of their email."""
-    repairs.relink(progress_table(spark, progress), students_table(spark, students).read(), output)
+    roster = students_table(spark, students).existing().read()
+    repairs.relink(progress_table(spark, progress).existing(), roster, output)
 
 
 def compact_stored_progress(spark: SparkSession, progress: str, level_codes: str) -> None:
     """Repair the rows of unchecked appends, and keep one row per key."""
-    repairs.compact(progress_table(spark, progress), read_level_codes(spark, level_codes))
+    table = progress_table(spark, progress).existing()
+    repairs.compact(table, read_level_codes(spark, level_codes))
 
 
 def merge_duplicate_students(
     spark: SparkSession, students: str, progress: str, output: str
 ) -> None:
     """Merge students who differ only in case or spacing, and repoint their progress."""
-    tables = students_table(spark, students), progress_table(spark, progress)
+    tables = students_table(spark, students).existing(), progress_table(spark, progress).existing()
     repairs.merge_duplicate_students(*tables, output)

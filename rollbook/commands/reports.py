@@ -13,7 +13,7 @@ from rollbook.sources.folders import InputRefused
 
 def active_level_drops(spark: SparkSession, progress: str, month: date, output: str) -> None:
     """Export every fall in level of the students who are active in a month."""
-    reports.export_level_drops(progress_table(spark, progress).read(), month, output)
+    reports.export_level_drops(progress_table(spark, progress).existing().read(), month, output)
 
 
 def rebuild_progress_history(

@@ -130,18 +130,24 @@ def load_batch_files(
     change nothing and are listed in `refused_files`.
     """
     student_rows, progress_rows = batches.staged("students"), batches.staged("progress")
-    student_rows, progress_rows = side_by_side(
-        batches.files.sparkSession,
-        lambda: materialize(student_rows),
-        lambda: materialize(progress_rows),
+
+    def load_roster() -> tuple[DataFrame, DataFrame]:
+        rows = materialize(student_rows)
+        added = new_students(rows, students.read(), (*ARRIVAL, "row_no"))
+        add_students(students, added)
+        return rows, added
+
+    def choose_progress() -> tuple[DataFrame, DataFrame]:
+        rows = materialize(progress_rows)
+        return rows, unseen_progress(rows, progress, ["row_no"], ARRIVAL)
+
+    (sent_students, added_students), (sent_progress, added_progress) = side_by_side(
+        batches.files.sparkSession, load_roster, choose_progress
     )
-    added_students = new_students(student_rows, students.read(), (*ARRIVAL, "row_no"))
-    add_students(students, added_students)
-    added_progress = unseen_progress(progress_rows, progress, ["row_no"], ARRIVAL)
     add_and_link(progress, added_progress, roster_ids(students.read()))
 
-    counts = load_counts(student_rows, added_students, STUDENT_KEY, ["file_id"]).union(
-        load_counts(progress_rows, added_progress, PROGRESS_KEY, ["file_id"])
+    counts = load_counts(sent_students, added_students, STUDENT_KEY, ["file_id"]).union(
+        load_counts(sent_progress, added_progress, PROGRESS_KEY, ["file_id"])
     )
     account = materialize(
         batches.files.join(batches.refusals.select("file_id", "reason"), "file_id", "left")

@@ -18,6 +18,9 @@ from rollbook.workspace import materialize, write_through
 ACTIVE = "Active"
 FILE_ADDRESS = ("center", "file_key")
 
+# No task sorts more entries of one row than this.
+_SEQS_PER_BLOCK = 50_000
+
 
 def flagged(log: DataFrame, value: str = ACTIVE) -> DataFrame:
     """The entries whose active_flag has the value, whatever its case and padding."""
@@ -83,6 +86,10 @@ def _with_target(entries: DataFrame) -> DataFrame:
     return entries.withColumn("target", target)
 
 
+def _with_previous_entry(steps: DataFrame, key: str, value: str) -> DataFrame:
+    return with_previous(steps, [key], ["seq"], value, block=F.expr(f"seq div {_SEQS_PER_BLOCK}"))
+
+
 class Matches:
     """Which entries match which rows. It is computed once and feeds the result and every audit.
 
@@ -145,7 +152,7 @@ class Matches:
         hits = self._hits.select("row_id", "old_level", "target", final_seq.alias("final_seq"))
         steps = join_on(hits, self._entries.select("target", "seq", "change_to"), ["target"])
         before = F.expr("if(previous IS NULL, old_level, previous.change_to)")
-        return with_previous(steps, ["row_id"], "seq", "change_to").select(
+        return _with_previous_entry(steps, "row_id", "change_to").select(
             "row_id",
             "seq",
             before.alias("level_before"),
@@ -198,6 +205,7 @@ class Matches:
 
     def _changes_per_center(self) -> DataFrame:
         # Rows that match the same targets see the same entries, so each such run is replayed once.
+        # A run has six targets at most: three names, each with and without a subject.
         alike = (
             self._hits.withColumn("level", or_empty("old_level"))
             .groupBy("row_id", "center", "file_name", "level")
@@ -211,7 +219,7 @@ class Matches:
             ["target"],
         )
         runs = (
-            with_previous(steps, ["run"], "seq", "level")
+            _with_previous_entry(steps, "run", "level")
             .groupBy("run")
             .agg(
                 F.expr("count(*) AS steps"),

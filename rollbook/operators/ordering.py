@@ -12,8 +12,6 @@ from rollbook.workspace import materialize
 
 # monotonically_increasing_id() keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
-# A key's rows are sorted in blocks of 2 ** _BLOCK_BITS positions.
-_BLOCK_BITS = 16
 
 
 def ascending(*columns: ColumnLike) -> list[Column]:
@@ -39,25 +37,33 @@ def number_rows(
     return placed.withColumn(name, F.col(name) + F.get(F.expr(f"array({shifts})"), partition))
 
 
-def with_previous(rows: DataFrame, key: Sequence[str], position: str, value: str) -> DataFrame:
+def with_previous(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    block: Column | None = None,
+) -> DataFrame:
     """Add `previous`, a struct with `value` of the key's preceding row; null on its first row.
 
-    `position` is an integer that is unique within a key. Rows are sorted block by block, and only
-    each block's last value is handed on to the next one.
+    A key's rows are sorted block by block, and only each block's last value is handed on to the
+    next. `block` must never fall as the order rises. Without it, range partitions are the blocks.
     """
-    block = (*key, "_block")
-    blocked = rows.withColumn("_block", F.shiftright(position, _BLOCK_BITS))
-    boxed = F.struct(value)
-    block_order = Window.partitionBy(*key).orderBy("_block")
+    if block is None:
+        ranges = rows.repartitionByRange(*key, *order)
+        blocked = materialize(ranges.withColumn("_block", F.spark_partition_id()))
+    else:
+        blocked = rows.withColumn("_block", block)
+    in_block, boxed = (*key, "_block"), F.struct(value)
     handed_on = (
-        blocked.groupBy(*block)
-        .agg(F.max_by(boxed, position).alias("_last"))
-        .withColumn("_last", F.lag("_last").over(block_order))
+        blocked.groupBy(*in_block)
+        .agg(F.max_by(boxed, F.struct(*order)).alias("_last"))
+        .withColumn("_last", F.lag("_last").over(Window.partitionBy(*key).orderBy("_block")))
         .where("_last IS NOT NULL")
     )
-    within_block = F.lag(boxed).over(Window.partitionBy(*block).orderBy(position))
+    within_block = F.lag(boxed).over(Window.partitionBy(*in_block).orderBy(*order))
     return (
-        join_on(blocked, handed_on, block, "left")
+        join_on(blocked, handed_on, in_block, "left")
         .withColumn("previous", F.coalesce(within_block, "_last"))
         .drop("_block", "_last")
     )
@@ -71,11 +77,7 @@ def rank_descending(
     Distinct values are ranked within bands of `band_width`, and the bands' sizes give the offsets.
     """
     band = (*group, "_band")
-    values = (
-        rows.groupBy(*group, value)
-        .count()
-        .withColumn("_band", F.floor(F.col(value) / band_width))
-    )
+    values = rows.groupBy(*group, value, F.floor(F.col(value) / band_width).alias("_band")).count()
 
     def rows_above(partition: Sequence[str], order: str) -> Column:
         higher = Window.partitionBy(*partition).orderBy(F.desc(order))

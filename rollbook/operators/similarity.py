@@ -12,6 +12,8 @@ MAX_EDITS = 2
 _LONGEST_FOR_DELETIONS = 40
 # In a block this small, comparing the texts is cheaper than signing them.
 _SMALL_BLOCK = 16
+# Keeps floating-point error from losing a pair that is exactly at the threshold.
+_SLACK = 1e-9
 
 
 def edit_signatures(text: str) -> Column:
@@ -67,35 +69,47 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     """Every pair of sets whose Jaccard similarity reaches the threshold: set_a, set_b, similarity.
 
     `members` has one row per set_id and item, with the set's size. Order all items by how many sets
-    hold them. The rarest common item of two similar sets has, in both, at least threshold * size
-    items at or after it, so only such items need to be joined (prefix filtering: Chaudhuri, Ganti
-    and Kaushik, 2006). Items that most sets hold come last and propose no pairs.
+    hold them. Two similar sets have a known share of their items in common, so their rarest common
+    item comes early in both, and only early items need to be joined (prefix filtering, as in Xiao,
+    Wang, Lin and Yu, 2008). Items that most sets hold come last and propose no pairs.
     """
     holders = members.groupBy("item").agg(F.count("*").alias("holders")).where("holders > 1")
     shared = materialize(join_on(members, holders, ["item"]))
+    candidates = _share_an_early_item(shared, threshold)
+    items_of_a = join_on(candidates, shared.selectExpr("set_id AS set_a", "item"), ["set_a"])
+    return (
+        items_of_a.join(shared.selectExpr("set_id AS set_b", "item"), ["set_b", "item"])
+        .groupBy("set_a", "set_b", "size_a", "size_b")
+        .agg(F.expr("count(*) / (size_a + size_b - count(*)) AS similarity"))
+        .where(F.col("similarity") >= threshold)
+        .drop("size_a", "size_b")
+    )
+
+
+def _share_an_early_item(shared: DataFrame, threshold: float) -> DataFrame:
+    def cutoff(overlap: float) -> Column:
+        """The most holders that an item can have with this share of its set at or after it."""
+        return F.max(F.when(F.col("share_from_here") >= overlap - _SLACK, F.col("holders")))
+
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("holders"))
     cutoffs = (
         shared.groupBy("set_id", "size", "holders")
         .count()
-        .withColumn("at_or_after", F.sum("count").over(commonest_first))
-        .where(F.expr("at_or_after / size") >= threshold)
+        .withColumn("share_from_here", F.sum("count").over(commonest_first) / F.col("size"))
         .groupBy("set_id")
-        .agg(F.max("holders").alias("cutoff"))
+        .agg(
+            cutoff(threshold).alias("as_larger"),
+            cutoff(2 * threshold / (1 + threshold)).alias("as_smaller"),
+        )
     )
-    rare = join_on(shared, cutoffs, ["set_id"]).where("holders <= cutoff")
-    candidates = (
-        rare.selectExpr("item", "set_id AS set_a", "size AS size_a")
-        .join(rare.selectExpr("item", "set_id AS set_b", "size AS size_b"), "item")
-        .where("set_a < set_b")
-        .where(F.expr("least(size_a, size_b) / greatest(size_a, size_b)") >= threshold)
+    early = join_on(shared, cutoffs, ["set_id"])
+    smaller = early.where("holders <= as_smaller")
+    larger = early.where("holders <= as_larger")
+    return (
+        smaller.selectExpr("item", "set_id AS set_a", "size AS size_a")
+        .join(larger.selectExpr("item", "set_id AS set_b", "size AS size_b"), "item")
+        .where("size_a < size_b OR size_a = size_b AND set_a < set_b")
+        .where(F.expr("size_a / size_b") >= threshold)
         .drop("item")
         .distinct()
     )
-    items_of_a = join_on(candidates, shared.selectExpr("set_id AS set_a", "item"), ["set_a"])
-    return (
-        items_of_a.join(shared.selectExpr("set_id AS set_b", "item"), ["set_b", "item"])
-        .groupBy("set_a", "set_b", "size_a", "size_b")
-        .agg(F.expr("count(*) / (size_a + size_b - count(*)) AS similarity"))
-        .where(F.col("similarity") >= threshold)
-        .drop("size_a", "size_b")
-    )

@@ -79,7 +79,7 @@ def missing_monthly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The levels and worksheet numbers that changed when a report was sent again."""
-    return report_quality.resent_changes(read_report_rows(spark, data_dir))
+    return report_quality.resent_changes(read_table(spark, data_dir, "report_rows"))
 
 
 def near_duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,8 +38,15 @@ class Table:
         self._month = f"ifnull(year({dated_by}) * 100 + month({dated_by}), 0)" if dated_by else "0"
         self._seed = seed
         self._rows: DataFrame | None = None
+        # Whether the files are known to have the declared columns and partitions.
         self._in_shape = False
 
+    def existing(self) -> "Table":
+        """This table, for jobs to which a mistyped path must not look like an empty table."""
+        if not self._folder.is_published():
+            raise FileNotFoundError(f"There is no table at {self._folder.path}.")
+        return self
+
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of some months, for which no other partition is opened."""
         rows = self._current()
@@ -60,12 +67,11 @@ class Table:
 
     def write(self, rows: DataFrame, replacing: Collection[int] = ()) -> None:
         """As one change, empty the months in `replacing` and add the rows."""
-        if not self._in_shape:
-            self._current()
+        added, kept = self._conform(rows), self.read_except(replacing)
         if self._in_shape:
-            self._publish(self._conform(rows), replacing)
+            self._publish(added, replacing)
         else:
-            self._publish(self._conform(rows).union(self._conform(self.read_except(replacing))))
+            self._publish(added.union(self._conform(kept)))
 
     def replace(self, rows: DataFrame) -> None:
         """As one change, make the rows the table's whole content."""

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 import zipfile
 from xml.sax.saxutils import escape
 
@@ -134,6 +135,19 @@ def odd_reports() -> list[list[list]]:
     ]
 
 
+def random_reports(rng: random.Random, count: int) -> list[list[list]]:
+    """Reports whose headers are shuffled, doubled and renamed, over cells that are often null."""
+    renamed = ["Wk Lv", "NOV Wks. Level", "wks #", "Wk_No", "Subject1 (M/E)", "Subject (M/E).1"]
+    others = ["Tel", "Phone", "Name", "Booklet", "Unnamed: 3", " First  Name", " ", None]
+    cells = [None, None, "N/A", "null", " ", "M", "Pat", "Doe", "Pat Doe", "MA1", "eb2", "46P"]
+    reports = []
+    for _ in range(count):
+        header = rng.sample(FORM, rng.randint(10, 15)) + rng.choices(renamed + others + FORM, k=4)
+        rng.shuffle(header)
+        reports.append([header, *(rng.choices(cells, k=rng.randint(9, 21)) for _ in range(5))])
+    return reports
+
+
 def odd_batches() -> list[tuple[str, str]]:
     """Batch files, as (kind, text), that each strain one rule."""
 

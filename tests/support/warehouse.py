@@ -115,7 +115,7 @@ def roughen(source: Warehouse, folder: Path) -> Warehouse:
     rng = random.Random(7)
     tables = {name: _roughen_rows(source[name], _ROW_TABLES[name], rng) for name in _ROW_TABLES}
 
-    reports = files.odd_reports()
+    reports = files.odd_reports() + files.random_reports(rng, 150)
     texts = [files.csv_text(*records) for records in reports]
     spaced_out = files.csv_text(*reports[0], newline="\r\n\r\n").strip()
     texts += ["", "\ufeff\r\n", f"\ufeff\n{spaced_out}"]

@@ -199,6 +199,12 @@ def test_a_bad_batch_is_refused_before_anything_is_written(spark, tmp_path, text
     assert [path.name for path in tmp_path.iterdir()] == ["batch.csv"]
 
 
+def test_a_mistyped_table_is_not_backed_up_as_empty(spark, tmp_path):
+    paths = {**_tables(tmp_path), "progress": tmp_path / "porgress", "output": tmp_path / "out"}
+    with pytest.raises(FileNotFoundError, match="porgress"):
+        run(spark, "backup-tables", **paths)
+
+
 def test_batch_files_load_in_the_order_they_landed(spark, tmp_path):
     tables, folder, out = _tables(tmp_path), tmp_path / "in", tmp_path / "out"
     put(folder / "progress_b.csv", _progress_csv(("Sam", 4, "1")))

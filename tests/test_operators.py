@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.analytics.centers import pace_effects
 from rollbook.operators.graphs import connected_groups, follow_chains
@@ -15,12 +16,14 @@ from tests.support.plain_rules import components, edit_distance
 from tests.support.tables import fact, frame
 
 
-@pytest.fixture
-def rng():
-    return random.Random(11)
+def _keeping_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
 
 
-def test_components_of_a_long_chain_a_star_and_loners(spark, rng):
+def test_components_of_a_long_chain_a_star_and_loners(spark):
+    rng = random.Random(11)
     nodes = rng.sample(range(-5000, 5000), 400)
     edges = [*zip(nodes[:199], nodes[1:200]), *((nodes[200], node) for node in nodes[200:390])]
     links = spark.createDataFrame(edges, "a long, b long")
@@ -36,7 +39,9 @@ def test_chains_end_or_run_into_a_cycle(spark):
     assert sorted(found.collect()) == expected + [(n, None, None, True) for n in range(50, 54)]
 
 
-def test_close_texts_of_every_length_are_all_found(spark, rng):
+def test_close_texts_of_every_length_are_all_found(spark):
+    rng = random.Random(11)
+
     def edited(text):
         for _ in range(rng.randrange(4)):
             place = rng.randint(0, len(text))
@@ -56,39 +61,43 @@ def test_close_texts_of_every_length_are_all_found(spark, rng):
     assert sorted(found.collect()) == sorted(expected)
 
 
-def test_similar_sets_are_all_found(spark, rng):
+def test_similar_sets_are_all_found(spark):
+    rng = random.Random(11)
     sets = [{0, *rng.sample(range(12), rng.randint(1, 9))} for _ in range(80)]
     members = [(n, len(items), item) for n, items in enumerate(sets) for item in items]
     pairs = [(i, j, len(a & b) / len(a | b)) for (i, a), (j, b) in combinations(enumerate(sets), 2)]
     found = similar_sets(spark.createDataFrame(members, "set_id int, size int, item int"), 0.6)
-    assert sorted(found.collect()) == [pair for pair in pairs if pair[2] >= 0.6]
+    unordered = [(min(a, b), max(a, b), similarity) for a, b, similarity in found.collect()]
+    assert sorted(unordered) == [pair for pair in pairs if pair[2] >= 0.6]
 
 
 def test_rows_are_numbered_across_partitions(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = session.range(1000).selectExpr("(id * 37) % 1000 AS value")
+    rows = _keeping_partitions(spark).range(1000).selectExpr("(id * 37) % 1000 AS value")
     numbered = number_rows(rows, ["value"], "n", start=5)
     assert numbered.rdd.getNumPartitions() > 1
     assert numbered.collect() == [(value, value + 5) for value in range(1000)]
 
 
-def test_previous_values_cross_blocks_and_may_be_null(spark, rng):
+@pytest.mark.parametrize("block", ["seq div 50000", None])
+def test_previous_values_cross_blocks_and_may_be_null(spark, block):
+    rng = random.Random(11)
     positions = sorted(rng.sample(range(-500_000, 500_000), 40))
     rows = [("key", position, rng.choice([None, "a", "b"])) for position in positions]
-    steps = spark.createDataFrame(rows, "k string, seq long, v string")
-    found = with_previous(steps, ["k"], "seq", "v").orderBy("seq").collect()
-    assert [row.previous for row in found] == [None] + [(row[2],) for row in rows[:-1]]
+    steps = _keeping_partitions(spark).createDataFrame(rows, "k string, seq long, v string")
+    found = with_previous(steps, ["k"], ["seq"], "v", block and F.expr(block)).orderBy("seq")
+    assert [row.previous for row in found.collect()] == [None] + [(row[2],) for row in rows[:-1]]
 
 
-def test_ranks_cross_bands_and_share_ties(spark, rng):
+def test_ranks_cross_bands_and_share_ties(spark):
+    rng = random.Random(11)
     rows = [(rng.choice([None, "g"]), rng.randint(-20, 20) / 4) for _ in range(120)]
     found = rank_descending(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", "r", 1.5)
     expected = [(g, v, 1 + sum(h == g and w > v for h, w in rows)) for g, v in rows]
     assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
 
 
-def test_both_ways_of_fitting_pace_effects_agree(spark, rng):
+def test_both_ways_of_fitting_pace_effects_agree(spark):
+    rng = random.Random(11)
     rows = [
         fact(f"Kid{n}", month, rng.randint(1, 3), center=[None, "North", "South"][n % 3])
         for n in range(18)
