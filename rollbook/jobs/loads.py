@@ -126,8 +126,8 @@ def load_batch_files(
 ) -> DataFrame:
     """Load many batch files as if one after another, and account for each in `file_counts`.
 
-    A key goes to the first file that brings it, so all files are loaded in a single pass. Bad files
-    change nothing and are listed in `refused_files`.
+    A key goes to the first file that brings it, so all files are loaded in a single pass, and rows
+    are linked once all students are in. Bad files change nothing and are listed in `refused_files`.
     """
     student_rows, progress_rows = batches.staged("students"), batches.staged("progress")
 

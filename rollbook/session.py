@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 # No result depends on these settings; they only affect speed, memory and disk use.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -17,8 +17,6 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.partitioning import scatter
-
 # Tasks receive this module with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -32,7 +30,7 @@ def path_below(folder: str, *names: Column) -> Column:
 
 def write_named_files(pieces: DataFrame) -> int:
     """Write each path's pieces of text in row_no order, replacing the file. Returns how many."""
-    ordered = scatter(pieces, "path").sortWithinPartitions("path", "row_no")
+    ordered = pieces.repartition("path").sortWithinPartitions("path", "row_no")
     return ordered.select("path", "text").mapInArrow(_write_partition, "path string").count()
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import ColumnLike, or_empty, strip
-from rollbook.operators.partitioning import scatter
 
 BYTE_ORDER_MARK = "\ufeff"
 # One number that orders records across the files of a folder scan.
@@ -74,13 +73,13 @@ def csv_blocks(files: DataFrame) -> DataFrame:
     texts = F.when(small, F.array("csv_text")).otherwise(
         F.regexp_extract_all("csv_text", F.lit(_BLOCK), 0)
     )
-    blocks = (
+    return (
         with_header_line(files)
         .select("*", F.posexplode_outer(texts).alias("block_no", "text"))
         .withColumn("first_row", F.expr(f"coalesce(block_no, 0L) * {RECORDS_PER_BLOCK}"))
         .drop("csv_text", "block_no")
+        .repartition("file_id", "first_row")
     )
-    return scatter(blocks, "file_id", "first_row")
 
 
 def csv_records(blocks: DataFrame) -> DataFrame:
