@@ -14,6 +14,7 @@ from rollbook.functions.text import as_code, fold_email
 from rollbook.operators.facts import dated
 from rollbook.operators.keys import key_hash
 from rollbook.operators.names import as_people
+from rollbook.operators.ordering import with_previous
 from rollbook.schemas import PERSON_KEY, STUDENT_KEY
 
 ABSENT = "A"
@@ -98,19 +99,21 @@ def cohort_retention(progress: DataFrame) -> DataFrame:
 
 def center_transfers(progress: DataFrame) -> DataFrame:
     """Each two successive stays of a student. A gap of zero or less means that they overlap."""
-    in_time = Window.partitionBy(*STUDENT_KEY).orderBy("first", "last", "center")
-    return (
+    stays = (
         attended(progress.dropna(subset=["email", "center"]))
         .groupBy("full_name", fold_email("email").alias("email"), "center")
-        .agg(F.min("progress_date").alias("first"), F.max("progress_date").alias("last"))
-        .select(
+        .agg(F.expr("struct(min(progress_date) AS came, max(progress_date) AS went, center) stay"))
+    )
+    return (
+        with_previous(stays, STUDENT_KEY, ["stay"], "stay")
+        .where("previous IS NOT NULL")
+        .selectExpr(
             *STUDENT_KEY,
-            F.col("center").alias("from_center"),
-            F.lead("center").over(in_time).alias("to_center"),
-            F.col("last").alias("left_month"),
-            F.lead("first").over(in_time).alias("joined_month"),
+            "previous.stay.center AS from_center",
+            "center AS to_center",
+            "previous.stay.went AS left_month",
+            "stay.came AS joined_month",
         )
-        .where("to_center IS NOT NULL")
         .withColumn("gap_months", months_apart("left_month", "joined_month"))
     )
 

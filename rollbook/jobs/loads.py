@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rollbook.operators.key_filter import screen, summarize_keys
+from rollbook.operators.keys import narrow_to
 from rollbook.operators.loading import (
     ROW_ORDER,
     count_linkable,
@@ -60,7 +61,8 @@ def unseen_progress(
     delivery: Sequence[str] = (),
 ) -> DataFrame:
     """The batch's best row for each key that isn't stored. Only the batch's months are read."""
-    stored = progress.read(progress.count_by_month(batch))
+    months = progress.count_by_month(batch)
+    stored = narrow_to(progress.read(months), batch, PROGRESS_KEY, size=sum(months.values()))
     return materialize(new_progress(batch, stored, order, delivery))
 
 

@@ -23,7 +23,7 @@ def stream_student_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster rows that streaming the student deliveries adds, with their batch row."""
     output = scratch_folder(spark, "stream-students")
     students = working_students(spark, data_dir, output)
-    deliveries = stream_table(spark, data_dir, "student_batch")
+    deliveries = stream_table(spark, data_dir, "student_batch", whole=True)
     loads.load_students(deliveries, students, output).awaitTermination()
     ids = StructType.fromDDL("student_id bigint, row_id bigint")
     inserted = Journal(spark, f"{output}/inserted_students").read(ids)
@@ -35,8 +35,8 @@ def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "stream-batches")
     progress = working_progress(spark, data_dir, output)
     loads.load_batches(
-        stream_table(spark, data_dir, "student_batch"),
-        stream_table(spark, data_dir, "progress_batch"),
+        stream_table(spark, data_dir, "student_batch", whole=True),
+        stream_table(spark, data_dir, "progress_batch", whole=True),
         working_students(spark, data_dir, output),
         progress,
         output,
@@ -50,7 +50,7 @@ def stream_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The progress table that streaming the CSV reports builds, the first file winning a key."""
     output = scratch_folder(spark, "stream-reports")
     facts = Table(spark, f"{output}/tables/progress", SOURCED_FACTS, dated_by="progress_date")
-    files = stream_table(spark, data_dir, "report_files")
+    files = stream_table(spark, data_dir, "report_files", whole=True)
     level_codes = read_table(spark, data_dir, "level_codes")
     loads.load_reports(files, level_codes, facts, output).awaitTermination()
     return facts.read()

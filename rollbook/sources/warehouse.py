@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.partitioning import spread
 
+_MICRO_BATCH_BYTES = 100 * 2**30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a whole table."""
@@ -16,8 +18,14 @@ def read_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "report_rows"), F.expr("row_id div 512"))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table's files as a stream."""
-    schema = read_table(spark, data_dir, name).schema
+def stream_table(spark: SparkSession, data_dir: str, name: str, whole: bool = False) -> DataFrame:
+    """Read a table's files as a stream, in micro-batches of bounded size.
+
+    The files are in no particular order. A job in which the first arrival wins must take all that
+    have landed together, as a `whole`, and order their rows itself.
+    """
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    if not whole:
+        reader = reader.option("maxBytesPerTrigger", _MICRO_BATCH_BYTES)
     # A stream accepts a single file only through a glob, which the braces make of the name.
-    return spark.readStream.schema(schema).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

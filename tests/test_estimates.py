@@ -10,10 +10,14 @@ from rollbook.plans.sql_terms import TRACK
 from rollbook.plans.trends_sql import LEVEL_SPELLS
 from tests.support.plain_rules import KEY, contacts, grouped, key_of, pick
 
+_ON_BOTH = pytest.mark.parametrize("odd", [False, True], ids=["sizeable", "rough"])
 
-def test_active_students_are_within_five_percent(spark, sizeable):
-    result = trends.approx_active_students(spark, sizeable.path).toArrow()
-    exact = sizeable.sql(
+
+@_ON_BOTH
+def test_active_students_are_within_five_percent(spark, sizeable, rough, odd):
+    tables = rough if odd else sizeable
+    result = trends.approx_active_students(spark, tables.path).toArrow()
+    exact = tables.sql(
         """SELECT ['center_year', 'center', 'year', 'all'][grouping(center, y) + 1] AS grain,
             center, y AS progress_year, count(DISTINCT (full_name, email)) AS students
         FROM (SELECT *, year(progress_date) AS y FROM stored_progress)
@@ -27,9 +31,11 @@ def test_active_students_are_within_five_percent(spark, sizeable):
     assert found == pytest.approx(wanted, rel=0.05, abs=2)
 
 
-def test_duration_quantiles_are_within_one_percent_of_rank(spark, sizeable):
-    result = trends.approx_level_durations(spark, sizeable.path).toArrow()
-    passed = sizeable.sql(
+@_ON_BOTH
+def test_duration_quantiles_are_within_one_percent_of_rank(spark, sizeable, rough, odd):
+    tables = rough if odd else sizeable
+    result = trends.approx_level_durations(spark, tables.path).toArrow()
+    passed = tables.sql(
         f"FROM ({LEVEL_SPELLS}) QUALIFY next_lvs > lvs"
         f" AND start_month > min(start_month) OVER (PARTITION BY {TRACK})"
     )
@@ -44,9 +50,11 @@ def test_duration_quantiles_are_within_one_percent_of_rank(spark, sizeable):
             assert sum(m <= estimate for m in months) / len(months) >= share - 0.01
 
 
-def test_shared_contacts_are_the_frequent_ones(spark, sizeable):
-    result = archive.approx_shared_contacts(spark, sizeable.path).toArrow()
-    counts = Counter(contact for row in sizeable["report_rows"] for contact in contacts(row))
+@_ON_BOTH
+def test_shared_contacts_are_the_frequent_ones(spark, sizeable, rough, odd):
+    tables = rough if odd else sizeable
+    result = archive.approx_shared_contacts(spark, tables.path).toArrow()
+    counts = Counter(contact for row in tables["report_rows"] for contact in contacts(row))
     totals = Counter(field for field, _ in counts.elements())
     found = {(r["field_name"], r["field_value"]): r["estimated_rows"] for r in result.to_pylist()}
     frequent = {contact for contact, n in counts.items() if n > 0.01 * totals[contact[0]]}
@@ -56,22 +64,26 @@ def test_shared_contacts_are_the_frequent_ones(spark, sizeable):
         assert counts[contact] >= margin >= abs(estimate - counts[contact])
 
 
-def test_key_screen_misses_no_stored_key_and_passes_few_new_ones(spark, sizeable):
-    result = loads.approx_new_key_screen(spark, sizeable.path).toArrow()
+@_ON_BOTH
+def test_key_screen_misses_no_stored_key_and_passes_few_new_ones(spark, sizeable, rough, odd):
+    tables = rough if odd else sizeable
+    result = loads.approx_new_key_screen(spark, tables.path).toArrow()
     answers = {row["row_id"]: row["maybe_stored"] for row in result.to_pylist()}
-    stored, sent = (grouped(sizeable[name], KEY) for name in ("stored_progress", "progress_batch"))
+    stored, sent = (grouped(tables[name], KEY) for name in ("stored_progress", "progress_batch"))
     verdicts = {key: {answers[row["row_id"]] for row in rows} for key, rows in sent.items()}
     new = [verdict for key, verdict in verdicts.items() if key not in stored]
-    assert len(result) == len(sizeable["progress_batch"])
+    assert len(result) == len(tables["progress_batch"])
     assert all(verdict == {True} for key, verdict in verdicts.items() if key in stored)
     assert new.count({True}) + new.count({False}) == len(new)
     assert new.count({True}) <= 0.02 * len(new)
 
 
-def test_sample_draws_five_real_rows_from_every_group(spark, sizeable):
-    result = loads.batch_review_sample(spark, sizeable.path).toArrow()
+@_ON_BOTH
+def test_sample_draws_five_real_rows_from_every_group(spark, sizeable, rough, odd):
+    tables = rough if odd else sizeable
+    result = loads.batch_review_sample(spark, tables.path).toArrow()
     shown = ("row_id", "full_name", "subject", "wks_level", "wks_no")
-    groups = grouped(sizeable["progress_batch"], ("center", "progress_date"))
+    groups = grouped(tables["progress_batch"], ("center", "progress_date"))
     draws = grouped(result.to_pylist(), ("center", "progress_date"))
     assert draws.keys() == groups.keys()
     for group, rows in groups.items():

@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import date
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from rollbook.models import fitting
@@ -217,3 +218,21 @@ def test_models_cope_without_training_examples_or_with_one_outcome(spark):
     assert predictions(fitting.predict_chance(examples("id < 2"), "y", "p")) == {0.0}
     assert predictions(fitting.predict_number(examples("false"), "n", "p", default=1)) == {1.0}
     assert predictions(fitting.predict_number(examples("id < 2"), "n", "p", default=1)) == {5.0}
+
+
+@pytest.mark.parametrize(
+    ("query", "prediction"),
+    [
+        (models.dropout_risk_model, "risk"),
+        (models.level_forecast_model, "predicted_lvs"),
+        (models.placement_level_model, "predicted_lvs"),
+        (models.suspect_level_model, "suspicion"),
+        (models.column_role_model, "predicted_role"),
+        (models.pace_segments, "segment"),
+        (models.student_match_model, "match_probability"),
+        (models.infer_report_months, "inferred_month"),
+    ],
+)
+def test_odd_rows_and_hot_keys_leave_no_prediction_missing(spark, rough, query, prediction):
+    predictions = query(spark, rough.path).toArrow()[prediction].to_pandas()
+    assert len(predictions) and predictions.notna().all()

@@ -1,7 +1,7 @@
 """The physical plans that the scale of the jobs depends on."""
 
 from rollbook.analytics.levels import active_level_drops
-from rollbook.operators.keys import join_on
+from rollbook.operators.keys import join_on, narrow_to
 from rollbook.operators.loading import best_progress_rows
 from rollbook.plans.inputs import REPORT_MONTH
 from rollbook.schemas import PROGRESS
@@ -39,6 +39,14 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark):
     assert "skew=true" in _plan(joined)
 
 
+def test_only_a_batch_of_known_small_size_is_broadcast(spark):
+    large = _as_if_large(spark)
+    stored, batch = (large.range(n).selectExpr("nullif(id, 0) AS key") for n in (100, 2))
+    narrowed, whole = (narrow_to(stored, batch, ["key"], size) for size in (2, 10**9))
+    assert set(narrowed.collect()) == {(None,), (1,)}
+    assert whole.count() == 100 and "Broadcast" not in _plan(whole)
+
+
 def test_a_huge_file_is_parsed_by_many_tasks_without_python(spark):
     large = _as_if_large(spark)
     file = large.range(1).selectExpr("id AS file_id", "repeat('a,b\\n', 200000) AS csv_text")
