@@ -9,7 +9,7 @@ from datetime import date, datetime
 from types import UnionType
 from typing import get_args, get_origin
 
-from rollbook.commands import corrections, intake, loads, repairs, reports, streams
+from rollbook.commands import corrections, database, intake, loads, repairs, reports, streams
 from rollbook.plans.catalog import public_functions
 from rollbook.session import build_session
 from rollbook.sources.folders import InputRefused
@@ -49,10 +49,10 @@ def _option(parameter: inspect.Parameter) -> dict:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per command, with one option per parameter. `@FILE` reads more from a file."""
-    parser = argparse.ArgumentParser(prog="rollbook", fromfile_prefix_chars="@")
+    """One subcommand per command, with one option per parameter."""
+    parser = argparse.ArgumentParser(prog="rollbook")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    commands = public_functions(intake, loads, corrections, repairs, reports, streams)
+    commands = public_functions(intake, loads, corrections, repairs, reports, database, streams)
     for name, command in commands.items():
         subparser = subcommands.add_parser(
             name.replace("_", "-"),

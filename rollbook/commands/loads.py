@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.jobs import backups, loads
 from rollbook.operators import loading
 from rollbook.schemas import PROGRESS, STUDENTS
-from rollbook.sinks.database import Database, DatabaseTable
 from rollbook.sinks.exports import export_all
 from rollbook.sinks.tables import progress_table, students_table
 from rollbook.sources.batches import Aliases, BatchFiles, batch_files, read_batch, read_by_position
@@ -106,50 +105,6 @@ def salvage_progress_files(
     loads.salvage_progress_files(batches, output)
 
 
-def load_database_tables(
-    spark: SparkSession,
-    student_batch: str,
-    progress_batch: str,
-    url: str,
-    output: str,
-    students: str = "students",
-    progress: str = "progress",
-    progress_id: str = "progress_id",
-    options: dict[str, str] | None = None,
-    connections: int = 8,
-    aliases: Aliases = None,
-) -> None:
-    """Load both batches into database tables. progress_id names a unique integer column."""
-    database = Database(spark, url, options or {}, connections)
-    loads.load_database(
-        read_batch(spark, student_batch, "students", aliases),
-        read_batch(spark, progress_batch, "progress", aliases),
-        DatabaseTable(database, students, "student_id"),
-        DatabaseTable(database, progress, progress_id),
-        output,
-    )
-
-
-def backup_database_tables(
-    spark: SparkSession,
-    url: str,
-    output: str,
-    students: str = "students",
-    progress: str = "progress",
-    progress_id: str = "progress_id",
-    options: dict[str, str] | None = None,
-    stamp: str | None = None,
-) -> None:
-    """Back up two database tables as CSV, which `restore-tables` can turn into Parquet tables."""
-    database = Database(spark, url, options or {})
-    tables = {
-        "students": DatabaseTable(database, students, "student_id").read().select(*STUDENTS.names),
-        "progress": DatabaseTable(database, progress, progress_id).read().select(*PROGRESS.names),
-    }
-    snapshots = {name: materialize(rows) for name, rows in tables.items()}
-    backups.back_up(snapshots, output, stamp or backups.new_stamp())
-
-
 def legacy_bulk_append(
     spark: SparkSession, student_batch: str, progress_batch: str, students: str, progress: str
 ) -> None:

@@ -14,16 +14,13 @@ from rollbook.operators.loading import (
     ROW_ORDER,
     count_linkable,
     link_ids,
-    linkable,
     load_counts,
     new_progress,
     new_students,
     roster_ids,
     with_new_ids,
 )
-from rollbook.operators.ordering import number_rows
-from rollbook.schemas import PROGRESS, PROGRESS_KEY, STUDENT_KEY, STUDENTS
-from rollbook.sinks.database import DatabaseTable
+from rollbook.schemas import PROGRESS, PROGRESS_KEY, STUDENT_KEY
 from rollbook.sinks.exports import export_all, report_counts, side_by_side
 from rollbook.sinks.folders import Folder
 from rollbook.sinks.tables import Table, save_table
@@ -89,12 +86,12 @@ def add_and_link(progress: Table, added: DataFrame, ids: DataFrame) -> int:
     return sum(relinked.values()) + sum(linked_new.values())
 
 
-def _report_students(output: str, batch: DataFrame, added: DataFrame) -> None:
+def report_student_load(output: str, batch: DataFrame, added: DataFrame) -> None:
     counts = load_counts(batch, added, STUDENT_KEY).first().asDict()
     report_counts(batch.sparkSession, output, "student_load", counts)
 
 
-def _report_progress(output: str, batch: DataFrame, added: DataFrame, linked: int) -> None:
+def report_progress_load(output: str, batch: DataFrame, added: DataFrame, linked: int) -> None:
     counts = load_counts(batch, added, PROGRESS_KEY).first().asDict()
     report_counts(batch.sparkSession, output, "progress_load", {**counts, "linked": linked})
 
@@ -105,7 +102,7 @@ def load_students(
     """Add the batch's unseen students, report `student_load`, and return the added rows."""
     added = new_students(batch, students.read(), order)
     add_students(students, added)
-    _report_students(output, batch, added)
+    report_student_load(output, batch, added)
     return added
 
 
@@ -119,7 +116,7 @@ def load_progress(
     """Add the batch's unseen keys, link ids, report `progress_load`, and return the added rows."""
     added = unseen_progress(batch, progress, order)
     linked = add_and_link(progress, added, roster_ids(roster))
-    _report_progress(output, batch, added, linked)
+    report_progress_load(output, batch, added, linked)
     return added
 
 
@@ -180,33 +177,6 @@ def salvage_progress_files(batches: BatchFiles, output: str) -> DataFrame:
     return rows.drop("fields")
 
 
-def load_database(
-    student_batch: DataFrame,
-    progress_batch: DataFrame,
-    students: DatabaseTable,
-    progress: DatabaseTable,
-    output: str,
-) -> tuple[DataFrame, DataFrame]:
-    """Run both loads against database tables, one transaction each. Returns the added rows."""
-    students.add_text_columns("tel", "source_file")
-    progress.add_text_columns("notes")
-    roster = materialize(students.read().select("student_id", *STUDENT_KEY))
-    added_students = new_students(student_batch, roster).select(*STUDENTS.names)
-    students.change(added_students)
-    _report_students(output, student_batch, added_students)
-
-    row_key = progress.id_column
-    ids = roster_ids(roster.union(added_students.select(*roster.columns)))
-    stored = materialize(progress.read().select(row_key, "student_id", *PROGRESS_KEY))
-    unseen = new_progress(progress_batch, stored)
-    added = number_rows(unseen, ROW_ORDER, row_key, start=progress.id_range()[1] + 1)
-    links = materialize(linkable(stored, ids).selectExpr(row_key, "roster_id AS student_id"))
-    progress.change(link_ids(added, ids).select(row_key, *PROGRESS.names), updates=links)
-    linked = links.count() + linkable(added, ids).count()
-    _report_progress(output, progress_batch, added, linked)
-    return added_students, added
-
-
 def bulk_append(
     student_rows: DataFrame, progress_rows: DataFrame, students: Table, progress: Table
 ) -> DataFrame:

@@ -61,10 +61,12 @@ def with_previous(
         .withColumn("_last", F.lag("_last").over(Window.partitionBy(*key).orderBy("_block")))
         .where("_last IS NOT NULL")
     )
-    within_block = F.lag(boxed).over(Window.partitionBy(*in_block).orderBy(*order))
+    # The value that is handed on enters its block as an extra first row.
+    block_order = Window.partitionBy(*in_block).orderBy(F.isnull("_last"), *order)
     return (
-        join_on(blocked, handed_on, in_block, "left")
-        .withColumn("previous", F.coalesce(within_block, "_last"))
+        blocked.unionByName(handed_on, allowMissingColumns=True)
+        .withColumn("previous", F.lag(F.coalesce("_last", boxed)).over(block_order))
+        .where("_last IS NULL")
         .drop("_block", "_last")
     )
 

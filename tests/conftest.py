@@ -55,7 +55,7 @@ def rough(request, tmp_path_factory) -> Warehouse:
 
 @pytest.fixture(scope="session")
 def sizeable(request) -> Warehouse:
-    """Tables that are large enough to judge a model or an estimate."""
+    """Tables that are large enough to measure a model or an estimate."""
     chosen = request.config.getoption("--warehouse", None)
     return Warehouse(chosen) if chosen else _given("sf0.01")
 

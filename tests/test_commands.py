@@ -224,22 +224,46 @@ def test_what_is_salvaged_from_a_bad_file_can_be_staged(spark, tmp_path):
     assert stored(tmp_path / "staged_progress", "progress_date") == [(date(2026, 5, 1),)]
 
 
+def _database_settings(folder, database, students, progress):
+    """Tables with names of their own for the roster, the source and the worksheet number."""
+    columns = {"source_file": "source", "wks_no": "page"}
+    DatabaseTable(database, "pupils", "student_id", columns).create(students)
+    DatabaseTable(database, "progress", "progress_id", columns).create(progress)
+    lines = [f"url = '{database.url}'", "students = 'pupils'", "[columns]"]
+    lines += (f"{name} = '{stored_name}'" for name, stored_name in columns.items())
+    return {"settings": put(folder / "database.toml", "\n".join(lines)), "output": folder}
+
+
 def test_database_tables_are_loaded_and_backed_up(spark, tmp_path):
     batches = {
         "student_batch": put(tmp_path / "s.csv", _SAM),
         "progress_batch": put(tmp_path / "p.csv", _progress_csv(("Sam", 2, "1"), ("Sam", 3, "1"))),
     }
+    progress = frame(spark, PROGRESS, [fact("Sam", 2), fact("Sam ", 3)]).drop("notes")
     with embedded_database(spark, str(tmp_path)) as database:
-        DatabaseTable(database, "pupils", "student_id").create(frame(spark, STUDENTS, []))
-        rows = frame(spark, PROGRESS, [fact("Sam", 2), fact("Sam ", 3)])
-        DatabaseTable(database, "progress", "progress_id").create(rows.drop("notes"))
-        options = {"url": database.url, "students": "pupils", "output": tmp_path}
+        options = _database_settings(tmp_path, database, frame(spark, STUDENTS, []), progress)
         for expected in ((2, 2, 1, 1, 2), (2, 2, 0, 2, 0)):
             run(spark, "load-database-tables", **batches, **options)
             assert _counts(tmp_path / "progress_load.json") == expected
         run(spark, "backup-database-tables", stamp=_STAMP, **options)
-    saved = sorted(_listed(tmp_path / _STAMP / "progress", "first_name", "student_id"))
-    assert saved == [("Sam", "1"), ("Sam", "1"), ("Sam ", "")]
+    saved = sorted(_listed(tmp_path / _STAMP / "progress", "first_name", "student_id", "wks_no"))
+    assert saved == [("Sam", "1", "1"), ("Sam", "1", "10"), ("Sam ", "", "10")]
+
+
+def test_database_tables_are_patched_and_backfilled(spark, tmp_path):
+    roster = [student(name, student_id=n, dob_raw="2/3/16") for n, name in enumerate(["Sam", "Al"])]
+    tables = frame(spark, STUDENTS, roster), frame(spark, PROGRESS, [fact("Sam", 2), fact("Al", 2)])
+    patch = put(tmp_path / "p.csv", _progress_csv(("Sam", 2, "46P")))
+    with embedded_database(spark, str(tmp_path)) as database:
+        options = _database_settings(tmp_path, database, *tables)
+        shown = run(spark, "patch-database-numbers", patch=patch, **options)
+        assert shown["preview"].collect() == [(1, 1)]
+        run(spark, "patch-database-numbers", "--apply", patch=patch, **options)
+        run(spark, "backfill-database-dates", keys=put(tmp_path / "keys.csv", _SAM), **options)
+        run(spark, "backup-database-tables", stamp=_STAMP, **options)
+    assert sorted(_listed(tmp_path / _STAMP / "progress", "wks_no")) == [("10",), ("46P",)]
+    dates = sorted(_listed(tmp_path / _STAMP / "students", "first_name", "dob"))
+    assert dates == [("Al", ""), ("Sam", "2016-02-03")]
 
 
 def test_old_tables_gain_their_missing_columns_and_can_be_compacted(spark, tmp_path):
