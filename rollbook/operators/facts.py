@@ -64,12 +64,8 @@ def rejected_rows(report_rows: DataFrame, level_codes: DataFrame) -> DataFrame:
         .when(is_blank("wks_level"), "blank_level")
         .otherwise("unknown_level")
     )
-    return (
-        flag_present(coded, known_codes, ["_code"], "_known")
-        .withColumn("reason", reason)
-        .where("reason IS NOT NULL")
-        .drop("_code", "_known")
-    )
+    checked = flag_present(coded, known_codes, ["_code"], "_known").withColumn("reason", reason)
+    return where_known(checked, "reason").drop("_code", "_known")
 
 
 def export_order(*tie_break: str) -> list[Column]:

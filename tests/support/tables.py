@@ -37,6 +37,13 @@ def frame(spark: SparkSession, schema: StructType, rows: list[dict]) -> DataFram
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
+def keeping_partitions(spark: SparkSession) -> SparkSession:
+    """A session in which small shuffles keep all their partitions, as large ones would."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 def put(path: Path, content: str | bytes) -> str:
     """Write a file that is younger than all written before it."""
     path.parent.mkdir(parents=True, exist_ok=True)

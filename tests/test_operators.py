@@ -13,13 +13,7 @@ from rollbook.operators.similarity import close_texts, similar_sets
 from rollbook.schemas import PROGRESS
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plain_rules import components, edit_distance
-from tests.support.tables import fact, frame
-
-
-def _keeping_partitions(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return session
+from tests.support.tables import fact, frame, keeping_partitions
 
 
 def test_components_of_a_long_chain_a_star_and_loners(spark):
@@ -72,7 +66,7 @@ def test_similar_sets_are_all_found(spark):
 
 
 def test_rows_are_numbered_across_partitions(spark):
-    rows = _keeping_partitions(spark).range(1000).selectExpr("(id * 37) % 1000 AS value")
+    rows = keeping_partitions(spark).range(1000).selectExpr("(id * 37) % 1000 AS value")
     numbered = number_rows(rows, ["value"], "n", start=5)
     assert numbered.rdd.getNumPartitions() > 1
     assert numbered.collect() == [(value, value + 5) for value in range(1000)]
@@ -83,7 +77,7 @@ def test_previous_values_cross_blocks_and_may_be_null(spark, block):
     rng = random.Random(11)
     positions = sorted(rng.sample(range(-500_000, 500_000), 40))
     rows = [("key", position, rng.choice([None, "a", "b"])) for position in positions]
-    steps = _keeping_partitions(spark).createDataFrame(rows, "k string, seq long, v string")
+    steps = keeping_partitions(spark).createDataFrame(rows, "k string, seq long, v string")
     found = with_previous(steps, ["k"], ["seq"], "v", block and F.expr(block)).orderBy("seq")
     assert [row.previous for row in found.collect()] == [None] + [(row[2],) for row in rows[:-1]]
 
