@@ -29,11 +29,11 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return bounds
 
 
-def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray | int, lengths: np.ndarray, dtype: type = np.int64) -> np.ndarray:
     """The positions of all the given ranges, one range after the other."""
     bounds = bounds_of(lengths)
-    positions = np.repeat(starts - bounds[:-1], lengths)
-    positions += np.arange(bounds[-1])
+    positions = np.repeat((starts - bounds[:-1]).astype(dtype, copy=False), lengths)
+    positions += np.arange(bounds[-1], dtype=dtype)
     return positions
 
 

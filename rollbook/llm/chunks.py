@@ -1,11 +1,14 @@
-"""Work on each distinct word once, for tokenizers that never merge a word with the space after it.
+"""Work on each distinct word once, for tokenizers that split a word from what follows it.
 
 Such a tokenizer gives a text the tokens of its chunks, one after the other, where a chunk is a word
-with the white space before it. Most chunks have been seen before.
+with the white space before it, or the punctuation after a word. Most chunks are plain words, which
+are handled all at once in arrays. The others are handled one by one and remembered.
 """
 
 import os
+import string
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow.compute as pc
@@ -14,11 +17,18 @@ from tokenizers import Tokenizer
 from rollbook.llm.arrays import bounds_of
 from rollbook.llm.texts import Texts, byte_strings
 
-CHUNK_SLICE_BYTES = 2**21
-_LONGEST_CACHED = 64
+CHUNK_SLICE_BYTES = 2**22
+# A plain word has only these letters, after at most one space.
+PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+
+_PLAIN_WORD = f"^ ?[{PLAIN_LETTERS}]{{1,32}}$"
+_CACHED_CHUNKS, _LONGEST_CACHED = 200_000, 64
 # The last byte but one of every white space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
+# An array of 32-bit numbers, and the start and size of each chunk's numbers in it.
+Numbers = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
     """The JSON definition in a tokenizer's file, which is in TOKENIZER_DIR unless said otherwise."""
@@ -28,44 +38,54 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     return tokenizer.to_str()
 
 
-class ChunkCache:
-    """Remembers the 32-bit numbers that `compute` gives for a chunk, for a bounded set of chunks."""
+class Chunker:
+    """Gives every chunk the numbers that `one` gives its text, or that `many` gives plain words."""
 
-    def __init__(self, compute: Callable[[str], bytes], capacity: int):
-        self._compute, self._capacity = compute, capacity
-        self._known: dict[bytes, bytes] = {}
+    def __init__(
+        self,
+        tokenizer: Tokenizer,
+        one: Callable[[str], bytes],
+        many: Callable[[Texts], Numbers] | None,
+    ):
+        self._one, self._cached, self._many = one, lru_cache(_CACHED_CHUNKS)(one), many
+        specials = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        marks = [m for m in string.punctuation if m not in specials and len(split(f"a{m}")) == 2]
+        # By a byte and the next: whether a chunk may begin with the second.
+        cuts = np.zeros((256, 256), bool)
+        cuts[list(b" \n"), ord(" ") + 1 :] = True
+        cuts[np.ix_(list(map(ord, marks)), [c.encode()[-1] for c in PLAIN_LETTERS])] = True
+        self._cuts = cuts.ravel()
 
     def look_up(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """An array of numbers, each chunk's start and size in it, and each text's chunk bounds."""
-        cuts = _chunk_starts(texts)
+        """The `Numbers` of all chunks in order, and the bounds between the texts' chunks."""
+        cuts = self._chunk_starts(texts)
         chunks = pc.dictionary_encode(byte_strings(cuts, texts.data))
-        results = self._results(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, results), np.int64, len(results)) // 4
+        distinct = chunks.dictionary.cast("string")
+        plain = np.asarray(pc.match_substring_regex(distinct, _PLAIN_WORD)) & bool(self._many)
+        results = [
+            (self._cached if len(chunk) <= _LONGEST_CACHED else self._one)(chunk)
+            for chunk in distinct.filter(~plain).to_numpy(zero_copy_only=False)
+        ]
+        values = np.frombuffer(b"".join(results), np.int32)
+        starts, sizes = np.empty((2, len(distinct)), np.int64)
+        sizes[~plain] = [len(result) // 4 for result in results]
+        starts[~plain] = bounds_of(sizes[~plain])[:-1]
+        if plain.any():
+            more, more_starts, sizes[plain] = self._many(Texts(distinct.filter(plain)))
+            values, starts[plain] = np.append(values, more), more_starts + len(values)
         separators = np.searchsorted(cuts, texts.ends)
         used = np.delete(chunks.indices.to_numpy(), separators)
         bounds = np.append(0, separators - np.arange(len(texts)))
-        return np.frombuffer(b"".join(results), np.uint32), bounds_of(sizes)[used], sizes[used], bounds
-
-    def _results(self, chunks: list[bytes]) -> list[bytes]:
-        known = self._known
-        # The chunks that came first are mostly the common ones, so the newest make room.
-        for _ in range(len(known) // 4 if len(known) > self._capacity else 0):
-            known.popitem()
-        results = list(map(known.get, chunks))
-        for place in [place for place, result in enumerate(results) if result is None]:
-            chunk = chunks[place]
-            results[place] = self._compute(chunk.decode())
-            if len(chunk) <= _LONGEST_CACHED:
-                known[chunk] = results[place]
-        return results
-
+        return values, starts.take(used), sizes.take(used), bounds
 
-def _chunk_starts(texts: Texts) -> np.ndarray:
-    """Cut around every text, and before a space or line feed that follows a visible character."""
-    data = texts.data
-    begins = np.zeros(len(data), bool)
-    begins[1:] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
-    after_wide = np.flatnonzero(begins[1:] & (data[:-1] >= 0x80)) + 1
-    begins[after_wide[np.isin(data[after_wide - 2], _WIDE_SPACE_BYTES)]] = False
-    begins[texts.starts] = begins[texts.ends] = begins[texts.ends + 1] = True
-    return np.flatnonzero(begins)
+    def _chunk_starts(self, texts: Texts) -> np.ndarray:
+        data = texts.data
+        pairs = np.ndarray(len(data) - 1, "<u2", data, strides=(1,))
+        begins = np.append(False, self._cuts[pairs])
+        # The last byte of a wider character does not tell whether it is a letter, or visible.
+        wide = np.flatnonzero(begins[1:] & (data[:-1] >= 0x80)) + 1
+        visible, plain = ~np.isin(data[wide - 2], _WIDE_SPACE_BYTES), data[wide - 2] == 0xC3
+        begins[wide] = np.where(data[wide] <= ord(" "), visible, plain)
+        begins[texts.starts] = begins[texts.ends] = begins[texts.ends + 1] = True
+        return np.flatnonzero(begins)

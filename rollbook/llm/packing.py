@@ -1,22 +1,18 @@
 """Pack tokenized documents into training sequences by bounded-space online best fit."""
 
-from array import array
 from collections.abc import Iterator
-from functools import cached_property
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from rollbook.llm.arrays import bounds_of, owners, ranges
-from rollbook.llm.chunks import CHUNK_SLICE_BYTES, ChunkCache
+from rollbook.llm.chunks import CHUNK_SLICE_BYTES
+from rollbook.llm.encoding import Encoder
 from rollbook.llm.steps import Batches, Columns, map_batches, settle
-from rollbook.llm.texts import Texts, byte_strings, text_slices
-
-_CACHED_CHUNKS = 650_000
+from rollbook.llm.texts import byte_strings, text_slices
 
 
 class OpenBins:
@@ -57,27 +53,6 @@ def _lowest_bit(bits: int) -> int:
     return (bits & -bits).bit_length() - 1
 
 
-class _Encoder:
-    """A tokenizer's definition. Each worker loads it once and keeps the words it has encoded."""
-
-    def __init__(self, definition: str):
-        self._definition = definition
-
-    @cached_property
-    def _cache(self) -> ChunkCache:
-        encode = Tokenizer.from_str(self._definition).encode
-        return ChunkCache(
-            lambda chunk: array("I", encode(chunk, add_special_tokens=False).ids).tobytes(),
-            _CACHED_CHUNKS,
-        )
-
-    def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by `end_id`, and how many each text has."""
-        ids, starts, sizes, chunk_bounds = self._cache.look_up(texts)
-        bounds = bounds_of(sizes)[chunk_bounds]
-        return np.insert(ids[ranges(starts, sizes)], bounds[1:], end_id), np.diff(bounds) + 1
-
-
 def token_pieces(
     docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0
 ) -> DataFrame:
@@ -88,7 +63,7 @@ def token_pieces(
     text is empty and gives the end id alone. Repeated rows and rows without a doc_id are encoded
     like any other, and other columns are ignored.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(tokenizer))
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer))
 
     def cut(batches: Batches) -> Iterator[Columns]:
         for texts, rows in text_slices(batches, CHUNK_SLICE_BYTES):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rollbook.llm.arrays import gram_hashes, owners, ranges, runs, span_hashes
 from rollbook.llm.steps import Batches, Columns, share_library
 
-_SLICE_BYTES = 2**20
+_SLICE_BYTES = 2**19
 _ROW_OVERHEAD = 16
 _SPACE = ord(" ")
 
@@ -49,10 +49,11 @@ class Texts:
     """Texts laid out in one byte array, with line feeds before, between and after them."""
 
     def __init__(self, column: pa.Array):
-        values = column.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        self.raw = b"\n".join([b"", *values, b"\n" * 8])
+        column = column.cast(pa.binary()).fill_null(b"")
+        whole = pa.ListArray.from_arrays([0, len(column)], column)
+        self.raw = b"\n%b\n%b" % (pc.binary_join(whole, b"\n")[0].as_buffer(), b"\n" * 8)
         self.data = np.frombuffer(self.raw, np.uint8)
-        self.lengths = np.fromiter(map(len, values), np.int64, len(values))
+        self.lengths = pc.binary_length(column).to_numpy().astype(np.int64)
         self.ends = np.cumsum(self.lengths + 1)
         self.starts = self.ends - self.lengths
 

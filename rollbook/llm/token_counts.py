@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rollbook.llm.arrays import bounds_of, ranges
-from rollbook.llm.chunks import CHUNK_SLICE_BYTES, ChunkCache
+from rollbook.llm.arrays import bounds_of, mix, ranges, stable_order
+from rollbook.llm.chunks import CHUNK_SLICE_BYTES, PLAIN_LETTERS, Chunker, Numbers
 from rollbook.llm.steps import Columns
 from rollbook.llm.texts import Texts, lists, text_function
 
-_CACHED_CHUNKS = 300_000
-_CACHED_STEPS = 340_000
+_CACHED_STEPS = 660_000
+_STEP_SLOTS = 2**21
 # A text that stops within one of these is split into other words than the whole text is.
 _CONTRACTIONS = ("'ll", "'re", "'ve")
 _SPACE_RUN = re.compile(r"[^\S\x1c-\x1f]{2,}")
@@ -75,7 +75,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
 
 
 class _PrefixCounter:
-    """A tokenizer's definition. Each worker loads it once and keeps the words it has counted."""
+    """A tokenizer's definition, which each worker loads once."""
 
     def __init__(self, definition: str):
         settings = json.loads(definition)
@@ -87,13 +87,15 @@ class _PrefixCounter:
         self._definition = definition
 
     @cached_property
-    def _cache(self) -> ChunkCache:
-        return ChunkCache(_Recurrence(Tokenizer.from_str(self._definition)).steps, _CACHED_CHUNKS)
+    def _chunker(self) -> Chunker:
+        tokenizer = Tokenizer.from_str(self._definition)
+        recurrence = _Recurrence(tokenizer)
+        return Chunker(tokenizer, recurrence.steps, recurrence.steps_of_words)
 
     def tables(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """For each text the counts of its prefixes of 0, 1, ... characters, and their bounds."""
-        steps, starts, sizes, _ = self._cache.look_up(texts)
-        steps = steps.view(np.int32)[ranges(starts, sizes)]
+        steps, starts, sizes, _ = self._chunker.look_up(texts)
+        steps = steps.take(ranges(starts, sizes, np.int32))
         # Place p is for the prefix that ends with byte p, so a separator stands for an empty one.
         counts = np.cumsum(np.insert(steps, bounds_of(texts.lengths)[:-1], 0), dtype=np.int32)
         counts -= np.repeat(counts[texts.starts - 1], texts.lengths + 1)
@@ -117,6 +119,9 @@ class _Recurrence:
         specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         longest_first = sorted(map(re.escape, specials), key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
+        self._letters = np.zeros(256, np.int64)
+        for letter in f" {PLAIN_LETTERS}":
+            self._letters[list(letter.encode())] = list(map(ord, self._split(letter)[0][0]))
         self._forget()
 
     def _forget(self) -> None:
@@ -124,6 +129,29 @@ class _Recurrence:
         self._numbers = {self._states[0]: 0}
         self._last_lengths = [0]
         self._next: dict[int, int] = {}
+        # Recent steps by their hash, for lookups in arrays: the step, its state, and its length.
+        self._slots = np.zeros((_STEP_SLOTS, 3), np.int32)
+
+    def steps_of_words(self, words: Texts) -> Numbers:
+        """Like `steps` for many plain words, which advance side by side."""
+        if len(self._next) > _CACHED_STEPS:
+            self._forget()
+        shortest_first = stable_order(words.lengths)
+        at, states = words.starts[shortest_first], np.zeros(len(words), np.int64)
+        counts = np.zeros(len(words.data), np.int32)
+        for ended in np.bincount(words.lengths)[:-1]:
+            at, states = at[ended:], states[ended:]
+            steps = states << 9 | self._letters.take(words.data.take(at))
+            slots = mix(steps).view(np.int64) & (_STEP_SLOTS - 1)
+            found = self._slots.take(slots, axis=0)
+            missed = np.flatnonzero(found[:, 0] != steps)
+            distinct, places = np.unique(steps[missed], return_inverse=True)
+            reached = [self._next.get(s) or self._step(s >> 9, s & 511) for s in distinct.tolist()]
+            lengths = [self._last_lengths[state] for state in reached]
+            self._slots[slots[missed]] = found[missed] = np.c_[distinct, reached, lengths][places]
+            counts[at] = counts.take(at - found[:, 2]) + 1
+            at, states = at + 1, found[:, 1].astype(np.int64)
+        return np.diff(counts), words.starts - 1, words.lengths
 
     def steps(self, chunk: str) -> bytes:
         """By how much the count changes with each byte of the chunk, as 32-bit numbers."""
