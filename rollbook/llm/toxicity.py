@@ -1,8 +1,8 @@
 """Score texts for toxicity with a recurrent network over their words and characters.
 
-A text is cut into overlapping windows of words and is as toxic as its worst window, so a short
-insult in a long text is not averaged away. Labels are per document, and training likewise follows
-each document's worst window.
+A text is cut into overlapping windows of words. The network weighs the evidence in each, which is
+never negative, and the evidence of the text's worst few windows adds up to its score. So a short
+insult in a long text is not averaged away, and doubtful words count when there are several.
 """
 
 from dataclasses import dataclass
@@ -12,16 +12,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import LOW_32, SortedHashes, bounds_of, eight_bytes, mix, owners, ranges, runs
+from rollbook.llm.arrays import SortedHashes, bounds_of, mix, owners, ranges, runs, span_hashes
 from rollbook.llm.recurrent import Adam, forward, initial_weights, sigmoid
 from rollbook.llm.texts import Texts, row_slices, text_function
 
-# The first rows of the embedding table are for hashed runs of four bytes of a word, with the spaces
-# around it. A row for unknown words and those of the vocabulary follow.
+# The first rows of the embedding table are for hashed grams of a word and the spaces around it: its
+# runs of four bytes and some longer beginnings. A row for unknown words and the vocabulary follow.
 _GRAM_ROWS = 2**19
+_GRAM_BYTES = 4
+_SHORTEST_BEGINNING, _BEGINNINGS = 6, 4
 _WINDOWS_PER_PRODUCT = 512
 _TEXTS_PER_LABEL_AND_STEP = 16
-_NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.05
+_NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.005
+_WORST_WINDOWS = 4
+# The log odds of a text in which there is no evidence at all.
+_INNOCENCE = -4.0
 
 
 @dataclass(frozen=True)
@@ -54,11 +59,10 @@ class ToxicityModel:
         self.weights = initial_weights(2 * settings.embedding, settings.hidden, random)
 
     def scores(self, texts: Texts) -> np.ndarray:
-        """The probability of each text's worst window; 0 for a text without words."""
+        """The probability that each text is toxic; 0 for a text without words."""
         windows = _Windows(texts, self)
-        scores = np.zeros(len(texts))
-        np.maximum.at(scores, windows.text, sigmoid(windows.logits().astype(np.float64)))
-        return scores
+        worst, logits = windows.worst()
+        return _pooled(logits, windows.text[worst], len(texts))
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
@@ -67,7 +71,7 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
     It depends on nothing but the text, and is 0 for one that is null or has no words.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
-    score = text_function(lambda texts: {"score": shared.value.scores(texts)}, "score double")
+    score = text_function(lambda texts: {"score": shared.value.scores(texts)}, "score double", 2**21)
     return score(text)["score"]
 
 
@@ -100,11 +104,10 @@ class _Windows:
         example = np.empty(len(encoded.dictionary), np.int64)
         example[self._tokens] = np.arange(len(self._tokens))
         self._word_rows = model.vocabulary.find(words.hashes[example]) + _GRAM_ROWS + 1
-        self._gram_counts = np.maximum(words.lengths[example] - 1, 1)
+        self._gram_rows, self._gram_counts = _grams(
+            words.data, words.starts[example] - 1, words.lengths[example] + 2
+        )
         self._gram_starts = bounds_of(self._gram_counts)[:-1]
-        grams = eight_bytes(words.data)[ranges(words.starts[example] - 1, self._gram_counts)]
-        grams[self._gram_starts[words.lengths[example] == 1]] &= 2**24 - 1
-        self._gram_rows = mix(grams & LOW_32).view(np.int64) & (_GRAM_ROWS - 1)
 
         # The last window is moved back to end with the text.
         beyond = np.maximum(words.counts - width, 0)
@@ -121,23 +124,24 @@ class _Windows:
         pairs = np.sort(np.append(grams, text | self._word_rows[self._tokens]))
         return np.divmod(pairs[runs(pairs)[0]], 2**32)
 
-    def logits(self) -> np.ndarray:
-        """The network's verdict on every window."""
+    def worst(self) -> tuple[np.ndarray, np.ndarray]:
+        """Run the network on every window: the worst few of each text, and their logits."""
         logits = np.empty(len(self.text), np.float32)
         for start in range(0, len(logits), _WINDOWS_PER_PRODUCT):
             chosen = slice(start, start + _WINDOWS_PER_PRODUCT)
             _, inputs, filled = self._inputs(chosen)
             logits[chosen], _ = forward(self._model.weights, inputs, filled)
-        return logits
+        starts, counts = runs(self.text)
+        worst = np.lexsort((-logits, self.text))[ranges(starts, counts.clip(max=_WORST_WINDOWS))]
+        return worst, logits[worst]
 
     def learn(self, toxic: np.ndarray, optimizer: Adam, pace: float) -> None:
-        """Take one step of gradient descent on the log loss of each text's worst window."""
-        order = np.lexsort((-self.logits(), self.text))
-        worst = order[runs(self.text)[0]]
+        """Take one step of gradient descent on the texts' log loss."""
+        worst, _ = self.worst()
         tokens, inputs, filled = self._inputs(worst)
         logits, backward = forward(self._model.weights, inputs, filled, learning=True)
-        errors = (sigmoid(logits) - toxic[self.text[worst]]) / len(worst)
-        gradients, d_inputs = backward(errors.astype(np.float32))
+        errors = (_pooled(logits, self.text[worst], len(toxic)) - toxic) / len(toxic)
+        gradients, d_inputs = backward(errors[self.text[worst]].astype(np.float32) * sigmoid(logits))
         optimizer.step(gradients, pace * _NETWORK_RATE)
         used, counts = tokens[tokens >= 0], self._gram_counts[tokens[tokens >= 0]]
         d_words, d_grams = np.hsplit(pace * _EMBEDDING_RATE * d_inputs[tokens >= 0], 2)
@@ -163,6 +167,23 @@ class _Windows:
         return tokens, self._vectors.take(tokens, axis=0), filled
 
 
+def _pooled(logits: np.ndarray, text: np.ndarray, count: int) -> np.ndarray:
+    """The probability of each of so many texts, from the logits of their worst windows."""
+    evidence = np.bincount(text, np.logaddexp(0, logits), count)
+    return sigmoid(_INNOCENCE + evidence) * (np.bincount(text, minlength=count) > 0)
+
+
+def _grams(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The embedding rows of the grams of each span of bytes, and how many each span has."""
+    sliding = np.maximum(sizes - _GRAM_BYTES + 1, 1)
+    counts = sliding + np.clip(sizes - _SHORTEST_BEGINNING, 0, _BEGINNINGS)
+    span, place = owners(counts), ranges(0, counts)
+    beginning = place - sliding[span]
+    widths = np.where(beginning < 0, _GRAM_BYTES, _SHORTEST_BEGINNING + beginning)
+    grams = span_hashes(data, starts[span] + place * (beginning < 0), widths.clip(max=sizes[span]))
+    return mix(grams).view(np.int64) & (_GRAM_ROWS - 1), counts
+
+
 def _training_sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> pa.Table:
     marked = (
         labels.join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -208,7 +229,7 @@ def _trigger_strengths(texts: pa.Array, toxic: np.ndarray, model: ToxicityModel)
         row_parts.append(row[positive].astype(np.int32))
     text, row = np.concatenate(text_parts), np.concatenate(row_parts)
     seen_toxic = np.bincount(row, minlength=size)
-    suspect = (seen_toxic > 1) & (seen_toxic >= seen * (1 + toxic.mean()) / 2)
+    suspect = (seen_toxic > 1) & (seen_toxic >= seen * np.sqrt(toxic.mean()))
     text, row = text[suspect[row]], (np.cumsum(suspect) - 1)[row[suspect[row]]]
 
     # Two imagined clean texts per feature favour the features that have the most evidence.
