@@ -1,9 +1,9 @@
 """An exact Jaccard self-join on word shingles, by R-trees over count vectors.
 
 One tree cannot hold a corpus, so documents are first dealt into neighbourhoods that lose no pair.
-With all shingles in one order, rare ones first, two similar sets share one of their first few. The
-documents that have such a shingle join the neighbourhood of the smallest doc_id among them. A task
-indexes a neighbourhood in a `CountTree` and verifies the pairs that survive its bounds.
+With all shingles in one order, rare ones first, two similar sets share several of their first ones.
+The documents that have such a shingle join the neighbourhood of the smallest doc_id among them. A
+task indexes a neighbourhood in a `CountTree` and verifies the pairs that survive its bounds.
 
 A neighbourhood that is too large for one task is cut into chunks, which meet two at a time.
 """
@@ -29,6 +29,8 @@ from rollbook.operators.keys import first_per_key
 _BYTES_PER_WORD = 6
 _SHINGLES_PER_BATCH = 2**21
 _MOST_COMMON_SHINGLES = 2**19
+# Prefixes are so long that similar sets share one in this many of their least overlap there.
+_OVERLAP_PER_WITNESS = 8
 # A document weighs as much as its shingles and this many more.
 _DOCUMENT_WEIGHT = 250
 _POSTING = np.dtype([*KEYED, ("size", "i4")])
@@ -56,9 +58,8 @@ class JaccardJoin:
         self._threshold = Fraction(threshold).limit_denominator(10_000)
         known = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
         members = self._neighbourhoods(known)
-        involved = settle(
-            known.join(members, "doc_id", "left_semi").withColumn("digest", F.sha2("text", 256))
-        )
+        involved = known.join(members, "doc_id", "left_semi").distinct()
+        involved = settle(involved.withColumn("digest", F.sha2("text", 256)))
         originals = involved.groupBy("digest").agg(F.min("doc_id").alias("original_id"))
         self._texts = involved.select("doc_id", "text")
         self._originals = settle(involved.drop("text").join(originals, "digest").drop("digest"))
@@ -99,13 +100,14 @@ class JaccardJoin:
         """leader, doc_id and size. Any two linked documents have a leader in common."""
         spark, width, threshold = docs.sparkSession, self._width, self._threshold
         common = spark.sparkContext.broadcast(_CommonShingles(docs, width))
-        shards = shard_count(spark, text_bytes(docs) / _BYTES_PER_WORD * (1 - threshold))
+        share = 1 - threshold + threshold / _OVERLAP_PER_WITNESS
+        shards = shard_count(spark, text_bytes(docs) / _BYTES_PER_WORD * share)
 
         def prefixes(texts: Texts, rows: pa.RecordBatch) -> np.ndarray:
             shingles, bounds = _sets(texts, width, common.value)
             sizes = np.diff(bounds)
-            least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
-            counts = np.minimum(sizes - least_overlap + 1, sizes)
+            overlaps = -(-sizes * threshold.numerator // threshold.denominator)
+            counts = sizes - overlaps + -(-overlaps // _OVERLAP_PER_WITNESS)
             return make_records(
                 _POSTING,
                 key=shingles[ranges(bounds[:-1], counts)],
@@ -120,8 +122,32 @@ class JaccardJoin:
         dealt = deal_by_key(docs, prefixes, _POSTING, shards)
         postings = settle(dealt.to_rows(shared, "key long, doc_id long, size int"))
         leaders = postings.groupBy("key").agg(F.min("doc_id").alias("leader"))
-        members = postings.join(leaders, "key").groupBy("leader", "doc_id")
-        return settle(members.agg(F.max("size").alias("size")))
+        members = (
+            postings.join(leaders, "key")
+            .groupBy("leader", "doc_id")
+            .agg(F.min("size").alias("size"), F.count("*").alias("shared"))
+        )
+        return settle(self._without_stray_contacts(members))
+
+    def _without_stray_contacts(self, members: DataFrame) -> DataFrame:
+        """Keep documents out of the neighbourhoods that only a quoted line or two leads them to.
+
+        Linked documents share some number of prefix shingles. If each gives up fewer than half that
+        number, one is left that brings them together.
+        """
+        over, under = self._threshold.as_integer_ratio()
+        smallest_partner = f"((min(size) OVER own * {over}L + {under - 1}) div {under})"
+        overlap = f"(({smallest_partner} * {over} + {under - 1}) div {under})"
+        return members.sparkSession.sql(
+            f"""SELECT leader, doc_id, size FROM (
+                SELECT *, ceil({overlap} / {_OVERLAP_PER_WITNESS}) AS needed,
+                    sum(shared) OVER own AS total, sum(shared) OVER weakest_first AS given_up
+                FROM {{members}}
+                WINDOW own AS (PARTITION BY doc_id),
+                    weakest_first AS (PARTITION BY doc_id ORDER BY shared, leader)
+            ) WHERE total >= needed AND 2 * given_up >= needed""",
+            members=members,
+        )
 
     def _chunks_for(self, condition: str = "true") -> Column:
         weight = f"sum(if({condition}, size + {_DOCUMENT_WEIGHT}L, 0))"
@@ -207,7 +233,7 @@ class JaccardJoin:
             for found in gathered(map(work, _read_cells(batches, width)), 2**14):
                 yield {name: found[name].copy() for name in found.dtype.names}
 
-        rows = cells.join(self._texts.distinct(), "doc_id").repartition(*_CELL)
+        rows = cells.join(self._texts, "doc_id").repartition(*_CELL)
         return map_batches(rows.sortWithinPartitions(*_CELL, "doc_id"), run, schema)
 
 
