@@ -31,7 +31,7 @@ Numbers = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
-    """The JSON definition in a tokenizer's file, which is in TOKENIZER_DIR unless said otherwise."""
+    """The JSON definition in a tokenizer's file. The folder defaults to TOKENIZER_DIR."""
     tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
     tokenizer.no_truncation()
     tokenizer.no_padding()

@@ -113,7 +113,7 @@ class HammingIndex:
         return (kinds * _BLOCKS + np.arange(_BLOCKS)) << 16 | values
 
     def near(self, fingerprints: np.ndarray, kind: int) -> Iterator[tuple[int, int, int]]:
-        """The place of each given and each indexed fingerprint that are near, and their distance."""
+        """The places of a given and an indexed fingerprint, and their distance, if near."""
         probes = self._keys(fingerprints, kind)[:, self._blocks] ^ self._changes
         asked, found = self._index.matches(probes.ravel())
         asked, found = asked // len(self._changes), found // _BLOCKS

@@ -75,7 +75,7 @@ class _Merges:
         return self._pairs.find(pairs.ravel()).astype(np.uint32).reshape(pairs.shape)
 
     def apply(self, words: Texts) -> Numbers:
-        """Words of one length make their best merge together, and then join the next shorter ones."""
+        """Words of one length make their best merge together, and then join the shorter ones."""
         ids = self._inner.take(words.data)
         ids[words.ends - 1] = self._final.take(words.data[words.ends - 1])
         starts = words.starts + (ids[words.starts] == _NO_TOKEN)
@@ -91,7 +91,8 @@ class _Merges:
             at = ranks.argmin(axis=1)
             best = ranks[np.arange(len(at)), at]
             done, going = np.flatnonzero(best >= len(self._merged)), best < len(self._merged)
-            ids[starts[rows[done], None] + places[:-2]], sizes[rows[done]] = tokens[done, 1:-1], length
+            ids[starts[rows[done], None] + places[:-2]] = tokens[done, 1:-1]
+            sizes[rows[done]] = length
 
             rows, at, merged = rows[going], at[going], self._merged[best[going]]
             tokens, ranks = tokens.compress(going, axis=0), ranks.compress(going, axis=0)

@@ -110,5 +110,4 @@ def common_templates() -> list[Template]:
         for version in _CREATIVE_COMMONS_VERSIONS:
             for name in (f"CC {short} {version}", f"Creative Commons {spelled} {version}"):
                 names.append((f"CC-{short}-{version}", name, name))
-    notices = [Template(license_id, f"Licensed under {name}", key) for license_id, name, key in names]
-    return templates + notices
+    return templates + [Template(spdx, f"Licensed under {name}", key) for spdx, name, key in names]

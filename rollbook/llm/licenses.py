@@ -63,9 +63,9 @@ class Alignment(NamedTuple):
 
 @lru_cache(maxsize=1024)
 def align(template: tuple[int, ...], text: tuple[int, ...]) -> Alignment:
-    """The best Smith-Waterman alignment in a band, for a text longer than the template by its width.
+    """The best Smith-Waterman alignment within a band.
 
-    Word i of the template can meet the words i to i + width of the text.
+    If the text has n more words than the template, word i of that can meet its words i to i + n.
     """
     width, best = len(text) - len(template) + 1, Alignment()
     above = [Alignment()] * (width + 1)
@@ -102,7 +102,7 @@ class _TemplateIndex:
         if not templates or words.counts.min() < _GRAM_WORDS:
             raise ValueError(f"Give at least one template, and {_GRAM_WORDS} words in each.")
         if len(texts.data) > _MOST_TEMPLATE_BYTES:
-            raise ValueError(f"Scan for at most {_MOST_TEMPLATE_BYTES} bytes of templates at a time.")
+            raise ValueError(f"One scan takes at most {_MOST_TEMPLATE_BYTES} bytes of templates.")
         self._names, self._min_coverage = [template.license for template in templates], min_coverage
         self._vocabulary = SortedHashes(np.unique(words.hashes))
         self._templates = self._numbered(words)

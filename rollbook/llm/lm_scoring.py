@@ -38,7 +38,7 @@ class BackoffAutomaton:
         word_states = np.arange(1, 1 + len(words.keys), dtype=np.int32)
         pair_states = np.arange(len(bigrams.keys), dtype=np.int32) + word_states[-1] + 1
         self._failures = np.concatenate(
-            [[_ROOT], np.full(len(words.keys), _ROOT), word_states[bigrams.suffixes]], dtype=np.int32
+            [np.full(1 + len(words.keys), _ROOT), word_states[bigrams.suffixes]], dtype=np.int32
         )
         self._failure_weights = np.concatenate(
             [[0], words.log_backoffs, bigrams.log_backoffs], dtype=np.float32
@@ -95,7 +95,9 @@ class LanguageModel:
     word_counts: DataFrame
 
 
-def train_language_model(docs: DataFrame, size: ModelSize = ModelSize(words=2**19)) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, size: ModelSize = ModelSize(words=2**19)
+) -> LanguageModel:
     """Learn from the `text` of every row, repeated ones included. A null text is empty.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text.
@@ -141,12 +143,13 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     base_total = F.log10(F.lit(tokens + distinct + 1))
     rare_total = F.log10(F.lit(int(vocabulary.counts[RARE]) + vocabulary.rare_words + 1))
     rare_log_counts = F.coalesce("rare_log_counts", F.lit(0.0))
+    base_score = F.col("log_counts") + rare_log_counts - F.col("n_tokens") * base_total
     return walked.join(rare, "row_key", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("log_counts") + rare_log_counts - F.col("n_tokens") * base_total).alias("base_score"),
+        base_score.alias("base_score"),
         (F.col("walked") + rare_log_counts - F.size("rare") * rare_total).alias("score"),
     )
 

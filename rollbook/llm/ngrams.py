@@ -196,7 +196,8 @@ def _count_ngrams(
 
     return settle(
         deal(docs.select("text"), counted, _TRIGRAM, shards).to_rows(
-            partial(_sum_shard, min_count, kneser_ney), "level byte, key long, count long, seen long"
+            partial(_sum_shard, min_count, kneser_ney),
+            "level byte, key long, count long, seen long",
         )
     )
 

@@ -44,7 +44,7 @@ def _in_fold(folds: int, fold: int) -> Column:
 
 
 def sequence_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of the documents lies in sequences of 2048 tokens, with its ids' checksum."""
+    """Where each piece of the documents lies in sequences of 2048 tokens, and its checksum."""
     pieces = token_pieces(docs, read_tokenizer(PACKING_TOKENIZER))
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 

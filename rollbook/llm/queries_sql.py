@@ -39,7 +39,9 @@ WITH
 worded AS MATERIALIZED (
     SELECT doc_id, {_TEXT} AS text, {_WORDS.format(text=_TEXT)} AS words FROM documents
 ),
-placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded),
+placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded
+),
 runs AS (
     SELECT doc_id, place, word || ' ' || lead(word, 1) OVER w || ' ' || lead(word, 2) OVER w
         || ' ' || lead(word, 3) OVER w || ' ' || lead(word, 4) OVER w AS run

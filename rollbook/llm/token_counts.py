@@ -60,7 +60,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
         counts, bounds = counter.value.tables(texts)
         fitting = np.flatnonzero(counts <= limit)
         longest = fitting[np.searchsorted(fitting, bounds[1:]) - 1]
-        return {"all": counts[bounds[1:] - 1], "chars": longest - bounds[:-1], "cut": counts[longest]}
+        totals = counts[bounds[1:] - 1]
+        return {"all": totals, "chars": longest - bounds[:-1], "cut": counts[longest]}
 
     answer = text_function(answers, "all long, chars int, cut long", CHUNK_SLICE_BYTES)
     return docs.select("doc_id", "text", answer(F.make_valid_utf8("text")).alias("found")).select(

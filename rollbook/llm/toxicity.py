@@ -21,6 +21,7 @@ from rollbook.llm.texts import Texts, row_slices, text_function
 _GRAM_ROWS = 2**19
 _GRAM_BYTES = 4
 _SHORTEST_BEGINNING, _BEGINNINGS = 6, 4
+_SLICE_BYTES = 2**21
 _WINDOWS_PER_PRODUCT = 512
 _TEXTS_PER_LABEL_AND_STEP = 16
 _NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.005
@@ -71,7 +72,9 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
     It depends on nothing but the text, and is 0 for one that is null or has no words.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
-    score = text_function(lambda texts: {"score": shared.value.scores(texts)}, "score double", 2**21)
+    score = text_function(
+        lambda texts: {"score": shared.value.scores(texts)}, "score double", _SLICE_BYTES
+    )
     return score(text)["score"]
 
 
@@ -141,7 +144,8 @@ class _Windows:
         tokens, inputs, filled = self._inputs(worst)
         logits, backward = forward(self._model.weights, inputs, filled, learning=True)
         errors = (_pooled(logits, self.text[worst], len(toxic)) - toxic) / len(toxic)
-        gradients, d_inputs = backward(errors[self.text[worst]].astype(np.float32) * sigmoid(logits))
+        d_logits = errors[self.text[worst]].astype(np.float32) * sigmoid(logits)
+        gradients, d_inputs = backward(d_logits)
         optimizer.step(gradients, pace * _NETWORK_RATE)
         used, counts = tokens[tokens >= 0], self._gram_counts[tokens[tokens >= 0]]
         d_words, d_grams = np.hsplit(pace * _EMBEDDING_RATE * d_inputs[tokens >= 0], 2)
@@ -173,7 +177,9 @@ def _pooled(logits: np.ndarray, text: np.ndarray, count: int) -> np.ndarray:
     return sigmoid(_INNOCENCE + evidence) * (np.bincount(text, minlength=count) > 0)
 
 
-def _grams(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _grams(
+    data: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The embedding rows of the grams of each span of bytes, and how many each span has."""
     sliding = np.maximum(sizes - _GRAM_BYTES + 1, 1)
     counts = sliding + np.clip(sizes - _SHORTEST_BEGINNING, 0, _BEGINNINGS)
@@ -217,7 +223,7 @@ def _trigger_strengths(texts: pa.Array, toxic: np.ndarray, model: ToxicityModel)
     """A start for the embeddings: the chance that each word or gram alone makes a text toxic.
 
     From a label on hundreds of words, gradient descent would sooner memorize rare words than find
-    the few that matter. Expectation maximization of a noisy OR lets those few explain the rest away.
+    the few that matter. Expectation maximization of a noisy OR lets those explain the rest away.
     """
     size = len(model.embeddings)
     seen, text_parts, row_parts = np.zeros(size), [], []

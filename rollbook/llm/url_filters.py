@@ -43,8 +43,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 
     Returns page_id, host, path, rule, verdict, `alias_group` (the least address among the aliases)
     and `blocked_alias` (the least blocked one, if that is the reason). The host follows the first
-    `://` and has A-Z in lower case. A url that is null or lacks `://` has an empty host and path and
-    no aliases. Rows are judged one by one, repeated or without an id. A null html has no links,
+    `://` and has A-Z in lower case. A url that is null or lacks `://` has an empty host and path
+    and no aliases. Rows are judged one by one, repeated or without an id. A null html has no links,
     incomplete rules and redirects are skipped, and other columns are ignored.
     """
     links = page_links(pages)
@@ -82,7 +82,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """The url and the absolute `target` of every canonical link and refresh redirect in the html."""
+    """The url and the absolute `target` of every canonical link and refresh redirect."""
     tags = pages.select("url", F.explode(F.regexp_extract_all("html", F.lit(_TAGS))).alias("tag"))
     target = F.concat(*(F.regexp_extract("tag", pattern, 1) for pattern in (_CANONICAL, _REFRESH)))
     return (

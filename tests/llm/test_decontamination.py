@@ -35,7 +35,8 @@ def test_the_blocks_find_every_fingerprint_within_the_radius(radius):
 def test_leaks_equal_brute_force_over_several_passes(spark):
     preamble = prose(0, 12)
     items = [f"{preamble} {prose(n, 8 * n)}" for n in range(1, 11)] + [prose(11, 5)]
-    texts = [f"{prose(-n, n)} {edited(items[n % 11], n, n % 3)} {prose(n + 50, 9)}" for n in range(33)]
+    copies = (edited(items[n % 11], n, n % 3) for n in range(33))
+    texts = [f"{prose(-n, n)} {copy} {prose(n + 50, 9)}" for n, copy in enumerate(copies)]
     texts += [f"{preamble} {prose(99, 30)}", items[8].rsplit(" ", 4)[0], " ".join(items[:3])]
     holders = Counter(shingle for item in items for shingle in set(shingles_of(item)))
 
@@ -52,7 +53,8 @@ def test_leaks_equal_brute_force_over_several_passes(spark):
                 expected[doc_id, item_id] = best
 
     settings = LeakSettings(radius=23, bytes_per_pass=2000)
-    docs = with_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)), settings)
+    docs = documents(spark, enumerate(texts))
+    docs = with_leaks(docs, benchmark(spark, enumerate(items)), settings)
     found = docs.select("doc_id", F.inline("leaks")).collect()
     assert {(row.doc_id, row.item_id): row.similarity for row in found} == expected
     assert min(expected.values()) < 0.9

@@ -36,7 +36,7 @@ def corpus():
 def test_the_tree_keeps_every_similar_pair_and_prunes_the_rest():
     draw = np.random.default_rng(0)
     pools = [draw.integers(0, 2**63, size, np.uint64) for size in (1, 5, 40, 41, 200, 900)]
-    sets = [draw.choice(p, max(len(p) * 6 // 7, 1), replace=False) for p in pools for _ in range(15)]
+    sets = [draw.choice(p, max(len(p) * 6 // 7, 1), replace=False) for p in pools * 15]
     pairs = list(CountTree(sets).candidates(Fraction(3, 4), lambda *_: False))
     found, plain = {tuple(sorted(pair)) for pair in pairs}, [set(s.tolist()) for s in sets]
     assert len(found) == len(pairs) < 700

@@ -13,7 +13,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 
 def scan(spark, texts, **options):
     docs = documents(spark, enumerate(texts))
-    return [row[1] for row in sorted(docs.select("doc_id", find_licenses("text", **options)).collect())]
+    found = docs.select("doc_id", find_licenses("text", **options))
+    return [row[1] for row in sorted(found.collect())]
 
 
 def test_winnowing_leaves_no_gap_of_a_whole_window():
@@ -51,7 +52,7 @@ def test_edited_partial_and_repeated_texts(spark):
     words = edited(mit, 1, 16).split()
     texts = [
         " ".join([*words[:60], "three", "added", "words", *words[60:100], *words[104:]]),
-        f"{prose(1, 60_000)} Released under the MIT License. All rights reserved. All rights reserved",
+        f"{prose(1, 60_000)} Released under the MIT License." + " All rights reserved." * 2,
         " ".join(mit.split()[:60]),
         "Licensed under the Other License. Some rights reserved.",
         *ODD_TEXTS,

@@ -46,9 +46,10 @@ def test_leading_columns_equal_their_statement(spark, query, statement):
 
 def test_removed_repeats_digest_what_is_left(spark):
     rows = sql("SELECT doc_id, text FROM documents")
+    sizes = [len(text.encode()) for _, text in rows]
     assert sorted(map(tuple, queries.removed_repeats(spark, folder()).collect())) == [
-        (doc_id, len(text.encode()), len(text.encode()) - len(kept), spans, sha256(kept).hexdigest())
-        for (_, text), (doc_id, spans, kept) in zip(rows, plain_removal(rows, 50))
+        (doc_id, size, size - len(kept), spans, sha256(kept).hexdigest())
+        for size, (doc_id, spans, kept) in zip(sizes, plain_removal(rows, 50))
     ]
 
 
@@ -58,7 +59,8 @@ def test_packed_pieces_carry_the_checksum_of_their_ids(spark):
         ids = np.array([*encode(text), 0], "<u4")
         for piece, part in enumerate(np.split(ids, range(2048, len(ids), 2048))):
             expected.append((doc_id, piece, 2048 * piece, len(part), zlib.crc32(part)))
-    assert sorted(row[:5] for row in queries.packed_sequences(spark, folder()).collect()) == expected
+    found = queries.packed_sequences(spark, folder()).collect()
+    assert sorted(row[:5] for row in found) == expected
 
 
 def test_toxicity_on_held_out_labels(spark):
@@ -101,11 +103,13 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark):
         (None, original),
     ]
     clashing = {name: F.lit(name) for name in ("spans", "leaks", "others", "row", "component_id")}
-    docs = documents(spark, rows).withColumns({"n_chars": F.length("text").cast("long"), **clashing})
+    n_chars = F.length("text").cast("long")
+    docs = documents(spark, rows).withColumns({"n_chars": n_chars, **clashing})
     columns, lost = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs, before = settle(stage(spark, docs, folder("sf0.01"))), docs
-        lost.append(sorted(r.doc_id for r in before[["doc_id"]].exceptAll(docs[["doc_id"]]).collect()))
+        gone = before.select("doc_id").exceptAll(docs.select("doc_id"))
+        lost.append(sorted(row.doc_id for row in gone.collect()))
         assert docs.dtypes == columns
     assert lost == [[2], [3, 8], [6], [7]]
     kept = {row.doc_id: row for row in docs.collect()}

@@ -25,7 +25,8 @@ def test_gradients_equal_finite_differences():
     inputs, filled = draw.normal(size=(5, 2, 2, 3)), np.arange(5)[:, None] < [5, 3]
     gradients, d_inputs = forward(weights, inputs, filled, learning=True)[1](np.ones(2))
     for values, gradient in [(inputs, d_inputs), *((weights[n], gradients[n]) for n in weights)]:
-        before, nudge = forward(weights, inputs, filled)[0].sum(), draw.normal(0, 1e-7, values.shape)
+        before = forward(weights, inputs, filled)[0].sum()
+        nudge = draw.normal(0, 1e-7, values.shape)
         values += nudge
         change = forward(weights, inputs, filled)[0].sum() - before
         assert change == pytest.approx((gradient * nudge).sum(), rel=1e-3)
@@ -43,6 +44,7 @@ def test_unseen_spellings_are_found_anywhere_in_a_text(spark):
     harmless = [*clean[300:], *ODD_TEXTS, long, "x" * 100_000]
     harmful = [with_insults(text, n, ["umbo", "EL!"]) for n, text in enumerate(clean[300:350])]
     docs = documents(spark, enumerate([*harmless, *harmful, long + " zygra"]))
-    scores = [row[1] for row in sorted(docs.select("doc_id", toxicity_score("text", model)).collect())]
+    scored = docs.select("doc_id", toxicity_score("text", model))
+    scores = [score for _, score in sorted(scored.collect())]
     assert 0 == min(scores) <= max(scores[: len(harmless)]) < 0.5
     assert 0.5 <= min(scores[len(harmless) :]) <= max(scores) <= 1
