@@ -1,8 +1,10 @@
 """Comparing centers by the progress of their students."""
 
+import json
+from collections.abc import Callable
+
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.analytics.tracks import monthly_levels, moves, with_previous_level
@@ -13,9 +15,8 @@ from rollbook.workspace import materialize, write_through
 
 # Centers are ranked within bands of this many levels per year.
 _RANK_BAND = 0.01
-# Up to this many (subject, level) pairs, their square system takes at most 8 MB to solve directly.
-_MOST_LEVELS_SOLVED_DIRECTLY = 1_000
-_TOLERANCE = 1e-8
+# The solver stops when the residual is this small a share of the first one.
+_TOLERANCE = 1e-10
 
 
 def progress_rollup(progress: DataFrame) -> DataFrame:
@@ -51,95 +52,69 @@ def gain_ranking(progress: DataFrame) -> DataFrame:
     return rank_descending(rates, league, "levels_per_year", "center_rank", _RANK_BAND)
 
 
-def pace_effects(
-    progress: DataFrame, penalty: float = 10.0, direct_limit: int = _MOST_LEVELS_SOLVED_DIRECTLY
-) -> DataFrame:
+def pace_effects(progress: DataFrame, penalty: float = 10.0) -> DataFrame:
     """Each center's mean monthly gain, raw and adjusted for the levels that its students are at.
 
     A gain is modelled as the overall mean plus a center effect plus a level effect, fitted by ridge
-    regression. Given the level effects, each center's effect is a plain aggregate. So only the
-    level effects are solved for, and the centers, however many, stay on the executors.
+    regression. Given the level effects, each center's effect is a plain sum. So only the level
+    effects are solved for, one pass per step, and the centers, however many, stay on the executors.
     """
     cells = write_through(
         moves(monthly_levels(progress))
         .groupBy("center", F.struct("subject", "prev_lvs").alias("level"))
         .agg(F.count("*").alias("moves"), F.expr("sum(lvs - prev_lvs) AS gain"))
     )
-    mean, level_count = cells.selectExpr(
+    mean, size = cells.selectExpr(
         "coalesce(sum(gain) / sum(moves), 0)", "count(DISTINCT level)"
     ).first()
     levels = number_rows(cells.select("level").distinct(), (), "level_no", start=0)
-    cells = join_on(cells, levels, ["level"]).withColumn(
-        "excess", F.col("gain") - F.col("moves") * mean
-    )
-    if 0 < level_count <= direct_limit:
-        level_effects = _solve_directly(cells, level_count, penalty)
-    else:
-        level_effects = _solve_in_turns(cells, levels, penalty)
-    return _fit(cells, "center", level_effects, "level_no", penalty).select(
-        "center",
-        "moves",
-        F.expr("gain / moves AS raw_gain"),
-        (F.col("effect") + mean).alias("adjusted_gain"),
-    )
-
-
-def _fit(cells: DataFrame, factor: str, given: DataFrame, other: str, penalty: float) -> DataFrame:
-    """The best effects of one factor when those of the other are given."""
-    unexplained = F.expr("sum(excess - moves * effect)")
-    return (
-        join_on(cells, given.select(other, "effect"), [other])
-        .groupBy(factor)
+    centers = materialize(
+        join_on(cells, levels, ["level"])
+        .withColumn("excess", F.col("gain") - F.col("moves") * mean)
+        .groupBy("center")
         .agg(
-            F.sum("moves").alias("moves"),
-            F.sum("gain").alias("gain"),
-            (unexplained / (F.sum("moves") + penalty)).alias("effect"),
+            F.expr("collect_list(struct(int(level_no) AS level_no, moves, excess)) AS cells"),
+            *(F.sum(name).alias(name) for name in ("moves", "gain", "excess")),
+            (F.sum("moves") + float(penalty)).alias("weight"),
         )
     )
 
+    def per_level(term: str, effects: np.ndarray) -> np.ndarray:
+        terms = centers.withColumn("explained", _explained(effects)).selectExpr(
+            "*", "explode(cells) AS cell"
+        )
+        sums = terms.groupBy("cell.level_no").agg(F.sum(F.expr(term))).collect()
+        return np.array([total for _, total in sorted(sums)])
+
+    zeros = np.zeros(size)
+    scales = per_level("cell.moves", zeros) + penalty
+    effects = _conjugate_gradients(
+        lambda guess: scales * guess - per_level("cell.moves * explained / weight", guess),
+        scales,
+        per_level("cell.excess - cell.moves * excess / weight", zeros),
+    )
+    adjusted = (F.col("excess") - _explained(effects)) / F.col("weight") + mean
+    return centers.select(
+        "center", "moves", F.expr("gain / moves AS raw_gain"), adjusted.alias("adjusted_gain")
+    )
 
-def _solve_directly(cells: DataFrame, size: int, penalty: float) -> DataFrame:
-    """Eliminate the centers from the normal equations in Spark, and solve the small remainder.
 
-    Each center adds the outer product of its moves per level, of which it has `size` at most.
-    """
-    entries = (
-        cells.groupBy("center")
-        .agg(
-            F.collect_list(F.struct("level_no", "moves", "excess")).alias("cells"),
-            (F.sum("moves") + float(penalty)).alias("weight"),
-            F.sum("excess").alias("excess"),
-        )
-        .withColumn("a", F.explode("cells"))
-        .withColumn("b", F.explode("cells"))
-        .groupBy(F.expr("a.level_no AS i"), F.expr("b.level_no AS j"))
-        .agg(
-            F.expr("sum(a.moves * (int(a.level_no = b.level_no) - b.moves / weight)) AS entry"),
-            F.expr("sum(a.excess - a.moves * excess / weight) AS target"),
-        )
-        .toArrow()
+def _explained(level_effects: np.ndarray) -> Column:
+    """The part of a center's gains that the level effects account for."""
+    effects = F.from_json(F.lit(json.dumps(level_effects.tolist())), "array<double>")
+    return F.aggregate(
+        "cells", F.lit(0.0), lambda total, cell: total + cell.moves * effects[cell.level_no]
     )
-    i, j, entry, target = (column.to_numpy() for column in entries.columns)
-    matrix, targets = penalty * np.eye(size), np.zeros(size)
-    matrix[i, j] += entry
-    targets[i[i == j]] = target[i == j]
-    effects = {"level_no": np.arange(size), "effect": np.linalg.solve(matrix, targets)}
-    return cells.sparkSession.createDataFrame(pa.table(effects))
-
-
-def _solve_in_turns(cells: DataFrame, levels: DataFrame, penalty: float) -> DataFrame:
-    """Fit the two factors alternately until the level effects stand still."""
-    effects, change = levels.selectExpr("level_no", "0D AS effect"), float("inf")
-    while change > _TOLERANCE:
-        centers = materialize(_fit(cells, "center", effects, "level_no", penalty))
-        # The moves can't tell a shift of all centers from one of all levels. At the optimum both
-        # factors have the same sum, and restoring that each time saves most of the turns.
-        signed = centers.selectExpr("-effect AS effect").union(effects.select("effect"))
-        shift = signed.agg(F.avg("effect")).scalar()
-        centers = centers.withColumn("effect", F.col("effect") + shift)
-        before = effects.selectExpr("level_no", "effect AS before")
-        effects = write_through(
-            _fit(cells, "level_no", centers, "center", penalty).join(before, "level_no")
-        )
-        change = effects.selectExpr("coalesce(max(abs(effect - before)), 0)").first()[0]
-    return effects
+
+
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], scales: np.ndarray, target: np.ndarray
+) -> np.ndarray:
+    """Solve a positive definite system whose diagonal is roughly `scales`."""
+    solution, residual, direction = np.zeros(len(target)), target, target / scales
+    while np.linalg.norm(residual) > _TOLERANCE * np.linalg.norm(target):
+        product, before = multiply(direction), residual @ (residual / scales)
+        step = before / (direction @ product)
+        solution, residual = solution + step * direction, residual - step * product
+        direction = residual / scales + residual @ (residual / scales) / before * direction
+    return solution

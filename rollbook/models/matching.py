@@ -6,21 +6,41 @@ Siblings agree on much, so pairs fall into three classes: one child, one househo
 No pairs are formed. Grouping both sides by a subset of the fields and multiplying the group sizes
 counts the pairs that agree on that subset. Inclusion-exclusion turns those counts into the exact
 number of pairs with each pattern of agreement, and the model is fitted to these 64 numbers.
+
+A contact that many students share says little. Agreeing on it counts only in part, by the chance
+that a value of that frequency belongs to one household.
 """
 
+from itertools import product
+from math import prod
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.analytics.identity import LARGEST_FAMILY
 from rollbook.functions.dates import lenient_dates, tidy_date_text
-from rollbook.functions.text import email_contact, normalize, phone_contact
-from rollbook.operators.keys import flag_present, join_on
+from rollbook.functions.text import email_contact, look_up, normalize, phone_contact
+from rollbook.operators.keys import absent_from, join_on, present_in
 from rollbook.operators.partitioning import spread
+from rollbook.operators.similarity import close_texts
 from rollbook.workspace import materialize
 
 FIELDS = ("first_name", "last_name", "birth_date", "address", "tel", "email")
 
+_CONTACTS = {name: FIELDS.index(name) for name in ("address", "tel", "email")}
+# Words of an address and their usual abbreviations.
+_ADDRESS_WORDS = {
+    "apartment": "apt",
+    "avenue": "ave",
+    "boulevard": "blvd",
+    "court": "ct",
+    "drive": "dr",
+    "lane": "ln",
+    "place": "pl",
+    "road": "rd",
+    "street": "st",
+}
 _PATTERNS = np.arange(2 ** len(FIELDS))
 _AGREES = (_PATTERNS[:, None] >> np.arange(len(FIELDS))) & 1
 _CHILD, _HOUSEHOLD, _STRANGERS = range(3)
@@ -52,22 +72,25 @@ def match_students(batch: DataFrame, students: DataFrame) -> DataFrame:
             F.min("row_id").alias("first_row"), F.min("student_id").alias("student_id")
         )
     )
+    profiles = materialize(_with_privacy(profiles))
     subsets = _subsets(spread(profiles, "profile"))
     shared = materialize(
         subsets.groupBy("pattern", "content")
         .agg(
             F.min("student_id").alias("candidate"),
             F.expr("double(count(first_row)) * count(student_id) AS pairs"),
+            *(F.min(name).alias(name) for name in _CONTACTS),
         )
         .where("pairs > 0")
     )
     at_least = np.zeros(len(_PATTERNS))
-    for pattern, pairs in shared.groupBy("pattern").sum("pairs").collect():
+    counted = F.expr(f"sum(pairs * {' * '.join(_CONTACTS)})")
+    for pattern, pairs in shared.groupBy("pattern").agg(counted).collect():
         at_least[pattern] = pairs
     chances = F.lit(match_chances(exact_counts(at_least)).tolist())
 
     evidence = F.struct(
-        F.get(chances, F.col("pattern")).alias("chance"),
+        _expected(chances).alias("chance"),
         F.bit_count("pattern").alias("fields"),
         F.bitwise_not("candidate").alias("lowest_id_first"),
         "pattern",
@@ -75,10 +98,11 @@ def match_students(batch: DataFrame, students: DataFrame) -> DataFrame:
     )
     best = (
         subsets.where("first_row IS NOT NULL AND pattern > 0")
+        .drop(*_CONTACTS)
         .join(shared.hint("merge"), ["content", "pattern"])
         .groupBy("first_row")
         .agg(F.max(evidence).alias("best"))
-        .join(profiles.drop("student_id"), "first_row")
+        .join(profiles.select("first_row", "profile"), "first_row")
     )
     agreed = f"filter(array{FIELDS}, (field, n) -> bit_get(best.pattern, n) = 1)"
     return join_on(rows.where("row_id IS NOT NULL"), best, ["profile"], "left").selectExpr(
@@ -121,30 +145,79 @@ def match_chances(counts: np.ndarray) -> np.ndarray:
     return chances
 
 
+def whole_address(address: str) -> Column:
+    """All words and numbers of an address, without case or punctuation and abbreviated alike."""
+    words = F.regexp_extract_all(F.lower(address), F.lit(r"[\p{L}\p{N}]+"), 0)
+    short = F.transform(words, lambda word: F.coalesce(look_up(word, _ADDRESS_WORDS), word))
+    return F.array_join(short, " ")
+
+
+def _expected(chances: Column) -> Column:
+    """A pattern's chance, averaged over whether each of its contacts is one household's or not."""
+    total = F.lit(0)
+    for own in product((False, True), repeat=len(_CONTACTS)):
+        cases = list(zip(_CONTACTS.items(), own))
+        weight = prod(F.col(name) if is_own else 1 - F.col(name) for (name, _), is_own in cases)
+        ignored = sum(1 << place for (_, place), is_own in cases if not is_own)
+        total += weight * F.get(chances, F.col("pattern").bitwiseAND(~ignored))
+    return total
+
+
 def _profiles(rows: DataFrame) -> DataFrame:
-    """Each row's fields as an array of hashes, null for missing values and placeholder contacts."""
-    # The house number and the street's first word survive the many ways of writing the rest.
-    house = F.regexp_extract(normalize("address"), r"\d++ \p{L}+", 0)
+    """Each row's fields as an array of hashes, null for missing values."""
     fields = rows.withColumn("dob_raw", tidy_date_text("dob_raw")).withColumns(
         {
             "first_name": normalize("first_name"),
             "last_name": normalize("last_name"),
             "birth_date": F.coalesce(*lenient_dates("dob_raw").values()).cast("string"),
-            "address": house,
+            "address": whole_address("address"),
             "tel": phone_contact("tel"),
             "email": email_contact("email"),
         }
     )
-    stored = fields.where("student_id IS NOT NULL")
-    for name in ("tel", "email"):
-        placeholders = stored.groupBy(name).count().where(F.col("count") > LARGEST_FAMILY)
-        fields = (
-            flag_present(fields, placeholders, [name], "placeholder")
-            .withColumn(name, F.expr(f"if(placeholder, NULL, {name})"))
-            .drop("placeholder")
-        )
     hashes = f"transform(array({', '.join(FIELDS)}), text -> if(text != '', xxhash64(text), NULL))"
-    return fields.selectExpr("row_id", "student_id", f"{hashes} AS profile")
+    respelled = _with_stored_spellings(materialize(fields))
+    return respelled.selectExpr("row_id", "student_id", f"{hashes} AS profile")
+
+
+def _with_stored_spellings(fields: DataFrame) -> DataFrame:
+    """Read a first name as the stored one that it nearly is, given the same last name and birthday.
+
+    That tells a misspelling from a twin. A name of under five letters may differ by one edit only.
+    """
+    name = ("block", "first_name")
+    block = "if(last_name != '' AND birth_date IS NOT NULL, xxhash64(last_name, birth_date), NULL)"
+    rows = fields.withColumn("block", F.expr(block))
+    named = rows.where("block IS NOT NULL AND first_name != ''")
+    stored = named.where("student_id IS NOT NULL")
+    near = (
+        close_texts(named.selectExpr("block", "first_name AS text").distinct())
+        .selectExpr("*", "stack(2, text_a, text_b, text_b, text_a) AS (typed, first_name)")
+        .where("distance = 1 OR length(first_name) >= 5")
+    )
+    nearest = (
+        present_in(near, stored, name)
+        .groupBy("block", "typed")
+        .agg(F.expr("min(struct(distance, first_name)).first_name AS spelling"))
+        .withColumnRenamed("typed", "first_name")
+    )
+    respelled = join_on(rows, absent_from(nearest, stored, name), name, "left")
+    return respelled.withColumn("first_name", F.coalesce("spelling", "first_name"))
+
+
+def _with_privacy(profiles: DataFrame) -> DataFrame:
+    """Add, under each contact's name, the chance that it is one household's.
+
+    The chance falls smoothly with the stored students who have it, to a half at `LARGEST_FAMILY`.
+    """
+    stored = profiles.where("student_id IS NOT NULL")
+    for name, place in _CONTACTS.items():
+        value = F.col("profile")[place].alias("value")
+        chance = F.expr(f"1 / (1 + pow(ifnull(count, 0) / {LARGEST_FAMILY}, 4))")
+        holders = stored.groupBy(value).count()
+        counted = join_on(profiles.select("*", value), holders, ["value"], "left")
+        profiles = counted.withColumn(name, chance).drop("value", "count")
+    return profiles
 
 
 def _subsets(profiles: DataFrame) -> DataFrame:
@@ -152,8 +225,10 @@ def _subsets(profiles: DataFrame) -> DataFrame:
     places = range(len(FIELDS))
     unknown = " + ".join(f"if(profile[{n}] IS NULL, {1 << n}, 0)" for n in places)
     chosen = ", ".join(f"if(bit_get(pattern, {n}) = 1, profile[{n}], NULL)" for n in places)
+    content = f"xxhash64({chosen}) AS content"
+    privacy = (f"if(bit_get(pattern, {n}) = 1, {c}, 1) AS {c}" for c, n in _CONTACTS.items())
     return (
         profiles.withColumn("pattern", F.expr(f"explode(sequence(0, {_PATTERNS[-1]}))"))
         .where(f"(pattern & ({unknown})) = 0")
-        .selectExpr("first_row", "student_id", "pattern", f"xxhash64({chosen}) AS content")
+        .selectExpr("first_row", "student_id", "pattern", content, *privacy)
     )

@@ -2,7 +2,8 @@
 
 Students move forward through the worksheets, so a line belongs in a month if it lies between the
 student's positions before and after that month. Each report takes the month that most of its lines
-fit, with a head start for the month in its name and a handicap for every month of delay.
+fit, anywhere in its students' histories. The month in its name has a head start that only the lines
+can overcome; the time of arrival merely decides between months that fit about equally well.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -15,13 +16,16 @@ from rollbook.models.fitting import worksheet_fraction
 from rollbook.operators.facts import level_ordinals
 from rollbook.operators.keys import first_per_key, join_on
 from rollbook.schemas import REPORT_KEY
-from rollbook.workspace import materialize
+from rollbook.workspace import write_through
 
-# A report is taken to arrive between one and this many months after the month it covers.
-_LONGEST_DELAY = 6
-# Both are measured against the share of a report's lines that fit a month.
+# Both are measured against the share of a report's lines that fit a month. The arrival bonus is for
+# the month before a report landed, and fades with the distance from it.
 _NAME_BONUS = 0.3
-_DELAY_PENALTY = 0.05
+_ARRIVAL_BONUS = 0.2
+# A line gives half its vote to a month that fits but is this far from its likeliest one.
+_HALF_VOTE_MONTHS = 4
+# A line without a usable worksheet number may be anywhere between these fractions of its level.
+_WHOLE_LEVEL = 0.001, 0.999
 
 
 def infer_months(report_rows: DataFrame, level_codes: DataFrame) -> DataFrame:
@@ -29,40 +33,54 @@ def infer_months(report_rows: DataFrame, level_codes: DataFrame) -> DataFrame:
 
     `support` is the share of the report's lines that fit the inferred month.
     """
-    recent = (F.add_months("arrival_month", -delay) for delay in range(1, _LONGEST_DELAY + 1))
-    months = F.array_distinct(F.array_compact(F.array("named_month", *recent)))
-    reports = materialize(
+    reports = write_through(
         report_rows.groupBy(*REPORT_KEY)
         .agg(
             F.min("row_id").alias("report_id"),
-            month_start(F.to_date(F.min("landed_at"))).alias("arrival_month"),
+            F.add_months(month_start(F.to_date(F.min("landed_at"))), -1).alias("due_month"),
         )
         .withColumn("named_month", file_month("file_name"))
-        .withColumn("candidates", months)
     )
-    lines = materialize(
+    lines = write_through(
         join_on(_positions(report_rows, level_codes), reports, REPORT_KEY, "left")
-        .select("report_id", "named_month", "candidates", "track", "position")
+        .select("report_id", "named_month", "track", "low", "high")
         .distinct()
     )
-    fits = F.expr(
-        "coalesce(position > before, true) AND coalesce(position <= after, true)"
-        " AND coalesce(position IN (lowest, highest), true)"
+    fits = """coalesce(high > before, true) AND coalesce(low <= after, true)
+        AND coalesce(lowest BETWEEN low AND high OR highest BETWEEN low AND high, true)"""
+    # Within a gap a line belongs where steady progress would put it, and else next to the track.
+    progress = F.expr("ifnull(try_divide((low + high) / 2 - before, after - before), 0)")
+    gap = F.coalesce(months_apart("first_month", "last_month"), F.lit(0))
+    inside = F.least(F.greatest(F.round(progress * (gap + 2)) - 1, F.lit(0)), gap)
+    likeliest = F.add_months(F.coalesce("first_month", "last_month"), inside.cast("int"))
+    votes = write_through(
+        join_on(lines, _track_periods(lines), ["track"])
+        .where(fits)
+        .groupBy("report_id", "first_month", "last_month", likeliest.alias("likeliest"))
+        .count()
     )
-    ballots = lines.withColumn("month", F.explode("candidates"))
-    votes = (
-        join_on(ballots, _track_calendar(lines), ("track", "month"), "left")
+    candidates = (
+        reports.selectExpr("report_id", "explode(array(named_month, due_month)) AS month")
+        .union(votes.select("report_id", "likeliest"))
+        .dropna()
+        .distinct()
+    )
+    within = F.expr("month BETWEEN ifnull(first_month, month) AND ifnull(last_month, month)")
+    distance = F.abs(months_apart("month", "likeliest"))
+    vote = F.when(within, F.col("count") / (1 + distance / _HALF_VOTE_MONTHS))
+    scored = (
+        candidates.join(votes, "report_id", "left")
         .groupBy("report_id", "month")
-        .agg(F.count_if(fits).alias("fitting"), F.count("*").alias("lines"))
+        .agg(F.sum(vote.otherwise(0)).alias("fitting"))
+        .join(lines.groupBy("report_id").agg(F.count("*").alias("lines")), "report_id", "left")
+        .join(reports, "report_id")
     )
     # Two imagined lines that fit nowhere keep the few lines of a tiny report from overruling much.
     score = (
         F.expr("coalesce(fitting / (lines + 2), 0)")
         + F.expr("int(month <=> named_month)") * _NAME_BONUS
-        - F.abs(months_apart("month", "arrival_month") - 1) * _DELAY_PENALTY
+        + _ARRIVAL_BONUS / (1 + F.abs(months_apart("month", "due_month")))
     )
-    candidates = reports.withColumn("month", F.explode("candidates"))
-    scored = candidates.join(votes, ["report_id", "month"], "left")
     return first_per_key(scored, ["report_id"], (F.desc(score), F.desc("month"))).selectExpr(
         *REPORT_KEY,
         "named_month",
@@ -81,41 +99,47 @@ def redated_rows(report_rows: DataFrame, months: DataFrame) -> DataFrame:
 def _positions(report_rows: DataFrame, level_codes: DataFrame) -> DataFrame:
     coded = report_rows.withColumn("wks_level", as_code("wks_level"))
     student = (normalize("first_name"), normalize("last_name"))
-    return (
-        join_on(coded, level_ordinals(level_codes), ["wks_level"])
-        .select(
-            *REPORT_KEY,
-            F.xxhash64("center", *student, subject_of_level("wks_level")).alias("track"),
-            (F.col("lvs") + worksheet_fraction()).alias("position"),
-        )
-        .where("position IS NOT NULL")
+    fraction = worksheet_fraction()
+    low, high = (F.col("lvs") + F.coalesce(fraction, F.lit(end)) for end in _WHOLE_LEVEL)
+    return join_on(coded, level_ordinals(level_codes), ["wks_level"]).select(
+        *REPORT_KEY,
+        F.xxhash64("center", *student, subject_of_level("wks_level")).alias("track"),
+        low.alias("low"),
+        high.alias("high"),
     )
 
 
-def _track_calendar(lines: DataFrame) -> DataFrame:
-    """For every month in and near a track: its positions then, before and after, by file name."""
-    in_time = Window.partitionBy("track").orderBy("named_month")
-    margin = 2 * _LONGEST_DELAY
-    first = f"if(before IS NULL, add_months(named_month, -{margin}), named_month)"
-    last = f"coalesce(add_months(next_month, -1), add_months(named_month, {margin}))"
+def _track_periods(lines: DataFrame) -> DataFrame:
+    """All time, cut for each track into its named months and the gaps around them.
+
+    A period has its first_month and last_month, null at an open end, the track's positions `before`
+    and `after` it, and in a named month the `lowest` and `highest` position then. A month that
+    breaks the track's order, or lies over a year from the others without a level's progress, may be
+    misdated itself and is left to the gap around it.
+    """
+    in_time = Window.partitionBy("track").orderBy("month")
+    periods = """stack(3,
+        true, month, month, before, after, lowest, highest,
+        before IS NULL, NULL, add_months(month, -1), NULL, highest, NULL, NULL,
+        NOT next_month <=> add_months(month, 1),
+            add_months(month, 1), add_months(next_month, -1), lowest, after, NULL, NULL
+    ) AS (is_period, first_month, last_month, before, after, lowest, highest)"""
+    neighbours = {
+        "before": F.lag("lowest").over(in_time),
+        "after": F.lead("highest").over(in_time),
+        "previous_month": F.lag("month").over(in_time),
+        "next_month": F.lead("month").over(in_time),
+    }
+    nearest = F.least(months_apart("previous_month", "month"), months_apart("month", "next_month"))
+    stands_still = F.expr("least(after - lowest, highest - before) < 1")
     return (
         lines.where("named_month IS NOT NULL")
-        .groupBy("track", "named_month")
-        .agg(F.min("position").alias("lowest"), F.max("position").alias("highest"))
-        .withColumns(
-            {
-                "before": F.lag("lowest").over(in_time),
-                "after": F.lead("highest").over(in_time),
-                "next_month": F.lead("named_month").over(in_time),
-            }
-        )
-        .withColumn("month", F.expr(f"explode(sequence({first}, {last}, INTERVAL 1 MONTH))"))
-        .selectExpr(
-            "track",
-            "month",
-            "if(month = named_month, lowest, NULL) AS lowest",
-            "if(month = named_month, highest, NULL) AS highest",
-            "if(month > named_month, lowest, before) AS before",
-            "if(month < named_month, highest, after) AS after",
-        )
+        .groupBy("track", F.col("named_month").alias("month"))
+        .agg(F.min("low").alias("lowest"), F.max("high").alias("highest"))
+        .withColumns(neighbours)
+        .where("coalesce(highest >= before, true) AND coalesce(lowest <= after, true)")
+        .where(~F.coalesce((nearest > 12) & stands_still, F.lit(False)))
+        .withColumns(neighbours)
+        .selectExpr("track", periods)
+        .where("is_period")
     )

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import as_code, normalize, strip, subject_initial
@@ -84,11 +84,22 @@ def suspect_levels(
 
 
 def predict_column_roles(scan: DataFrame, scored_from: date) -> DataFrame:
-    """Predict, from its cells alone, the role of each column in the files from a month on.
+    """Measure the model of `guess_unknown_roles`: learn from earlier files, predict the later ones.
 
-    Columns whose header a rule understands have a column_role, and in earlier files they are the
-    training examples. For all others column_role is null and the prediction is the only answer.
+    Only columns with enough cells and a header that a rule understands take part.
     """
+    known = _column_examples(scan.where("report_month IS NOT NULL")).where("teaches")
+    return _predict_roles(known, F.col("report_month") < F.lit(scored_from))
+
+
+def guess_unknown_roles(scan: DataFrame) -> DataFrame:
+    """Predict from its cells the role of every non-empty column that no rule understands."""
+    columns = _column_examples(scan).where("teaches OR column_role IS NULL")
+    return _predict_roles(columns, F.col("teaches")).drop("column_role")
+
+
+def _column_examples(scan: DataFrame) -> DataFrame:
+    """Each non-empty column's `shares`, and its column_role if its header gives one."""
     shares = (F.avg(F.col("cell").rlike(shape).cast("int")) for shape in _CELL_SHAPES.values())
     role = F.get("roles", "column_no")
     known_role = (
@@ -96,19 +107,21 @@ def predict_column_roles(scan: DataFrame, scored_from: date) -> DataFrame:
         .when(role.isin(COLUMN_CLASSES), role)
         .otherwise("rest")
     )
-    training = F.col("report_month") < F.lit(scored_from)
-    examples = (
-        records_of(materialize(with_roles(scan.where("report_month IS NOT NULL"))))
+    teaches = F.expr(f"count(*) >= {_MIN_CELLS} AND column_role IS NOT NULL AS teaches")
+    return (
+        records_of(materialize(with_roles(scan)))
         .where("row_no > 0")
         .selectExpr("*", "posexplode(slice(cells, 1, size(roles))) AS (column_no, cell)")
         .where("cell IS NOT NULL")
-        .withColumns({"cell": strip("cell"), "column_role": known_role, "training": training})
-        .groupBy("file_id", "column_no", "column_role", "training")
-        .agg(F.count("*").alias("cells"), F.array(*shares).alias("shares"))
-        .where(f"cells >= {_MIN_CELLS} AND (column_role IS NOT NULL OR NOT training)")
+        .withColumns({"cell": strip("cell"), "column_role": known_role})
+        .groupBy("file_id", "column_no", "column_role", "report_month")
+        .agg(teaches, F.array(*shares).alias("shares"))
     )
+
+
+def _predict_roles(columns: DataFrame, training: Column) -> DataFrame:
     features = {name: f"shares[{n}]" for n, name in enumerate(_CELL_SHAPES)}
-    examples = with_features(examples, features).select(
-        "file_id", "column_no", "column_role", "training", "features"
+    examples = with_features(columns, features).select(
+        "file_id", "column_no", "column_role", training.alias("training"), "features"
     )
     return predict_class(examples, "column_role", COLUMN_CLASSES, "predicted_role")

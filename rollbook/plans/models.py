@@ -59,16 +59,13 @@ def column_role_model(
 ) -> DataFrame:
     """The role of newer reports' columns as predicted from their cells, beside their header's."""
     scan = scan_csv_reports(read_table(spark, data_dir, "report_files"))
-    return reports.predict_column_roles(scan, scored_from).where("column_role IS NOT NULL")
+    return reports.predict_column_roles(scan, scored_from)
 
 
-def unnamed_column_roles(
-    spark: SparkSession, data_dir: str, scored_from: date = _FIRST_SCORED_REPORTS
-) -> DataFrame:
+def unnamed_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The role that their cells suggest for the columns whose header no rule understands."""
     scan = scan_csv_reports(read_table(spark, data_dir, "report_files"))
-    predicted = reports.predict_column_roles(scan, scored_from)
-    return predicted.where("column_role IS NULL").drop("column_role")
+    return reports.guess_unknown_roles(scan)
 
 
 def student_match_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook.models import fitting
 from rollbook.models.dropout import dropout_risk
-from rollbook.models.matching import exact_counts, match_students
+from rollbook.models.matching import exact_counts, match_students, whole_address
 from rollbook.models.report_months import infer_months
 from rollbook.plans import models
 from rollbook.plans import sql_terms as sql
@@ -95,13 +95,14 @@ def test_corrected_levels_are_the_most_suspect(spark, sizeable):
     assert _area_under_roc(result, "corrected", "suspicion") >= 0.82
 
 
-def _scored_columns(sizeable):
+def _filled_columns(sizeable):
     for report in csv_reports(sizeable):
         for n, role in enumerate(report.roles):
             filled = sum(any(cells[n : n + 1]) for cells in report.records[1:])
-            if filled >= 5 and report.month and report.month >= date(2025, 11, 1):
-                known = role not in ("dropped", "other") and n not in report.by_position
-                yield (report.file["file_id"], n), role, known
+            known = role not in ("dropped", "other") and n not in report.by_position
+            measured = filled >= 5 and report.month and report.month >= date(2025, 11, 1)
+            if filled:
+                yield (report.file["file_id"], n), role, known, measured
 
 
 def test_columns_are_recognised_by_their_cells(spark, sizeable):
@@ -111,8 +112,8 @@ def test_columns_are_recognised_by_their_cells(spark, sizeable):
     found = [((row["file_id"], row["column_no"]), row["column_role"]) for row in rows]
     assert sorted(found) == sorted(
         (column, role if role in named else "rest")
-        for column, role, known in _scored_columns(sizeable)
-        if known
+        for column, role, known, measured in _filled_columns(sizeable)
+        if known and measured
     )
     assert np.mean([row["column_role"] == row["predicted_role"] for row in rows]) >= 0.9
 
@@ -120,7 +121,8 @@ def test_columns_are_recognised_by_their_cells(spark, sizeable):
 def test_renamed_level_columns_are_found(spark, sizeable):
     result = models.unnamed_column_roles(spark, sizeable.path).toArrow()
     predicted = {(r["file_id"], r["column_no"]): r["predicted_role"] for r in result.to_pylist()}
-    assert set(predicted) == {column for column, _, known in _scored_columns(sizeable) if not known}
+    unknown = {column for column, _, known, _ in _filled_columns(sizeable) if not known}
+    assert set(predicted) == unknown
     headers = {report.file["file_id"]: report.headers for report in csv_reports(sizeable)}
     renamed = [(file, n) for file, n in predicted if headers[file][n] in ("Booklet", "Level")]
     assert {predicted[column] for column in renamed} == {"wks_level"}
@@ -167,8 +169,9 @@ def test_matching_tells_a_changed_child_from_a_new_sibling(spark):
     stored = [(2 * n + i, *kids[i]) for n, kids in enumerate(families) for i in (0, 1)]
     batch, truth = [], {}
     for n, (known, _, sibling) in enumerate(families):
-        changed = rng.randrange(1, 6)
-        batch += [(2 * n, *known[:changed], "new", *known[changed + 1 :]), (2 * n + 1, *sibling)]
+        changed = rng.randrange(6)
+        other = "new" if changed else known[0].replace("i", "y")
+        batch += [(2 * n, *known[:changed], other, *known[changed + 1 :]), (2 * n + 1, *sibling)]
         truth |= {2 * n: 2 * n, 2 * n + 1: None}
     columns = ["first_name", "last_name", "dob_raw", "address", "tel", "email"]
     found = match_students(
@@ -179,6 +182,13 @@ def test_matching_tells_a_changed_child_from_a_new_sibling(spark):
     assert len(right) == len(truth) and np.mean(right) >= 0.98
 
 
+def test_addresses_are_compared_whole(spark):
+    typed = ["12 North Main St.", " 12 north  MAIN street", "12 North Oak Ave", "12 5th Avenue #3"]
+    found = spark.createDataFrame(zip(typed), "address string").select(whole_address("address"))
+    expected = ["12 north main st", "12 north main st", "12 north oak ave", "12 5th ave 3"]
+    assert [row[0] for row in found.collect()] == expected
+
+
 def test_pattern_counts_equal_those_of_all_pairs():
     patterns = Counter(random.Random(1).choices(range(64), k=500))
     at_least = [sum(n for p, n in patterns.items() if p & mask == mask) for mask in range(64)]
@@ -193,17 +203,27 @@ def test_every_report_gets_a_month_and_most_keep_their_own(spark, sizeable):
     assert 0 < np.mean(result["redated"].to_pylist()) < 0.06
 
 
-def test_months_are_recovered_when_names_are_hidden_or_wrong(spark, sizeable):
+def test_one_import_date_for_all_reports_overrules_no_name(spark, sizeable):
+    rows = read_table(spark, sizeable.path, "report_rows")
+    imported = rows.withColumn("landed_at", F.expr("timestamp_ntz'2026-03-01 00:00:00'"))
+    inferred = infer_months(imported, read_table(spark, sizeable.path, "level_codes"))
+    assert np.mean([row.redated for row in inferred.dropna().collect()]) < 0.03
+
+
+@pytest.mark.parametrize("months_late", [0, 7, 18])
+def test_months_are_recovered_when_names_are_hidden_or_wrong(spark, sizeable, months_late):
     lot = F.pmod(F.xxhash64("center", "file_name"), F.lit(16))
     disguise = F.when(lot == 0, "|no month").when(lot == 1, "|JAN 020119.csv").otherwise("")
+    landed_at = F.add_months("landed_at", (lot < 2).cast("int") * months_late)
     rows = read_table(spark, sizeable.path, "report_rows")
     inferred = infer_months(
-        rows.withColumn("file_name", F.concat("file_name", disguise)),
+        rows.withColumns({"file_name": F.concat("file_name", disguise), "landed_at": landed_at}),
         read_table(spark, sizeable.path, "level_codes"),
     )
     hidden = inferred.where(F.col("file_name").contains("|")).collect()
     right = [row.inferred_month == file_month(row.file_name.split("|")[0]) for row in hidden]
-    assert len(right) > 50 and np.mean(right) >= 0.93
+    # Two hidden reports in a row fit each other's month, which only a timely arrival can settle.
+    assert len(right) > 50 and np.mean(right) >= (0.8 if months_late else 0.93)
 
 
 def test_models_cope_without_training_examples_or_with_one_outcome(spark):

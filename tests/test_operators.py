@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,6 @@ from rollbook.operators.graphs import connected_groups, follow_chains
 from rollbook.operators.ordering import number_rows, rank_descending, with_previous
 from rollbook.operators.similarity import close_texts, similar_sets
 from rollbook.schemas import PROGRESS
-from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plain_rules import components, edit_distance
 from tests.support.tables import fact, frame, keeping_partitions
 
@@ -90,13 +90,18 @@ def test_ranks_cross_bands_and_share_ties(spark):
     assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
 
 
-def test_both_ways_of_fitting_pace_effects_agree(spark):
-    rng = random.Random(11)
+def test_pace_effects_are_exact_with_over_a_thousand_levels(spark):
+    rng, centers = random.Random(11), [None, "North", "South"]
+    moves = [(rng.randrange(3), n % 1100, rng.randint(0, 3)) for n in range(1500)]
     rows = [
-        fact(f"Kid{n}", month, rng.randint(1, 3), center=[None, "North", "South"][n % 3])
-        for n in range(18)
-        for month in (1, 2, 3)
+        fact(f"Kid{n}", month, lvs, center=centers[center])
+        for n, (center, level, gain) in enumerate(moves)
+        for month, lvs in ((1, level), (2, level + gain))
     ]
-    progress = frame(spark, PROGRESS, rows)
-    in_turns = pace_effects(progress, direct_limit=0)
-    assert_same_rows(rows_of(in_turns), rows_of(pace_effects(progress)))
+    center, level, gain = np.array(moves).T
+    design = np.hstack([np.eye(3)[center], np.eye(1100)[level]])
+    ridge = design.T @ design + 10 * np.eye(1103)
+    effects = np.linalg.solve(ridge, design.T @ (gain - gain.mean()))
+    result = pace_effects(frame(spark, PROGRESS, rows))
+    found = {row.center: row.adjusted_gain for row in result.collect()}
+    assert [found[name] for name in centers] == pytest.approx(gain.mean() + effects[:3], abs=1e-9)
