@@ -1,20 +1,32 @@
 """The command line. Commands and their options are read off the functions in `commands`."""
 
 import argparse
+import csv
 import inspect
 import logging
 import sys
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from types import UnionType
-from typing import get_args, get_origin
+from typing import TextIO, get_args, get_origin
 
-from rollbook.commands import corrections, database, intake, loads, repairs, reports, streams
+from pyspark.sql import DataFrame
+
+from rollbook.commands import (
+    archive,
+    corrections,
+    database,
+    intake,
+    loads,
+    repairs,
+    reports,
+    streams,
+)
 from rollbook.plans.catalog import public_functions
 from rollbook.session import build_session
 from rollbook.sources.folders import InputRefused
 
-_ROWS_SHOWN = 50
+_COMMAND_MODULES = (intake, archive, loads, corrections, repairs, reports, database, streams)
 
 
 class _KeyValues(argparse.Action):
@@ -52,7 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per command, with one option per parameter."""
     parser = argparse.ArgumentParser(prog="rollbook")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    commands = public_functions(intake, loads, corrections, repairs, reports, database, streams)
+    commands = public_functions(*_COMMAND_MODULES)
     for name, command in commands.items():
         subparser = subcommands.add_parser(
             name.replace("_", "-"),
@@ -67,6 +79,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _print_rows(title: str, rows: DataFrame, stream: TextIO) -> None:
+    """Print every row, separated by tabs, holding one partition at a time."""
+    print(title, file=stream)
+    writer = csv.writer(stream, delimiter="\t", lineterminator="\n")
+    writer.writerow(rows.columns)
+    writer.writerows(rows.toLocalIterator())
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and show what it returns. The exit status is 1 if an input is refused."""
     options = vars(build_parser().parse_args(arguments))
@@ -77,8 +97,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         results = command(build_session(), **options)
     except (InputRefused, FileNotFoundError, FileExistsError) as refusal:
         print(refusal, file=sys.stderr)
+        if (faults := getattr(refusal, "faults", None)) is not None:
+            _print_rows("all faults", faults, sys.stderr)
         return 1
     for title, rows in (results or {}).items():
-        print(title)
-        rows.show(_ROWS_SHOWN, truncate=False)
+        _print_rows(title, rows, sys.stdout)
     return 0

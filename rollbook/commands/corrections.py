@@ -11,14 +11,13 @@ from rollbook.operators.corrections import ACTIVE
 from rollbook.operators.headers import LEVEL_HEADER
 from rollbook.sinks.archive import ReportArchive
 from rollbook.sources.control import FLAG_HEADER, read_corrections
-from rollbook.sources.folders import csv_files
+from rollbook.sources.folders import Centers, csv_files
 
 
 def correct_levels(
     spark: SparkSession,
     log: str,
     archive: str,
-    revisions: str,
     output: str,
     center: str | None = None,
     all_entries: bool = False,
@@ -26,9 +25,9 @@ def correct_levels(
     flag_value: str = ACTIVE,
     dry_run: bool = False,
 ) -> dict[str, DataFrame]:
-    """Correct levels in the Parquet archive, writing the changed reports to `revisions`."""
+    """Correct levels in the archive for good, revising only the reports that change."""
     entries = read_corrections(spark, log, center, None if all_entries else flag_column)
-    reports = ReportArchive(spark.read.parquet(archive), revisions)
+    reports = ReportArchive(spark, archive).existing()
     flag = None if all_entries else flag_value
     return correct_archive(entries, reports, output, flag, dry_run).audits
 
@@ -44,9 +43,10 @@ def correct_report_files(
     flag_value: str = ACTIVE,
     dry_run: bool = False,
     level_header: str = LEVEL_HEADER,
+    centers: Centers = None,
 ) -> dict[str, DataFrame]:
-    """Correct levels in place in CSV reports, whose center is the name of their folder."""
+    """Correct levels in place in CSV reports. A folder's name, or its label, is the center."""
     entries = read_corrections(spark, log, center, None if all_entries else flag_column)
-    files = csv_files(spark, folders)
+    files = csv_files(spark, folders, centers)
     flag = None if all_entries else flag_value
     return correct_files(entries, files, output, flag, dry_run, level_header).audits

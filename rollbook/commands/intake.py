@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from rollbook.jobs import intake, monthly
-from rollbook.jobs.backups import new_stamp
+from rollbook.jobs.loads import ParquetStore
 from rollbook.operators.cleaning import NULL_THRESHOLD
 from rollbook.sinks.tables import month_number, progress_table, students_table
 from rollbook.sources.control import read_level_codes, read_name_fixes
@@ -118,8 +118,7 @@ def monthly_load_cycle(
         read_level_codes(spark, level_codes),
         read_name_fixes(spark, name_fixes),
         month,
-        students_table(spark, students),
-        progress_table(spark, progress),
+        ParquetStore(students_table(spark, students), progress_table(spark, progress)),
         output,
-        stamp or new_stamp(),
+        stamp,
     )

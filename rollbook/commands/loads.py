@@ -6,12 +6,11 @@ standard ones, such as `Booklet=Wks. Level`.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.jobs import backups, loads
+from rollbook.jobs import backups, file_loads, loads
 from rollbook.operators import loading
-from rollbook.schemas import PROGRESS, STUDENTS
 from rollbook.sinks.exports import export_all
 from rollbook.sinks.tables import progress_table, students_table
-from rollbook.sources.batches import Aliases, BatchFiles, batch_files, read_batch, read_by_position
+from rollbook.sources.batches import Aliases, batch_files, read_batch, read_by_position
 from rollbook.workspace import materialize
 
 
@@ -46,12 +45,15 @@ def backup_tables(
     backups.back_up(tables, output, stamp or backups.new_stamp())
 
 
-def restore_tables(spark: SparkSession, backup: str, students: str, progress: str) -> None:
-    """Make both tables hold what a stamped backup folder holds."""
-    saved_students = backups.read_backup(spark, f"{backup}/students", STUDENTS)
-    saved_progress = backups.read_backup(spark, f"{backup}/progress", PROGRESS)
-    progress_table(spark, progress).replace(saved_progress)
-    students_table(spark, students).replace(saved_students)
+def restore_tables(
+    spark: SparkSession, backup_folder: str, stamp: str, students: str, progress: str
+) -> dict[str, DataFrame]:
+    """Make both tables hold what the backup with a stamp holds, and count the rows that change."""
+    tables = {
+        "students": students_table(spark, students),
+        "progress": progress_table(spark, progress),
+    }
+    return {"restored": backups.restore(tables, f"{backup_folder}/{stamp}")}
 
 
 def load_students(
@@ -59,7 +61,7 @@ def load_students(
 ) -> None:
     """Add a roster batch's unseen students."""
     rows = read_batch(spark, batch, "students", aliases)
-    loads.load_students(rows, students_table(spark, students), output)
+    loads.plan_students(rows, students_table(spark, students)).run(output)
 
 
 def load_progress(
@@ -73,7 +75,7 @@ def load_progress(
     """Add a progress batch's unseen keys, and link rows to the roster."""
     rows = read_batch(spark, batch, "progress", aliases)
     roster = students_table(spark, students).existing().read()
-    loads.load_progress(rows, progress_table(spark, progress), roster, output)
+    loads.plan_progress(rows, progress_table(spark, progress), roster).run(output)
 
 
 def load_batch_files(
@@ -85,23 +87,24 @@ def load_batch_files(
     aliases: Aliases = None,
 ) -> dict[str, DataFrame]:
     """Load a folder of `student*` and `progress*` files by age, refusing bad ones whole."""
-    batches = BatchFiles(batch_files(spark, folder), aliases)
-    tables = students_table(spark, students), progress_table(spark, progress)
-    return {"files": loads.load_batch_files(batches, *tables, output), "refused": batches.refusals}
+    batches = batch_files(spark, folder, aliases=aliases)
+    store = loads.ParquetStore(students_table(spark, students), progress_table(spark, progress))
+    account = file_loads.load_batch_files(batches, store, output)
+    return {"files": account, "refused": batches.refusals}
 
 
 def stage_progress_files(
     spark: SparkSession, folder: str, output: str, aliases: Aliases = None
 ) -> None:
     """Store the typed rows of a folder's good progress files, and list the bad files."""
-    loads.stage_progress_files(BatchFiles(batch_files(spark, folder, "progress"), aliases), output)
+    loads.stage_progress_files(batch_files(spark, folder, "progress", aliases), output)
 
 
 def salvage_progress_files(
     spark: SparkSession, folder: str, output: str, aliases: Aliases = None
 ) -> None:
     """Make a loadable batch of the good rows of progress files, and quarantine the others."""
-    batches = BatchFiles(batch_files(spark, folder, "progress"), aliases)
+    batches = batch_files(spark, folder, "progress", aliases)
     loads.salvage_progress_files(batches, output)
 
 

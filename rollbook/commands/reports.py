@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.jobs import rebuilds, reports
 from rollbook.plans.catalog import named_queries
+from rollbook.sinks.archive import read_archive
 from rollbook.sinks.tables import progress_table, save_table
 from rollbook.sources.control import read_corrections, read_level_codes, read_name_fixes
 from rollbook.sources.folders import InputRefused
@@ -19,16 +20,16 @@ def active_level_drops(spark: SparkSession, progress: str, month: date, output:
 def rebuild_progress_history(
     spark: SparkSession,
     archive: str,
-    log: str,
     level_codes: str,
     output: str,
+    log: str | None = None,
     name_fixes: str | None = None,
     center: str | None = None,
 ) -> None:
-    """Rebuild the progress history with the log's corrections and the name fixes applied."""
+    """Rebuild the progress history with the name fixes, and any log's active entries, applied."""
     rebuilds.rebuild_progress(
-        spark.read.parquet(archive),
-        read_corrections(spark, log, center),
+        read_archive(spark, archive),
+        read_corrections(spark, log, center) if log else None,
         read_name_fixes(spark, name_fixes),
         read_level_codes(spark, level_codes),
         output,
@@ -39,21 +40,22 @@ def rebuild_roster(
     spark: SparkSession, archive: str, output: str, name_fixes: str | None = None
 ) -> None:
     """Rebuild the roster with the name fixes applied."""
-    rebuilds.rebuild_roster(spark.read.parquet(archive), read_name_fixes(spark, name_fixes), output)
+    rows, fixes = read_archive(spark, archive), read_name_fixes(spark, name_fixes)
+    rebuilds.rebuild_roster(rows, fixes, output)
 
 
 def export_ordered_progress(
     spark: SparkSession, archive: str, level_codes: str, output: str
 ) -> None:
     """Export all facts as ordered CSV, and quarantine the rows that give none."""
-    rows, codes = spark.read.parquet(archive), read_level_codes(spark, level_codes)
+    rows, codes = read_archive(spark, archive), read_level_codes(spark, level_codes)
     rebuilds.export_progress(rows, codes, output)
     rebuilds.quarantine_rejects(rows, codes, output)
 
 
 def contact_history(spark: SparkSession, archive: str, output: str) -> None:
     """Store each student's addresses and phone numbers as dated versions."""
-    rebuilds.keep_contact_history(spark.read.parquet(archive), output)
+    rebuilds.keep_contact_history(read_archive(spark, archive), output)
 
 
 def infer_report_months(
@@ -61,16 +63,18 @@ def infer_report_months(
 ) -> dict[str, DataFrame]:
     """Find the true month of reports whose name lacks one or misleads, and redate their rows."""
     codes = read_level_codes(spark, level_codes)
-    months = reports.redate_reports(spark.read.parquet(archive), codes, output)
+    months = reports.redate_reports(read_archive(spark, archive), codes, output)
     return {"redated": months.where("redated")}
 
 
 def query(
     spark: SparkSession, name: str, warehouse: str, output: str | None = None
 ) -> dict[str, DataFrame]:
-    """Run a named query on a warehouse folder, and store its result if an output is given."""
+    """Run a named query on a warehouse folder, and print its result or store it under `output`."""
     queries = named_queries()
     if name not in queries:
         raise InputRefused(f"There is no query {name}. Choose from: {', '.join(sorted(queries))}")
     result = queries[name](spark, warehouse)
-    return {name: save_table(result, f"{output}/{name}") if output else result}
+    if output:
+        return {name: save_table(result, f"{output}/{name}").selectExpr("count(*) AS stored_rows")}
+    return {name: result}

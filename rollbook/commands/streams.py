@@ -2,32 +2,58 @@
 
 Each takes what has landed since its last run and ends, or keeps watching if `every` gives an
 interval such as `10 minutes`. Row files have the schemas of `rollbook.schemas`, as Parquet or CSV.
+A micro-batch takes at most `max_files`, or else 100 GB, which does not change the result.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.schemas import CORRECTIONS, PROGRESS_BATCH, REPORT_ROWS, SOURCED_FACTS, STUDENT_BATCH
-from rollbook.sinks.tables import Table, progress_table, students_table
+from rollbook.jobs.loads import ParquetStore
+from rollbook.schemas import CORRECTIONS, PROGRESS_BATCH, REPORT_ROWS, STUDENT_BATCH
+from rollbook.sinks.archive import read_archive
+from rollbook.sinks.tables import progress_table, students_table
+from rollbook.sources.batches import Aliases, with_kind
 from rollbook.sources.control import read_level_codes
 from rollbook.sources.folders import Centers, watch_csv_files, watch_rows
+from rollbook.sources.long_files import exact_paths, read_blocks
 from rollbook.streaming import corrections, loads, monitors
 
 
+def watch_batches(
+    spark: SparkSession,
+    folder: str,
+    students: str,
+    progress: str,
+    output: str,
+    aliases: Aliases = None,
+    max_files: int | None = None,
+    every: str | None = None,
+) -> None:
+    """Load the headed CSV batches that land, as `student*` and `progress*` files or subfolders."""
+
+    def blocks_of(landed: DataFrame) -> DataFrame:
+        return with_kind(read_blocks(spark, *exact_paths(landed)))
+
+    names = watch_csv_files(spark, folder, max_files=max_files).drop("csv_text")
+    store = ParquetStore(students_table(spark, students), progress_table(spark, progress))
+    loads.load_batch_files(names, store, output, every, aliases, blocks_of).awaitTermination()
+
+
 def watch_students(
     spark: SparkSession,
     folder: str,
     students: str,
     output: str,
     file_format: str = "parquet",
+    max_files: int | None = None,
     every: str | None = None,
 ) -> None:
-    """Add unseen students to the roster as their batches land."""
-    deliveries = watch_rows(spark, folder, STUDENT_BATCH, file_format)
+    """Add unseen students to the roster as files of delivered rows land."""
+    deliveries = watch_rows(spark, folder, STUDENT_BATCH, file_format, max_files)
     roster = students_table(spark, students)
     loads.load_students(deliveries, roster, output, every).awaitTermination()
 
 
-def watch_batches(
+def watch_deliveries(
     spark: SparkSession,
     student_folder: str,
     progress_folder: str,
@@ -35,12 +61,13 @@ def watch_batches(
     progress: str,
     output: str,
     file_format: str = "parquet",
+    max_files: int | None = None,
     every: str | None = None,
 ) -> None:
-    """Load roster and progress batches as they land, students first."""
+    """Load files of delivered roster and progress rows as they land, students first."""
     loads.load_batches(
-        watch_rows(spark, student_folder, STUDENT_BATCH, file_format),
-        watch_rows(spark, progress_folder, PROGRESS_BATCH, file_format),
+        watch_rows(spark, student_folder, STUDENT_BATCH, file_format, max_files),
+        watch_rows(spark, progress_folder, PROGRESS_BATCH, file_format, max_files),
         students_table(spark, students),
         progress_table(spark, progress),
         output,
@@ -52,16 +79,15 @@ def watch_reports(
     spark: SparkSession,
     folder: str,
     level_codes: str,
-    facts: str,
+    progress: str,
     output: str,
     centers: Centers = None,
     max_files: int | None = None,
     every: str | None = None,
 ) -> None:
-    """Clean the CSV reports that land in the centers' subfolders, and add their facts."""
+    """Clean the CSV reports that land in the centers' subfolders into the progress table."""
     files = watch_csv_files(spark, folder, centers, max_files)
-    table = Table(spark, facts, SOURCED_FACTS, dated_by="progress_date")
-    codes = read_level_codes(spark, level_codes)
+    codes, table = read_level_codes(spark, level_codes), progress_table(spark, progress)
     loads.load_reports(files, codes, table, output, every).awaitTermination()
 
 
@@ -76,7 +102,7 @@ def watch_corrections(
 ) -> None:
     """Keep the archive's corrected levels up to date as corrections are logged."""
     log = watch_rows(spark, folder, CORRECTIONS, file_format, max_files)
-    rows = spark.read.parquet(archive)
+    rows = read_archive(spark, archive)
     corrections.apply_corrections(log, rows, output, every).awaitTermination()
 
 

@@ -4,7 +4,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from rollbook.operators.corrections import ACTIVE, Matches, flagged, known_files, missing_files
+from rollbook.operators.corrections import (
+    ACTIVE,
+    Matches,
+    addressed_rows,
+    flagged,
+    known_files,
+    missing_files,
+    report_names,
+)
 from rollbook.operators.headers import LEVEL_HEADER
 from rollbook.operators.keys import present_in
 from rollbook.operators.report_edits import ReportEdits
@@ -12,19 +20,21 @@ from rollbook.schemas import REPORT_KEY
 from rollbook.sinks.archive import ReportArchive
 from rollbook.sinks.exports import export_all, side_by_side
 from rollbook.sinks.named_files import write_named_files
+from rollbook.workspace import write_through
 
 
 class Corrected(NamedTuple):
-    """The rows that a run corrects, and its counts and audit lists by name."""
+    """The rows that a run corrects, its matches, and its counts and audit lists by name."""
 
     rows: DataFrame
+    matches: Matches
     audits: dict[str, DataFrame]
 
 
 def _audit_lists(
-    matches: Matches, log: DataFrame, entries: DataFrame, files: DataFrame, dry_run: bool
+    matches: Matches, log: DataFrame, entries: DataFrame, names: DataFrame, dry_run: bool
 ) -> dict[str, DataFrame]:
-    known = known_files(files)
+    known = known_files(names)
     return {
         "counts": matches.audit(log).where(f"run_mode = '{'dry_run' if dry_run else 'apply'}'"),
         "missing_files": missing_files(entries, known),
@@ -43,21 +53,24 @@ def correct_archive(
     """Apply the entries flagged `flag_value`, or all for None, and revise the changed reports.
 
     Returns the corrected rows and the audit lists, which are also exported under `output`.
-    A dry run returns the same and writes nothing.
+    A dry run returns the same and writes nothing. Beyond the names of its reports, the archive is
+    read once, for the addressed reports.
     """
     entries = log if flag_value is None else flagged(log, flag_value)
     rows = archive.read()
-    matches = Matches.in_archive(entries, rows)
-    audits = _audit_lists(matches, log, entries, rows, dry_run)
+    names = report_names(rows)
+    opened = write_through(addressed_rows(rows, names, entries))
+    matches = Matches.in_reports(entries, opened)
+    audits = _audit_lists(matches, log, entries, names, dry_run)
 
     def revise_changed_reports() -> None:
-        changes = matches.winners().where("changed")
+        changes = matches.winners.where("changed")
         if not changes.isEmpty():
-            archive.revise(matches.apply_to(present_in(rows, changes, REPORT_KEY)))
+            archive.revise(matches.apply_to(present_in(opened, changes, REPORT_KEY)))
 
     if not dry_run:
         side_by_side(log.sparkSession, revise_changed_reports, lambda: export_all(output, **audits))
-    return Corrected(matches.apply_to(rows), audits)
+    return Corrected(matches.apply_to(rows), matches, audits)
 
 
 def correct_files(
@@ -76,9 +89,9 @@ def correct_files(
     entries = log if flag_value is None else flagged(log, flag_value)
     reports = files.where("endswith(file_name, '.csv')")
     edits = ReportEdits(entries, reports, level_header)
-    audits = _audit_lists(edits.matches, log, entries, reports, dry_run)
+    audits = _audit_lists(edits.matches, log, entries, report_names(reports), dry_run)
     audits["unusable_files"] = edits.unusable_files()
     if not dry_run:
         export_all(output, **audits)
         write_named_files(edits.changed_files().select("path", "row_no", "text"))
-    return Corrected(edits.edits(), audits)
+    return Corrected(edits.edits(), edits.matches, audits)

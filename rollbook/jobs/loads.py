@@ -4,15 +4,18 @@ Each load changes its table once, whole or not at all, and adds only keys that t
 After a stop it is therefore enough to run it again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from rollbook.operators.key_filter import screen, summarize_keys
-from rollbook.operators.keys import narrow_to
 from rollbook.operators.loading import (
     ROW_ORDER,
-    count_linkable,
+    find_links,
     link_ids,
     load_counts,
     new_progress,
@@ -23,9 +26,9 @@ from rollbook.operators.loading import (
 from rollbook.schemas import PROGRESS, PROGRESS_KEY, STUDENT_KEY
 from rollbook.sinks.exports import export_all, report_counts, side_by_side
 from rollbook.sinks.folders import Folder
-from rollbook.sinks.tables import Table, save_table
+from rollbook.sinks.tables import Table, month_number, save_table
 from rollbook.sources.batches import BatchFiles, with_batch_headers
-from rollbook.workspace import materialize
+from rollbook.workspace import materialize, write_through
 
 # The columns of the old loader's files, in their order.
 LEGACY_STUDENT_COLUMNS = (
@@ -51,112 +54,118 @@ LEGACY_PROGRESS_COLUMNS = (
 ARRIVAL = ("landed_at", "file_id")
 
 
-def unseen_progress(
-    batch: DataFrame,
-    progress: Table,
-    order: Sequence[str] = ROW_ORDER,
-    delivery: Sequence[str] = (),
-) -> DataFrame:
-    """The batch's best row for each key that isn't stored. Only the batch's months are read."""
-    months = progress.count_by_month(batch)
-    stored = narrow_to(progress.read(months), batch, PROGRESS_KEY, size=sum(months.values()))
-    return materialize(new_progress(batch, stored, order, delivery))
+class Load(NamedTuple):
+    """A load that is worked out but not yet made. `links` are as `find_links` gives them."""
 
+    name: str
+    added: DataFrame
+    counts: dict[str, int]
+    commit: Callable[[], None]
+    links: DataFrame | None = None
 
-def add_students(students: Table, added: DataFrame) -> None:
-    """Append rows to the roster, leaving it untouched if there are none."""
-    if not added.isEmpty():
-        students.write(added)
+    def run(self, output: str) -> DataFrame:
+        """Change the table, report the counts as `<name>.json`, and return the added rows."""
+        self.commit()
+        report_counts(self.added.sparkSession, output, self.name, self.counts)
+        return self.added
 
 
-def add_and_link(progress: Table, added: DataFrame, ids: DataFrame) -> int:
-    """Add rows and fill every missing student id in one change. Returns the rows linked.
+def student_load(batch: DataFrame, added: DataFrame, add: Callable[[DataFrame], None]) -> Load:
+    """The load that passes a roster batch's `added` rows to `add`, unless there are none."""
+    counts = load_counts(batch, added, STUDENT_KEY).first().asDict()
+    return Load("student_load", added, counts, lambda: add(added) if counts["inserted"] else None)
 
-    Only the months that hold a newly linked row are rewritten; others are appended to.
-    """
-    added = added.selectExpr(*PROGRESS.names)
-    relinked, linked_new, nothing_added = side_by_side(
-        added.sparkSession,
-        lambda: progress.count_by_month(count_linkable(progress.read(), ids), "count"),
-        lambda: progress.count_by_month(count_linkable(added, ids), "count"),
-        added.isEmpty,
+
+def progress_load(
+    batch: DataFrame,
+    added: DataFrame,
+    unlinked: DataFrame,
+    roster: DataFrame,
+    change: Callable[[DataFrame, DataFrame], None],
+) -> Load:
+    """The load that passes a progress batch's `added` rows and the links found to `change`."""
+    counts, links = side_by_side(
+        batch.sparkSession,
+        load_counts(batch, added, PROGRESS_KEY).first,
+        lambda: write_through(find_links(unlinked, added, roster_ids(roster))),
     )
-    if relinked or not nothing_added:
-        progress.write(link_ids(progress.read(relinked).union(added), ids), replacing=relinked)
-    return sum(relinked.values()) + sum(linked_new.values())
+    counts = {**counts.asDict(), "linked": count_links(links)}
+    return Load("progress_load", added, counts, lambda: change(added, links), links)
 
 
-def report_student_load(output: str, batch: DataFrame, added: DataFrame) -> None:
-    counts = load_counts(batch, added, STUDENT_KEY).first().asDict()
-    report_counts(batch.sparkSession, output, "student_load", counts)
+def count_links(links: DataFrame) -> int:
+    """The number of rows that get an id."""
+    return links.groupBy().sum("count").first()[0] or 0
 
 
-def report_progress_load(output: str, batch: DataFrame, added: DataFrame, linked: int) -> None:
-    counts = load_counts(batch, added, PROGRESS_KEY).first().asDict()
-    report_counts(batch.sparkSession, output, "progress_load", {**counts, "linked": linked})
+@dataclass(frozen=True)
+class ParquetStore:
+    """A roster and a progress table that are kept as Parquet."""
 
+    students: Table
+    progress: Table
 
-def load_students(
-    batch: DataFrame, students: Table, output: str, order: Sequence[str] = ROW_ORDER
-) -> DataFrame:
-    """Add the batch's unseen students, report `student_load`, and return the added rows."""
-    added = new_students(batch, students.read(), order)
-    add_students(students, added)
-    report_student_load(output, batch, added)
-    return added
+    def roster(self) -> DataFrame:
+        """The stored students."""
+        return self.students.read()
 
+    def progress_of(self, month: date) -> DataFrame:
+        """The stored rows of a month."""
+        return self.progress.read([month_number(month)])
 
-def load_progress(
+    def snapshots(self) -> dict[str, DataFrame]:
+        """Both tables under the names that a backup gives them."""
+        return {"students": self.students.read(), "progress": self.progress.read()}
+
+    def plan_students(self, batch: DataFrame, order: Sequence[str] = ROW_ORDER) -> Load:
+        """Work out the load of a roster batch."""
+        return plan_students(batch, self.students, order)
+
+    def plan_progress(self, batch: DataFrame, order: Sequence[str] = ROW_ORDER) -> Load:
+        """Work out the load of a progress batch."""
+        return plan_progress(batch, self.progress, self.roster(), order)
+
+
+def unseen_progress(
     batch: DataFrame,
     progress: Table,
-    roster: DataFrame,
-    output: str,
     order: Sequence[str] = ROW_ORDER,
+    delivery: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the batch's unseen keys, link ids, report `progress_load`, and return the added rows."""
-    added = unseen_progress(batch, progress, order)
-    linked = add_and_link(progress, added, roster_ids(roster))
-    report_progress_load(output, batch, added, linked)
-    return added
+    """The batch's best row for each key that isn't stored. Only the batch's months are read."""
+    stored = progress.read(progress.count_by_month(batch))
+    return materialize(new_progress(batch, stored, order, delivery))
 
 
-def load_batch_files(
-    batches: BatchFiles, students: Table, progress: Table, output: str
-) -> DataFrame:
-    """Load many batch files as if one after another, and account for each in `file_counts`.
+def add_students(students: Table, added: DataFrame) -> None:
+    """Append rows to the roster, leaving it untouched if there are none."""
+    if not added.isEmpty():
+        students.write(added)
 
-    A key goes to the first file that brings it, so all files are loaded in a single pass, and rows
-    are linked once all students are in. Bad files change nothing and are listed in `refused_files`.
+
+def add_and_link(progress: Table, added: DataFrame, links: DataFrame) -> None:
+    """Add rows and fill in the student ids of `links`, in one change.
+
+    Only the unlinked rows of the months with a link are rewritten. No other file is opened.
     """
-    student_rows, progress_rows = batches.staged("students"), batches.staged("progress")
+    months = progress.count_by_month(links.where("NOT added"))
+    if months or not added.isEmpty():
+        rows = progress.read_unlinked(months).union(added.selectExpr(*PROGRESS.names))
+        ids = links.select(*STUDENT_KEY, "roster_id").distinct()
+        progress.write(link_ids(rows, ids), replacing=months, unlinked_only=True)
 
-    def load_roster() -> tuple[DataFrame, DataFrame]:
-        rows = materialize(student_rows)
-        added = new_students(rows, students.read(), (*ARRIVAL, "row_no"))
-        add_students(students, added)
-        return rows, added
 
-    def choose_progress() -> tuple[DataFrame, DataFrame]:
-        rows = materialize(progress_rows)
-        return rows, unseen_progress(rows, progress, ["row_no"], ARRIVAL)
+def plan_students(batch: DataFrame, students: Table, order: Sequence[str] = ROW_ORDER) -> Load:
+    """The load that adds the batch's unseen students."""
+    return student_load(batch, new_students(batch, students.read(), order), students.write)
 
-    (sent_students, added_students), (sent_progress, added_progress) = side_by_side(
-        batches.files.sparkSession, load_roster, choose_progress
-    )
-    add_and_link(progress, added_progress, roster_ids(students.read()))
 
-    counts = load_counts(sent_students, added_students, STUDENT_KEY, ["file_id"]).union(
-        load_counts(sent_progress, added_progress, PROGRESS_KEY, ["file_id"])
-    )
-    account = materialize(
-        batches.files.join(batches.refusals.select("file_id", "reason"), "file_id", "left")
-        .selectExpr("file_id", "kind", "if(reason IS NULL, 'loaded', 'refused') AS status")
-        .join(counts, "file_id", "left")
-        .fillna(0)
-    )
-    named = batches.files.select("file_id", "file_name").join(account, "file_id")
-    export_all(output, file_counts=named, refused_files=batches.refusals)
-    return account
+def plan_progress(
+    batch: DataFrame, progress: Table, roster: DataFrame, order: Sequence[str] = ROW_ORDER
+) -> Load:
+    """The load that adds the batch's unseen keys and links every row that lacks a student id."""
+    added, unlinked = unseen_progress(batch, progress, order), progress.read_unlinked()
+    return progress_load(batch, added, unlinked, roster, partial(add_and_link, progress))
 
 
 def stage_progress_files(batches: BatchFiles, output: str) -> DataFrame:
@@ -173,6 +182,7 @@ def salvage_progress_files(batches: BatchFiles, output: str) -> DataFrame:
         output,
         progress=with_batch_headers(rows.where("usable").orderBy("file_id", "row_no"), "progress"),
         quarantine=batches.files.select("file_id", "file_name").join(unusable, "file_id"),
+        undecodable_files=batches.undecodable(),
     )
     return rows.drop("fields")
 

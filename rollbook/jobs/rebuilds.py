@@ -15,7 +15,7 @@ from rollbook.workspace import materialize
 
 def rebuild_progress(
     report_rows: DataFrame,
-    log: DataFrame,
+    log: DataFrame | None,
     name_fixes: DataFrame,
     level_codes: DataFrame,
     output: str,

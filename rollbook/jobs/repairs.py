@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.jobs.loads import add_and_link
+from rollbook.jobs.loads import add_and_link, count_links
 from rollbook.operators import repairs
+from rollbook.operators.loading import find_links
 from rollbook.sinks.exports import report_counts
 from rollbook.sinks.tables import Table
 from rollbook.workspace import materialize
@@ -53,13 +54,15 @@ def backfill_dates(keys: DataFrame, students: Table, output: str) -> DataFrame:
 
 def relink(progress: Table, roster: DataFrame, output: str) -> DataFrame:
     """Fill missing student ids, forgiving the email's case and padding. Returns what was found."""
-    links = materialize(repairs.find_missing_links(progress.read(), roster))
-    ids = links.where("student_id IS NOT NULL").selectExpr(
+    unlinked, nothing = progress.read_unlinked(), progress.read(months=())
+    found = materialize(repairs.find_missing_links(unlinked, roster))
+    ids = found.where("student_id IS NOT NULL").selectExpr(
         "full_name", "email", "student_id AS roster_id"
     )
-    linked = add_and_link(progress, progress.read(months=()), ids)
-    report_counts(roster.sparkSession, output, "relink", {"linked": linked})
-    return links
+    links = materialize(find_links(unlinked, nothing, ids))
+    add_and_link(progress, nothing, links)
+    report_counts(roster.sparkSession, output, "relink", {"linked": count_links(links)})
+    return found
 
 
 def compact(progress: Table, level_codes: DataFrame) -> DataFrame:

@@ -5,17 +5,20 @@ Entries that name the same things share a `target`. They are aggregated per targ
 so many entries for many copies of a line never multiply unless the trail itself is asked for.
 """
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.file_names import file_key
 from rollbook.functions.text import ColumnLike, normalize, or_empty, subject_initial
-from rollbook.operators.keys import absent_from, join_on
+from rollbook.operators.key_filter import narrow_to
+from rollbook.operators.keys import absent_from, flag_present, join_on, present_in
 from rollbook.operators.ordering import with_previous
 from rollbook.schemas import REPORT_KEY
-from rollbook.workspace import materialize, write_through
+from rollbook.workspace import write_through
 
-ACTIVE = "Active"
+ACTIVE, RETIRED = "Active", "Archive"
 FILE_ADDRESS = ("center", "file_key")
 
 # No task sorts more entries of one row than this.
@@ -50,14 +53,24 @@ def levels_differ(before: ColumnLike, after: ColumnLike) -> Column:
     return or_empty(before) != or_empty(after)
 
 
-def known_files(rows: DataFrame) -> DataFrame:
-    """The address of each file among report rows or files, with its name as report_file.
+def report_names(rows: DataFrame) -> DataFrame:
+    """The center, file_name and file_key of each report among report rows or files."""
+    # Left lazy, this would be fused with a later aggregate and the key worked out for every row.
+    return with_file_key(write_through(rows.select(*REPORT_KEY).distinct()))
+
+
+def known_files(names: DataFrame) -> DataFrame:
+    """The address of each of the `report_names`, with its name as report_file.
 
     If several names have one key, the lowest stands for them.
     """
-    # Left lazy, the two aggregates would be fused and the key worked out for every row.
-    files = materialize(rows.select(*REPORT_KEY).distinct())
-    return with_file_key(files).groupBy(*FILE_ADDRESS).agg(F.min("file_name").alias("report_file"))
+    return names.groupBy(*FILE_ADDRESS).agg(F.min("file_name").alias("report_file"))
+
+
+def addressed_rows(report_rows: DataFrame, names: DataFrame, entries: DataFrame) -> DataFrame:
+    """Like `addressed`, by way of the rows' `report_names`: the others are dropped at the scan."""
+    reports = write_through(addressed(names, entries))
+    return join_on(narrow_to(report_rows, reports, REPORT_KEY), reports, REPORT_KEY)
 
 
 def missing_files(entries: DataFrame, known: DataFrame) -> DataFrame:
@@ -120,12 +133,18 @@ class Matches:
     @classmethod
     def in_archive(cls, entries: DataFrame, report_rows: DataFrame) -> "Matches":
         """Match entries to archived report rows."""
-        rows = addressed(report_rows, entries)
+        names = report_names(report_rows)
+        return cls.in_reports(entries, addressed_rows(report_rows, names, entries))
+
+    @classmethod
+    def in_reports(cls, entries: DataFrame, rows: DataFrame) -> "Matches":
+        """Match entries to the `addressed_rows`."""
         return cls(entries, rows.withColumn("names", name_forms("first_name", "last_name")))
 
+    @cached_property
     def winners(self) -> DataFrame:
         """One row per matched row, with the level and the seq of its last matching entry."""
-        return (
+        return write_through(
             self._hits.groupBy("row_id", "center", "file_name", "old_level")
             .agg(
                 F.expr("max(latest).change_to AS new_level"),
@@ -135,9 +154,16 @@ class Matches:
             .withColumn("changed", levels_differ("old_level", "new_level"))
         )
 
+    def retire_in(self, log: DataFrame) -> DataFrame:
+        """The log, in which the entries that match a row are flagged `RETIRED`."""
+        applied = present_in(self._entries, self._hits, ["target"])
+        flag = F.when(F.col("applied"), RETIRED).otherwise(F.col("active_flag"))
+        flagged_log = flag_present(log, applied, ["seq"], "applied")
+        return flagged_log.withColumn("active_flag", flag).drop("applied")
+
     def apply_to(self, report_rows: DataFrame) -> DataFrame:
         """All rows with their corrected wks_level, their old_level and the applied_seq."""
-        winners = self.winners().select("row_id", "new_level", "applied_seq")
+        winners = self.winners.select("row_id", "new_level", "applied_seq")
         return (
             report_rows.join(winners, "row_id", "left")
             .withColumnRenamed("wks_level", "old_level")

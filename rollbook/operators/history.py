@@ -19,10 +19,11 @@ def corrected_rows(report_rows: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def corrected_facts(
-    report_rows: DataFrame, log: DataFrame, name_fixes: DataFrame, level_codes: DataFrame
+    report_rows: DataFrame, log: DataFrame | None, name_fixes: DataFrame, level_codes: DataFrame
 ) -> DataFrame:
     """The archive's facts. Levels are corrected first, as the log has the names as typed."""
-    return to_facts(dated(fix_names(corrected_rows(report_rows, log), name_fixes)), level_codes)
+    rows = report_rows if log is None else corrected_rows(report_rows, log)
+    return to_facts(dated(fix_names(rows, name_fixes)), level_codes)
 
 
 def progress_history(facts: DataFrame) -> DataFrame:

@@ -15,6 +15,10 @@ from rollbook.operators.keys import key_hash
 # Together these let through about 0.2% of new keys.
 _KEYS_PER_WORD = 3
 _BITS_PER_KEY = 7
+# What `narrow_to` may broadcast, at eight bytes each, and the load at which a filter stops helping.
+_MOST_HASHES_BROADCAST = 1_000_000
+_MOST_WORDS_BROADCAST = 8_000_000
+_MOST_KEYS_PER_WORD = 16
 
 
 def _with_bits(rows: DataFrame, key: Sequence[str], words: int) -> DataFrame:
@@ -24,9 +28,9 @@ def _with_bits(rows: DataFrame, key: Sequence[str], words: int) -> DataFrame:
     ).withColumn("_mask", F.expr(" | ".join(bits)))
 
 
-def summarize_keys(table: DataFrame, key: Sequence[str]) -> DataFrame:
+def summarize_keys(table: DataFrame, key: Sequence[str], words: int | None = None) -> DataFrame:
     """The filter's non-empty words: word_no, bits, and the total number of `words`."""
-    words = max(1, ceil(table.count() / _KEYS_PER_WORD))
+    words = words or max(1, ceil(table.count() / _KEYS_PER_WORD))
     return (
         _with_bits(table, key, words)
         .groupBy("word_no")
@@ -43,3 +47,24 @@ def screen(rows: DataFrame, summary: DataFrame, key: Sequence[str]) -> DataFrame
         .withColumn("maybe_stored", F.expr("(bits & _mask) <=> _mask"))
         .drop("word_no", "bits", "_hash", "_mask")
     )
+
+
+def narrow_to(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], size: int | None = None
+) -> DataFrame:
+    """At least those stored rows whose key is in the batch, found without shuffling them.
+
+    By the batch's `size` in rows, the scan is sent its keys' hashes or a Bloom filter of them. For
+    a batch too large for either, all rows stay.
+    """
+    size = batch.count() if size is None else size
+    if size <= _MOST_HASHES_BROADCAST:
+        hashes = F.broadcast(batch.select(key_hash(key).alias("_hash")))
+        return stored.join(hashes, key_hash(key) == F.col("_hash"), "left_semi")
+    if size > _MOST_WORDS_BROADCAST * _MOST_KEYS_PER_WORD:
+        return stored
+    words = min(ceil(size / _KEYS_PER_WORD), _MOST_WORDS_BROADCAST)
+    summary = summarize_keys(batch, key, words).selectExpr("word_no AS _word_no", "bits AS _bits")
+    passes = F.expr("word_no = _word_no AND (_bits & _mask) = _mask")
+    screened = _with_bits(stored, key, words).join(F.broadcast(summary), passes, "left_semi")
+    return screened.drop("word_no", "_hash", "_mask")

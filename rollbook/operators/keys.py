@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import ColumnLike
 
-# Eight bytes each, whatever the length of the key.
-_MOST_HASHES_BROADCAST = 1_000_000
-
 
 def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, nulls equal, keeping the left side's key columns.
@@ -82,14 +79,3 @@ def first_per_new_key(
 def key_hash(key: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash of the columns. Unlike a plain hash it tells which of them are null."""
     return F.expr(f"xxhash64({seed}, {', '.join(f'`{name}`, isnull(`{name}`)' for name in key)})")
-
-
-def narrow_to(stored: DataFrame, batch: DataFrame, key: Sequence[str], size: int) -> DataFrame:
-    """At least those stored rows whose key is in the batch, found without a shuffle.
-
-    If the batch's `size` in rows allows, its keys' hashes go to the scan. Otherwise all rows stay.
-    """
-    if size > _MOST_HASHES_BROADCAST:
-        return stored
-    hashes = F.broadcast(batch.select(key_hash(key).alias("_hash")))
-    return stored.join(hashes, key_hash(key) == F.col("_hash"), "left_semi")

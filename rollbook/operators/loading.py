@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.key_filter import narrow_to
 from rollbook.operators.keys import (
     absent_from,
     first_per_key,
@@ -47,7 +48,8 @@ def new_students(
     batch: DataFrame, students: DataFrame, order: Sequence[str] = ROW_ORDER
 ) -> DataFrame:
     """The rows that a load adds to the roster, materialized, with parsed dates and new ids."""
-    unseen = first_per_new_key(batch, students, STUDENT_KEY, ascending(*order))
+    rivals = narrow_to(students, batch, STUDENT_KEY)
+    unseen = first_per_new_key(batch, rivals, STUDENT_KEY, ascending(*order))
     return with_new_ids(with_parsed_dates(unseen), students, order)
 
 
@@ -64,12 +66,14 @@ def new_progress(
     """
     if "student_id" not in batch.columns:
         batch = batch.withColumn("student_id", F.expr("string(NULL)"))
-    return first_per_new_key(batch, progress, PROGRESS_KEY, (*delivery, *_furthest_first(*order)))
+    rivals = narrow_to(progress, batch, PROGRESS_KEY)
+    return first_per_new_key(batch, rivals, PROGRESS_KEY, (*delivery, *_furthest_first(*order)))
 
 
-def roster_ids(students: DataFrame) -> DataFrame:
+def roster_ids(students: DataFrame, *further: Column) -> DataFrame:
     """Each student's id as the text that progress rows hold; the lowest if they have several."""
-    return students.groupBy(*STUDENT_KEY).agg(F.expr("string(min(student_id)) AS roster_id"))
+    lowest = F.expr("string(min(student_id)) AS roster_id")
+    return students.groupBy(*STUDENT_KEY).agg(lowest, *further)
 
 
 def linkable(progress: DataFrame, ids: DataFrame) -> DataFrame:
@@ -77,9 +81,18 @@ def linkable(progress: DataFrame, ids: DataFrame) -> DataFrame:
     return join_on(progress.where("student_id IS NULL"), ids, STUDENT_KEY)
 
 
-def count_linkable(progress: DataFrame, ids: DataFrame) -> DataFrame:
-    """The `count` of linkable rows per student and date, taken before they are joined."""
-    return linkable(progress.groupBy(*STUDENT_KEY, "student_id", "progress_date").count(), ids)
+def find_links(
+    unlinked: DataFrame, added: DataFrame, ids: DataFrame, per: Sequence[str] = ()
+) -> DataFrame:
+    """The `count` of the stored and the `added` rows that can be linked, with their roster_id.
+
+    Rows are counted before they are joined: per student, date and the added rows' columns `per`.
+    """
+    group = (*STUDENT_KEY, "student_id", "progress_date")
+    rows = unlinked.selectExpr(*group, "false AS added").unionByName(
+        added.selectExpr(*group, *per, "true AS added"), allowMissingColumns=True
+    )
+    return linkable(rows.groupBy(*rows.columns).count(), ids)
 
 
 def link_ids(progress: DataFrame, ids: DataFrame) -> DataFrame:
@@ -118,7 +131,7 @@ def preview_loads(
     def batch_keys(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
         return (
             batch.selectExpr(*key, "1 AS sent")
-            .union(stored.selectExpr(*key, "NULL"))
+            .union(narrow_to(stored, batch, key).selectExpr(*key, "NULL"))
             .groupBy(*key)
             .agg(F.sum("sent").alias("count"), F.expr("bool_or(sent IS NULL) AS stored"))
             .where("count > 0")

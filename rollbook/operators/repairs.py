@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import parse_date
 from rollbook.functions.text import as_code, fold_email, full_name, normalize, strip
+from rollbook.operators.key_filter import narrow_to
 from rollbook.operators.keys import absent_from, flag_present, join_on
 from rollbook.operators.loading import best_progress_rows, new_progress, roster_ids
 from rollbook.schemas import PERSON_KEY, PROGRESS, PROGRESS_KEY, RAW_DATES, STUDENT_KEY
@@ -36,7 +37,8 @@ def preview_patch(progress: DataFrame, patch: DataFrame) -> DataFrame:
     The pairs are never formed: those that differ are all of a key's pairs less those that agree,
     and both are products of row counts.
     """
-    stored = progress.selectExpr(*PROGRESS_KEY, "wks_no", "bigint(NULL) AS row_id")
+    addressed = narrow_to(progress, patch, PROGRESS_KEY)
+    stored = addressed.selectExpr(*PROGRESS_KEY, "wks_no", "bigint(NULL) AS row_id")
     return (
         stored.union(patch.select(*PROGRESS_KEY, "wks_no", "row_id"))
         .groupBy(*PROGRESS_KEY, "wks_no")

@@ -47,13 +47,13 @@ class ReportEdits:
 
         opened = addressed(files, entries).withColumns(
             {
-                "is_utf8": F.is_valid_utf8("csv_text"),
                 "prefix": F.regexp_extract("csv_text", rf"\A{BYTE_ORDER_MARK}?", 0),
                 "newline": F.regexp_extract("csv_text", r"\r?\n", 0),
             }
         )
         problem = (
-            F.when(F.expr("NOT is_utf8"), "not_utf8")
+            F.when(F.isnull("is_utf8"), "hidden_name")
+            .when(F.expr("NOT is_utf8"), "not_utf8")
             .when(F.isnull("columns"), "no_header")
             .when(~_has("wks_level"), "no_level_column")
             .when(~_has("declared_subject"), "no_subject_column")
@@ -79,7 +79,7 @@ class ReportEdits:
 
     def edits(self) -> DataFrame:
         """One row per matched record, with its level before and after."""
-        return self.matches.winners().select(
+        return self.matches.winners.select(
             "row_id.*", "old_level", "new_level", "applied_seq", "changed"
         )
 

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.analytics import report_quality
-from rollbook.jobs import rebuilds
+from rollbook.jobs import archiving, rebuilds
 from rollbook.operators.history import corrected_facts, reconcile
 from rollbook.plans.inputs import read_tables
+from rollbook.schemas import REPORT_FIELDS, REPORT_KEY
+from rollbook.sinks.archive import ReportArchive
 from rollbook.sources.warehouse import read_report_rows, read_table
 from rollbook.workspace import scratch_folder
 
@@ -14,6 +16,30 @@ def _rows_and(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame
     return [read_report_rows(spark, data_dir), *read_tables(spark, data_dir, *names)]
 
 
+def _working_archive(spark: SparkSession, data_dir: str, output: str) -> ReportArchive:
+    return ReportArchive(spark, f"{output}/archive", read_report_rows(spark, data_dir))
+
+
+def archive_new_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive after the new reports are cleaned into it. stored_id is null on their rows."""
+    output = scratch_folder(spark, "archiving")
+    archive = _working_archive(spark, data_dir, output)
+    files = read_tables(spark, data_dir, "report_files", "workbooks")
+    added = archiving.archive_reports(files, archive, output).rows.select("row_id", "row_no")
+    stored_id = "if(row_no IS NULL, row_id, NULL) AS stored_id"
+    rows = archive.read().join(added, "row_id", "left")
+    return rows.selectExpr("row_id", stored_id, *REPORT_KEY, "row_no", "landed_at", *REPORT_FIELDS)
+
+
+def archive_correction_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The progress history after new reports are archived and the archive is corrected for good."""
+    output = scratch_folder(spark, "history-cycle")
+    files = read_tables(spark, data_dir, "report_files", "workbooks")
+    controls = read_tables(spark, data_dir, "level_corrections", "name_fixes", "level_codes")
+    archive = _working_archive(spark, data_dir, output)
+    return archiving.run_history_cycle(files, *controls, archive, output).progress.drop("row_id")
+
+
 def rebuild_progress_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level that each student reached in each subject and month, by the corrected archive."""
     inputs = _rows_and(spark, data_dir, "level_corrections", "name_fixes", "level_codes")

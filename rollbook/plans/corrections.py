@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from rollbook.analytics.report_quality import correction_effect
 from rollbook.jobs.corrections import correct_archive, correct_files
-from rollbook.operators.corrections import Matches, flagged, known_files, missing_files, routed
+from rollbook.operators.corrections import (
+    Matches,
+    flagged,
+    known_files,
+    missing_files,
+    report_names,
+    routed,
+)
 from rollbook.operators.names import fix_names, resolve_fix_chains, with_full_name
 from rollbook.plans.inputs import read_tables
 from rollbook.schemas import REPORT_KEY
@@ -24,7 +31,7 @@ def correct_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the active corrections to the archive, and return each row's level before and after."""
     log, rows = _log_and_rows(spark, data_dir)
     output = scratch_folder(spark, "corrections")
-    corrected = correct_archive(log, ReportArchive(rows, f"{output}/revisions"), output).rows
+    corrected = correct_archive(log, ReportArchive(spark, f"{output}/archive", rows), output).rows
     return corrected.select("row_id", *REPORT_KEY, "old_level", "wks_level", "applied_seq")
 
 
@@ -52,7 +59,7 @@ def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived report that each active correction addresses, however it spells the name."""
     log, rows = read_tables(spark, data_dir, "level_corrections", "report_rows")
-    entries = routed(flagged(log), known_files(rows))
+    entries = routed(flagged(log), known_files(report_names(rows)))
     return entries.select("seq", "center", "file_name", "report_file")
 
 
@@ -62,13 +69,14 @@ def missing_correction_files(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "level_corrections", "report_rows", "report_files"
     )
     raw_reports = files.where("endswith(file_name, '.csv')").select(*REPORT_KEY)
-    return missing_files(flagged(log), known_files(rows.select(*REPORT_KEY).union(raw_reports)))
+    names = report_names(rows.select(*REPORT_KEY).union(raw_reports))
+    return missing_files(flagged(log), known_files(names))
 
 
 def unmatched_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active corrections whose file is archived but holds no matching student."""
     log, rows = _log_and_rows(spark, data_dir)
-    return Matches.in_archive(flagged(log), rows).unmatched(known_files(rows))
+    return Matches.in_archive(flagged(log), rows).unmatched(known_files(report_names(rows)))
 
 
 def ambiguous_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

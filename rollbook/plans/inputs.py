@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.jobs.loads import ParquetStore
 from rollbook.sinks.tables import Table, progress_table, students_table
 from rollbook.sources.warehouse import read_table
 
@@ -27,3 +28,9 @@ def working_progress(spark: SparkSession, data_dir: str, output: str) -> Table:
     """A progress table that a job may change, starting as the warehouse's."""
     seed = read_table(spark, data_dir, "stored_progress")
     return progress_table(spark, f"{output}/tables/progress", seed)
+
+
+def working_store(spark: SparkSession, data_dir: str, output: str) -> ParquetStore:
+    """Both tables, for a job that changes them together."""
+    tables = (working(spark, data_dir, output) for working in (working_students, working_progress))
+    return ParquetStore(*tables)

@@ -7,21 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.analytics.table_quality import profile_columns
-from rollbook.jobs import backups, loads, monthly
+from rollbook.jobs import backups, file_loads, loads, monthly, repairs
 from rollbook.operators import loading
 from rollbook.operators.keys import flag_present
 from rollbook.operators.roster import with_parsed_dates
-from rollbook.plans.inputs import TARGET_MONTH, read_tables, working_progress, working_students
+from rollbook.plans.inputs import (
+    TARGET_MONTH,
+    read_tables,
+    working_progress,
+    working_store,
+    working_students,
+)
 from rollbook.schemas import PROGRESS_KEY, STUDENT_COLUMNS
-from rollbook.sinks.tables import month_number
 from rollbook.sources.batches import BatchFiles
+from rollbook.sources.csv_records import csv_blocks
 from rollbook.sources.warehouse import read_table
 from rollbook.workspace import scratch_folder
 
 
 def _batch_files(spark: SparkSession, data_dir: str, kind: str | None = None) -> BatchFiles:
     files = read_table(spark, data_dir, "load_files")
-    return BatchFiles(files.where(files.kind == kind) if kind else files)
+    return BatchFiles(csv_blocks(files.where(files.kind == kind) if kind else files))
 
 
 def parse_student_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +132,7 @@ def load_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster after loading its batch. stored_id is null on the rows that were added."""
     output = scratch_folder(spark, "load-students")
     students = working_students(spark, data_dir, output)
-    added = loads.load_students(read_table(spark, data_dir, "student_batch"), students, output)
+    added = loads.plan_students(read_table(spark, data_dir, "student_batch"), students).run(output)
     return flag_present(students.read(), added, ["student_id"], "added").selectExpr(
         "student_id", "if(added, NULL, student_id) AS stored_id", *STUDENT_COLUMNS
     )
@@ -137,26 +143,24 @@ def load_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "load-progress")
     batch, roster = read_tables(spark, data_dir, "progress_batch", "stored_students")
     progress = working_progress(spark, data_dir, output)
-    added = loads.load_progress(batch, progress, roster, output)
+    added = loads.plan_progress(batch, progress, roster).run(output)
     return flag_present(progress.read(), added, PROGRESS_KEY, "inserted")
 
 
 def load_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all batch files in the order of their arrival, and return each file's counts."""
     output = scratch_folder(spark, "load-files")
-    students = working_students(spark, data_dir, output)
-    progress = working_progress(spark, data_dir, output)
-    return loads.load_batch_files(_batch_files(spark, data_dir), students, progress, output)
+    batches, store = _batch_files(spark, data_dir), working_store(spark, data_dir, output)
+    return file_loads.load_batch_files(batches, store, output).drop("file_name", "linked")
 
 
 def monthly_load_cycle(spark: SparkSession, data_dir: str, month: date = TARGET_MONTH) -> DataFrame:
     """Run the whole monthly process on the workbooks, and return that month's progress rows."""
     output = scratch_folder(spark, "cycle")
     inputs = read_tables(spark, data_dir, "workbooks", "level_codes", "name_fixes")
-    students = working_students(spark, data_dir, output)
-    progress = working_progress(spark, data_dir, output)
-    added = monthly.run_cycle(*inputs, month, students, progress, output, backups.new_stamp())
-    loaded = flag_present(progress.read([month_number(month)]), added, PROGRESS_KEY, "inserted")
+    store = working_store(spark, data_dir, output)
+    _, load = monthly.run_cycle(*inputs, month, store, output)
+    loaded = flag_present(store.progress_of(month), load.added, PROGRESS_KEY, "inserted")
     return loaded.withColumn("linked", F.isnotnull("student_id"))
 
 
@@ -170,3 +174,16 @@ def backup_tables(spark: SparkSession, data_dir: str, stamp: str | None = None)
         for name, copy in copies.items()
     )
     return reduce(DataFrame.union, profiles)
+
+
+def restore_from_backup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back up, load and patch both tables, restore them, and count the rows that this undoes."""
+    output, stamp = scratch_folder(spark, "restore"), backups.new_stamp()
+    student_batch, progress_batch = read_tables(spark, data_dir, "student_batch", "progress_batch")
+    store = working_store(spark, data_dir, output)
+    tables = {"stored_students": store.students, "stored_progress": store.progress}
+    backups.back_up({name: table.read() for name, table in tables.items()}, output, stamp)
+    store.plan_students(student_batch).run(output)
+    store.plan_progress(progress_batch).run(output)
+    repairs.apply_patch(progress_batch, store.progress, output)
+    return backups.restore(tables, f"{output}/{stamp}")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rollbook.operators.keys import join_on
-from rollbook.plans.inputs import working_progress, working_students
+from rollbook.jobs.loads import ARRIVAL
+from rollbook.operators.keys import flag_present, join_on
+from rollbook.plans.inputs import working_progress, working_store, working_students
 from rollbook.schemas import (
     FACT_COLUMNS,
     PROGRESS_BATCH,
@@ -18,12 +19,16 @@ from rollbook.streaming import corrections, loads, monitors
 from rollbook.streaming.runner import Journal
 from rollbook.workspace import scratch_folder
 
+_STUDENT_ORDER = ("batch_at", "row_id")
+# The rows that one delivery has for a key compete, and so must stay in one micro-batch.
+_PROGRESS_ORDER = ("batch_at", *PROGRESS_KEY)
+
 
 def stream_student_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster rows that streaming the student deliveries adds, with their batch row."""
     output = scratch_folder(spark, "stream-students")
     students = working_students(spark, data_dir, output)
-    deliveries = stream_table(spark, data_dir, "student_batch", whole=True)
+    deliveries = stream_table(spark, data_dir, "student_batch", _STUDENT_ORDER)
     loads.load_students(deliveries, students, output).awaitTermination()
     ids = StructType.fromDDL("student_id bigint, row_id bigint")
     inserted = Journal(spark, f"{output}/inserted_students").read(ids)
@@ -35,8 +40,8 @@ def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "stream-batches")
     progress = working_progress(spark, data_dir, output)
     loads.load_batches(
-        stream_table(spark, data_dir, "student_batch", whole=True),
-        stream_table(spark, data_dir, "progress_batch", whole=True),
+        stream_table(spark, data_dir, "student_batch", _STUDENT_ORDER),
+        stream_table(spark, data_dir, "progress_batch", _PROGRESS_ORDER),
         working_students(spark, data_dir, output),
         progress,
         output,
@@ -46,11 +51,23 @@ def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.selectExpr("row_id", *FACT_COLUMNS, "student_id IS NOT NULL AS linked")
 
 
+def stream_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The progress table after the batch files are streamed into both tables, bad ones refused."""
+    output = scratch_folder(spark, "stream-files")
+    store = working_store(spark, data_dir, output)
+    files = stream_table(spark, data_dir, "load_files", ARRIVAL)
+    loads.load_batch_files(files, store, output).awaitTermination()
+    before = read_table(spark, data_dir, "stored_progress")
+    return flag_present(store.progress.read(), before, PROGRESS_KEY, "stored").selectExpr(
+        "* EXCEPT (stored)", "NOT stored AS inserted", "student_id IS NOT NULL AS linked"
+    )
+
+
 def stream_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The progress table that streaming the CSV reports builds, the first file winning a key."""
     output = scratch_folder(spark, "stream-reports")
     facts = Table(spark, f"{output}/tables/progress", SOURCED_FACTS, dated_by="progress_date")
-    files = stream_table(spark, data_dir, "report_files", whole=True)
+    files = stream_table(spark, data_dir, "report_files", ARRIVAL)
     level_codes = read_table(spark, data_dir, "level_codes")
     loads.load_reports(files, level_codes, facts, output).awaitTermination()
     return facts.read()

@@ -1,36 +1,68 @@
-"""The report archive together with the reports that corrections have rewritten."""
+"""The archive of cleaned report rows, which every job opens through `ReportArchive`."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.keys import absent_from, present_in
-from rollbook.schemas import REPORT_KEY
+from rollbook.schemas import REPORT_KEY, REPORT_ROWS
 from rollbook.sinks.folders import Folder
+from rollbook.workspace import write_through
 
 
 class ReportArchive:
-    """Report rows as they were received, and a folder of revisions that supersede them.
+    """A Parquet folder of report rows as they were received, with revisions that supersede them.
 
     A revision holds whole reports, and only those that changed. Correcting a few reports therefore
-    costs their size and not the archive's, and what the centers sent is never lost.
+    costs their size and not the archive's, and what the centers sent is never lost. The rows of
+    `beside` count as received too, wherever they are kept.
     """
 
-    def __init__(self, received: DataFrame, revisions_path: str):
-        self._received = received
-        self._revisions = Folder(received.sparkSession, revisions_path)
+    def __init__(self, spark: SparkSession, path: str, beside: DataFrame | None = None):
+        self._spark, self._beside = spark, beside
+        self._received = Folder(spark, path)
+        self._revisions = Folder(spark, f"{path}/_revised/reports")
+
+    def existing(self) -> "ReportArchive":
+        """This archive, for jobs to which a mistyped path must not look like an empty one."""
+        if not self._received.is_published():
+            raise FileNotFoundError(f"There is no archive at {self._received.path}.")
+        return self
+
+    def including(self, rows: DataFrame) -> "ReportArchive":
+        """The archive as it would be with further reports, for a dry run."""
+        beside = rows if self._beside is None else self._beside.unionByName(rows)
+        return ReportArchive(self._spark, self._received.path, beside)
+
+    def received(self) -> DataFrame:
+        """Every report as it came. Revisions change no row's report or row_id."""
+        parts = [] if self._beside is None else [self._beside.select(*REPORT_ROWS.names)]
+        if self._received.names():
+            parts.append(self._spark.read.schema(REPORT_ROWS).parquet(self._received.path))
+        return reduce(DataFrame.union, parts or [self._spark.createDataFrame([], REPORT_ROWS)])
 
     def read(self) -> DataFrame:
         """Every report in its latest version."""
         if not self._revisions.names():
-            return self._received
-        reader = self._received.sparkSession.read.schema(self._received.schema)
-        revised = reader.parquet(self._revisions.path)
-        latest = revised.groupBy(*REPORT_KEY).agg(F.max("revision").alias("revision"))
+            return self.received()
+        revised = self._spark.read.schema(REPORT_ROWS).parquet(self._revisions.path)
+        newest = F.max("revision").alias("revision")
+        latest = write_through(revised.groupBy(*REPORT_KEY).agg(newest))
         current = present_in(revised, latest, (*REPORT_KEY, "revision")).drop("revision")
-        return absent_from(self._received, latest, REPORT_KEY).unionByName(current)
+        return absent_from(self.received(), latest, REPORT_KEY).unionByName(current)
+
+    def append(self, reports: DataFrame) -> None:
+        """Add new reports, all of them or, after a stop, none."""
+        self._received.publish(reports.select(*REPORT_ROWS.names).write.parquet)
 
     def revise(self, reports: DataFrame) -> None:
         """Supersede reports by these rows, all of them or, after a stop, none."""
         revision = f"revision={len(self._revisions.names()) + 1}"
-        rows = reports.selectExpr(*self._received.columns)
+        rows = reports.select(*REPORT_ROWS.names)
         self._revisions.publish(lambda path: rows.write.parquet(f"{path}/{revision}"))
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the archive at a path, with all corrections that were ever applied to it."""
+    return ReportArchive(spark, path).existing().read()

@@ -35,7 +35,7 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 def export_csv(rows: DataFrame, path: str) -> None:
     """Write CSV parts in place of an earlier export's."""
     folder = Folder(rows.sparkSession, path)
-    folder.publish(csv_writer(rows).csv, replaces=lambda name: name.startswith("part-"))
+    folder.publish(csv_writer(rows).csv, [n for n in folder.names() if n.startswith("part-")])
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

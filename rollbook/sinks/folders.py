@@ -9,7 +9,7 @@ A folder has one writer at a time.
 import json
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import SparkSession
 
@@ -46,17 +46,27 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._at(inside)))
         return [name for name in names if not name.startswith(("_", "."))]
 
-    def publish(
-        self, write: Callable[[str], None], replaces: Callable[[str], bool] | None = None
-    ) -> None:
-        """Add what `write(path)` writes, in place of the present entries that `replaces` picks."""
+    def publish(self, write: Callable[[str], None], replacing: Iterable[str] = ()) -> None:
+        """Add what `write(path)` writes, in place of those entries, at any depth, that exist."""
         change = f"_changes/{time.strftime('%Y%m%d_%H%M%S')}-{uuid.uuid4().hex[:8]}"
         write(f"{self.path}/{change}/new")
-        replaced = list(filter(replaces, self.names())) if replaces else []
+        replaced = list(filter(self.has, replacing))
         self.write_text(f"{change}/plan.json", json.dumps({"change": change, "replaced": replaced}))
         self._move(f"{change}/plan.json", _PENDING)
         self._move_into_place(change, replaced)
 
+    def remember[Value](self, name: str, value: Value) -> Value:
+        """Keep a JSON value for a rerun, unless an earlier run kept one. Returns the kept value."""
+        if not self.has(name):
+            self.write_text(draft := f"{name}.{uuid.uuid4().hex}", json.dumps(value))
+            self._move(draft, name)
+        return json.loads(self._read_text(name))
+
+    def date_in_name_order(self) -> None:
+        """Date the files so that a stream, which goes by age, takes them in the order of names."""
+        for age, name in enumerate(sorted(self.names(), key=lambda name: (len(name), name)), 1):
+            self._fs.setTimes(self._at(name), age * 1000, -1)
+
     def write_text(self, name: str, text: str) -> None:
         """Write a small file."""
         stream = self._fs.create(self._at(name))
@@ -66,20 +76,21 @@ class Folder:
             stream.close()
 
     def _move_into_place(self, change: str, replaced: list[str]) -> None:
-        old, new = f"{change}/old", f"{change}/new"
-        if replaced:
-            self._fs.mkdirs(self._at(old))
-            for name in set(replaced) - set(self.names(old)):
-                self._move(name, f"{old}/{name}")
-        present = set(self.names())
-        for name in self.names(new):
-            # A partition that stays in place receives the new files one by one.
-            inside = self.names(f"{new}/{name}") if name in present else [""]
-            for file in inside:
-                self._move(f"{new}/{name}/{file}", f"{name}/{file}")
+        for name in replaced:
+            if not self.has(kept := f"{change}/old/{name}"):
+                self._fs.mkdirs(self._at(kept).getParent())
+                self._move(name, kept)
+        self._merge(f"{change}/new", "")
         self.write_text(_PUBLISHED, "")
         self._move(_PENDING, f"{change}/plan.json")
 
+    def _merge(self, source: str, target: str) -> None:
+        """Move folders whole, going into only those that the target has as well."""
+        present = set(self.names(target))
+        for name in self.names(source):
+            move = self._merge if name in present else self._move
+            move(f"{source}/{name}", f"{target}/{name}")
+
     def _at(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 

@@ -3,16 +3,19 @@
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollbook.operators.key_filter import narrow_to
 from rollbook.operators.keys import absent_from, present_in
 from rollbook.schemas import PROGRESS, STUDENTS
 from rollbook.sinks.folders import Folder
 
 # The partition column: 202512 for December 2025, and 0 for rows without a date.
 _MONTH = "month"
+# The partition column below it: 0 for rows that still wait for their link, and 1 for the others.
+_LINKED = "has_link"
 
 
 class Table:
@@ -20,7 +23,8 @@ class Table:
 
     Until its first change the table holds the rows of `seed`, or none. A folder that other tools
     wrote is accepted too: columns that it lacks read as null, and the first change adds them and
-    partitions the rows.
+    partitions the rows. Rows whose `link` column is null are kept apart within their month, so that
+    filling it in costs their size and not the month's.
     """
 
     def __init__(
@@ -30,12 +34,15 @@ class Table:
         schema: StructType,
         dated_by: str | None = None,
         seed: DataFrame | None = None,
+        link: str | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
         self._dated_by = dated_by
         self._month = f"ifnull(year({dated_by}) * 100 + month({dated_by}), 0)" if dated_by else "0"
+        self._linked = f"int({link} IS NOT NULL)" if link else "1"
+        self._partitions = ([_MONTH, _LINKED] if link else [_MONTH]) if dated_by else []
         self._seed = seed
         self._rows: DataFrame | None = None
         # Whether the files are known to have the declared columns and partitions.
@@ -50,11 +57,16 @@ class Table:
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of some months, for which no other partition is opened."""
         rows = self._current()
-        return (rows if months is None else rows.where(_among(months))).drop(_MONTH)
+        return (rows if months is None else rows.where(_among(months))).drop(_MONTH, _LINKED)
 
     def read_except(self, months: Collection[int]) -> DataFrame:
         """The rows of all other months."""
-        return self._current().where(f"NOT {_among(months)}").drop(_MONTH)
+        return self._current().where(f"NOT {_among(months)}").drop(_MONTH, _LINKED)
+
+    def read_unlinked(self, months: Collection[int] | None = None) -> DataFrame:
+        """The rows without a link, of all months or some. No file of linked rows is opened."""
+        rows = self._current().where(f"{_LINKED} = 0")
+        return (rows if months is None else rows.where(_among(months))).drop(_MONTH, _LINKED)
 
     def count_by_month(self, rows: DataFrame, weight: str = "1") -> dict[int, int]:
         """The months of this table that the rows belong in, each with its sum of `weight`."""
@@ -65,11 +77,15 @@ class Table:
         """Those of the rows that belong in the given months."""
         return rows.where(_among(months, self._month))
 
-    def write(self, rows: DataFrame, replacing: Collection[int] = ()) -> None:
-        """As one change, empty the months in `replacing` and add the rows."""
-        added, kept = self._conform(rows), self.read_except(replacing)
-        if self._in_shape:
-            self._publish(added, replacing)
+    def write(
+        self, rows: DataFrame, replacing: Collection[int] = (), unlinked_only: bool = False
+    ) -> None:
+        """As one change, empty the months `replacing`, or their unlinked part, and add rows."""
+        emptied = _among(replacing) + (f" AND {_LINKED} = 0" if unlinked_only else "")
+        added, kept = self._conform(rows), self._current().where(f"NOT ({emptied})")
+        if self._in_shape and (self._dated_by or not replacing):
+            part = f"/{_LINKED}=0" if unlinked_only else ""
+            self._publish(added, [f"{_MONTH}={month}{part}" for month in replacing])
         else:
             self._publish(added.union(self._conform(kept)))
 
@@ -80,7 +96,8 @@ class Table:
     def replace_keys(self, keys: DataFrame, rows: DataFrame, key: Sequence[str]) -> set[int]:
         """As one change, drop the stored rows of some keys and add rows. Returns their months."""
         rows = rows.selectExpr(*self._schema.names)
-        months = set(self.count_by_month(present_in(self.read(), keys, key).union(rows)))
+        stored = present_in(narrow_to(self.read(), keys, key), keys, key)
+        months = set(self.count_by_month(stored.union(rows)))
         if months:
             self.write(absent_from(self.read(months), keys, key).union(rows), replacing=months)
         return months
@@ -97,22 +114,26 @@ class Table:
 
     def _stored(self) -> DataFrame:
         schema = StructType(list(self._schema.fields))
-        if self._dated_by:
-            return self._spark.read.schema(schema.add(_MONTH, "integer")).parquet(self._folder.path)
-        return self._conform(self._spark.read.schema(schema).parquet(self._folder.path))
+        for name in self._partitions:
+            schema.add(name, "integer")
+        rows = self._spark.read.schema(schema).parquet(self._folder.path)
+        return rows.withColumns(
+            {name: self._place()[name] for name in (_MONTH, _LINKED) if name not in schema.names}
+        )
+
+    def _place(self) -> dict[str, Column]:
+        return {_MONTH: F.expr(self._month), _LINKED: F.expr(self._linked)}
 
     def _open(self) -> DataFrame:
         if not self._folder.names():
             seeded = self._seed is not None and not self._folder.is_published()
             return self._conform(self._seed if seeded else self._spark.range(1).limit(0))
         found = self._spark.read.parquet(self._folder.path)
-        expected = {*self._schema.names, *([_MONTH] if self._dated_by else [])}
+        expected = {*self._schema.names, *self._partitions}
         if unknown := sorted(set(found.columns) - expected):
             raise ValueError(f"A rewrite of {self._folder.path} would lose the columns {unknown}.")
         self._in_shape = set(found.columns) == expected
-        if self._in_shape and self._dated_by:
-            return found.selectExpr(*self._schema.names, _MONTH)
-        return self._conform(found)
+        return self._stored() if self._in_shape and self._dated_by else self._conform(found)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         present = rows.columns
@@ -121,17 +142,17 @@ class Table:
             f" AS {field.dataType.simpleString()}) AS {field.name}"
             for field in self._schema
         )
-        return rows.selectExpr(*columns).withColumn(_MONTH, F.expr(self._month))
+        return rows.selectExpr(*columns).withColumns(self._place())
 
-    def _publish(self, rows: DataFrame, months: Collection[int] | None = None) -> None:
-        if self._dated_by:
+    def _publish(self, rows: DataFrame, replacing: Sequence[str] | None = None) -> None:
+        rows = rows.select(*self._schema.names, *self._partitions)
+        if self._partitions:
             # Unlike repartition, rebalance splits a month that is far larger than the others.
-            writer = rows.hint("rebalance", _MONTH).write.partitionBy(_MONTH)
+            writer = rows.hint("rebalance", _MONTH).write.partitionBy(*self._partitions)
         else:
-            writer = rows.drop(_MONTH).write
-        everything = months is None or (bool(months) and not self._dated_by)
-        partitions = {f"{_MONTH}={month}" for month in months or ()}
-        self._folder.publish(writer.parquet, lambda name: everything or name in partitions)
+            writer = rows.write
+        replaced = self._folder.names() if replacing is None else replacing
+        self._folder.publish(writer.parquet, replaced)
         self._rows, self._in_shape = None, True
 
 
@@ -150,8 +171,8 @@ def students_table(spark: SparkSession, path: str, seed: DataFrame | None = None
 
 
 def progress_table(spark: SparkSession, path: str, seed: DataFrame | None = None) -> Table:
-    """The progress table, partitioned by month."""
-    return Table(spark, path, PROGRESS, "progress_date", seed)
+    """The progress table, partitioned by month and by whether a row has its student id."""
+    return Table(spark, path, PROGRESS, "progress_date", seed, link="student_id")
 
 
 def save_table(rows: DataFrame, path: str, dated_by: str | None = None) -> DataFrame:

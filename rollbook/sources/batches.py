@@ -17,17 +17,12 @@ from rollbook.operators.headers import (
     NUMBER_HEADER,
     PHONE_HEADERS,
 )
-from rollbook.operators.keys import where_known
+from rollbook.operators.partitioning import spread
 from rollbook.schemas import text_schema
-from rollbook.sources.csv_records import (
-    ROW_ID,
-    csv_blocks,
-    named_fields,
-    with_columns,
-    with_header_line,
-)
-from rollbook.sources.folders import STRICT_CSV, InputRefused, csv_files
-from rollbook.workspace import materialize
+from rollbook.sources.csv_records import named_fields, with_columns
+from rollbook.sources.folders import STRICT_CSV, InputRefused
+from rollbook.sources.long_files import read_blocks, with_row_ids
+from rollbook.workspace import materialize, write_through
 
 # The headers that each kind of batch may have, and the columns they feed.
 HEADERS = {
@@ -67,7 +62,8 @@ Aliases = Mapping[str, str] | None
 
 _FILE = ("file_id", "kind", "file_name")
 _KNOWN_KIND = f"kind IN {tuple(HEADERS)}"
-_REFUSALS_SHOWN = 10
+_BLOCK_COLUMNS = ("first_row", "text", "is_utf8", "header", "columns", "violations")
+_FAULTS_IN_MESSAGE = 10
 
 
 def _columns(*kinds: str) -> list[str]:
@@ -82,14 +78,18 @@ def with_batch_headers(rows: DataFrame, kind: str) -> DataFrame:
 
 
 class BatchFiles:
-    """Batch files with the columns file_id, kind, file_name, landed_at and csv_text.
+    """Batch files, given as the `csv_blocks` of files with file_id, kind, file_name and landed_at.
 
     `aliases` maps further headers to the allowed ones that they stand for.
     """
 
-    def __init__(self, files: DataFrame, aliases: Aliases = None):
-        self.files = files.select(*_FILE, "landed_at", "csv_text")
+    def __init__(self, blocks: DataFrame, aliases: Aliases = None):
         self._aliases = aliases
+        checked = self._with_columns(blocks).withColumn("violations", _header_violations())
+        self._blocks = write_through(checked)
+        first_blocks = self._blocks.where("first_row = 0")
+        self.files = first_blocks.drop(*_BLOCK_COLUMNS)
+        self._violations = first_blocks.where(f"{_KNOWN_KIND} AND is_utf8")
 
     def _with_columns(self, files: DataFrame) -> DataFrame:
         column_of_header = {
@@ -107,64 +107,67 @@ class BatchFiles:
         return with_columns(files, column_of).withColumn("header", F.transform("header", standard))
 
     def violations(self) -> DataFrame:
-        """What is wrong with each file's header, as problem and header_text. No record is read."""
-        headers = self._with_columns(with_header_line(self.files.where(_KNOWN_KIND)))
-        return headers.select(*_FILE, F.inline(_header_violations()))
+        """What is wrong with each file's header, as problem and header_text."""
+        return self._violations.select(*_FILE, F.inline("violations"))
 
-    @cached_property
-    def _blocks(self) -> DataFrame:
-        blocks = self._with_columns(csv_blocks(self.files.where(_KNOWN_KIND)))
-        return materialize(blocks.withColumn("violations", _header_violations()))
+    def undecodable(self) -> DataFrame:
+        """The files whose text cannot be had, with the reason."""
+        reason = "if(is_utf8 IS NULL, 'hidden_name', 'not_utf8') AS reason"
+        return self._blocks.where("is_utf8 IS NOT TRUE").selectExpr(*_FILE, reason).distinct()
 
-    @cached_property
     def _text_rows(self) -> DataFrame:
         """The data records of the files with a valid header, every column as text."""
-        return named_fields(self._blocks.where("size(violations) = 0"), _columns(*HEADERS))
+        readable = self._blocks.where(f"{_KNOWN_KIND} AND size(violations) = 0")
+        return named_fields(spread(readable, "file_id", "first_row"), _columns(*HEADERS))
 
     @cached_property
-    def refusals(self) -> DataFrame:
-        """One row per file that must not be loaded, with the first thing wrong with it."""
-
-        def unreadable(name: str, parsed: Column) -> Column:
-            return F.isnotnull(name) & F.isnull(parsed)
-
+    def _typed_rows(self) -> DataFrame:
+        """The records, parsed once. A bad one has a `reason`, and its line as `detail`."""
+        typed = {"lvs": parse_integer("lvs"), "progress_date": parse_iso_date("progress_date")}
         reason = (
             F.when(F.expr("size(fields) != size(header)"), "field_count")
-            .when(unreadable("lvs", parse_integer("lvs")), "bad_lvs")
-            .when(unreadable("progress_date", parse_iso_date("progress_date")), "bad_date")
-        )
-        bad_records = self._text_rows.select(
-            *_FILE, "row_no", reason.alias("reason"), F.col("line").alias("detail")
+            .when(F.isnotnull("lvs") & F.isnull(typed["lvs"]), "bad_lvs")
+            .when(F.isnotnull("progress_date") & F.isnull(typed["progress_date"]), "bad_date")
         )
-        bad_headers = self._blocks.selectExpr(*_FILE, "0", "inline(violations)")
-        bad_kinds = self.files.where(f"NOT {_KNOWN_KIND}").selectExpr(
-            *_FILE, "NULL", "'unknown_kind'", "kind"
+        rows = self._text_rows().withColumn("reason", reason).withColumns(typed)
+        fault = "reason", "if(reason IS NULL, NULL, line) AS detail"
+        return write_through(
+            rows.selectExpr(*_FILE, "landed_at", "row_no", *fault, *_columns(*HEADERS))
         )
-        return materialize(
-            where_known(bad_records, "reason")
-            .union(bad_headers)
-            .union(bad_kinds)
-            .groupBy(*_FILE)
-            .agg(F.expr("min(struct(row_no, reason, detail)) AS fault"))
-            .select(*_FILE, "fault.*")
+
+    def faults(self) -> DataFrame:
+        """Everything that is wrong with the files: the file, row_no, reason and detail."""
+        bad_records = self._typed_rows.where("reason IS NOT NULL")
+        bad_kinds = self.files.where(f"NOT {_KNOWN_KIND}")
+        return (
+            bad_records.select(*_FILE, "row_no", "reason", "detail")
+            .union(self.violations().selectExpr(*_FILE, "0", "problem", "header_text"))
+            .union(self.undecodable().selectExpr(*_FILE, "NULL", "reason", "NULL"))
+            .union(bad_kinds.selectExpr(*_FILE, "NULL", "'unknown_kind'", "kind"))
         )
 
+    @cached_property
+    def refusals(self) -> DataFrame:
+        """One row per file that must not be loaded, with the first thing wrong with it."""
+        first = F.expr("min(struct(row_no, reason, detail)) AS fault")
+        return materialize(self.faults().groupBy(*_FILE).agg(first).select(*_FILE, "fault.*"))
+
     def staged(self, kind: str) -> DataFrame:
         """The typed rows of the accepted files of one kind, with file_id, row_no and landed_at."""
-        rows = self._text_rows.where(F.col("kind") == kind)
+        rows = self._typed_rows.where(F.col("kind") == kind)
         accepted = rows.join(self.refusals, "file_id", "left_anti")
-        return accepted.withColumns(
-            {"lvs": parse_integer("lvs"), "progress_date": parse_iso_date("progress_date")}
-        ).selectExpr("file_id", "row_no", "landed_at", *_columns(kind))
+        return accepted.select("file_id", "row_no", "landed_at", *_columns(kind))
 
     def salvaged(self) -> DataFrame:
-        """All rows of progress files with a valid header, read leniently.
+        """All rows of decodable progress files with a valid header, read leniently.
 
         `usable` is false where a required value is missing, and `fields` keeps the raw record.
         """
         blank = F.exists(F.array("full_name", "subject", "wks_level"), is_blank)
         return (
-            self._text_rows.where("kind = 'progress'")
+            self._text_rows()
+            .where("kind = 'progress'")
+            .join(self.undecodable(), "file_id", "left_anti")
             .withColumns(
                 {"lvs": coerce_integer("lvs"), "progress_date": parse_iso_date("progress_date")}
             )
@@ -177,9 +180,9 @@ class BatchFiles:
         _refuse(self.violations())
 
     def require_all_accepted(self) -> None:
-        """Raise `InputRefused` if any header or record is bad."""
-        self.require_valid_headers()
-        _refuse(self.refusals)
+        """Raise `InputRefused` if any file, header or record is bad."""
+        if not self.refusals.isEmpty():
+            _refuse(self.faults())
 
 
 def _header_violations() -> Column:
@@ -198,28 +201,39 @@ def _header_violations() -> Column:
 
 
 def _refuse(faults: DataFrame) -> None:
-    if examples := faults.drop("file_id", "kind").take(_REFUSALS_SHOWN):
-        raise InputRefused("\n".join(["Batch refused:", *(str(row.asDict()) for row in examples)]))
+    faults = faults.drop("file_id", "kind")
+    if total := faults.count():
+        ordered = faults.orderBy(*faults.columns)
+        examples = [str(row.asDict()) for row in ordered.take(_FAULTS_IN_MESSAGE)]
+        heading = f"Batch refused. The first {len(examples)} of its {total} faults:"
+        raise InputRefused("\n".join([heading, *examples]), ordered)
+
+
+def with_kind(files: DataFrame, kind: str | None = None) -> DataFrame:
+    """Give files one kind, or else the kind that their own or their folder's name starts with."""
+    named_kinds = (
+        F.when(F.ilike(name, F.lit(f"{start}%")), named)
+        for name in ("file_name", "center")
+        for start, named in (("student", "students"), ("progress", "progress"))
+    )
+    return files.withColumn("kind", F.coalesce(F.lit(kind), *named_kinds, F.lit("unknown")))
 
 
-def batch_files(spark: SparkSession, path: str, kind: str | None = None) -> DataFrame:
-    """The files at a path, all of one kind or else told apart by how their names start."""
-    named_kind = (
-        F.when(F.ilike("file_name", F.lit("student%")), "students")
-        .when(F.ilike("file_name", F.lit("progress%")), "progress")
-        .otherwise("unknown")
-    )
-    return csv_files(spark, [path]).withColumn("kind", F.lit(kind) if kind else named_kind)
+def batch_files(
+    spark: SparkSession, path: str, kind: str | None = None, aliases: Aliases = None
+) -> BatchFiles:
+    """The files at a path, all of one kind or else told apart by `with_kind`."""
+    return BatchFiles(with_kind(read_blocks(spark, path), kind), aliases)
 
 
 def read_batch(spark: SparkSession, path: str, kind: str, aliases: Aliases = None) -> DataFrame:
     """Read one batch, a file or a folder of parts, as typed rows whose row_id gives their order.
 
-    One bad header or value refuses the whole batch with `InputRefused`.
+    One bad header, value or byte refuses the whole batch with `InputRefused`.
     """
-    batch = BatchFiles(batch_files(spark, path, kind), aliases)
+    batch = batch_files(spark, path, kind, aliases)
     batch.require_all_accepted()
-    return materialize(batch.staged(kind).selectExpr(f"{ROW_ID} AS row_id", *_columns(kind)))
+    return write_through(with_row_ids(batch.staged(kind).drop("landed_at"), batch.files, "row_id"))
 
 
 def read_by_position(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:

@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import ColumnLike, or_empty, strip
+from rollbook.operators.partitioning import spread
 
 BYTE_ORDER_MARK = "\ufeff"
-# One number that orders records across the files of a folder scan.
-ROW_ID = "shiftleft(file_id, 32) + row_no"
 RECORDS_PER_BLOCK = 1_000
 
 # A file up to this size is one block, however many records it has.
@@ -56,10 +55,10 @@ def _unquote(field: Column) -> Column:
 
 
 def with_header_line(files: DataFrame) -> DataFrame:
-    """Drop the byte order mark of `csv_text` and add its first record, empty if it has none."""
+    """Drop the byte order mark of `csv_text`, and add `is_utf8` and its first record, if any."""
     text = F.col("csv_text")
     unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    return files.withColumn("csv_text", unmarked).withColumn(
+    return files.withColumns({"csv_text": unmarked, "is_utf8": F.is_valid_utf8(text)}).withColumn(
         "header_line", F.regexp_extract(text, _RECORD, 0)
     )
 
@@ -67,19 +66,22 @@ def with_header_line(files: DataFrame) -> DataFrame:
 def csv_blocks(files: DataFrame) -> DataFrame:
     """Cut each file's `csv_text` into at least one block: header_line, first_row and text.
 
-    The header is row 0 and belongs to the first block. The files' other columns are kept.
+    The header is row 0 and belongs to the first block. The files' other columns are kept. In a
+    large scan only the blocks of large files are shuffled.
     """
-    small = F.octet_length("csv_text") <= _SMALL_FILE_BYTES
-    texts = F.when(small, F.array("csv_text")).otherwise(
-        F.regexp_extract_all("csv_text", F.lit(_BLOCK), 0)
-    )
-    return (
-        with_header_line(files)
+    large = F.octet_length("csv_text") > _SMALL_FILE_BYTES
+    whole = with_header_line(spread(files.where(~large | F.isnull("csv_text")), "file_id"))
+    texts = F.regexp_extract_all("csv_text", F.lit(_BLOCK), 0)
+    cut = (
+        with_header_line(files.where(large))
         .select("*", F.posexplode_outer(texts).alias("block_no", "text"))
         .withColumn("first_row", F.expr(f"coalesce(block_no, 0L) * {RECORDS_PER_BLOCK}"))
         .drop("csv_text", "block_no")
         .repartition("file_id", "first_row")
     )
+    return cut.unionByName(
+        whole.withColumnRenamed("csv_text", "text").withColumn("first_row", F.expr("0L"))
+    )
 
 
 def csv_records(blocks: DataFrame) -> DataFrame:

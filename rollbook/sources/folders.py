@@ -1,10 +1,11 @@
 """Folders of files as tables with one row per file.
 
-The columns are file_id, center, file_name, landed_at, path and the content. A file's center is the
-name of the folder it lies in, unless `centers` gives that folder another label.
+The columns are file_id, center, file_name, landed_at, path, length and the content. A file's center
+is the name of its folder, unless `centers` gives that folder another label, and its id is a hash of
+its path. Spark reads no file whose name starts with `_`; such a file is listed with a null content.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -17,12 +18,23 @@ from rollbook.functions.text import look_up
 
 Centers = Mapping[str, str] | None
 
+# The most that a stream takes at a time, unless it is given a number of files.
+MICRO_BATCH_BYTES = 100 * 2**30
 # Options that make Spark's own reader take standard, headed CSV and fail on a bad record.
 STRICT_CSV = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST"}
+# How the names of the markers begin that writers leave beside their files.
+_MARKERS = ("_SUCCESS", "_PENDING", "_CHECKSUM", "_committed_", "_started_")
 
 
 class InputRefused(ValueError):
-    """An input cannot be used as it is. Nothing has been written."""
+    """An input cannot be used as it is. Nothing has been written.
+
+    `faults`, if given, lists everything that is wrong with it.
+    """
+
+    def __init__(self, message: str, faults: DataFrame | None = None):
+        super().__init__(message)
+        self.faults = faults
 
 
 def csv_files(spark: SparkSession, paths: Sequence[str], centers: Centers = None) -> DataFrame:
@@ -42,8 +54,7 @@ def watch_csv_files(
     reader = spark.readStream.format("binaryFile").schema(
         "path string, modificationTime timestamp, length long, content binary"
     )
-    landed = _watch(reader, folder, max_files)
-    return _as_text(_describe(landed.withColumn("file_id", F.xxhash64("path")), centers))
+    return _as_text(_describe(_watch(reader, folder, max_files), centers))
 
 
 def watch_rows(
@@ -66,34 +77,52 @@ def watch_rows(
 def _watch(reader: DataStreamReader, folder: str, max_files: int | None) -> DataFrame:
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
     # By default Spark passes over a file that is a week older than the newest it has seen.
     return reader.options(recursiveFileLookup=True, maxFileAge="36500d").load(folder)
 
 
 def _read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read files on the executors and number them in path order.
+    """Read files on the executors, and add those that the scan passes over without a word.
 
-    The numbers come from the list of names that Spark made to plan the scan. That list also has
-    the zero-length files, which the scan passes over but the audit lists must account for.
+    Zero-length files are found by comparing names alone with the list that planned the scan.
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    names = sorted(unquote(uri).replace(":///", ":/", 1) for uri in scan.inputFiles())
-    if not names:
+    planned = [unquote(uri).replace(":///", ":/", 1) for uri in scan.inputFiles()]
+    deepest = max((name.count("/") for name in planned), default=0)
+    hidden = [name for path in paths for name in _hidden_files(spark, path, deepest + 1)]
+    if not planned and not hidden:
         raise InputRefused(f"No files found at: {', '.join(paths)}")
-    listing = spark.createDataFrame(pa.table({"file_id": range(len(names)), "path": names}))
-    empty = listing.join(scan, "path", "left_anti").withColumn("content", F.lit(b""))
-    return scan.join(listing, "path").unionByName(empty, allowMissingColumns=True)
+    contents = pa.array([b""] * len(planned) + [None] * len(hidden), pa.binary())
+    listing = spark.createDataFrame(pa.table({"path": planned + hidden, "content": contents}))
+    unread = listing.join(scan.select("path"), "path", "left_anti").withColumn("length", F.lit(0))
+    return scan.unionByName(unread, allowMissingColumns=True)
+
+
+def _hidden_files(spark: SparkSession, path: str, depth: int) -> Iterator[str]:
+    """The files in visible folders whose names start with `_`, down to paths of `depth` parts."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    system = hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    root = system.makeQualified(hadoop_path(path)).toString()
+    levels = range(max(depth - root.count("/"), 2))
+    for pattern in (root, *(f"{root}{'/[^_.]*' * level}/_*" for level in levels)):
+        for status in system.globStatus(hadoop_path(pattern)) or ():
+            name = status.getPath().getName()
+            if name.startswith("_") and not name.startswith(_MARKERS) and status.isFile():
+                yield status.getPath().toString()
 
 
 def _describe(files: DataFrame, centers: Centers) -> DataFrame:
     parts = F.split("path", "/")
     folder = F.element_at(parts, -2)
     return files.select(
-        "file_id",
+        F.xxhash64("path").alias("file_id"),
         (F.coalesce(look_up(folder, centers), folder) if centers else folder).alias("center"),
         F.element_at(parts, -1).alias("file_name"),
         F.col("modificationTime").alias("landed_at"),
         "path",
+        "length",
         "content",
     )
 

@@ -48,7 +48,9 @@ def scan_workbooks(
     workbooks = _only(files, "xlsx_bytes", ".xlsx").select(*FILE_COLUMNS, "xlsx_bytes")
     decode = partial(xlsx.decode_workbooks, sheet=sheet, header_row=header_row)
     blocks = spread(workbooks, "file_id").mapInArrow(decode, from_arrow_schema(xlsx.SCHEMA))
-    return blocks.withColumn("report_month", file_month("file_name"))
+    hidden = "reason = 'not_xlsx' AND endswith(file_name, '.xlsx')"
+    reason = F.expr(f"if({hidden}, 'hidden_name', reason)")
+    return blocks.withColumns({"reason": reason, "report_month": file_month("file_name")})
 
 
 def files_of(scan: DataFrame) -> DataFrame:
@@ -81,12 +83,17 @@ def _cells(lines: Column) -> Column:
 
 
 def _parsed(blocks: DataFrame, december_fix: bool) -> DataFrame:
-    reason = "if(header_line IS NULL, 'not_csv', if(header_line = '', 'no_header', NULL))"
+    reason = """CASE
+        WHEN NOT endswith(file_name, '.csv') THEN 'not_csv'
+        WHEN header_line IS NULL THEN 'hidden_name'
+        WHEN NOT is_utf8 THEN 'not_utf8'
+        WHEN header_line = '' THEN 'no_header' END"""
+    header_line, text = (F.when(F.col("is_utf8"), F.col(name)) for name in ("header_line", "text"))
     return blocks.withColumns(
         {
             "report_month": file_month("file_name", december_fix),
-            "header": _cells(F.array("header_line"))[0],
-            "records": _cells(lines_of("text")),
+            "header": _cells(F.array(header_line))[0],
+            "records": _cells(lines_of(text)),
             "reason": F.expr(reason),
         }
-    ).drop("header_line", "text")
+    ).drop("header_line", "text", "is_utf8")

@@ -1,11 +1,14 @@
 """The tables of a warehouse folder, each a Parquet file or folder called `<table>.parquet`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.partitioning import spread
-
-_MICRO_BATCH_BYTES = 100 * 2**30
+from rollbook.sinks.folders import Folder
+from rollbook.sources.folders import MICRO_BATCH_BYTES
+from rollbook.workspace import scratch_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,14 +21,24 @@ def read_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "report_rows"), F.expr("row_id div 512"))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, whole: bool = False) -> DataFrame:
-    """Read a table's files as a stream, in micro-batches of bounded size.
+def stream_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    order: Sequence[Column | str] = (),
+    max_bytes: int = MICRO_BATCH_BYTES,
+) -> DataFrame:
+    """Read a table's files as a stream, in micro-batches of about `max_bytes` or of one file.
 
-    The files are in no particular order. A job in which the first arrival wins must take all that
-    have landed together, as a `whole`, and order their rows itself.
+    The files are in no particular order. For a job in which the first arrival wins, `order` first
+    sorts the rows into new files, so that no micro-batch brings a row before an earlier one.
     """
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
-    if not whole:
-        reader = reader.option("maxBytesPerTrigger", _MICRO_BATCH_BYTES)
+    table = read_table(spark, data_dir, name)
     # A stream accepts a single file only through a glob, which the braces make of the name.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    path = f"{data_dir}/{{{name}.parquet}}"
+    if order:
+        path = scratch_folder(spark, "backlog")
+        table.repartitionByRange(*order).write.parquet(path)
+        Folder(spark, path).date_in_name_order()
+    reader = spark.readStream.schema(table.schema)
+    return reader.options(maxBytesPerTrigger=max_bytes, maxFileAge="36500d").parquet(path)

@@ -5,11 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rollbook.functions.file_names import file_month
-from rollbook.operators.corrections import Matches, addressed, flagged
+from rollbook.operators.corrections import Matches, addressed, addressed_rows, flagged, report_names
 from rollbook.schemas import CORRECTIONS
 from rollbook.sinks.tables import Table
 from rollbook.streaming.runner import Journal, start_stream
-from rollbook.workspace import materialize
 
 
 def corrected_levels_table(spark: SparkSession, output: str) -> Table:
@@ -29,17 +28,17 @@ def apply_corrections(
     Active entries are kept, once each, in `entries`. A micro-batch matches all entries of the files
     that it addresses, so neither their order nor their grouping affects the result.
     """
+    names = report_names(report_rows)
 
     def update(arrived: DataFrame, batch_id: int) -> None:
         spark = arrived.sparkSession
         entries = Journal(spark, f"{output}/entries")
         entries.record(batch_id, arrived)
-        matches = Matches.in_archive(addressed(entries.read(CORRECTIONS), arrived), report_rows)
+        rows = addressed_rows(report_rows, names, arrived)
+        matches = Matches.in_reports(addressed(entries.read(CORRECTIONS), arrived), rows)
         Journal(spark, f"{output}/unmatched").record(batch_id, matches.without_match(arrived))
-        levels = materialize(
-            matches.winners()
-            .withColumnRenamed("new_level", "wks_level")
-            .withColumn("report_month", file_month("file_name"))
+        levels = matches.winners.withColumnRenamed("new_level", "wks_level").withColumn(
+            "report_month", file_month("file_name")
         )
         corrected_levels_table(spark, output).replace_keys(levels, levels, ["row_id"])
 

@@ -3,20 +3,28 @@
 The stored tables are the only state. There is no watermark, since no row is too old to load.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from rollbook.jobs.loads import ARRIVAL, add_and_link, add_students, unseen_progress
+from rollbook.jobs.file_loads import FileLoad
+from rollbook.jobs.loads import ARRIVAL, ParquetStore, add_and_link, add_students, unseen_progress
 from rollbook.operators.cleaning import CleanedReports
 from rollbook.operators.facts import to_facts
-from rollbook.operators.loading import load_counts, new_students, roster_ids
+from rollbook.operators.key_filter import narrow_to
+from rollbook.operators.keys import first_per_new_key
+from rollbook.operators.loading import find_links, load_counts, new_students, roster_ids
 from rollbook.schemas import PROGRESS_BATCH, PROGRESS_KEY, STUDENT_BATCH, STUDENT_KEY
 from rollbook.sinks.exports import side_by_side
 from rollbook.sinks.tables import Table
+from rollbook.sources.batches import Aliases, BatchFiles
+from rollbook.sources.csv_records import csv_blocks
 from rollbook.sources.reports import scan_csv_reports
 from rollbook.streaming.runner import Journal, start_stream
-from rollbook.workspace import materialize
+from rollbook.workspace import materialize, write_through
 
 # Rows that share batch_at are one delivery. Within a micro-batch the earliest delivery wins a key.
 _DELIVERY = ("batch_at",)
@@ -60,7 +68,7 @@ def load_batches(
     """Load both kinds of batch as they land, with the inserted rows and counts per delivery.
 
     They share one stream so that students always load first. Progress rows whose student comes in
-    a later delivery are linked then.
+    a later delivery are linked then, and `linked_counts` says how many each micro-batch linked.
     """
     both = student_deliveries.withColumn("is_student", F.lit(True)).unionByName(
         progress_deliveries.withColumn("is_student", F.lit(False)), allowMissingColumns=True
@@ -75,11 +83,45 @@ def load_batches(
         added = unseen_progress(facts, progress, delivery=_DELIVERY)
         counts = load_counts(facts, added, PROGRESS_KEY, _DELIVERY)
         _record(output, "progress", batch_id, added, counts)
-        add_and_link(progress, added, roster_ids(students.read()))
+        ids = roster_ids(students.read())
+        links = write_through(find_links(progress.read_unlinked(), added, ids))
+        linked = links.selectExpr("coalesce(sum(count), 0) AS linked")
+        Journal(rows.sparkSession, f"{output}/linked_counts").record(batch_id, linked)
+        add_and_link(progress, added, links)
 
     return start_stream(both, load, output, every)
 
 
+def load_batch_files(
+    files: DataFrame,
+    store: ParquetStore,
+    output: str,
+    every: str | None = None,
+    aliases: Aliases = None,
+    blocks_of: Callable[[DataFrame], DataFrame] = csv_blocks,
+) -> StreamingQuery:
+    """Load headed CSV batch files as they land, keeping `file_counts` and `refused_files`.
+
+    However the files are grouped, the result is that of loading them one by one. A bad file stops
+    nothing, and a file_id that comes again is passed over. `blocks_of` gives the files' blocks.
+    """
+
+    def load(landed: DataFrame, batch_id: int) -> None:
+        store.students.refresh()
+        store.progress.refresh()
+        counts = Journal(landed.sparkSession, f"{output}/file_counts")
+        earlier = counts.read(StructType.fromDDL("file_id bigint"), before=batch_id)
+        rivals = narrow_to(earlier, landed, ["file_id"])
+        new = first_per_new_key(landed, rivals, ["file_id"], ARRIVAL)
+        batches = BatchFiles(blocks_of(write_through(new)), aliases)
+        planned = FileLoad(batches, store, output)
+        counts.record(batch_id, planned.account)
+        Journal(landed.sparkSession, f"{output}/refused_files").record(batch_id, batches.refusals)
+        planned.commit()
+
+    return start_stream(files, load, output, every)
+
+
 def load_reports(
     files: DataFrame, level_codes: DataFrame, facts: Table, output: str, every: str | None = None
 ) -> StreamingQuery:

@@ -14,6 +14,7 @@ from rollbook.analytics.tracks import along_track, graded, with_previous_level
 from rollbook.functions.dates import months_apart
 from rollbook.functions.file_names import file_month
 from rollbook.operators.facts import dated
+from rollbook.operators.key_filter import narrow_to
 from rollbook.operators.keys import present_in
 from rollbook.operators.names import as_people
 from rollbook.schemas import PERSON_KEY, PROGRESS_KEY, TRACK_KEY
@@ -67,7 +68,8 @@ def alert_on_drops(
     )
 
     def update(tracks: DataFrame, _: int) -> None:
-        stored = present_in(graded(history), tracks, TRACK_KEY).selectExpr(
+        concerned = narrow_to(graded(history), tracks, TRACK_KEY)
+        stored = present_in(concerned, tracks, TRACK_KEY).selectExpr(
             *PROGRESS_KEY, "lvs", "true AS stored"
         )
         levels = (

@@ -55,8 +55,10 @@ class Journal:
         if not self._folder.has(partition):
             self._folder.publish(lambda path: rows.write.parquet(f"{path}/{partition}"))
 
-    def read(self, schema: StructType) -> DataFrame:
-        """The given columns of everything recorded."""
+    def read(self, schema: StructType, before: int | None = None) -> DataFrame:
+        """The given columns of everything recorded, or of the micro-batches before one."""
         if not self._folder.is_published():
             return self._spark.createDataFrame([], schema)
-        return self._spark.read.schema(schema).parquet(self._folder.path).drop("micro_batch")
+        rows = self._spark.read.schema(schema).parquet(self._folder.path)
+        wanted = rows if before is None else rows.where(rows.micro_batch < before)
+        return wanted.drop("micro_batch")

@@ -42,10 +42,13 @@ class Warehouse:
     def __getitem__(self, name: str) -> list[dict]:
         return self.arrow(name).to_pylist()
 
-    def sql(self, statement: str) -> pa.Table:
+    def sql(self, statement: str, **instead: pa.Table) -> pa.Table:
         with duckdb.connect() as database:
             for name in TABLES:
-                database.execute(f"CREATE VIEW {name} AS FROM '{self.path}/{name}.parquet'")
+                if name in instead:
+                    database.register(name, instead[name])
+                else:
+                    database.execute(f"CREATE VIEW {name} AS FROM '{self.path}/{name}.parquet'")
             return pa.table(database.sql(statement))
 
 

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql.types import StructType
 
 from rollbook.cli import main
+from rollbook.jobs.database import DatabaseStore
 from rollbook.schemas import PROGRESS, REPORT_ROWS, STUDENTS
-from rollbook.sinks.database import DatabaseTable, embedded_database
+from rollbook.sinks.database import embedded_database
 from rollbook.sources.folders import InputRefused
 from tests.support.compare import exported, files_in
 from tests.support.files import FORM, PROGRESS_HEADER, csv_text, line, sheet_xml, workbook
@@ -31,7 +32,8 @@ def _tables(folder):
     put_rows(paths["students"] / "old.parquet", STUDENTS, [student("Pat", student_id=7)])
     rows = [fact("Pat", 1, student_id="7"), fact("Sam", 2), fact("Pat", 3, student_id="7")]
     for month, row in enumerate(rows, 202601):
-        put_rows(paths["progress"] / f"month={month}" / "old.parquet", PROGRESS, [row])
+        partition = f"month={month}/has_link={int('student_id' in row)}"
+        put_rows(paths["progress"] / partition / "old.parquet", PROGRESS, [row])
     return paths
 
 
@@ -127,10 +129,13 @@ def test_a_stopped_monthly_cycle_ends_right_when_run_again(spark, tmp_path):
 
     stop_after(2, tables["progress"])
     with pytest.raises(Stopped):
-        run(spark, "monthly-load-cycle", output=out, stamp=_STAMP, **options)
-    assert _listed(out / "progress", "Full Name", "lvs") == [("Doe, Sam", "1"), ("Doe, Sam", "2")]
-    run(spark, "monthly-load-cycle", output=out, stamp=_STAMP, **options)
+        run(spark, "monthly-load-cycle", output=out, **options)
+    run(spark, "monthly-load-cycle", output=out, **options)
 
+    assert _listed(out / "students", "Full Name") == [("Doe, Sam",)]
+    assert _listed(out / "progress", "Full Name", "lvs") == [("Doe, Sam", "1"), ("Doe, Sam", "2")]
+    assert _counts(out / "student_load.json") == (1, 1, 1, 0)
+    assert _counts(out / "progress_load.json") == (2, 1, 1, 0, 2)
     assert stored(tables["students"], "student_id", "dob") == [(7, None), (8, date(2016, 2, 3))]
     assert stored(tables["progress"], "student_id", "month", "lvs") == [
         ("7", 202601, 1),
@@ -138,10 +143,24 @@ def test_a_stopped_monthly_cycle_ends_right_when_run_again(spark, tmp_path):
         ("8", 202601, 2),
         ("8", 202602, 1),
     ]
-    run(spark, "restore-tables", backup=out / "backups" / _STAMP, **tables)
+    (backup,) = (out / "backups").iterdir()
+    run(spark, "restore-tables", backup_folder=backup.parent, stamp=backup.name, **tables)
     assert {name: stored(path) for name, path in tables.items()} == before
 
 
+def test_a_backup_that_is_missing_or_has_lost_rows_restores_nothing(spark, tmp_path):
+    tables = _tables(tmp_path)
+    run(spark, "backup-tables", output=tmp_path, stamp=_STAMP, **tables)
+    put_rows(tables["students"] / "later.parquet", STUDENTS, [student("Al", student_id=8)])
+    before = files_in(tmp_path / "tables")
+    min((tmp_path / _STAMP / "progress").glob("part-*")).unlink()
+    with pytest.raises(InputRefused, match="no longer holds"):
+        run(spark, "restore-tables", backup_folder=tmp_path, stamp=_STAMP, **tables)
+    with pytest.raises(FileNotFoundError):
+        run(spark, "restore-tables", backup_folder=tmp_path, stamp="20200101_000000", **tables)
+    assert files_in(tmp_path / "tables") == before
+
+
 def test_prepared_batches_can_be_reviewed_without_changing_the_tables(spark, tmp_path):
     tables, out = _tables(tmp_path), tmp_path / "out"
     options, before = {**_january(tmp_path), "output": out}, files_in(tmp_path / "tables")
@@ -189,8 +208,10 @@ def test_loads_count_their_rows_and_add_nothing_the_second_time(spark, tmp_path)
         ("", "no_header"),
         (f"{PROGRESS_HEADER},Age\n", "Age"),
         (_progress_csv(("Pat", 4, "1"), ("Pat", 13, "1")), "bad_date"),
+        (_progress_csv(*[("Pat", 13, "1")] * 25), "10 of its 25 faults"),
+        (_progress_csv(("Zoé", 4, "1"), ("Zoë", 4, "1")).encode("latin-1"), "not_utf8"),
     ],
-    ids=["empty", "unknown_header", "bad_date"],
+    ids=["empty", "unknown_header", "bad_date", "many_faults", "latin_1"],
 )
 def test_a_bad_batch_is_refused_before_anything_is_written(spark, tmp_path, text, complaint):
     paths = {name: tmp_path / name for name in ("students", "progress", "output")}
@@ -208,12 +229,28 @@ def test_a_mistyped_table_is_not_backed_up_as_empty(spark, tmp_path):
 def test_batch_files_load_in_the_order_they_landed(spark, tmp_path):
     tables, folder, out = _tables(tmp_path), tmp_path / "in", tmp_path / "out"
     put(folder / "progress_b.csv", _progress_csv(("Sam", 4, "1")))
+    put(folder / "students.csv", _SAM)
     put(folder / "progress_a.csv", _progress_csv(("Sam", 4, "2")))
     put(folder / "progress_c.csv", _progress_csv(("Sam", 5, "1"), ("Sam", 13, "1")))
-    put(folder / "students.csv", _SAM)
     run(spark, "load-batch-files", folder=folder, output=out, **tables)
     assert stored(tables["progress"], "month", "student_id", "wks_no")[3:] == [(202604, "8", "1")]
     assert _listed(out / "refused_files", "file_name", "row_no") == [("progress_c.csv", "2")]
+    assert ("progress_a.csv", "2") in _listed(out / "file_counts", "file_name", "linked")
+
+
+@pytest.mark.parametrize("last_month", [4, 13], ids=["loaded", "refused"])
+def test_students_after_the_last_loaded_progress_file_link_nothing(spark, tmp_path, last_month):
+    tables, folder, out = _tables(tmp_path), tmp_path / "in", tmp_path / "out"
+    put_rows(tables["progress"] / "month=202602/has_link=0/pat.parquet", PROGRESS, [fact("Pat", 2)])
+    put(folder / "progress.csv", _progress_csv(("Pat", last_month, "1")))
+    put(folder / "students.csv", _SAM)
+    stop_after(1, tables["students"])
+    with pytest.raises(Stopped):
+        run(spark, "load-batch-files", folder=folder, output=out, **tables)
+    run(spark, "load-batch-files", folder=folder, output=out, **tables)
+    february = stored(tables["progress"] / "month=202602", "first_name", "student_id")
+    assert february == [("Pat", "7" if last_month == 4 else None), ("Sam", None)]
+    assert stored(tables["students"], "student_id") == [(7,), (8,)]
 
 
 def test_what_is_salvaged_from_a_bad_file_can_be_staged(spark, tmp_path):
@@ -224,11 +261,12 @@ def test_what_is_salvaged_from_a_bad_file_can_be_staged(spark, tmp_path):
     assert stored(tmp_path / "staged_progress", "progress_date") == [(date(2026, 5, 1),)]
 
 
-def _database_settings(folder, database, students, progress):
+def _database_settings(folder, database, students, progress, identity=None):
     """Tables with names of their own for the roster, the source and the worksheet number."""
     columns = {"source_file": "source", "wks_no": "page"}
-    DatabaseTable(database, "pupils", "student_id", columns).create(students)
-    DatabaseTable(database, "progress", "progress_id", columns).create(progress)
+    store = DatabaseStore.of(database, students="pupils", columns=columns)
+    store.students.create(students, identity)
+    store.progress.create(progress)
     lines = [f"url = '{database.url}'", "students = 'pupils'", "[columns]"]
     lines += (f"{name} = '{stored_name}'" for name, stored_name in columns.items())
     return {"settings": put(folder / "database.toml", "\n".join(lines)), "output": folder}
@@ -250,6 +288,31 @@ def test_database_tables_are_loaded_and_backed_up(spark, tmp_path):
     assert saved == [("Sam", "1", "1"), ("Sam", "1", "10"), ("Sam ", "", "10")]
 
 
+def test_a_database_assigns_ids_in_the_monthly_cycle_and_in_single_loads(spark, tmp_path):
+    roster = frame(spark, STUDENTS, [student("Pat", student_id=7)])
+    progress = frame(spark, PROGRESS, [fact("Pat", 1, student_id="7"), fact("Sam", 2), {}])
+    month = {**_january(tmp_path), "level_codes": _level_codes(tmp_path)}
+    with embedded_database(spark, str(tmp_path)) as database:
+        options = _database_settings(tmp_path, database, roster, progress, "student_id")
+        stop_after(0, tmp_path / "batch_summary")
+        with pytest.raises(Stopped):
+            run(spark, "monthly-database-cycle", **month, **options)
+        run(spark, "monthly-database-cycle", **month, **options)
+        assert _counts(tmp_path / "progress_load.json") == (2, 1, 1, 0, 2)
+        database.execute("""INSERT INTO pupils ("full_name") VALUES ('Other, Client')""")
+        kim = put(tmp_path / "s.csv", _SAM.replace("Sam", "Kim"))
+        run(spark, "load-database-tables", student_batch=kim, **options)
+        kim = put(tmp_path / "p.csv", _progress_csv(("Kim", 3, "1")))
+        run(spark, "load-database-tables", progress_batch=kim, **options)
+        run(spark, "backup-database-tables", stamp=_STAMP, **options)
+    (first_backup,) = (tmp_path / "backups").iterdir()
+    assert len(exported(first_backup / "students")) == 1
+    ids = dict(_listed(tmp_path / _STAMP / "students", "full_name", "student_id"))
+    assert len(set(ids.values())) == 4
+    links = _listed(tmp_path / _STAMP / "progress", "full_name", "student_id")
+    assert len(links) == 5 and all(ids.get(name, "") == found for name, found in links)
+
+
 def test_database_tables_are_patched_and_backfilled(spark, tmp_path):
     roster = [student(name, student_id=n, dob_raw="2/3/16") for n, name in enumerate(["Sam", "Al"])]
     tables = frame(spark, STUDENTS, roster), frame(spark, PROGRESS, [fact("Sam", 2), fact("Al", 2)])
@@ -330,7 +393,7 @@ def test_a_saved_summary_screens_a_later_batch(spark, tmp_path):
 
 
 def test_corrections_rewrite_only_the_level_in_only_the_changed_files(spark, tmp_path):
-    folder, out = tmp_path / "North", tmp_path / "out"
+    folder, out = tmp_path / "North CSV", tmp_path / "out"
     records = ["\ufeffName,Subject1,Notes, wks. level ", '"Pat Doe",M,"a\nb",MA1,x', "Sam,M"]
     report = "\r\n".join([*records, 'Kim,M,,"MA1"', ""])
     put(folder / "Changed 100%.csv", report)
@@ -350,6 +413,7 @@ def test_corrections_rewrite_only_the_level_in_only_the_changed_files(spark, tmp
     ]
     log = put(tmp_path / "log.csv", _LOG_HEADER + "\n".join(entries))
     options = {"log": log, "center": "North", "folders": folder, "output": out}
+    options["centers"] = "North CSV=North"
     before, untouched = files_in(folder), (folder / "same.csv").stat().st_mtime
 
     run(spark, "correct-report-files", "--dry-run", **options)
@@ -369,9 +433,9 @@ def test_archive_corrections_revise_only_changed_reports_and_only_once(spark, tm
     lines = [("Pat", "a.csv", "MA1"), ("Sam", "a.csv", "MA1"), ("Pat", "b.csv", "MA1")]
     log = put(tmp_path / "log.csv", _LOG_HEADER + "M,Doe,MA3,a,Archive\nM,Pat,MA2,a,Active\n")
     options = {"log": log, "center": "North", "archive": _archive(tmp_path, *lines)}
-    revisions = tmp_path / "revisions"
+    revisions = options["archive"] / "_revised" / "reports"
     for flags in ([], ["--all-entries"], ["--all-entries"]):
-        run(spark, "correct-levels", *flags, revisions=revisions, output=tmp_path, **options)
+        run(spark, "correct-levels", *flags, output=tmp_path, **options)
     assert stored(revisions, "revision", "row_id", "wks_level") == [
         (1, 0, "MA2"),
         (1, 1, "MA1"),
@@ -381,6 +445,40 @@ def test_archive_corrections_revise_only_changed_reports_and_only_once(spark, tm
     assert _listed(tmp_path / "ambiguous_entries", "student_name", "matched_rows") == [("Doe", "2")]
 
 
+def test_a_retired_correction_stays_in_force_from_intake_to_rebuild(spark, tmp_path):
+    csv, books, out = tmp_path / "csv" / "North", tmp_path / "raw" / "North", tmp_path / "out"
+    put(books / "R JAN 021526.xlsx", workbook(sheet_xml(FORM, line("Pat", "Doe", "MA1"))))
+    put(csv / "R JAN 021526.csv", csv_text(FORM, line("Late", "Doe", "MA1")))
+    put(csv / "R FEB 031526.csv", csv_text(FORM, line("Zoé", "Doe", "MA1")).encode("latin-1"))
+    put(csv / "_R MAR 041526.csv", csv_text(FORM, line("Kim", "Doe", "MA1")))
+    paths = {"archive": tmp_path / "archive", "output": out}
+    folders, codes = {"csv_folders": csv, "workbook_folders": books}, _level_codes(tmp_path)
+    stop_after(1, paths["archive"])
+    with pytest.raises(Stopped):
+        run(spark, "archive-new-reports", **folders, **paths)
+    assert dict(_listed(out / "left_out_files", "file_name", "reason")) == {
+        "R JAN 021526.csv": "sent_before",
+        "R FEB 031526.csv": "not_utf8",
+        "_R MAR 041526.csv": "hidden_name",
+    }
+
+    put(csv / "R APR 051526.csv", csv_text(FORM, line("Sam", "Doe", "MA1")))
+    entries = "M,Pat,MA2,R JAN 021526,Active\nM,Al,MA2,R APR 051526,Active\n"
+    cycle = {"log": put(tmp_path / "log.csv", _LOG_HEADER + entries), "center": "North"}
+    cycle |= {"level_codes": codes, **folders, **paths}
+    shown = run(spark, "archive-correction-cycle", "--dry-run", **cycle)
+    assert [row.student_name for row in shown["unmatched_entries"].collect()] == ["Al"]
+    assert stored(paths["archive"], "row_id", "first_name") == [(1, "Pat")]
+    run(spark, "archive-correction-cycle", **cycle)
+    assert stored(paths["archive"], "row_id", "first_name") == [(1, "Pat"), (2, "Sam")]
+    assert _listed(out / "log", "Name", "Active changes") == [("Pat", "Archive"), ("Al", "Active")]
+
+    run(spark, "rebuild-progress-history", log=out / "log", level_codes=codes, **paths)
+    assert stored(out / "progress_history", "first_name", "lvs") == [("Pat", 2), ("Sam", 1)]
+    run(spark, "export-ordered-progress", level_codes=codes, **paths)
+    assert _listed(out / "progress", "Wks. Level") == [("MA2",), ("MA1",)]
+
+
 def test_tables_are_rebuilt_from_the_archive(spark, tmp_path):
     january, february = "R JAN 021526.csv", "R FEB 031526.csv"
     lines = [("SAm", january, "MA1"), ("Pat", january, "MZ"), ("Pat", february, "MA2")]
@@ -416,7 +514,16 @@ def test_level_drops_are_exported_in_order(spark, tmp_path):
 def test_the_command_line_shows_results_and_explains_refusals(spark, sizeable, tmp_path, capsys):
     options = [f"--warehouse={sizeable.path}", f"--output={tmp_path}"]
     assert main(["query", "--name=patch_preview", *options]) == 0
-    assert "rows_to_update" in capsys.readouterr().out
+    assert "stored_rows\n1\n" in capsys.readouterr().out
     assert len(stored(tmp_path / "patch_preview")) == 1
     assert main(["query", "--name=no_such_query", *options]) == 1
     assert "patch_preview" in capsys.readouterr().err
+
+
+def test_a_dry_run_prints_its_lists_in_full(spark, tmp_path, capsys):
+    entries = "".join(f"M,Nobody{n},MA2,a,Active\n" for n in range(200))
+    log, archive = put(tmp_path / "log.csv", _LOG_HEADER + entries), tmp_path / "archive"
+    _archive(tmp_path, ("Pat", "a.csv", "MA1"))
+    options = [f"--log={log}", f"--archive={archive}", f"--output={tmp_path}", "--center=North"]
+    assert main(["correct-levels", "--dry-run", *options]) == 0
+    assert capsys.readouterr().out.count("Nobody") == 200

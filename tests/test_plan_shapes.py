@@ -1,8 +1,12 @@
 """The physical plans that the scale of the jobs depends on."""
 
+import pytest
+
 from rollbook.analytics.levels import active_level_drops
-from rollbook.operators.keys import join_on, narrow_to
+from rollbook.operators.key_filter import narrow_to
+from rollbook.operators.keys import join_on
 from rollbook.operators.loading import best_progress_rows
+from rollbook.plans import loads, repairs
 from rollbook.plans.inputs import REPORT_MONTH
 from rollbook.schemas import PROGRESS
 from rollbook.sinks.tables import progress_table
@@ -42,11 +46,24 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark):
 def test_only_a_batch_of_known_small_size_is_broadcast(spark):
     large = _as_if_large(spark)
     stored, batch = (large.range(n).selectExpr("nullif(id, 0) AS key") for n in (100, 2))
-    narrowed, whole = (narrow_to(stored, batch, ["key"], size) for size in (2, 10**9))
-    assert set(narrowed.collect()) == {(None,), (1,)}
+    hashed, filtered, whole = (narrow_to(stored, batch, ["key"], n) for n in (2, 10**7, 10**9))
+    assert set(hashed.collect()) == set(filtered.collect()) == {(None,), (1,)}
     assert whole.count() == 100 and "Broadcast" not in _plan(whole)
 
 
+@pytest.mark.parametrize("query", [repairs.patch_preview, loads.load_audit, loads.new_progress])
+def test_stored_rows_are_narrowed_at_their_scan(spark, sizeable, query):
+    lines = _plan(query(_as_if_large(spark), sizeable.path)).splitlines()
+    scan = next(n for n, at in enumerate(lines) if "stored_progress" in at and "subject" in at)
+    assert "LeftSemi" in "".join(lines[scan - 2 : scan])
+
+
+def test_small_files_of_a_large_scan_are_not_shuffled(spark):
+    files = _as_if_large(spark).range(999, numPartitions=99)
+    plan = _plan(csv_blocks(files.selectExpr("id AS file_id", "string(id) AS csv_text")))
+    assert plan.count("Exchange") == 1 and "Generate" in plan.partition("Exchange")[2]
+
+
 def test_a_huge_file_is_parsed_by_many_tasks_without_python(spark):
     large = _as_if_large(spark)
     file = large.range(1).selectExpr("id AS file_id", "repeat('a,b\\n', 200000) AS csv_text")

@@ -7,11 +7,13 @@ from functools import cache
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rollbook.plans import archive, corrections, identity, intake, loads, streams, trends
+from rollbook.plans.archive_sql import REBUILD_PROGRESS_HISTORY
 from rollbook.plans.sql_terms import STEPS
-from rollbook.schemas import PERSON_KEY, PROGRESS, STUDENT_COLUMNS
+from rollbook.schemas import PERSON_KEY, PROGRESS, REPORT_FIELDS, STUDENT_COLUMNS
 from tests.support import plain_batches
 from tests.support.compare import assert_same_rows
 from tests.support.plain_intake import (
@@ -258,6 +260,81 @@ def loaded_files(tables):
         }
 
 
+def _link(progress, students):
+    roster = grouped(students, STUDENT)
+    ids = {key: str(min(row["student_id"] for row in same)) for key, same in roster.items()}
+    for row in progress:
+        if row["student_id"] is None:
+            row["student_id"] = ids.get(key_of(row, STUDENT))
+
+
+@states(streams.stream_batch_files)
+def streamed_files(tables):
+    students = list(tables["stored_students"])
+    progress = [{**row, "inserted": False} for row in tables["stored_progress"]]
+    for file in _in_order(tables["load_files"], "landed_at", "file_id"):
+        rows, fault = plain_batches.stage(file)
+        if not fault and file["kind"] == "students":
+            students += list(_added_students({"stored_students": students}, rows))
+        elif not fault:
+            best = [pick(furthest(same), PROGRESS.names) for same in grouped(rows, KEY).values()]
+            progress += [{**row, "inserted": True} for row in unseen(best, progress, KEY)]
+            _link(progress, students)
+    return [{**row, "linked": row["student_id"] is not None} for row in progress]
+
+
+@states(loads.restore_from_backup)
+def restored(tables):
+    added = _added_students(tables, _in_order(tables["student_batch"], "row_id"))
+    students = [*tables["stored_students"], *added]
+    batch = grouped(_in_order(tables["progress_batch"], "row_id"), KEY)
+    new = unseen(map(furthest, batch.values()), tables["stored_progress"], KEY)
+    progress = [pick(row, PROGRESS.names) for row in (*tables["stored_progress"], *new)]
+    _link(progress, students)
+    for row in progress:
+        row["wks_no"] = batch.get(key_of(row, KEY), [row])[-1]["wks_no"]
+    for name, live in (("stored_students", students), ("stored_progress", progress)):
+        columns, saved = list(tables[name][0]), grouped(tables[name], ["center"])
+        for center, rows in grouped(live, ["center"]).items():
+            now = Counter(key_of(row, columns) for row in rows)
+            then = Counter(key_of(row, columns) for row in saved[center])
+            yield {
+                "table_name": name,
+                "center": center[0],
+                "live_rows": now.total(),
+                "removed": (now - then).total(),
+                "put_back": (then - now).total(),
+                "restored_rows": then.total(),
+            }
+
+
+@states(archive.archive_new_reports)
+def archived(tables):
+    old, winners = tables["report_rows"], {}
+    for is_workbook, reports in enumerate((csv_reports(tables), workbook_reports(tables))):
+        for report in (report for report in reports if report.rows):
+            key = report.file["center"], re.sub(r"\.xlsx\Z", ".csv", report.file["file_name"])
+            rank = report.file["landed_at"], is_workbook, report.file["file_id"]
+            winners[key] = min(winners.get(key, (rank, report)), (rank, report), key=lambda w: w[0])
+    known = grouped(old, ("center", "file_name"))
+    new = [
+        {**pick(row, ("center", "row_no", *REPORT_FIELDS)), "file_name": name, "landed_at": at}
+        for (center, name), ((at, *_), report) in sorted(winners.items())
+        if (center, name) not in known
+        for row in report.rows
+    ]
+    first_id = max(row["row_id"] for row in old) + 1
+    return [{**row, "stored_id": row["row_id"], "row_no": None} for row in old] + [
+        {**row, "row_id": row_id, "stored_id": None} for row_id, row in enumerate(new, first_id)
+    ]
+
+
+@states(archive.archive_correction_cycle)
+def cycled_history(tables):
+    extended = pa.Table.from_pylist(archived(tables), tables.arrow("report_rows").schema)
+    return tables.sql(REBUILD_PROGRESS_HISTORY, report_rows=extended).drop("row_id").to_pylist()
+
+
 def _finds(entry, fields):
     wanted, subject = normalize(entry["student_name"]), normalize(entry["subject"])[:1]
     names = [normalize(fields["name"])] if "name" in fields else []

@@ -6,8 +6,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from rollbook.jobs.backups import back_up
+from rollbook.jobs.loads import plan_progress
 from rollbook.schemas import PROGRESS, STUDENTS
-from rollbook.sinks.database import Database, DatabaseTable, embedded_database
+from rollbook.sinks.database import Database, DatabaseTable, Update, embedded_database
 from rollbook.sinks.exports import export_csv
 from rollbook.sinks.named_files import path_below, write_named_files
 from rollbook.sinks.tables import progress_table
@@ -33,6 +34,23 @@ def test_a_change_that_is_stopped_is_absent_or_whole(spark, tmp_path, moves_allo
     assert stored(path, "first_name", "month") == (whole if moves_allowed else absent)
 
 
+def test_linking_opens_no_file_of_linked_rows(spark, tmp_path):
+    months = [{"progress_date": date(2023 + n // 12, n % 12 + 1, 1)} for n in range(36)]
+    pair = fact("Pat", 1, student_id="7"), fact("Sam", 1)
+    rows = [row | month for row in pair for month in months]
+    table = progress_table(spark, str(tmp_path))
+    table.replace(frame(spark, PROGRESS, rows))
+    # The damage is made up: a job that read or rewrote these files would fail or mend them.
+    linked_files = list(tmp_path.glob("month=*/has_link=1/part-*"))
+    for path in linked_files:
+        path.write_text("unreadable")
+    roster = frame(spark, STUDENTS, [student("Sam", student_id=8)])
+    load = plan_progress(frame(spark, PROGRESS, []), table, roster, order=())
+    load.commit()
+    assert load.counts["linked"] == 36 and not list(tmp_path.glob("month=*/has_link=0/part-*"))
+    assert [path.read_text() for path in linked_files] == ["unreadable"] * 36
+
+
 def test_an_emptied_table_does_not_fall_back_to_its_seed(spark, tmp_path):
     seed = frame(spark, PROGRESS, [fact("Pat", 1)])
     progress_table(spark, str(tmp_path), seed).replace(seed.limit(0))
@@ -82,7 +100,8 @@ def test_a_database_change_that_fails_leaves_every_value_as_it_was(spark, tmp_pa
         table = DatabaseTable(database, "roster", "student_id")
         table.create(before)
         with pytest.raises(Py4JJavaError):
-            table.change(inserts, updates=inserts.selectExpr("student_id", "1 AS no_such_column"))
+            bad = inserts.selectExpr("student_id", "1 AS no_such_column")
+            table.change(inserts, Update(bad, ["student_id"]))
         assert_same_rows(rows_of(table.read()), rows_of(before))
 
 

@@ -8,6 +8,7 @@ import pytest
 from rollbook.sources.control import read_corrections, read_level_codes
 from rollbook.sources.csv_records import csv_blocks, csv_records
 from rollbook.sources.folders import InputRefused, csv_files
+from rollbook.sources.long_files import read_blocks
 from rollbook.sources.xlsx import decode_workbooks
 from tests.support.files import csv_text, workbook
 from tests.support.tables import put
@@ -76,13 +77,34 @@ def test_no_damage_to_a_workbook_raises():
 def test_folder_scan_keeps_odd_names_and_empty_files(spark, tmp_path):
     put(tmp_path / "Café + 100%" / "E+M 100%20 (1).csv", "é")
     put(tmp_path / "South CSV" / "empty.csv", "")
+    put(tmp_path / "South CSV" / "_X JAN 021526.csv", "a")
+    put(tmp_path / "South CSV" / "_SUCCESS", "")
     files = csv_files(spark, [str(tmp_path)], centers={"South CSV": "South"})
-    assert sorted(files.select("file_id", "center", "file_name", "csv_text").collect()) == [
-        (0, "Café + 100%", "E+M 100%20 (1).csv", "é"),
-        (1, "South", "empty.csv", ""),
+    assert sorted(files.select("center", "file_name", "csv_text").collect()) == [
+        ("Café + 100%", "E+M 100%20 (1).csv", "é"),
+        ("South", "_X JAN 021526.csv", None),
+        ("South", "empty.csv", ""),
     ]
 
 
+def test_a_streamed_file_gives_the_records_of_one_that_is_read_whole(spark, tmp_path):
+    rng, session = random.Random(7), spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+
+    def field():
+        return "".join(rng.choices('a ,"\n\r\\é😀', k=rng.randrange(6))) or None
+
+    records = [["a", "b"], *([field(), field(), field()] for _ in range(3500))]
+    text = csv_text(*records, newline="\r\n")
+    put(tmp_path / "1 + 1% [a].csv", f'\ufeff{text}\r\n\n5\'2" tall,x')
+    put(tmp_path / "latin.csv", "é\n".encode("latin-1"))
+    blocks = read_blocks(session, str(tmp_path), whole_up_to=0)
+    found = csv_records(blocks).select("is_utf8", "header_line", "row_no", "fields").collect()
+    expected = enumerate([*records, ['5\'2" tall', "x"]])
+    assert sorted(map(tuple, found))[1:] == [(True, "a,b", *record) for record in expected]
+    assert min(found).is_utf8 is False
+
+
 def test_level_lookup_is_found_under_a_longer_header(spark, tmp_path):
     path = put(tmp_path / "levels.csv", "\ufeffLvs Value,Our Wks. Level\n3.0,MA3\ntbd,MZ\n")
     assert sorted(read_level_codes(spark, path).collect()) == [("MA3", 3), ("MZ", None)]

@@ -7,9 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rollbook.schemas import CORRECTIONS, PROGRESS, PROGRESS_BATCH, REPORT_ROWS, STUDENT_BATCH
-from tests.support.files import FORM, csv_text, line
+from rollbook.sources.warehouse import stream_table
+from rollbook.streaming.runner import start_stream
+from tests.support.files import FORM, csv_text, line, sheet_xml, workbook
 from tests.support.stops import stop_after
-from tests.support.tables import fact, put, put_rows, run, stored, student
+from tests.support.tables import fact, keeping_partitions, put, put_rows, run, stored, student
 
 
 def _stop_and_resume(spark, table, command, **options):
@@ -36,16 +38,34 @@ def test_batches_load_once_and_are_linked_when_their_student_arrives(spark, tmp_
     first = _delivered(2, fact("Pat", 1, 2), fact("Pat", 1, 3), fact("Sam", 1))
     put_rows(paths["student_folder"] / "1", STUDENT_BATCH, _delivered(2, student("Pat")))
     put_rows(paths["progress_folder"] / "1", PROGRESS_BATCH, first)
-    _stop_and_resume(spark, paths["progress"], "watch-batches", **paths)
+    _stop_and_resume(spark, paths["progress"], "watch-deliveries", **paths)
     assert stored(paths["progress"], "lvs", "student_id") == [(1, None), (3, "1")]
 
     second = _delivered(9, fact("Pat", 1, 9))
     put_rows(paths["student_folder"] / "2", STUDENT_BATCH, _delivered(9, student("Sam")))
     put_rows(paths["progress_folder"] / "2", PROGRESS_BATCH, first + second)
-    run(spark, "watch-batches", **paths)
+    run(spark, "watch-deliveries", **paths)
     assert stored(paths["progress"], "lvs", "student_id") == [(1, "2"), (3, "1")]
     counts = stored(paths["output"] / "progress_counts", "micro_batch", "processed", "inserted")
     assert counts == [(0, 3, 2), (1, 1, 0), (1, 3, 0)]
+    assert stored(paths["output"] / "linked_counts", "micro_batch", "linked") == [(0, 1), (1, 1)]
+
+
+def test_prepared_batch_files_load_as_they_land_and_a_bad_one_stops_nothing(spark, tmp_path):
+    paths = {name: tmp_path / name for name in ("folder", "students", "progress", "output")}
+    report = workbook(sheet_xml(FORM, line("Pat", "Doe", "MA1")))
+    put(tmp_path / "North" / "R JAN 021526.xlsx", report)
+    put(paths["folder"] / "students [old].csv", "Full Name,Email\nZoé,\n".encode("latin-1"))
+    month = {"folders": tmp_path / "North", "month": "2026-01", "output": paths["folder"]}
+    codes = put(tmp_path / "levels.csv", "Wks. Level,Lvs\nMA1,1\n")
+    run(spark, "prepare-student-batch", students=paths["students"], **month)
+    run(spark, "prepare-progress-batch", progress=paths["progress"], level_codes=codes, **month)
+    _stop_and_resume(spark, paths["progress"], "watch-batches", max_files=3, **paths)
+    assert stored(paths["progress"], "full_name", "student_id") == [("Doe, Pat", "1")]
+    counts = stored(paths["output"] / "file_counts", "status", "kind", "inserted", "linked")
+    assert counts[:2] == [("loaded", "progress", 1, 1), ("loaded", "students", 1, 0)]
+    refused = stored(paths["output"] / "refused_files", "file_name", "reason")
+    assert ("students [old].csv", "not_utf8") in refused
 
 
 def test_students_keep_their_ids_across_restarts(spark, tmp_path):
@@ -62,14 +82,15 @@ def test_students_keep_their_ids_across_restarts(spark, tmp_path):
 
 
 def test_the_first_report_to_land_wins_and_bad_ones_are_recorded(spark, tmp_path):
-    paths = {name: tmp_path / name for name in ("folder", "facts", "output")}
+    paths = {name: tmp_path / name for name in ("folder", "progress", "output")}
     paths["level_codes"] = put(tmp_path / "levels.csv", "Wks. Level,Lvs\nMA1,1\nMA2,2\n")
     north, resent = paths["folder"] / "North", [line(name, "Doe", "MA2") for name in ("Pat", "Sam")]
     put(north / "Z JAN 021526.csv", csv_text(FORM, line("Pat", "Doe", "MA1")))
     put(north / "notes.txt", "hello")
+    put_rows(paths["progress"] / "old.parquet", PROGRESS, [fact("Al", 1, student_id="7")])
     put(north / "A JAN 022026.csv", csv_text(FORM, *resent))
-    _stop_and_resume(spark, paths["facts"], "watch-reports", max_files=2, **paths)
-    assert stored(paths["facts"], "first_name", "lvs") == [("Pat", 1), ("Sam", 2)]
+    _stop_and_resume(spark, paths["progress"], "watch-reports", max_files=2, **paths)
+    assert stored(paths["progress"], "first_name", "lvs") == [("Al", 1), ("Pat", 1), ("Sam", 2)]
     assert stored(paths["output"] / "skipped_files", "center", "reason") == [("North", "not_csv")]
 
 
@@ -124,3 +145,16 @@ def test_a_late_report_joins_two_spells_however_old_its_file_is(spark, tmp_path)
     _stop_and_resume(spark, spells, "watch-enrollment", **paths)
     joined = (date(2026, 1, 1), date(2026, 5, 1), 3)
     assert stored(spells, "start_month", "end_month", "reported_months") == [joined]
+
+
+def test_a_backlog_is_streamed_in_order_and_in_bounded_micro_batches(spark, tmp_path):
+    session, seen = keeping_partitions(spark), []
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    session.range(300).repartition(4).write.parquet(str(tmp_path / "numbers.parquet"))
+    backlog = stream_table(session, str(tmp_path), "numbers", ["id"], max_bytes=1)
+
+    def note(rows, _):
+        seen.append(sorted(row.id for row in rows.collect()))
+
+    start_stream(backlog, note, str(tmp_path / "out"), None).awaitTermination()
+    assert len(seen) == 3 and sum(seen, []) == list(range(300))
