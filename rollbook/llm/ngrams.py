@@ -38,7 +38,8 @@ class ModelSize:
 
     words: int = 2**18
     ngrams: int = 2**21
-    min_count: int = 2
+    min_word_count: int = 2
+    min_ngram_count: int = 2
 
     def __post_init__(self):
         if self.words + RARE > WORD_MASK:
@@ -96,7 +97,7 @@ def count_words(docs: DataFrame, split: Splitter) -> DataFrame:
 def choose_vocabulary(word_counts: DataFrame, texts: int, size: ModelSize) -> Vocabulary:
     """Number the commonest words of a corpus of so many texts."""
     tokens, distinct = word_counts.agg(F.sum("count"), F.count("*")).first()
-    chosen = most_frequent(word_counts.where(F.col("count") >= size.min_count), size.words)
+    chosen = most_frequent(word_counts.where(F.col("count") >= size.min_word_count), size.words)
     order = np.lexsort((chosen["word"], -chosen["count"]))
     counts = np.append([0, texts, (tokens or 0) - chosen["count"].sum()], chosen["count"][order])
     return Vocabulary(SortedHashes(chosen["word"][order]), counts, distinct - len(order))
@@ -110,7 +111,7 @@ def estimate(
     With `kneser_ney` a shorter n-gram counts once for each word that it follows, which makes this
     modified Kneser-Ney (Chen and Goodman, 1998). Otherwise it counts as often as it occurs.
     """
-    counts = _count_ngrams(docs, split, vocabulary, size.min_count, kneser_ney)
+    counts = _count_ngrams(docs, split, vocabulary, size.min_ngram_count, kneser_ney)
     sums = counts.where("level < 2").groupBy("level", "key").sum("count", "seen").toArrow()
     level, key, count, seen = (column.to_numpy() for column in sums.columns)
     spectra = np.zeros((4, 5))
