@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import LOW_32, gathered, mix, runs, stable_order
+from rollbook.llm.arrays import LOW_32, bounds_of, gathered, mix, runs, stable_order
 from rollbook.llm.steps import Batches, Columns, map_batches
 from rollbook.llm.texts import Texts, text_slices
 
@@ -99,23 +99,33 @@ def _exchange(
     return packed_rows.repartitionById(count, F.col("target"))
 
 
+def _text_width(dtype: np.dtype) -> int:
+    """The size of a leading field of bytes, which compresses best with its bytes side by side."""
+    return dtype[0].itemsize if dtype[0].shape else 0
+
+
 def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """Compress all first bytes, then all second bytes and so on, since these are alike."""
+    """Compress the numbers' first bytes, then their second bytes and so on, as these are alike."""
+    table, width = records.view(np.uint8).reshape(len(records), -1), _text_width(records.dtype)
     stream, parts = compressor.compressobj(records.nbytes), []
-    for plane in records.view(np.uint8).reshape(len(records), -1).T:
-        parts += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    for plane in (table[:, :width], *np.ascontiguousarray(table[:, width:].T)):
+        parts.append(stream.compress(plane.ravel()))
+        parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, stream.flush()])
 
 
 def _unpack(batches: Batches, dtype: np.dtype) -> Iterator[np.ndarray]:
     """All records of a partition as one array, or nothing."""
-    decompress, data = zstandard.ZstdDecompressor().decompress, bytearray()
-    for batch in batches:
-        for block in batch["block"].to_pylist():
-            planes = np.frombuffer(decompress(block), np.uint8).reshape(dtype.itemsize, -1)
-            data += np.ascontiguousarray(planes.T).data
-    if data:
-        yield np.frombuffer(data, dtype)
+    decompress, width = zstandard.ZstdDecompressor().decompress, _text_width(dtype)
+    blocks = [block for batch in batches for block in batch["block"].to_pylist()]
+    bounds = bounds_of([zstandard.frame_content_size(block) // dtype.itemsize for block in blocks])
+    table = np.empty((bounds[-1], dtype.itemsize), np.uint8)
+    for block, part in zip(blocks, np.split(table, bounds[1:-1])):
+        text, planes = np.split(np.frombuffer(decompress(block), np.uint8), [len(part) * width])
+        part[:, :width] = text.reshape(len(part), width)
+        part[:, width:] = planes.reshape(-1, len(part)).T
+    if blocks:
+        yield table.view(dtype).ravel()
 
 
 def deal_by_key(

@@ -32,6 +32,7 @@ from rollbook.llm.arrays import (
     segment_sums,
     sliding_min,
     span_hashes,
+    stable_order,
 )
 from rollbook.llm.shards import (
     KEYED,
@@ -45,12 +46,13 @@ from rollbook.llm.steps import Batches, Columns, most_frequent, settle, text_byt
 from rollbook.llm.texts import Texts, byte_strings, lists, text_function, text_slices
 
 _WINDOWS_PER_SNIPPET = 27
-_WINDOWS_PER_SHARD = 2**20
+_WINDOWS_PER_SHARD = 2**21
 _SNIPPETS_PER_BATCH = 2**18
 _MOST_HOT_ANCHORS = 2**20
 
 # `size` windows that start at `start` and the following bytes of a text.
 _RUN = np.dtype([*KEYED, ("start", "i4"), ("size", "i4")])
+_SUSPECT = np.dtype([("anchor", "u4"), ("start", "i4"), ("size", "i4")])
 # The version is a hash that tells apart the texts of rows that share a doc_id.
 _PLACE = [("shard", "u4"), ("doc_id", "i8"), ("version", "i4"), ("start", "i4"), ("size", "i4")]
 
@@ -97,11 +99,11 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
         .redeal(shared_runs, _RUN, run_shards)
         .to_rows(
             partial(_runs_per_document, max(expected_runs / run_shards / 64, 16)),
-            "doc_id long, runs binary, windows long, hot array<struct<key: long, count: long>>",
+            "doc_id long, runs binary, windows long, hot array<struct<anchor: long, count: long>>",
         )
     )
     shards = shard_count(spark, suspects.agg(F.sum("windows")).first()[0] or 0, _WINDOWS_PER_SHARD)
-    hot_anchors = most_frequent(suspects.select(F.inline("hot")), _MOST_HOT_ANCHORS)["key"]
+    hot_anchors = most_frequent(suspects.select(F.inline("hot")), _MOST_HOT_ANCHORS)["anchor"]
     hot = spark.sparkContext.broadcast(SortedHashes(hot_anchors))
     snippet = np.dtype(
         [("bytes", "u1", (length + _WINDOWS_PER_SNIPPET - 1,)), *_PLACE, ("repeated", "?")]
@@ -112,7 +114,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
             _snippets(texts, rows, length, hot.value, snippet, shards)
             for texts, rows in text_slices(batches)
         )
-        return gathered(made, _SNIPPETS_PER_BATCH)
+        return (_without_copies(batch, shards) for batch in gathered(made, _SNIPPETS_PER_BATCH))
 
     def repeats(records: np.ndarray) -> np.ndarray:
         return _by_document(_repeats_in_shard(records, length), run_shards)
@@ -133,13 +135,16 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     )
 
 
-def equal_windows(data: np.ndarray, at: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def equal_windows(
+    data: np.ndarray, at: np.ndarray, depth: int, groups: np.ndarray | int = 0
+) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes `at` through `depth` bytes: those that equal another, and their groups.
 
     Each pass orders the groups so far by as many further bytes as fit in one integer beside the
-    group's number, and lets go of the suffixes that it leaves alone.
+    group's number, and lets go of the suffixes that it leaves alone. The suffixes may come in
+    ascending `groups` already.
     """
-    blocks, groups, done = eight_bytes(data), np.zeros(len(at), np.uint64), 0
+    blocks, groups, done = eight_bytes(data), np.full(len(at), groups, np.uint64), 0
     while done < depth and len(at):
         width = min(depth - done, (64 - int(groups[-1]).bit_length()) // 8)
         keys = blocks[done:][at].byteswap(inplace=True)
@@ -194,15 +199,20 @@ def _by_document(records: np.ndarray, shards: int) -> np.ndarray:
 
 
 def _runs_per_document(hot_count: float, records: np.ndarray) -> Columns:
-    records = records.take(np.lexsort((records["start"], records["doc_id"])))
+    records = records.take(stable_order(records["start"]))
+    records = records.take(np.argsort(records["doc_id"], stable=True))
+    suspects = make_records(
+        _SUSPECT, anchor=mix(records["key"]) >> 32, start=records["start"], size=records["size"]
+    )
     starts, sizes = runs(records["doc_id"])
     bounds, hot = bounds_of(sizes), np.flatnonzero(records["count"] > hot_count)
     return {
         "doc_id": records["doc_id"][starts],
-        "runs": byte_strings(bounds, records),
+        "runs": byte_strings(bounds, suspects),
         "windows": segment_sums(records["size"], bounds),
         "hot": lists(
-            np.searchsorted(hot, bounds), {name: records[name][hot] for name in ("key", "count")}
+            np.searchsorted(hot, bounds),
+            {"anchor": suspects["anchor"][hot], "count": records["count"][hot]},
         ),
     }
 
@@ -210,53 +220,59 @@ def _runs_per_document(hot_count: float, records: np.ndarray) -> Columns:
 def _snippets(
     texts: Texts, rows: pa.RecordBatch, length: int, hot: SortedHashes, dtype: np.dtype, shards: int
 ) -> np.ndarray:
-    """The suspect windows of a slice, in snippets that carry their bytes.
-
-    The slice is sorted on its own first. A window that repeats within it travels only as a place
-    marked `repeated`, so that however many copies there are, a shard gets one per slice.
-    """
+    """The suspect windows of a slice, in snippets that carry their bytes."""
     blobs = rows["runs"].to_pylist()
-    suspects = np.frombuffer(b"".join(blobs), _RUN)
-    text = owners(np.array([len(blob) // _RUN.itemsize for blob in blobs]))
+    suspects = np.frombuffer(b"".join(blobs), _SUSPECT)
+    text = owners(np.array([len(blob) // _SUSPECT.itemsize for blob in blobs]))
     # Rows that share a doc_id get each other's runs too, which may not fit their text.
     sizes = np.clip(texts.lengths[text] - length + 1 - suspects["start"], 0, suspects["size"])
-    at, run = ranges(texts.starts[text] + suspects["start"], sizes), owners(sizes)
-    doc_ids = rows["doc_id"].to_numpy()
-    text_at = np.append(0, owners(texts.lengths + 1))
-
-    equal, groups = equal_windows(texts.data, at, length)
-    known = np.zeros(len(texts.data), bool)
-    known[equal[_later(groups, doc_ids[text_at[equal]])]] = True
-    repeated = known[at]
-
-    routes = np.where(repeated, doc_ids[text].view(np.uint64)[run], suspects["key"][run])
-    # A common phrase is the anchor of many different windows, which are spread by their own hash.
-    crowded = np.flatnonzero((hot.find(suspects["key"]) >= 0)[run] & ~repeated)
-    routes[crowded] = span_hashes(texts.data, at[crowded], np.full(len(crowded), length))
-
-    starts, sizes = runs(routes, repeated, at - np.arange(len(at)))
-    room = np.where(repeated[starts], sizes, _WINDOWS_PER_SNIPPET)
+    # A common phrase is the anchor of many different windows, which go singly, by their own hash.
+    crowded = hot.find(suspects["anchor"]) >= 0
+    room = np.where(crowded, 1, _WINDOWS_PER_SNIPPET)
     parts = -(-sizes // room)
-    whole, skipped = owners(parts), ranges(0, parts) * _WINDOWS_PER_SNIPPET
-    first = starts[whole] + skipped
-    sizes, text = np.minimum(sizes[whole] - skipped, room[whole]), text_at[at[first]]
+    run = owners(parts)
+    skipped, text = ranges(0, parts) * room[run], text[run]
+    starts, sizes = suspects["start"][run] + skipped, np.minimum(sizes[run] - skipped, room[run])
+    at, routes, single = texts.starts[text] + starts, mix(suspects["anchor"])[run], crowded[run]
+    routes[single] = mix(span_hashes(texts.data, at[single], np.full(single.sum(), length)))
+
     width = dtype["bytes"].shape[0]
-    content = sliding_window_view(np.pad(texts.data, (0, width)), width)[at[first]]
-    content *= np.tri(width + 1, width, -1, np.uint8)[(sizes + length - 1) * ~repeated[first]]
+    content = sliding_window_view(np.pad(texts.data, (0, width)), width)[at]
+    content *= np.tri(width + 1, width, -1, np.uint8).take(sizes + length - 1, axis=0)
     return make_records(
         dtype,
         bytes=content,
-        shard=mix(routes[first]) % shards,
-        doc_id=doc_ids[text],
+        shard=routes % shards,
+        doc_id=rows["doc_id"].to_numpy()[text],
         version=rows["version"].to_numpy()[text],
-        start=at[first] - texts.starts[text],
+        start=starts,
         size=sizes,
-        repeated=repeated[first],
     )
 
 
+def _mark_copies(snippets: np.ndarray) -> None:
+    """Mark as `repeated` the snippets that a smaller doc_id has whole, with all their windows."""
+    undecided, width = np.flatnonzero(~snippets["repeated"]), snippets.dtype["bytes"].shape[0]
+    undecided = undecided[stable_order(snippets["size"][undecided])]
+    at, groups = equal_windows(
+        snippets.view(np.uint8), undecided * snippets.itemsize, width, snippets["size"][undecided]
+    )
+    equal = at // snippets.itemsize
+    snippets["repeated"][equal[_later(groups, snippets["doc_id"][equal])]] = True
+
+
+def _without_copies(snippets: np.ndarray, shards: int) -> np.ndarray:
+    """Let copies travel as bare places, spread by document, so that a shard gets one per batch."""
+    _mark_copies(snippets)
+    copies = np.flatnonzero(snippets["repeated"])
+    snippets["bytes"][copies] = 0
+    snippets["shard"][copies] = mix(snippets["doc_id"][copies]) % shards
+    return snippets
+
+
 def _repeats_in_shard(snippets: np.ndarray, length: int) -> np.ndarray:
     """The places of a shard's windows that a smaller doc_id has too."""
+    _mark_copies(snippets)
     undecided, known = np.flatnonzero(~snippets["repeated"]), np.flatnonzero(snippets["repeated"])
     at = ranges(undecided * snippets.itemsize, snippets["size"][undecided])
     at, groups = equal_windows(snippets.view(np.uint8), at, length)
