@@ -24,8 +24,8 @@ WORD_BITS = 21
 WORD_MASK = 2**WORD_BITS - 1
 
 _TOKENS_PER_BATCH = 3 * 2**19
-# The trigrams that end in one of this many commonest words are split by their middle word too.
-_HOT_WORDS = 2**14
+# The level of a shard's partial sums for a bigram whose trigrams lie in many shards.
+_SPLIT_BIGRAM = -1
 _FALLBACK_DISCOUNTS = np.array([0, 0.5, 1, 1.5])
 _TRIGRAM = np.dtype([(name, "u4") for name in ("shard", "last", "middle", "first", "count")])
 
@@ -176,10 +176,14 @@ def _count_ngrams(
     At levels 2 and 3 these are an n-gram, its count for smoothing and its occurrences. The others
     are partial sums: at level 1 of a word's count and of the counts of the bigrams that it begins,
     and at level 0 of the number of n-grams with each length and small count.
+
+    A trigram goes to the shard of its last word. If that word is frequent enough to overload one,
+    the middle word decides with it, and if that is too, the first word as well.
     """
     spark = docs.sparkSession
     shards = shard_count(spark, vocabulary.counts.sum(), _TOKENS_PER_BATCH)
-    hot_words = max(_HOT_WORDS, np.count_nonzero(vocabulary.counts > _TOKENS_PER_BATCH // 16) + 3)
+    frequent = vocabulary.counts[RARE + 1 :] > vocabulary.counts.sum() / shards / 16
+    hot_words = RARE + 1 + np.count_nonzero(frequent)
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def trigrams(texts: Texts) -> np.ndarray:
@@ -189,45 +193,56 @@ def _count_ngrams(
     def counted(batches: Batches) -> Iterator[np.ndarray]:
         for keys in gathered((trigrams(t) for t, _ in text_slices(batches)), _TOKENS_PER_BATCH):
             keys, counts = np.unique(keys, return_counts=True)
-            last = keys >> 2 * WORD_BITS
-            records = make_records(_TRIGRAM, last=last, count=counts)
-            records["shard"] = mix(np.where(last < hot_words, keys >> WORD_BITS, last)) % shards
-            records["middle"], records["first"] = keys >> WORD_BITS & WORD_MASK, keys & WORD_MASK
-            yield records
+            last, middle = keys >> 2 * WORD_BITS, keys >> WORD_BITS & WORD_MASK
+            ending = np.where(middle < hot_words, keys, keys >> WORD_BITS)
+            shard = mix(np.where(last < hot_words, ending, last)) % shards
+            words = {"last": last, "middle": middle, "first": keys & WORD_MASK}
+            yield make_records(_TRIGRAM, shard=shard, count=counts, **words)
 
-    return settle(
+    rows = settle(
         deal(docs.select("text"), counted, _TRIGRAM, shards).to_rows(
-            partial(_sum_shard, min_count, kneser_ney),
-            "level byte, key long, count long, seen long",
+            partial(_sum_shard, hot_words, min_count, kneser_ney),
+            "level int, key long, count long, seen long",
         )
     )
+    contributions = f"""stack(3,
+        0, 10 + count, 1L, 0L, count < 5,
+        1, key >> {WORD_BITS}, if({kneser_ney}, 1L, seen), 0L, true,
+        2, key, count, seen, seen >= {min_count}
+    ) AS (level, key, count, seen, wanted)"""
+    rejoined = (
+        rows.where(F.col("level") == _SPLIT_BIGRAM)
+        .groupBy("key")
+        .agg(F.sum("count").alias("count"), F.sum("seen").alias("seen"))
+        .selectExpr(contributions)
+    )
+    return rows.where("level >= 0").union(settle(rejoined.where("wanted").drop("wanted")))
 
 
-def _sum_shard(min_count: int, kneser_ney: bool, records: np.ndarray) -> Columns:
-    """Sum a shard, which has all the trigrams that end in any of its bigrams."""
+def _sum_shard(hot_words: int, min_count: int, kneser_ney: bool, records: np.ndarray) -> Columns:
     keys = records["last"].astype(np.int64) << WORD_BITS | records["middle"]
     keys = keys << WORD_BITS | records["first"]
     order = np.argsort(keys)
     trigrams, counts, _ = _sum_runs(keys[order], records["count"][order])
     bigrams, seen, lefts = _sum_runs(trigrams >> WORD_BITS, counts)
-    words, word_seen, word_lefts = _sum_runs(bigrams >> WORD_BITS, seen)
-    bigram_counts = lefts if kneser_ney else seen
-
-    totals = np.bincount(bigrams & WORD_MASK, bigram_counts, words[-1] + 1).astype(np.int64)
-    word_counts = np.zeros_like(totals)
-    word_counts[words] = word_lefts if kneser_ney else word_seen
-    spectra = np.concatenate([np.zeros(10, np.int64), _spectrum(bigram_counts), _spectrum(counts)])
-    parts = [
-        (spectra > 0, np.arange(len(spectra)), spectra, spectra),
-        (word_counts + totals > 0, np.arange(len(totals)), word_counts, totals),
-        (seen >= min_count, bigrams, bigram_counts, seen),
-        (counts >= min_count, trigrams, counts, counts),
-    ]
+    last, middle = bigrams >> WORD_BITS, bigrams & WORD_MASK
+    whole, bigram_counts = np.maximum(last, middle) >= hot_words, lefts if kneser_ney else seen
+
+    totals = np.bincount(middle, bigram_counts, last[-1] + 1).astype(np.int64)
+    word_counts = np.bincount(last, whole * (1 if kneser_ney else seen), len(totals))
+    spectra = np.pad([*_spectrum(bigram_counts[whole]), *_spectrum(counts)], (10, 0))
+    levels = {
+        _SPLIT_BIGRAM: (~whole, bigrams, bigram_counts, seen),
+        0: (spectra > 0, np.arange(len(spectra)), spectra, spectra),
+        1: (word_counts + totals > 0, np.arange(len(totals)), word_counts.astype(np.int64), totals),
+        2: (whole & (seen >= min_count), bigrams, bigram_counts, seen),
+        3: (counts >= min_count, trigrams, counts, counts),
+    }
     columns = {
-        name: np.concatenate([part[place][part[0]] for part in parts])
+        name: np.concatenate([part[place][part[0]] for part in levels.values()])
         for place, name in enumerate(("key", "count", "seen"), 1)
     }
-    return columns | {"level": np.repeat(range(4), [part[0].sum() for part in parts])}
+    return columns | {"level": np.repeat([*levels], [part[0].sum() for part in levels.values()])}
 
 
 def _sum_runs(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
