@@ -2,11 +2,14 @@
 
 import os
 import zlib
+from collections import Counter
 from hashlib import sha256
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ import corpus_pipeline
 from rollbook.llm import queries, queries_sql
 from rollbook.llm.chunks import read_tokenizer
 from rollbook.llm.steps import settle
-from tests.llm.corpus import documents, edited, prose
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 from tests.llm.test_substring_dedup import plain_removal
 from tests.llm.test_tokens import encoder
 
@@ -120,6 +123,38 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark):
     assert {row.doc_id for row in packed.collect()} == set(kept)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.packed_sequences,
+        queries.toxicity_scores,
+        queries.benchmark_leaks,
+        queries.near_duplicate_components,
+        queries.license_matches,
+        queries.token_counts,
+        queries.quality_verdicts,
+        queries.removed_repeats,
+        queries.language_model_scores,
+    ],
+)
+def test_odd_rows_are_all_answered_and_repeated_ones_alike(spark, tmp_path, query):
+    rows = [*enumerate([*ODD_TEXTS, prose(1, 150_000), "z" * 30_000]), (None, prose(2, 30))]
+    rows += [(-1, prose(2, 30))] * 2
+    doc_ids, texts = zip(*rows)
+    clashing = "count found key length offset score size start version word n_tokens kept".split()
+    columns = {name: pa.nulls(len(rows), pa.string()) for name in ("lang", *clashing)}
+    table = pa.table({"doc_id": doc_ids, "text": texts, **columns})
+    pq.write_table(table, tmp_path / "documents.parquet")
+    for name in ("labels.parquet", "benchmark.parquet"):
+        (tmp_path / name).symlink_to(Path(folder()) / name)
+
+    result = query(spark, str(tmp_path)).drop("sequence_id", "offset").collect()
+    found = [row for row in result if row.asDict().get("piece", 0) == 0]
+    assert Counter(row.doc_id for row in found) == Counter(doc_ids)
+    first, second = (row for row in found if row.doc_id == -1)
+    assert first == pytest.approx(second)
+
+
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         table = spark.read.parquet(f"{folder()}/{name}.parquet")
