@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from rollbook.jobs.corrections import correct_archive
 from rollbook.jobs.rebuilds import rebuild_progress, rebuild_roster
 from rollbook.operators.cleaning import CleanedReports
-from rollbook.operators.keys import absent_from, first_per_key, flag_present
+from rollbook.operators.key_filter import narrow_to
+from rollbook.operators.keys import first_per_key, flag_present
 from rollbook.operators.ordering import number_rows
 from rollbook.schemas import REPORT_FIELDS, REPORT_KEY, REPORT_ROWS
 from rollbook.sinks.archive import ReportArchive
@@ -41,7 +42,7 @@ def new_reports(sources: Sequence[DataFrame], archive: ReportArchive) -> NewRepo
 
     A report is a center and a file name, with `.csv` in the place of `.xlsx`. Of several files for
     one report the first to land wins, then a CSV file, then the lowest file_id. The files of
-    archived reports are not opened. New row ids follow the archive's highest.
+    archived reports are not parsed. New row ids follow the archive's highest.
     """
     received = archive.received()
     archived = write_through(received.groupBy(*REPORT_KEY).agg(F.max("row_id").alias("row_id")))
@@ -108,17 +109,21 @@ def _clean(files: DataFrame, archived: DataFrame) -> tuple[DataFrame, DataFrame]
     """Each file, with the reason if it brings no new rows, and the cleaned rows of the others."""
     is_workbook = "xlsx_bytes" in files.columns
     name = F.regexp_replace("file_name", r"\.xlsx\z", ".csv") if is_workbook else F.col("file_name")
-    reports = files.withColumns({"sent_name": F.col("file_name"), "file_name": name})
-    unseen = absent_from(reports, archived, REPORT_KEY).withColumn("file_name", F.col("sent_name"))
-    cleaned = CleanedReports(scan_workbooks(unseen) if is_workbook else scan_csv_reports(unseen))
-    kind = f"{is_workbook} AS is_workbook"
-    listed = reports.selectExpr(
-        kind, "file_id", *REPORT_KEY, "sent_name", "CAST(landed_at AS timestamp_ntz) AS landed_at"
+    kind = F.lit(is_workbook).alias("is_workbook")
+    described = files.select(
+        kind,
+        "file_id",
+        "center",
+        name.alias("file_name"),
+        F.col("file_name").alias("sent_name"),
+        F.col("landed_at").cast("timestamp_ntz"),
     )
-    judged = (
-        flag_present(listed, archived, REPORT_KEY, "archived")
-        .join(cleaned.files_without_rows().select("file_id", "reason"), "file_id", "left")
-        .withColumn("reason", F.expr("if(archived, 'already_archived', reason)"))
+    listed = write_through(flag_present(described, archived, REPORT_KEY, "archived"))
+    unseen = narrow_to(files, listed.where("NOT archived"), ["file_id"])
+    cleaned = CleanedReports(scan_workbooks(unseen) if is_workbook else scan_csv_reports(unseen))
+    rowless = cleaned.files_without_rows().select("file_id", "reason")
+    reason = F.expr("if(archived, 'already_archived', reason)")
+    return (
+        listed.join(rowless, "file_id", "left").withColumn("reason", reason),
+        cleaned.rows().select(kind, "file_id", "row_no", *REPORT_FIELDS),
     )
-    rows = cleaned.rows().selectExpr(kind, "file_id", "row_no", *REPORT_FIELDS)
-    return write_through(judged), rows

@@ -88,8 +88,9 @@ def correct_files(
     """
     entries = log if flag_value is None else flagged(log, flag_value)
     reports = files.where("endswith(file_name, '.csv')")
-    edits = ReportEdits(entries, reports, level_header)
-    audits = _audit_lists(edits.matches, log, entries, report_names(reports), dry_run)
+    names = report_names(reports)
+    edits = ReportEdits(entries, reports, names, level_header)
+    audits = _audit_lists(edits.matches, log, entries, names, dry_run)
     audits["unusable_files"] = edits.unusable_files()
     if not dry_run:
         export_all(output, **audits)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import look_up, normalize
-from rollbook.operators.corrections import Matches, addressed, name_forms
+from rollbook.operators.corrections import Matches, addressed_rows, name_forms
 from rollbook.operators.headers import LEVEL_HEADER
 from rollbook.operators.keys import present_in
 from rollbook.sources.csv_records import (
@@ -16,7 +16,7 @@ from rollbook.sources.csv_records import (
     raw_fields,
     with_columns,
 )
-from rollbook.workspace import materialize
+from rollbook.workspace import materialize, write_through
 
 _FIELDS = ("declared_subject", "first_name", "last_name", "whole_name", "wks_level")
 
@@ -29,10 +29,17 @@ class ReportEdits:
     """The edits that correction entries make to the CSV files they address.
 
     Only addressed files are parsed. All that is needed from them is materialized on construction,
-    so the files can be overwritten while the results are still in use.
+    so the files can be overwritten while the results are still in use. `names` are the files'
+    `report_names`.
     """
 
-    def __init__(self, entries: DataFrame, files: DataFrame, level_header: str = LEVEL_HEADER):
+    def __init__(
+        self,
+        entries: DataFrame,
+        files: DataFrame,
+        names: DataFrame,
+        level_header: str = LEVEL_HEADER,
+    ):
         column_of_header = {
             level_header.lower(): "wks_level",
             "first name": "first_name",
@@ -45,7 +52,7 @@ class ReportEdits:
             subject = F.when(name.startswith("subject"), "declared_subject")
             return subject.otherwise(look_up(name, column_of_header))
 
-        opened = addressed(files, entries).withColumns(
+        opened = write_through(addressed_rows(files, names, entries)).withColumns(
             {
                 "prefix": F.regexp_extract("csv_text", rf"\A{BYTE_ORDER_MARK}?", 0),
                 "newline": F.regexp_extract("csv_text", r"\r?\n", 0),

@@ -19,8 +19,8 @@ from rollbook.plans.inputs import (
     working_students,
 )
 from rollbook.schemas import PROGRESS_KEY, STUDENT_COLUMNS
-from rollbook.sources.batches import BatchFiles
-from rollbook.sources.csv_records import csv_blocks
+from rollbook.sources.batches import BatchFiles, violations_of, with_checked_header
+from rollbook.sources.csv_records import csv_blocks, with_header_line
 from rollbook.sources.warehouse import read_table
 from rollbook.workspace import scratch_folder
 
@@ -106,7 +106,8 @@ def approx_new_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_file_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing, unknown and repeated headers of each batch file."""
-    return _batch_files(spark, data_dir).violations().drop("kind", "file_name")
+    headers = with_header_line(read_table(spark, data_dir, "load_files"))
+    return violations_of(with_checked_header(headers)).drop("kind", "file_name")
 
 
 def refused_load_files(spark: SparkSession, data_dir: str) -> DataFrame:

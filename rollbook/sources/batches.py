@@ -77,38 +77,43 @@ def with_batch_headers(rows: DataFrame, kind: str) -> DataFrame:
     return rows.selectExpr(*(f"{column} AS `{header_of[column]}`" for column in present))
 
 
-class BatchFiles:
-    """Batch files, given as the `csv_blocks` of files with file_id, kind, file_name and landed_at.
+def with_checked_header(files: DataFrame, aliases: Aliases = None) -> DataFrame:
+    """Replace header_line by the `header`, the `columns` that it feeds, and its `violations`.
 
     `aliases` maps further headers to the allowed ones that they stand for.
     """
+    column_of_header = {
+        f"{kind}:{header}": column
+        for kind, headers in HEADERS.items()
+        for header, column in headers.items()
+    }
 
-    def __init__(self, blocks: DataFrame, aliases: Aliases = None):
-        self._aliases = aliases
-        checked = self._with_columns(blocks).withColumn("violations", _header_violations())
-        self._blocks = write_through(checked)
-        first_blocks = self._blocks.where("first_row = 0")
-        self.files = first_blocks.drop(*_BLOCK_COLUMNS)
-        self._violations = first_blocks.where(f"{_KNOWN_KIND} AND is_utf8")
+    def standard(header: Column) -> Column:
+        return F.coalesce(look_up(header, aliases), header) if aliases else header
+
+    def column_of(header: Column) -> Column:
+        return look_up(F.concat_ws(":", "kind", standard(header)), column_of_header)
+
+    return (
+        with_columns(files, column_of)
+        .withColumn("header", F.transform("header", standard))
+        .withColumn("violations", _header_violations())
+    )
 
-    def _with_columns(self, files: DataFrame) -> DataFrame:
-        column_of_header = {
-            f"{kind}:{header}": column
-            for kind, headers in HEADERS.items()
-            for header, column in headers.items()
-        }
 
-        def standard(header: Column) -> Column:
-            return F.coalesce(look_up(header, self._aliases), header) if self._aliases else header
+def violations_of(checked: DataFrame) -> DataFrame:
+    """What is wrong with each file's checked header, as problem and header_text."""
+    return checked.where(f"{_KNOWN_KIND} AND is_utf8").select(*_FILE, F.inline("violations"))
 
-        def column_of(header: Column) -> Column:
-            return look_up(F.concat_ws(":", "kind", standard(header)), column_of_header)
 
-        return with_columns(files, column_of).withColumn("header", F.transform("header", standard))
+class BatchFiles:
+    """Batch files, as the `csv_blocks` of files with file_id, kind, file_name and landed_at."""
 
-    def violations(self) -> DataFrame:
-        """What is wrong with each file's header, as problem and header_text."""
-        return self._violations.select(*_FILE, F.inline("violations"))
+    def __init__(self, blocks: DataFrame, aliases: Aliases = None):
+        self._blocks = write_through(with_checked_header(blocks, aliases))
+        first_blocks = self._blocks.where("first_row = 0")
+        self.files = first_blocks.drop(*_BLOCK_COLUMNS)
+        self._violations = violations_of(first_blocks)
 
     def undecodable(self) -> DataFrame:
         """The files whose text cannot be had, with the reason."""
@@ -141,7 +146,7 @@ class BatchFiles:
         bad_kinds = self.files.where(f"NOT {_KNOWN_KIND}")
         return (
             bad_records.select(*_FILE, "row_no", "reason", "detail")
-            .union(self.violations().selectExpr(*_FILE, "0", "problem", "header_text"))
+            .union(self._violations.selectExpr(*_FILE, "0", "problem", "header_text"))
             .union(self.undecodable().selectExpr(*_FILE, "NULL", "reason", "NULL"))
             .union(bad_kinds.selectExpr(*_FILE, "NULL", "'unknown_kind'", "kind"))
         )
@@ -177,7 +182,7 @@ class BatchFiles:
 
     def require_valid_headers(self) -> None:
         """Raise `InputRefused` if any header breaks its format."""
-        _refuse(self.violations())
+        _refuse(self._violations)
 
     def require_all_accepted(self) -> None:
         """Raise `InputRefused` if any file, header or record is bad."""
