@@ -264,10 +264,12 @@ def _mark_copies(snippets: np.ndarray) -> None:
 def _without_copies(snippets: np.ndarray, shards: int) -> np.ndarray:
     """Let copies travel as bare places, spread by document, so that a shard gets one per batch."""
     _mark_copies(snippets)
-    copies = np.flatnonzero(snippets["repeated"])
-    snippets["bytes"][copies] = 0
-    snippets["shard"][copies] = mix(snippets["doc_id"][copies]) % shards
-    return snippets
+    copies = snippets.compress(snippets["repeated"])
+    reach = bounds_of(copies["size"])
+    first, counts = runs(copies["doc_id"], copies["version"], copies["start"] - reach[:-1])
+    places = _by_document(copies.take(first), shards)
+    places["bytes"], places["size"] = 0, reach[first + counts] - reach[first]
+    return np.concatenate([snippets.compress(~snippets["repeated"]), places])
 
 
 def _repeats_in_shard(snippets: np.ndarray, length: int) -> np.ndarray:
