@@ -9,10 +9,13 @@ A folder has one writer at a time.
 import json
 import time
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import SparkSession
 
+EVERYTHING = "*"
+
+_CHANGES = "_changes"
 _PENDING = "_PENDING"
 _PUBLISHED = "_SUCCESS"
 
@@ -25,7 +28,8 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
         if self.has(_PENDING):
-            self._move_into_place(**json.loads(self._read_text(_PENDING)))
+            plan = json.loads(self._read_text(_PENDING))
+            self._move_into_place(plan["change"], plan["replaced"])
 
     def uri(self) -> str:
         """The absolute path with its file system, which means the same on every machine."""
@@ -46,15 +50,21 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._at(inside)))
         return [name for name in names if not name.startswith(("_", "."))]
 
-    def publish(self, write: Callable[[str], None], replacing: Iterable[str] = ()) -> None:
-        """Add what `write(path)` writes, in place of those entries, at any depth, that exist."""
-        change = f"_changes/{time.strftime('%Y%m%d_%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    def publish(self, write: Callable[[str], None], replacing: Collection[str] = ()) -> None:
+        """Add what `write(path)` writes, in place of some entries at any depth, or `EVERYTHING`."""
+        change = f"{_CHANGES}/{time.strftime('%Y%m%d_%H%M%S')}-{uuid.uuid4().hex[:8]}"
         write(f"{self.path}/{change}/new")
-        replaced = list(filter(self.has, replacing))
-        self.write_text(f"{change}/plan.json", json.dumps({"change": change, "replaced": replaced}))
+        replaced = self.names() if EVERYTHING in replacing else list(filter(self.has, replacing))
+        plan = {"change": change, "replaced": replaced, "emptied": list(replacing)}
+        self.write_text(f"{change}/plan.json", json.dumps(plan))
         self._move(f"{change}/plan.json", _PENDING)
         self._move_into_place(change, replaced)
 
+    def emptied(self) -> set[str]:
+        """All that finished changes were `replacing`, whether or not it was there."""
+        plans = filter(self.has, (f"{_CHANGES}/{name}/plan.json" for name in self.names(_CHANGES)))
+        return {name for plan in plans for name in json.loads(self._read_text(plan))["emptied"]}
+
     def remember[Value](self, name: str, value: Value) -> Value:
         """Keep a JSON value for a rerun, unless an earlier run kept one. Returns the kept value."""
         if not self.has(name):

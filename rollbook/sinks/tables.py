@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from rollbook.operators.key_filter import narrow_to
 from rollbook.operators.keys import absent_from, present_in
 from rollbook.schemas import PROGRESS, STUDENTS
-from rollbook.sinks.folders import Folder
+from rollbook.sinks.folders import EVERYTHING, Folder
 
 # The partition column: 202512 for December 2025, and 0 for rows without a date.
 _MONTH = "month"
@@ -21,10 +21,10 @@ _LINKED = "has_link"
 class Table:
     """A Parquet folder with a declared schema, partitioned by the month of `dated_by` if given.
 
-    Until its first change the table holds the rows of `seed`, or none. A folder that other tools
-    wrote is accepted too: columns that it lacks read as null, and the first change adds them and
-    partitions the rows. Rows whose `link` column is null are kept apart within their month, so that
-    filling it in costs their size and not the month's.
+    The table starts with the rows of `seed`, or none. They stay where they are, and count until a
+    change replaces their partition. A folder that other tools wrote is accepted too: columns that
+    it lacks read as null, and the first change adds them and partitions the rows. Rows whose `link`
+    column is null are kept apart within their month, so that filling it in costs only their size.
     """
 
     def __init__(
@@ -109,9 +109,17 @@ class Table:
 
     def _current(self) -> DataFrame:
         if self._rows is None:
-            self._rows = self._stored() if self._in_shape else self._open()
+            self._rows = self._with_seed(self._open())
         return self._rows
 
+    def _with_seed(self, rows: DataFrame) -> DataFrame:
+        if self._seed is None or EVERYTHING in (emptied := self._folder.emptied()):
+            return rows
+        month = F.concat(F.lit(f"{_MONTH}="), _MONTH)
+        part = F.concat(month, F.lit(f"/{_LINKED}="), _LINKED)
+        standing = ~month.isin(*emptied) & ~part.isin(*emptied)
+        return rows.union(self._conform(self._seed).where(standing))
+
     def _stored(self) -> DataFrame:
         schema = StructType(list(self._schema.fields))
         for name in self._partitions:
@@ -126,8 +134,10 @@ class Table:
 
     def _open(self) -> DataFrame:
         if not self._folder.names():
-            seeded = self._seed is not None and not self._folder.is_published()
-            return self._conform(self._seed if seeded else self._spark.range(1).limit(0))
+            self._in_shape = True
+            return self._conform(self._spark.range(1).limit(0))
+        if self._in_shape:
+            return self._stored()
         found = self._spark.read.parquet(self._folder.path)
         expected = {*self._schema.names, *self._partitions}
         if unknown := sorted(set(found.columns) - expected):
@@ -144,15 +154,14 @@ class Table:
         )
         return rows.selectExpr(*columns).withColumns(self._place())
 
-    def _publish(self, rows: DataFrame, replacing: Sequence[str] | None = None) -> None:
+    def _publish(self, rows: DataFrame, replacing: Sequence[str] = (EVERYTHING,)) -> None:
         rows = rows.select(*self._schema.names, *self._partitions)
         if self._partitions:
             # Unlike repartition, rebalance splits a month that is far larger than the others.
             writer = rows.hint("rebalance", _MONTH).write.partitionBy(*self._partitions)
         else:
             writer = rows.write
-        replaced = self._folder.names() if replacing is None else replacing
-        self._folder.publish(writer.parquet, replaced)
+        self._folder.publish(writer.parquet, replacing)
         self._rows, self._in_shape = None, True
 
 

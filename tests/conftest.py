@@ -30,11 +30,8 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # On small inputs, compiling and describing plans takes longer than running them.
+        # On small inputs, optimizing code takes longer than running it.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.ui.explainMode": "simple",
         "spark.log.level": "ERROR",
     }
     with stoppable_folders():

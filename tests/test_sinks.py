@@ -51,6 +51,16 @@ def test_linking_opens_no_file_of_linked_rows(spark, tmp_path):
     assert [path.read_text() for path in linked_files] == ["unreadable"] * 36
 
 
+def test_seed_rows_count_until_their_month_is_replaced_and_are_never_copied(spark, tmp_path):
+    seed = frame(spark, PROGRESS, [fact("Old", 1), fact("Old", 2), fact("Old", 3)])
+    added = frame(spark, PROGRESS, [fact("New", 1), fact("New", 2)])
+    progress_table(spark, str(tmp_path), seed).write(added, replacing=[202602, 202603])
+    assert stored(tmp_path, "first_name") == [("New",), ("New",)]
+    rows = progress_table(spark, str(tmp_path), seed).read().collect()
+    found = sorted((row.first_name, row.progress_date.month) for row in rows)
+    assert found == [("New", 1), ("New", 2), ("Old", 1)]
+
+
 def test_an_emptied_table_does_not_fall_back_to_its_seed(spark, tmp_path):
     seed = frame(spark, PROGRESS, [fact("Pat", 1)])
     progress_table(spark, str(tmp_path), seed).replace(seed.limit(0))
