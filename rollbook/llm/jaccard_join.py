@@ -8,6 +8,7 @@ task indexes a neighbourhood in a `CountTree` and verifies the pairs that surviv
 A neighbourhood that is too large for one task is cut into chunks, which meet two at a time.
 """
 
+import string
 from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial, reduce
@@ -24,7 +25,8 @@ from rollbook.llm.shards import KEYED, deal_by_key, make_records, shard_count, w
 from rollbook.llm.steps import Batches, Columns, map_batches, most_frequent, settle, text_bytes
 from rollbook.llm.texts import Texts, text_function, text_slices
 from rollbook.operators.graphs import connected_groups
-from rollbook.operators.keys import first_per_key
+from rollbook.operators.key_filter import narrow_to
+from rollbook.operators.keys import first_per_key, join_on
 
 _BYTES_PER_WORD = 6
 _SHINGLES_PER_BATCH = 2**21
@@ -58,11 +60,13 @@ class JaccardJoin:
         self._threshold = Fraction(threshold).limit_denominator(10_000)
         known = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
         members = self._neighbourhoods(known)
-        involved = known.join(members, "doc_id", "left_semi").distinct()
+        has_words = F.btrim("text", F.lit(string.whitespace)) != ""
+        involved = narrow_to(known, members, ["doc_id"]).where(has_words)
         involved = settle(involved.withColumn("digest", F.sha2("text", 256)))
         originals = involved.groupBy("digest").agg(F.min("doc_id").alias("original_id"))
         self._texts = involved.select("doc_id", "text")
-        self._originals = settle(involved.drop("text").join(originals, "digest").drop("digest"))
+        digests = involved.drop("text").join(members, "doc_id", "left_semi")
+        self._originals = settle(join_on(digests, originals, ["digest"]).drop("digest"))
         distinct = self._originals.where("doc_id = original_id")
         self._members = settle(self._chunked(members.join(distinct, "doc_id", "left_semi")))
 
@@ -83,8 +87,8 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """For every row: doc_id, n_shingles, and component_id, the smallest doc_id it reaches."""
         width = self._width
-        measure = text_function(lambda texts: {"size": np.diff(_sets(texts, width)[1])}, "size long")
-        sizes = self._docs.select("doc_id", measure("text")["size"].alias("n_shingles"))
+        measure = text_function(lambda texts: {"n": np.diff(_sets(texts, width)[1])}, "n long")
+        sizes = self._docs.select("doc_id", measure("text")["n"].alias("n_shingles"))
         return sizes.join(self._followers(), "doc_id", "left").withColumn(
             "component_id", F.coalesce("component_id", "doc_id")
         )
@@ -123,7 +127,7 @@ class JaccardJoin:
         postings = settle(dealt.to_rows(shared, "key long, doc_id long, size int"))
         leaders = postings.groupBy("key").agg(F.min("doc_id").alias("leader"))
         members = (
-            postings.join(leaders, "key")
+            join_on(postings, leaders, ["key"])
             .groupBy("leader", "doc_id")
             .agg(F.min("size").alias("size"), F.count("*").alias("shared"))
         )
@@ -154,11 +158,11 @@ class JaccardJoin:
         return F.expr(f"int(ceil({weight} / {self._chunk_weight}))")
 
     def _chunked(self, members: DataFrame) -> DataFrame:
-        """Add the number of `chunks` that each neighbourhood needs, and drop those of one member."""
+        """Add the number of `chunks` that each neighbourhood needs; drop those of one member."""
         totals = members.groupBy("leader").agg(
             self._chunks_for().alias("chunks"), F.count("*").alias("members")
         )
-        return members.join(totals.where("members > 1").drop("members"), "leader")
+        return join_on(members, totals.where("members > 1").drop("members"), ["leader"])
 
     def _followers(self) -> DataFrame:
         """doc_id and component_id of the documents that reach a smaller doc_id.
@@ -185,7 +189,8 @@ class JaccardJoin:
                 )
             counts = labelled.groupBy("leader", "root").count().groupBy("leader")
             largest = counts.agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-            flagged = labelled.join(largest, "leader").withColumn("joined", F.expr("root = largest"))
+            joined = F.expr("root = largest AS joined")
+            flagged = join_on(labelled, largest, ["leader"]).select("*", joined)
             edges.append(self._connect(self._meeting(settle(flagged))).select("doc_id", "root"))
         links = reduce(DataFrame.union, edges).where("a != b")
         nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -211,7 +216,7 @@ class JaccardJoin:
         )
         chunk = "if(joined, loose + pmod(hash(doc_id), bound), pmod(hash(doc_id), loose))"
         return (
-            members.join(totals.where("loose > 0"), "leader")
+            join_on(members, totals.where("loose > 0"), ["leader"])
             .withColumn("chunk", F.expr(chunk))
             .withColumn("other", F.expr("explode(sequence(0, loose + if(joined, 0, bound) - 1))"))
             .selectExpr(
@@ -233,7 +238,9 @@ class JaccardJoin:
             for found in gathered(map(work, _read_cells(batches, width)), 2**14):
                 yield {name: found[name].copy() for name in found.dtype.names}
 
-        rows = cells.join(self._texts, "doc_id").repartition(*_CELL)
+        cells = settle(cells)
+        texts = narrow_to(self._texts, cells, ["doc_id"]).repartition("doc_id").distinct()
+        rows = texts.join(cells, "doc_id").repartition(*_CELL)
         return map_batches(rows.sortWithinPartitions(*_CELL, "doc_id"), run, schema)
 
 
