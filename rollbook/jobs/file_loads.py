@@ -4,12 +4,13 @@ A key goes to the first file that brings it. Each loaded progress file links aga
 it then stands, so students who come after the last of them link nothing, nor does a bad file.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.jobs.loads import ARRIVAL, ParquetStore, add_and_link, add_students, unseen_progress
 from rollbook.operators.keys import join_on
 from rollbook.operators.loading import find_links, load_counts, new_students, roster_ids
+from rollbook.operators.ordering import with_least_onward
 from rollbook.schemas import PROGRESS_KEY, STUDENT_KEY
 from rollbook.sinks.exports import export_all, side_by_side
 from rollbook.sinks.folders import Folder
@@ -72,17 +73,16 @@ class FileLoad:
 
 def _with_linking_file(batches: BatchFiles) -> DataFrame:
     """Each file's status, and the first loaded progress file from it on as `linked_by`."""
-    from_the_end = Window.orderBy(*map(F.desc, ARRIVAL))
-    links = F.when(F.expr("kind = 'progress' AND reason IS NULL"), F.struct(*ARRIVAL))
-    return materialize(
-        batches.files.join(batches.refusals.select("file_id", "reason"), "file_id", "left").select(
-            "file_id",
-            "file_name",
-            "kind",
-            F.expr("if(reason IS NULL, 'loaded', 'refused') AS status"),
-            F.min(links).over(from_the_end).alias("linked_by"),
-        )
+    links = F.expr("kind = 'progress' AND reason IS NULL")
+    refused = batches.refusals.select("file_id", "reason")
+    files = batches.files.join(refused, "file_id", "left").select(
+        *ARRIVAL,
+        "file_name",
+        "kind",
+        F.expr("if(reason IS NULL, 'loaded', 'refused') AS status"),
+        F.when(links, F.struct(*ARRIVAL)).alias("linked_by"),
     )
+    return materialize(with_least_onward(files, ARRIVAL, "linked_by").drop("landed_at"))
 
 
 def load_batch_files(batches: BatchFiles, store: ParquetStore, output: str) -> DataFrame:

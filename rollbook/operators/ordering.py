@@ -71,6 +71,27 @@ def with_previous(
     )
 
 
+def with_least_onward(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Replace a column by its least value in this row and all that follow it in a total order.
+
+    Rows are sorted in range partitions, and only each partition's least value is handed back.
+    """
+    ranges = rows.repartitionByRange(*order)
+    blocked = materialize(ranges.withColumn("_block", F.spark_partition_id()))
+    later_blocks = Window.orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
+    handed_back = (
+        blocked.groupBy("_block")
+        .agg(F.min(name).alias("_later"))
+        .withColumn("_later", F.min("_later").over(later_blocks))
+    )
+    in_block = F.min(name).over(Window.partitionBy("_block").orderBy(*map(F.desc, order)))
+    return (
+        blocked.join(handed_back, "_block")
+        .withColumn(name, F.least(in_block, "_later"))
+        .drop("_block", "_later")
+    )
+
+
 def rank_descending(
     rows: DataFrame, group: Sequence[str], value: str, name: str, band_width: float
 ) -> DataFrame:

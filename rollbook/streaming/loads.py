@@ -112,8 +112,10 @@ def load_batch_files(
         counts = Journal(landed.sparkSession, f"{output}/file_counts")
         earlier = counts.read(StructType.fromDDL("file_id bigint"), before=batch_id)
         rivals = narrow_to(earlier, landed, ["file_id"])
-        new = first_per_new_key(landed, rivals, ["file_id"], ARRIVAL)
-        batches = BatchFiles(blocks_of(write_through(new)), aliases)
+        new = write_through(first_per_new_key(landed, rivals, ["file_id"], ARRIVAL))
+        if new.isEmpty():
+            return
+        batches = BatchFiles(blocks_of(new), aliases)
         planned = FileLoad(batches, store, output)
         counts.record(batch_id, planned.account)
         Journal(landed.sparkSession, f"{output}/refused_files").record(batch_id, batches.refusals)

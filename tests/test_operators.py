@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from rollbook.analytics.centers import pace_effects
 from rollbook.operators.graphs import connected_groups, follow_chains
-from rollbook.operators.ordering import number_rows, rank_descending, with_previous
+from rollbook.operators.ordering import (
+    number_rows,
+    rank_descending,
+    with_least_onward,
+    with_previous,
+)
 from rollbook.operators.similarity import close_texts, similar_sets
 from rollbook.schemas import PROGRESS
 from tests.support.plain_rules import components, edit_distance
@@ -82,6 +87,14 @@ def test_previous_values_cross_blocks_and_may_be_null(spark, block):
     assert [row.previous for row in found.collect()] == [None] + [(row[2],) for row in rows[:-1]]
 
 
+def test_the_least_value_onward_crosses_partitions(spark):
+    rng = random.Random(11)
+    values = [rng.randrange(99) if rng.random() < 0.05 else None for _ in range(190)] + [None] * 10
+    rows = keeping_partitions(spark).createDataFrame(enumerate(values), "n long, v long")
+    expected = [min((v for v in values[n:] if v is not None), default=None) for n in range(200)]
+    assert [row.v for row in sorted(with_least_onward(rows, ["n"], "v").collect())] == expected
+
+
 def test_ranks_cross_bands_and_share_ties(spark):
     rng = random.Random(11)
     rows = [(rng.choice([None, "g"]), rng.randint(-20, 20) / 4) for _ in range(120)]

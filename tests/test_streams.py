@@ -66,6 +66,8 @@ def test_prepared_batch_files_load_as_they_land_and_a_bad_one_stops_nothing(spar
     assert counts[:2] == [("loaded", "progress", 1, 1), ("loaded", "students", 1, 0)]
     refused = stored(paths["output"] / "refused_files", "file_name", "reason")
     assert ("students [old].csv", "not_utf8") in refused
+    put(paths["folder"] / "progress_empty.csv", "")
+    run(spark, "watch-batches", **paths)
 
 
 def test_students_keep_their_ids_across_restarts(spark, tmp_path):
