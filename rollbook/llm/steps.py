@@ -19,13 +19,19 @@ from rollbook.workspace import write_through
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _cleanup_lock = threading.Lock()
 _cleanup_users: Counter[SparkSession] = Counter()
 
 
-def share_library(spark: SparkSession) -> None:
-    """Let a local session's workers import this library; a cluster needs it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Have workers sent small batches, unless the session has its own setting for that.
+
+    A local session's workers are also shown where this library is; a cluster needs it installed.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
     context, root = spark.sparkContext, str(Path(__file__).resolve().parents[2])
     paths = context.environment.get("PYTHONPATH", "").split(os.pathsep)
     if context.master.startswith("local") and root not in paths:
@@ -36,7 +42,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """`mapInArrow` for work that yields columns by name; they are cast to the schema's types."""
-    share_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(schema)
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import gram_hashes, owners, ranges, runs, span_hashes
-from rollbook.llm.steps import Batches, Columns, share_library
+from rollbook.llm.steps import Batches, Columns, prepare_workers
 
 _SLICE_BYTES = 2**19
 _ROW_OVERHEAD = 16
@@ -116,7 +116,8 @@ class Words:
 def row_slices(column: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
     """Cut a text column into runs of whole rows of about `size` bytes."""
     weights = pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64) + _ROW_OVERHEAD
-    for start, count in zip(*runs((np.cumsum(weights) - weights) // size)):
+    parts = max(round(weights.sum() / size), 1)
+    for start, count in zip(*runs((np.cumsum(weights) - weights) * parts // max(weights.sum(), 1))):
         yield slice(start, start + count)
 
 
@@ -136,7 +137,7 @@ def text_function(
 
     `work` gets a slice of `Texts` and of the further columns, and returns the struct's `fields`.
     """
-    share_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def run(text: pa.Array, *others: pa.Array) -> pa.Array:
         parts = (
