@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import SortedHashes, segment_sums
+from rollbook.llm.ngram_store import row_key, with_stored_gain
 from rollbook.llm.ngrams import (
     END,
     RARE,
     WORD_BITS,
+    BackoffModel,
     Level,
     ModelSize,
     Vocabulary,
@@ -51,8 +53,9 @@ class BackoffAutomaton:
         self._weights = np.concatenate([level.log_probabilities for level in levels])
         self._targets = np.concatenate([word_states, pair_states, pair_states[trigrams.suffixes]])
         self._targets[labels == END] = pair_states[0]
-        # A state without arcs fails at no cost, so arcs lead past it.
-        idle = np.bincount(sources, minlength=len(self._failures)) == 0
+        # Arcs lead past a state that has none of its own and fails at no cost.
+        idle = self._failure_weights == 0
+        idle[sources] = False
         for _ in levels[1:]:
             passing = np.flatnonzero(idle[self._targets])
             self._targets[passing] = self._failures[self._targets[passing]]
@@ -88,10 +91,10 @@ class BackoffAutomaton:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """An automaton of bounded size, and the counts of all training words as a table."""
+    """All n-grams, the automaton of the resident ones, and a table of all training words."""
 
+    ngrams: BackoffModel
     automaton: BackoffAutomaton
-    vocabulary: Vocabulary
     word_counts: DataFrame
 
 
@@ -106,28 +109,27 @@ def train_language_model(
     word_counts = count_words(docs, Texts.folded_words)
     vocabulary = choose_vocabulary(word_counts, docs.count(), size)
     # Kneser-Ney's lower levels are made for unseen n-grams, and predict pruned ones badly.
-    levels = estimate(docs, Texts.folded_words, vocabulary, size, kneser_ney=False)
-    return LanguageModel(BackoffAutomaton(levels), vocabulary, word_counts)
+    ngrams = estimate(docs, Texts.folded_words, vocabulary, size, kneser_ney=False)
+    return LanguageModel(ngrams, BackoffAutomaton(ngrams.levels), word_counts)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score for every row.
 
     `score` is the model's log10 probability of the text, and `base_score` that of an add-one
-    unigram model. Words outside the automaton get their exact training counts by a join, and share
-    the probability of its class RARE by those counts plus one. A null text has only its end.
+    unigram model. Where the traversal fails for want of an arc that is stored, that arc's gain is
+    added. Words outside the vocabulary get their exact training counts by a join, and share the
+    probability of its class RARE by those counts plus one. A null text has only its end.
     Repeated rows and rows without a doc_id are scored like any other; other columns are ignored.
     """
-    vocabulary = model.vocabulary
+    vocabulary = model.ngrams.vocabulary
     shared = docs.sparkSession.sparkContext.broadcast((model.automaton, vocabulary))
     walk = text_function(
         lambda texts: _walk(texts, *shared.value),
         "n_tokens long, n_known long, log_counts double, walked double, rare array<long>",
     )
-    walked = settle(
-        docs.select("doc_id", F.xxhash64("text").alias("version"), walk("text").alias("found"))
-        .select("doc_id", F.xxhash64("doc_id", "version").alias("row_key"), "found.*")
-    )
+    walks = docs.select("doc_id", row_key(), walk("text").alias("found"))
+    walked = settle(walks.select("doc_id", "row_key", "found.*"))
     # Rows with one key are repeats of one row, and each of them adds the same sums again.
     rare = (
         walked.select("row_key", F.posexplode("rare").alias("place", "word"))
@@ -144,13 +146,15 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rare_total = F.log10(F.lit(int(vocabulary.counts[RARE]) + vocabulary.rare_words + 1))
     rare_log_counts = F.coalesce("rare_log_counts", F.lit(0.0))
     base_score = F.col("log_counts") + rare_log_counts - F.col("n_tokens") * base_total
-    return walked.join(rare, "row_key", "left").select(
+    scored = walked.withColumn("n_rare", F.size("rare")).drop("rare")
+    score = F.col("walked") + F.col("gain") + rare_log_counts - F.col("n_rare") * rare_total
+    return with_stored_gain(scored, docs, model.ngrams).join(rare, "row_key", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         base_score.alias("base_score"),
-        (F.col("walked") + rare_log_counts - F.size("rare") * rare_total).alias("score"),
+        score.alias("score"),
     )
 
 

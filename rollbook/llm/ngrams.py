@@ -1,8 +1,8 @@
 """Count the word trigrams of a whole corpus in Spark and smooth them into a backoff model.
 
-Every count, total and discount covers all the text. Only the finished model is pruned to a size
-that executors can hold: the n-grams that stay keep their exact probabilities, and the others are
-reached by backing off. Words outside its vocabulary are the class RARE.
+Every count, total and discount covers all the text, and the model grows with the corpus. Its most
+frequent n-grams are resident on every executor; the others stay in a table, which `ngram_store`
+consults. Words outside its vocabulary are the class RARE.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,34 +10,42 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import SortedHashes, bounds_of, gathered, mix, ranges, runs
-from rollbook.llm.shards import deal, make_records, shard_count
-from rollbook.llm.steps import Batches, Columns, map_batches, most_frequent, settle
+from rollbook.llm.shards import RECORDS_PER_SHARD, deal, make_records, shard_count
+from rollbook.llm.steps import Batches, Columns, cutoff, map_batches, most_frequent, settle
 from rollbook.llm.texts import Texts, Words, text_slices
 
 START, END, RARE = 0, 1, 2
 # An n-gram's key has this many bits per word, with the last word in the highest.
 WORD_BITS = 21
 WORD_MASK = 2**WORD_BITS - 1
+PAIR_MASK = 2 ** (2 * WORD_BITS) - 1
+# Stored gains are whole multiples of this, so that their sums are the same in any order.
+GAIN_UNIT = 2.0**-20
 
 _TOKENS_PER_BATCH = 3 * 2**19
-# The level of a shard's partial sums for a bigram whose trigrams lie in many shards.
-_SPLIT_BIGRAM = -1
+# The levels of a shard's partial sums for a bigram whose trigrams lie in many shards, and of those.
+_SPLIT_BIGRAM, _SPLIT_TRIGRAM = -1, -2
 _FALLBACK_DISCOUNTS = np.array([0, 0.5, 1, 1.5])
 _TRIGRAM = np.dtype([(name, "u4") for name in ("shard", "last", "middle", "first", "count")])
+_NGRAM = np.dtype([("shard", "u4"), ("key", "i8"), ("count", "i8"), ("seen", "i8")])
 
 Splitter = Callable[[Texts], Words]
 
 
 @dataclass(frozen=True)
 class ModelSize:
-    """The most words and longer n-grams that a model holds, and the count that each one needs."""
+    """The size of the vocabulary, and the count that a word and a longer n-gram need.
+
+    At most `resident_ngrams` are broadcast and the rest are looked up; it changes no score.
+    """
 
     words: int = 2**18
-    ngrams: int = 2**21
+    resident_ngrams: int = 2**21
     min_word_count: int = 2
     min_ngram_count: int = 2
 
@@ -81,6 +89,33 @@ class Level:
     log_backoffs: np.ndarray
 
 
+@dataclass(frozen=True)
+class BackoffModel:
+    """The resident unigrams, bigrams and trigrams, and the `key` and `gain` of all other n-grams.
+
+    A gain is the log10 factor, in `GAIN_UNIT`, by which having an n-gram changes the probability of
+    a text that holds it. A bigram's includes the backoff weight that it puts on the next word.
+    """
+
+    split: Splitter
+    vocabulary: Vocabulary
+    levels: list[Level]
+    stored: DataFrame
+
+
+@dataclass(frozen=True)
+class _Smoothing:
+    """What turns counts into probabilities. None of it is longer than the vocabulary."""
+
+    spectra: np.ndarray
+    unigrams: np.ndarray
+    totals: np.ndarray
+
+    def bigrams(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The probability of each bigram's second word after its first."""
+        return _discounted(counts, self.spectra[2]) / self.totals[keys & WORD_MASK]
+
+
 def count_words(docs: DataFrame, split: Splitter) -> DataFrame:
     """The `count` of every distinct `word`, which is given as its hash."""
 
@@ -105,8 +140,8 @@ def choose_vocabulary(word_counts: DataFrame, texts: int, size: ModelSize) -> Vo
 
 def estimate(
     docs: DataFrame, split: Splitter, vocabulary: Vocabulary, size: ModelSize, kneser_ney: bool
-) -> list[Level]:
-    """The unigrams, bigrams and trigrams of a backoff model with three discounts per level.
+) -> BackoffModel:
+    """A trigram backoff model with three discounts per level.
 
     With `kneser_ney` a shorter n-gram counts once for each word that it follows, which makes this
     modified Kneser-Ney (Chen and Goodman, 1998). Otherwise it counts as often as it occurs.
@@ -120,32 +155,101 @@ def estimate(
     word_counts[key[level == 1]], totals[key[level == 1]] = count[level == 1], seen[level == 1]
 
     shares = _discounted(word_counts, _spectrum(word_counts)) / max(word_counts.sum(), 1)
-    probabilities = shares + (1 - shares.sum()) / (len(shares) - 1)
-    keys = np.arange(len(shares))
-    contexts = suffixes = np.zeros(len(keys), np.int32)
-
-    # An n-gram occurs no more often than its parts, so one cutoff keeps the parts of all it keeps.
-    kept, levels = most_frequent(counts.where("level >= 2"), size.ngrams, "seen"), []
-    for length in (2, 3):
-        chosen = np.flatnonzero(kept["level"] == length)
-        chosen = chosen[np.argsort(kept["key"][chosen])]
-        longer, count, seen = (kept[name][chosen] for name in ("key", "count", "seen"))
-        index = SortedHashes(keys)
-        heads = index.find(longer % 2 ** (WORD_BITS * (length - 1))).astype(np.int32)
-        tails = index.find(longer >> WORD_BITS).astype(np.int32)
-        shares = _discounted(count, spectra[length]) / totals[heads]
-        left = 1 - np.bincount(heads, shares, len(keys))
-        left_below = 1 - np.bincount(heads, probabilities[tails], len(keys))
-        backoffs = left / np.maximum(left_below, 1e-12)
-        levels.append(Level(keys, contexts, suffixes, _log10(probabilities), _log10(backoffs)))
-        keys, contexts, suffixes, probabilities, totals = longer, heads, tails, shares, seen
-        if length == 2:
-            # START START is never predicted, but is the context of every first word.
-            keys, contexts, suffixes = (np.insert(ids, 0, START) for ids in (keys, heads, tails))
-            probabilities = np.insert(probabilities, 0, 1)
-            totals = np.insert(totals, 0, vocabulary.counts[END])
-    no_backoffs = np.zeros(0, np.float32)
-    return [*levels, Level(keys, contexts, suffixes, _log10(probabilities), no_backoffs)]
+    unigrams = shares + (1 - shares.sum()) / (len(shares) - 1)
+    spark, ngrams = docs.sparkSession, counts.where("level >= 2").drop("level")
+    smoothing = spark.sparkContext.broadcast(_Smoothing(spectra, unigrams, totals.clip(min=1)))
+    backoffs = _word_backoffs(counts.where("level = 2"), smoothing)
+    shared = spark.sparkContext.broadcast(backoffs)
+
+    # An n-gram occurs no more often than its parts, so the parts of a resident one are resident.
+    most_stored = cutoff(ngrams, size.resident_ngrams, "seen")
+    # START START is never predicted, but is the context of every first word.
+    opening = spark.range(1, numPartitions=1).selectExpr("0L", "1L", f"{vocabulary.counts[END]}L")
+    shards = shard_count(spark, ngrams.count())
+    weighted = settle(
+        deal(ngrams.union(opening), partial(_by_context, shards), _NGRAM, shards).to_rows(
+            lambda records: _weigh_shard(smoothing.value, shared.value, most_stored, records),
+            "key long, resident boolean, gain int, log_probability float, log_backoff float",
+        )
+    )
+    levels = _resident_levels(weighted.where("resident"), unigrams, backoffs)
+    stored = weighted.where("NOT resident").select("key", "gain")
+    return BackoffModel(split, vocabulary, levels, stored)
+
+
+def _word_backoffs(bigrams: DataFrame, smoothing: Broadcast) -> np.ndarray:
+    """The backoff weight of every word, over all the bigrams that it begins."""
+
+    def summed(batches: Batches) -> Iterator[Columns]:
+        known = smoothing.value
+        taken, below = np.zeros((2, len(known.unigrams)))
+        for batch in batches:
+            keys = batch["key"].to_numpy()
+            np.add.at(taken, keys & WORD_MASK, known.bigrams(keys, batch["count"].to_numpy()))
+            np.add.at(below, keys & WORD_MASK, known.unigrams[keys >> WORD_BITS])
+        words = np.flatnonzero(below)
+        yield {"word": words, "taken": taken[words], "below": below[words]}
+
+    parts = map_batches(bigrams, summed, "word long, taken double, below double")
+    sums = parts.groupBy("word").sum("taken", "below").toArrow()
+    words, taken, below = (column.to_numpy() for column in sums.columns)
+    backoffs = np.ones(len(smoothing.value.unigrams))
+    backoffs[words] = _backoffs(taken, below)
+    return backoffs
+
+
+def _backoffs(taken: np.ndarray, below: np.ndarray) -> np.ndarray:
+    """Contexts' weights, from what their n-grams' last words get here and one level down."""
+    return (1 - taken) / np.maximum(1 - below, 1e-12)
+
+
+def _by_context(shards: int, batches: Batches) -> Iterator[np.ndarray]:
+    """Send each trigram to the bigram that begins it, which gets at most one for every word."""
+    parts = (
+        make_records(_NGRAM, **{name: batch[name].to_numpy() for name in batch.column_names})
+        for batch in batches
+    )
+    for records in gathered(parts, RECORDS_PER_SHARD):
+        records["shard"] = mix(records["key"] & PAIR_MASK) % shards
+        yield records
+
+
+def _weigh_shard(
+    smoothing: _Smoothing, word_backoffs: np.ndarray, most_stored: int, records: np.ndarray
+) -> Columns:
+    records = records.take(np.argsort(records["key"]))
+    keys = records["key"].copy()
+    pairs, triples = np.split(records, [np.searchsorted(keys, PAIR_MASK, "right")])
+    heads = SortedHashes(pairs["key"]).find(triples["key"] & PAIR_MASK)
+    shares = _discounted(triples["seen"], smoothing.spectra[3]) / pairs["seen"][heads]
+    below = smoothing.bigrams(triples["key"] >> WORD_BITS, triples["count"])
+    backoffs = _backoffs(*(np.bincount(heads, part, len(keys)) for part in (shares, below)))
+    probabilities = np.append(smoothing.bigrams(pairs["key"], pairs["count"]), shares)
+    first, second = pairs["key"] & WORD_MASK, pairs["key"] >> WORD_BITS
+    without = np.append(word_backoffs[first] * smoothing.unigrams[second], backoffs[heads] * below)
+    gains = np.rint(np.log10(probabilities * backoffs / without) / GAIN_UNIT).astype(np.int32)
+    resident = (records["seen"] > most_stored) | (keys == START)
+    return {
+        "key": keys,
+        "resident": resident,
+        "gain": np.where(resident, 0, gains),
+        "log_probability": np.where(resident, _log10(probabilities), 0),
+        "log_backoff": np.where(resident, _log10(backoffs), 0),
+    }
+
+
+def _resident_levels(ngrams: DataFrame, unigrams: np.ndarray, backoffs: np.ndarray) -> list[Level]:
+    root = np.zeros(len(unigrams), np.int32)
+    levels = [Level(np.arange(len(unigrams)), root, root, _log10(unigrams), _log10(backoffs))]
+    table = ngrams.select("key", "log_probability", "log_backoff").toArrow().sort_by("key")
+    bigrams = np.searchsorted(table["key"].to_numpy(), PAIR_MASK, "right")
+    for rows in (table[:bigrams], table[bigrams:]):
+        keys, *weights = (column.to_numpy() for column in rows.columns)
+        shorter = SortedHashes(levels[-1].keys)
+        heads = shorter.find(keys % 2 ** (WORD_BITS * len(levels))).astype(np.int32)
+        tails = shorter.find(keys >> WORD_BITS).astype(np.int32)
+        levels.append(Level(keys, heads, tails, *weights))
+    return levels
 
 
 def _log10(values: np.ndarray) -> np.ndarray:
@@ -173,9 +277,9 @@ def _count_ngrams(
 ) -> DataFrame:
     """Rows of level, key, count and seen.
 
-    At levels 2 and 3 these are an n-gram, its count for smoothing and its occurrences. The others
-    are partial sums: at level 1 of a word's count and of the counts of the bigrams that it begins,
-    and at level 0 of the number of n-grams with each length and small count.
+    At levels 2 and 3 these are an n-gram, the count for smoothing of its last two words, and its
+    occurrences. The others are partial sums: at level 1 of a word's count and of the counts of the
+    bigrams that it begins, and at level 0 of the number of n-grams by length and small count.
 
     A trigram goes to the shard of its last word. If that word is frequent enough to overload one,
     the middle word decides with it, and if that is too, the first word as well.
@@ -216,27 +320,37 @@ def _count_ngrams(
         .agg(F.sum("count").alias("count"), F.sum("seen").alias("seen"))
         .selectExpr(contributions)
     )
-    return rows.where("level >= 0").union(settle(rejoined.where("wanted").drop("wanted")))
+    rejoined = settle(rejoined.where("wanted").drop("wanted"))
+    completed = (
+        rows.where(F.col("level") == _SPLIT_TRIGRAM)
+        .selectExpr("key", "seen", f"key >> {WORD_BITS} AS ending")
+        .join(rejoined.where("level = 2").selectExpr("key AS ending", "count"), "ending")
+        .selectExpr("3 AS level", "key", "count", "seen")
+    )
+    return rows.where("level >= 0").union(rejoined).union(completed)
 
 
 def _sum_shard(hot_words: int, min_count: int, kneser_ney: bool, records: np.ndarray) -> Columns:
     keys = records["last"].astype(np.int64) << WORD_BITS | records["middle"]
     keys = keys << WORD_BITS | records["first"]
     order = np.argsort(keys)
-    trigrams, counts, _ = _sum_runs(keys[order], records["count"][order])
-    bigrams, seen, lefts = _sum_runs(trigrams >> WORD_BITS, counts)
+    trigrams, counts, _ = sum_runs(keys[order], records["count"][order])
+    bigrams, seen, lefts = sum_runs(trigrams >> WORD_BITS, counts)
     last, middle = bigrams >> WORD_BITS, bigrams & WORD_MASK
     whole, bigram_counts = np.maximum(last, middle) >= hot_words, lefts if kneser_ney else seen
 
     totals = np.bincount(middle, bigram_counts, last[-1] + 1).astype(np.int64)
     word_counts = np.bincount(last, whole * (1 if kneser_ney else seen), len(totals))
     spectra = np.pad([*_spectrum(bigram_counts[whole]), *_spectrum(counts)], (10, 0))
+    kept, complete = counts >= min_count, np.repeat(whole, lefts)
+    ending_counts = np.repeat(whole * bigram_counts, lefts)
     levels = {
+        _SPLIT_TRIGRAM: (kept & ~complete, trigrams, ending_counts, counts),
         _SPLIT_BIGRAM: (~whole, bigrams, bigram_counts, seen),
         0: (spectra > 0, np.arange(len(spectra)), spectra, spectra),
         1: (word_counts + totals > 0, np.arange(len(totals)), word_counts.astype(np.int64), totals),
         2: (whole & (seen >= min_count), bigrams, bigram_counts, seen),
-        3: (counts >= min_count, trigrams, counts, counts),
+        3: (kept & complete, trigrams, ending_counts, counts),
     }
     columns = {
         name: np.concatenate([part[place][part[0]] for part in levels.values()])
@@ -245,7 +359,7 @@ def _sum_shard(hot_words: int, min_count: int, kneser_ney: bool, records: np.nda
     return columns | {"level": np.repeat([*levels], [part[0].sum() for part in levels.values()])}
 
 
-def _sum_runs(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def sum_runs(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct ones of sorted keys, the sum of their counts, and their number of rows."""
     starts, sizes = runs(keys)
     return keys[starts], np.diff(bounds_of(counts)[np.append(starts, len(keys))]), sizes

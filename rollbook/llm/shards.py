@@ -7,7 +7,9 @@ Records are NumPy structured arrays whose field `shard` says where they go.
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from math import ceil, isqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +25,19 @@ from rollbook.llm.texts import Texts, text_slices
 RECORDS_PER_SHARD = 2**20
 # The fields that `deal_by_key` and `with_repeated_keys` need.
 KEYED = [("shard", "u4"), ("key", "u8"), ("count", "u4"), ("doc_id", "i8")]
+_FAN_OUT = 2048
 
 Producer = Callable[[Batches], Iterable[np.ndarray]]
 
 
+class Feed(NamedTuple):
+    """Rows, and how a partition of them becomes records of a type."""
+
+    rows: DataFrame
+    produce: Producer
+    dtype: np.dtype
+
+
 def shard_count(spark: SparkSession, records: float, per_shard: int = RECORDS_PER_SHARD) -> int:
     """Enough shards to keep each of them small and every core busy."""
     return max(ceil(records / per_shard), 2 * spark.sparkContext.defaultParallelism)
@@ -61,29 +72,65 @@ class Shards:
 
 
 def deal(
-    rows: DataFrame, produce: Producer, dtype: np.dtype, count: int, fan_out: int = 2048
+    rows: DataFrame, produce: Producer, dtype: np.dtype, count: int, fan_out: int = _FAN_OUT
 ) -> Shards:
     """Send the records that `produce` makes of each partition to `count` shards.
 
     With more shards than `fan_out`, blocks would be too small to compress. They then go to a group
     of shards first, in a shuffle of their own.
     """
-    if count > fan_out:
-        width = isqrt(count)
-
-        def relay(shards: np.ndarray) -> np.ndarray:
-            return shards - shards % width + TaskContext.get().partitionId() % width
+    blocks = _addressed(Feed(rows, produce, dtype), count, fan_out)
+    return Shards(blocks.repartitionById(count, F.col("target")), dtype)
 
-        relayed = _exchange(rows, produce, count + width, relay)
-        return Shards(_exchange(relayed, lambda batches: _unpack(batches, dtype), count), dtype)
-    return Shards(_exchange(rows, produce, count), dtype)
 
-
-def _exchange(
-    rows: DataFrame,
-    produce: Producer,
+def look_up(
+    table: Feed,
+    requests: Feed,
+    answer: Callable[[np.ndarray, Iterator[np.ndarray]], Iterable[np.ndarray]],
+    dtype: np.dtype,
     count: int,
-    route: Callable[[np.ndarray], np.ndarray] = np.asarray,
+) -> Shards:
+    """Bring requests to their shard of a table, and send on the records that `answer` makes.
+
+    A task holds its share of the table and streams the requests, however many ask for one key.
+    """
+    entry, request = table.dtype, requests.dtype
+
+    def answered(batches: Batches) -> Iterable[np.ndarray]:
+        held = []
+        for batch in batches:
+            entries = batch["asks"].false_count
+            held.append(batch[:entries])
+            if entries < len(batch):
+                rest = chain([batch[entries:]], batches)
+                asked = (records for part in rest for records in _unpack([part], request))
+                return answer(next(_unpack(held, entry), np.zeros(0, entry)), asked)
+        return ()
+
+    held, asking = (
+        _addressed(feed, count, _FAN_OUT).withColumn("asks", F.lit(feed is requests))
+        for feed in (table, requests)
+    )
+    met = held.union(asking).repartitionById(count, F.col("target")).sortWithinPartitions("asks")
+    return deal(met, answered, dtype, count)
+
+
+def _addressed(feed: Feed, count: int, fan_out: int) -> DataFrame:
+    """Blocks whose `target` is their records' shard."""
+    rows, produce, dtype = feed
+    if count <= fan_out:
+        return _blocks(rows, produce)
+    width = isqrt(count)
+
+    def relay(shards: np.ndarray) -> np.ndarray:
+        return shards - shards % width + TaskContext.get().partitionId() % width
+
+    relayed = _blocks(rows, produce, relay).repartitionById(count + width, F.col("target"))
+    return _blocks(relayed, lambda batches: _unpack(batches, dtype))
+
+
+def _blocks(
+    rows: DataFrame, produce: Producer, route: Callable[[np.ndarray], np.ndarray] = np.asarray
 ) -> DataFrame:
     def blocks(batches: Batches) -> Iterator[Columns]:
         compressor = zstandard.ZstdCompressor(level=1)
@@ -95,8 +142,7 @@ def _exchange(
             packed = [_pack(part, compressor) for part in parts]
             yield {"target": targets[order[starts]], "block": packed}
 
-    packed_rows = map_batches(rows, blocks, "target int, block binary")
-    return packed_rows.repartitionById(count, F.col("target"))
+    return map_batches(rows, blocks, "target int, block binary")
 
 
 def _text_width(dtype: np.dtype) -> int:

@@ -83,13 +83,17 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def most_frequent(counts: DataFrame, limit: int, column: str = "count") -> dict[str, np.ndarray]:
-    """Fetch the rows above the lowest cutoff on `column` that leaves at most `limit` of them."""
+def cutoff(counts: DataFrame, limit: int, column: str = "count") -> int:
+    """The lowest count in `column` that at most `limit` rows exceed, or 0 if there are no more."""
     histogram = counts.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("rows"))
     values, rows = (
         part.to_numpy() for part in histogram.toArrow().sort_by([("value", "descending")]).columns
     )
     left_out = values[np.cumsum(rows) > limit]
-    kept = counts.where(F.col(column) > int(left_out[0])) if len(left_out) else counts
-    table = kept.toArrow()
+    return int(left_out[0]) if len(left_out) else 0
+
+
+def most_frequent(counts: DataFrame, limit: int) -> dict[str, np.ndarray]:
+    """Fetch the rows whose `count` is above the `cutoff` for this limit."""
+    table = counts.where(F.col("count") > cutoff(counts, limit)).toArrow()
     return {name: table[name].to_numpy() for name in table.column_names}
