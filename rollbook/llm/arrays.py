@@ -127,9 +127,18 @@ class SortedHashes:
     """
 
     def __init__(self, keys: np.ndarray):
-        hashes = mix(keys)
+        self.__setstate__({"hashes": mix(keys)})
+
+    def __getstate__(self) -> dict[str, np.ndarray]:
+        """Only the hashes travel, in the order of their keys; that is under half of the index."""
+        hashes = np.empty(len(self), np.uint64)
+        hashes[self._places[:-1]] = self._hashes[:-1]
+        return {"hashes": hashes}
+
+    def __setstate__(self, state: dict[str, np.ndarray]) -> None:
+        hashes = state["hashes"]
         order = np.argsort(hashes)
-        bits = max(len(keys).bit_length(), 16)
+        bits = max(len(hashes).bit_length(), 16)
         self._shift = 64 - bits
         self._hashes = np.append(hashes[order], ~np.uint64(0))
         self._places = np.append(order, -1).astype(np.int32)

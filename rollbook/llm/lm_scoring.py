@@ -11,12 +11,14 @@ from rollbook.llm.arrays import SortedHashes, segment_sums
 from rollbook.llm.ngram_store import row_key, with_stored_gain
 from rollbook.llm.ngrams import (
     END,
+    PAIR_MASK,
     RARE,
     WORD_BITS,
+    WORD_MASK,
     BackoffModel,
     Level,
     ModelSize,
-    Vocabulary,
+    Resident,
     choose_vocabulary,
     count_words,
     estimate,
@@ -39,19 +41,21 @@ class BackoffAutomaton:
         words, bigrams, trigrams = levels
         word_states = np.arange(1, 1 + len(words.keys), dtype=np.int32)
         pair_states = np.arange(len(bigrams.keys), dtype=np.int32) + word_states[-1] + 1
-        self._failures = np.concatenate(
-            [np.full(1 + len(words.keys), _ROOT), word_states[bigrams.suffixes]], dtype=np.int32
-        )
+        pairs = SortedHashes(bigrams.keys)
+        contexts = pair_states[pairs.find(trigrams.keys & PAIR_MASK)]
+        endings = pair_states[pairs.find(trigrams.keys >> WORD_BITS)]
+        to_root = np.full(1 + len(words.keys), _ROOT, np.int32)
+        self._failures = np.append(to_root, word_states[bigrams.keys >> WORD_BITS])
         self._failure_weights = np.concatenate(
             [[0], words.log_backoffs, bigrams.log_backoffs], dtype=np.float32
         )
 
-        sources = np.append(word_states[bigrams.contexts], pair_states[trigrams.contexts])
+        sources = np.append(word_states[bigrams.keys & WORD_MASK], contexts)
         labels = np.concatenate([level.keys >> WORD_BITS * n for n, level in enumerate(levels)])
         self._root_arcs = len(words.keys)
         self._arcs = SortedHashes(sources.astype(np.int64) << WORD_BITS | labels[len(words.keys) :])
         self._weights = np.concatenate([level.log_probabilities for level in levels])
-        self._targets = np.concatenate([word_states, pair_states, pair_states[trigrams.suffixes]])
+        self._targets = np.concatenate([word_states, pair_states, endings])
         self._targets[labels == END] = pair_states[0]
         # Arcs lead past a state that has none of its own and fails at no cost.
         idle = self._failure_weights == 0
@@ -91,10 +95,9 @@ class BackoffAutomaton:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """All n-grams, the automaton of the resident ones, and a table of all training words."""
+    """The n-grams that make the automaton, and the counts of all training words as a table."""
 
     ngrams: BackoffModel
-    automaton: BackoffAutomaton
     word_counts: DataFrame
 
 
@@ -110,7 +113,7 @@ def train_language_model(
     vocabulary = choose_vocabulary(word_counts, docs.count(), size)
     # Kneser-Ney's lower levels are made for unseen n-grams, and predict pruned ones badly.
     ngrams = estimate(docs, Texts.folded_words, vocabulary, size, kneser_ney=False)
-    return LanguageModel(ngrams, BackoffAutomaton(ngrams.levels), word_counts)
+    return LanguageModel(ngrams, word_counts)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -122,10 +125,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     probability of its class RARE by those counts plus one. A null text has only its end.
     Repeated rows and rows without a doc_id are scored like any other; other columns are ignored.
     """
-    vocabulary = model.ngrams.vocabulary
-    shared = docs.sparkSession.sparkContext.broadcast((model.automaton, vocabulary))
+    vocabulary, resident = model.ngrams.vocabulary, model.ngrams.resident
     walk = text_function(
-        lambda texts: _walk(texts, *shared.value),
+        lambda texts: _walk(texts, resident.value),
         "n_tokens long, n_known long, log_counts double, walked double, rare array<long>",
     )
     walks = docs.select("doc_id", row_key(), walk("text").alias("found"))
@@ -158,7 +160,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _walk(texts: Texts, automaton: BackoffAutomaton, vocabulary: Vocabulary) -> Columns:
+def _walk(texts: Texts, resident: Resident) -> Columns:
+    automaton, vocabulary = resident.index(BackoffAutomaton), resident.vocabulary
     words = texts.folded_words()
     ids = vocabulary.ids(words)
     rare = np.flatnonzero(ids == RARE)

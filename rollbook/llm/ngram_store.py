@@ -21,6 +21,7 @@ from rollbook.llm.ngrams import (
     START,
     WORD_BITS,
     BackoffModel,
+    Level,
     sum_runs,
 )
 from rollbook.llm.shards import RECORDS_PER_SHARD, Feed, look_up, make_records, shard_count
@@ -51,7 +52,7 @@ def with_stored_gain(scored: DataFrame, docs: DataFrame, model: BackoffModel) ->
         return scored.withColumn("gain", F.lit(0.0))
     tokens = scored.agg(F.sum("n_tokens")).first()[0] or 0
     shards = max(shard_count(spark, stored), shard_count(spark, tokens, _REQUESTS_PER_SHARD))
-    router = spark.sparkContext.broadcast(_Router(model, shards))
+    router = _Router(model, shards)
     unclear = settle(scored.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL"))
 
     def owned(rows: DataFrame) -> DataFrame:
@@ -61,8 +62,8 @@ def with_stored_gain(scored: DataFrame, docs: DataFrame, model: BackoffModel) ->
 
     texts = owned(docs.select("doc_id", "text", row_key())).select("owner", "text")
     answers = look_up(
-        Feed(model.stored, lambda batches: router.value.entries(batches), _STORED),
-        Feed(texts, lambda batches: router.value.requests(batches), _REQUEST),
+        Feed(model.stored, router.entries, _STORED),
+        Feed(texts, router.requests, _REQUEST),
         partial(_answer, shards),
         _ANSWER,
         shards,
@@ -83,8 +84,7 @@ class _Router:
     """
 
     def __init__(self, model: BackoffModel, shards: int):
-        self._split, self._vocabulary, self._shards = model.split, model.vocabulary, shards
-        self._resident = SortedHashes(np.concatenate([level.keys for level in model.levels[1:]]))
+        self._split, self._resident, self._shards = model.split, model.resident, shards
 
     def entries(self, batches: Batches) -> Iterator[np.ndarray]:
         """The records of stored n-grams."""
@@ -94,7 +94,7 @@ class _Router:
         )
         for records in gathered(parts, RECORDS_PER_SHARD):
             keys = records["key"]
-            records["shard"] = self._shard(keys, self._resident.find(keys & PAIR_MASK) >= 0)
+            records["shard"] = self._shard(keys, self._is_resident(keys & PAIR_MASK))
             yield records
 
     def requests(self, batches: Batches) -> Iterator[np.ndarray]:
@@ -102,13 +102,13 @@ class _Router:
         return gathered((self._missing(*part) for part in text_slices(batches)), RECORDS_PER_SHARD)
 
     def _missing(self, texts: Texts, rows: pa.RecordBatch) -> np.ndarray:
-        ids, bounds = self._vocabulary.framed_ids(self._split(texts))
+        ids, bounds = self._resident.value.vocabulary.framed_ids(self._split(texts))
         # A text's last bigram begins no trigram. With START after it, its key stays its own.
         ids = np.append(ids, START)
         pairs = ids[1:-1] << WORD_BITS | ids[:-2]
-        keys, resident = ids[2:] << 2 * WORD_BITS | pairs, self._resident.find(pairs) >= 0
+        keys, resident = ids[2:] << 2 * WORD_BITS | pairs, self._is_resident(pairs)
         missing = pairs != _SEAM
-        missing[resident] = self._resident.find(keys[resident]) < 0
+        missing[resident] = ~self._is_resident(keys[resident])
         at = np.flatnonzero(missing)
         return make_records(
             _REQUEST,
@@ -117,10 +117,17 @@ class _Router:
             owner=rows["owner"].to_numpy()[owners(np.diff(bounds))[at]],
         )
 
+    def _is_resident(self, keys: np.ndarray) -> np.ndarray:
+        return self._resident.value.index(_all_keys).find(keys) >= 0
+
     def _shard(self, keys: np.ndarray, resident_context: np.ndarray) -> np.ndarray:
         return mix(np.where(resident_context, keys, keys & PAIR_MASK)) % self._shards
 
 
+def _all_keys(levels: list[Level]) -> SortedHashes:
+    return SortedHashes(np.concatenate([level.keys for level in levels[1:]]))
+
+
 def _answer(shards: int, stored: np.ndarray, asked: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
     # The gain at the end is the one that a failed search finds.
     index, gains = SortedHashes(stored["key"]), np.append(stored["gain"], 0)

@@ -6,7 +6,7 @@ consults. Words outside its vocabulary are the class RARE.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -77,21 +77,31 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class Level:
-    """The n-grams of one length, with log10 probabilities and backoff weights.
-
-    `contexts` and `suffixes` are their places one level down, without the last and the first word.
-    """
+    """The n-grams of one length by ascending key, with log10 probabilities and backoff weights."""
 
     keys: np.ndarray
-    contexts: np.ndarray
-    suffixes: np.ndarray
     log_probabilities: np.ndarray
     log_backoffs: np.ndarray
 
 
+@dataclass(frozen=True)
+class Resident:
+    """The words and the frequent bigrams and trigrams, which every executor holds."""
+
+    vocabulary: Vocabulary
+    levels: list[Level]
+    _indexes: dict = field(default_factory=dict)
+
+    def index[Index](self, build: Callable[[list[Level]], Index]) -> Index:
+        """What `build` makes of the levels. Each worker builds it once, so it is never shipped."""
+        if build not in self._indexes:
+            self._indexes[build] = build(self.levels)
+        return self._indexes[build]
+
+
 @dataclass(frozen=True)
 class BackoffModel:
-    """The resident unigrams, bigrams and trigrams, and the `key` and `gain` of all other n-grams.
+    """The resident n-grams, and a table with the `key` and `gain` of all others.
 
     A gain is the log10 factor, in `GAIN_UNIT`, by which having an n-gram changes the probability of
     a text that holds it. A bigram's includes the backoff weight that it puts on the next word.
@@ -99,7 +109,7 @@ class BackoffModel:
 
     split: Splitter
     vocabulary: Vocabulary
-    levels: list[Level]
+    resident: Broadcast[Resident]
     stored: DataFrame
 
 
@@ -173,8 +183,9 @@ def estimate(
         )
     )
     levels = _resident_levels(weighted.where("resident"), unigrams, backoffs)
+    resident = spark.sparkContext.broadcast(Resident(vocabulary, levels))
     stored = weighted.where("NOT resident").select("key", "gain")
-    return BackoffModel(split, vocabulary, levels, stored)
+    return BackoffModel(split, vocabulary, resident, stored)
 
 
 def _word_backoffs(bigrams: DataFrame, smoothing: Broadcast) -> np.ndarray:
@@ -239,17 +250,14 @@ def _weigh_shard(
 
 
 def _resident_levels(ngrams: DataFrame, unigrams: np.ndarray, backoffs: np.ndarray) -> list[Level]:
-    root = np.zeros(len(unigrams), np.int32)
-    levels = [Level(np.arange(len(unigrams)), root, root, _log10(unigrams), _log10(backoffs))]
     table = ngrams.select("key", "log_probability", "log_backoff").toArrow().sort_by("key")
-    bigrams = np.searchsorted(table["key"].to_numpy(), PAIR_MASK, "right")
-    for rows in (table[:bigrams], table[bigrams:]):
-        keys, *weights = (column.to_numpy() for column in rows.columns)
-        shorter = SortedHashes(levels[-1].keys)
-        heads = shorter.find(keys % 2 ** (WORD_BITS * len(levels))).astype(np.int32)
-        tails = shorter.find(keys >> WORD_BITS).astype(np.int32)
-        levels.append(Level(keys, heads, tails, *weights))
-    return levels
+    keys, log_probabilities, log_backoffs = (column.to_numpy() for column in table.columns)
+    pairs = np.searchsorted(keys, PAIR_MASK, "right")
+    return [
+        Level(np.arange(len(unigrams), dtype=np.int32), _log10(unigrams), _log10(backoffs)),
+        Level(keys[:pairs], log_probabilities[:pairs], log_backoffs[:pairs]),
+        Level(keys[pairs:], log_probabilities[pairs:], log_backoffs[:0]),
+    ]
 
 
 def _log10(values: np.ndarray) -> np.ndarray:
