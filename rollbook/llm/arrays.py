@@ -137,13 +137,15 @@ class SortedHashes:
 
     def __setstate__(self, state: dict[str, np.ndarray]) -> None:
         hashes = state["hashes"]
-        order = np.argsort(hashes)
         bits = max(len(hashes).bit_length(), 16)
         self._shift = 64 - bits
-        self._hashes = np.append(hashes[order], ~np.uint64(0))
-        self._places = np.append(order, -1).astype(np.int32)
-        slots = np.bincount((hashes >> self._shift).view(np.int64), minlength=1 << bits)
-        self._slot_starts = bounds_of(slots).astype(np.int32)
+        self._places = np.append(np.argsort(hashes).astype(np.int32), np.int32(-1))
+        self._hashes = np.append(hashes, ~np.uint64(0))
+        self._hashes.sort()
+        self._slot_starts = np.zeros(2**bits + 1, np.int32)
+        slots = (self._hashes[:-1] >> self._shift).view(np.int64)
+        np.add.at(self._slot_starts[1:], slots, np.int32(1))
+        np.cumsum(self._slot_starts, dtype=np.int32, out=self._slot_starts)
 
     def __len__(self) -> int:
         return len(self._places) - 1

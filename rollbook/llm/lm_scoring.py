@@ -41,9 +41,8 @@ class BackoffAutomaton:
         words, bigrams, trigrams = levels
         word_states = np.arange(1, 1 + len(words.keys), dtype=np.int32)
         pair_states = np.arange(len(bigrams.keys), dtype=np.int32) + word_states[-1] + 1
-        pairs = SortedHashes(bigrams.keys)
-        contexts = pair_states[pairs.find(trigrams.keys & PAIR_MASK)]
-        endings = pair_states[pairs.find(trigrams.keys >> WORD_BITS)]
+        contexts = pair_states[np.searchsorted(bigrams.keys, trigrams.keys & PAIR_MASK)]
+        endings = pair_states[np.searchsorted(bigrams.keys, trigrams.keys >> WORD_BITS)]
         to_root = np.full(1 + len(words.keys), _ROOT, np.int32)
         self._failures = np.append(to_root, word_states[bigrams.keys >> WORD_BITS])
         self._failure_weights = np.concatenate(
@@ -51,7 +50,8 @@ class BackoffAutomaton:
         )
 
         sources = np.append(word_states[bigrams.keys & WORD_MASK], contexts)
-        labels = np.concatenate([level.keys >> WORD_BITS * n for n, level in enumerate(levels)])
+        last_words = (level.keys >> WORD_BITS * n for n, level in enumerate(levels))
+        labels = np.concatenate([ids.astype(np.int32) for ids in last_words])
         self._root_arcs = len(words.keys)
         self._arcs = SortedHashes(sources.astype(np.int64) << WORD_BITS | labels[len(words.keys) :])
         self._weights = np.concatenate([level.log_probabilities for level in levels])

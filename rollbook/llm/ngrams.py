@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import SortedHashes, bounds_of, gathered, mix, ranges, runs
-from rollbook.llm.shards import RECORDS_PER_SHARD, deal, make_records, shard_count
+from rollbook.llm.shards import RECORDS_PER_SHARD, Shards, deal, make_records, shard_count
 from rollbook.llm.steps import Batches, Columns, cutoff, map_batches, most_frequent, settle
 from rollbook.llm.texts import Texts, Words, text_slices
 
@@ -28,10 +28,11 @@ PAIR_MASK = 2 ** (2 * WORD_BITS) - 1
 GAIN_UNIT = 2.0**-20
 
 _TOKENS_PER_BATCH = 3 * 2**19
-# The levels of a shard's partial sums for a bigram whose trigrams lie in many shards, and of those.
+# The levels of a bigram's partial sums and of its trigrams, if those lie in many shards.
 _SPLIT_BIGRAM, _SPLIT_TRIGRAM = -1, -2
 _FALLBACK_DISCOUNTS = np.array([0, 0.5, 1, 1.5])
 _TRIGRAM = np.dtype([(name, "u4") for name in ("shard", "last", "middle", "first", "count")])
+_COUNTS = "level int, key long, count long, seen long"
 _NGRAM = np.dtype([("shard", "u4"), ("key", "i8"), ("count", "i8"), ("seen", "i8")])
 
 Splitter = Callable[[Texts], Words]
@@ -93,8 +94,9 @@ class Resident:
     _indexes: dict = field(default_factory=dict)
 
     def index[Index](self, build: Callable[[list[Level]], Index]) -> Index:
-        """What `build` makes of the levels. Each worker builds it once, so it is never shipped."""
+        """What `build` makes of the levels. A worker builds it, and keeps only the latest."""
         if build not in self._indexes:
+            self._indexes.clear()
             self._indexes[build] = build(self.levels)
         return self._indexes[build]
 
@@ -175,9 +177,8 @@ def estimate(
     most_stored = cutoff(ngrams, size.resident_ngrams, "seen")
     # START START is never predicted, but is the context of every first word.
     opening = spark.range(1, numPartitions=1).selectExpr("0L", "1L", f"{vocabulary.counts[END]}L")
-    shards = shard_count(spark, ngrams.count())
     weighted = settle(
-        deal(ngrams.union(opening), partial(_by_context, shards), _NGRAM, shards).to_rows(
+        _deal_by_bigram(ngrams.union(opening), 0).to_rows(
             lambda records: _weigh_shard(smoothing.value, shared.value, most_stored, records),
             "key long, resident boolean, gain int, log_probability float, log_backoff float",
         )
@@ -214,23 +215,35 @@ def _backoffs(taken: np.ndarray, below: np.ndarray) -> np.ndarray:
     return (1 - taken) / np.maximum(1 - below, 1e-12)
 
 
-def _by_context(shards: int, batches: Batches) -> Iterator[np.ndarray]:
-    """Send each trigram to the bigram that begins it, which gets at most one for every word."""
-    parts = (
-        make_records(_NGRAM, **{name: batch[name].to_numpy() for name in batch.column_names})
-        for batch in batches
-    )
-    for records in gathered(parts, RECORDS_PER_SHARD):
-        records["shard"] = mix(records["key"] & PAIR_MASK) % shards
-        yield records
+def _deal_by_bigram(ngrams: DataFrame, skipped_words: int) -> Shards:
+    """Bring each trigram to its first or its last bigram, which gets at most one for every word."""
+    shards = shard_count(ngrams.sparkSession, ngrams.count())
+
+    def produce(batches: Batches) -> Iterator[np.ndarray]:
+        parts = (
+            make_records(_NGRAM, **{name: batch[name].to_numpy() for name in batch.column_names})
+            for batch in batches
+        )
+        for records in gathered(parts, RECORDS_PER_SHARD):
+            keys = records["key"]
+            inner = keys >> skipped_words * WORD_BITS & PAIR_MASK
+            records["shard"] = mix(np.where(keys > PAIR_MASK, inner, keys)) % shards
+            yield records
+
+    return deal(ngrams, produce, _NGRAM, shards)
+
+
+def _by_length(records: np.ndarray) -> list[np.ndarray]:
+    """The bigrams and the trigrams among records, each by ascending key."""
+    records = records.take(np.argsort(records["key"]))
+    return np.split(records, [np.count_nonzero(records["key"] <= PAIR_MASK)])
 
 
 def _weigh_shard(
     smoothing: _Smoothing, word_backoffs: np.ndarray, most_stored: int, records: np.ndarray
 ) -> Columns:
-    records = records.take(np.argsort(records["key"]))
-    keys = records["key"].copy()
-    pairs, triples = np.split(records, [np.searchsorted(keys, PAIR_MASK, "right")])
+    pairs, triples = _by_length(records)
+    keys, seen = (np.append(pairs[name], triples[name]) for name in ("key", "seen"))
     heads = SortedHashes(pairs["key"]).find(triples["key"] & PAIR_MASK)
     shares = _discounted(triples["seen"], smoothing.spectra[3]) / pairs["seen"][heads]
     below = smoothing.bigrams(triples["key"] >> WORD_BITS, triples["count"])
@@ -239,7 +252,7 @@ def _weigh_shard(
     first, second = pairs["key"] & WORD_MASK, pairs["key"] >> WORD_BITS
     without = np.append(word_backoffs[first] * smoothing.unigrams[second], backoffs[heads] * below)
     gains = np.rint(np.log10(probabilities * backoffs / without) / GAIN_UNIT).astype(np.int32)
-    resident = (records["seen"] > most_stored) | (keys == START)
+    resident = (seen > most_stored) | (keys == START)
     return {
         "key": keys,
         "resident": resident,
@@ -311,31 +324,11 @@ def _count_ngrams(
             words = {"last": last, "middle": middle, "first": keys & WORD_MASK}
             yield make_records(_TRIGRAM, shard=shard, count=counts, **words)
 
-    rows = settle(
-        deal(docs.select("text"), counted, _TRIGRAM, shards).to_rows(
-            partial(_sum_shard, hot_words, min_count, kneser_ney),
-            "level int, key long, count long, seen long",
-        )
-    )
-    contributions = f"""stack(3,
-        0, 10 + count, 1L, 0L, count < 5,
-        1, key >> {WORD_BITS}, if({kneser_ney}, 1L, seen), 0L, true,
-        2, key, count, seen, seen >= {min_count}
-    ) AS (level, key, count, seen, wanted)"""
-    rejoined = (
-        rows.where(F.col("level") == _SPLIT_BIGRAM)
-        .groupBy("key")
-        .agg(F.sum("count").alias("count"), F.sum("seen").alias("seen"))
-        .selectExpr(contributions)
-    )
-    rejoined = settle(rejoined.where("wanted").drop("wanted"))
-    completed = (
-        rows.where(F.col("level") == _SPLIT_TRIGRAM)
-        .selectExpr("key", "seen", f"key >> {WORD_BITS} AS ending")
-        .join(rejoined.where("level = 2").selectExpr("key AS ending", "count"), "ending")
-        .selectExpr("3 AS level", "key", "count", "seen")
-    )
-    return rows.where("level >= 0").union(rejoined).union(completed)
+    dealt = deal(docs.select("text"), counted, _TRIGRAM, shards)
+    rows = settle(dealt.to_rows(partial(_sum_shard, hot_words, min_count, kneser_ney), _COUNTS))
+    parts = _deal_by_bigram(rows.where("level < 0").drop("level"), 1)
+    rejoined = settle(parts.to_rows(partial(_rejoin_shard, min_count, kneser_ney), _COUNTS))
+    return rows.where("level >= 0").union(rejoined)
 
 
 def _sum_shard(hot_words: int, min_count: int, kneser_ney: bool, records: np.ndarray) -> Columns:
@@ -360,6 +353,28 @@ def _sum_shard(hot_words: int, min_count: int, kneser_ney: bool, records: np.nda
         2: (whole & (seen >= min_count), bigrams, bigram_counts, seen),
         3: (kept & complete, trigrams, ending_counts, counts),
     }
+    return _stacked(levels)
+
+
+def _rejoin_shard(min_count: int, kneser_ney: bool, records: np.ndarray) -> Columns:
+    """Add up the parts of split bigrams, and give their trigrams the sums."""
+    parts, triples = _by_length(records)
+    bigrams, counts, _ = sum_runs(parts["key"], parts["count"])
+    _, seen, _ = sum_runs(parts["key"], parts["seen"])
+    words, occurrences, lefts = sum_runs(bigrams >> WORD_BITS, seen)
+    spectra = np.pad(_spectrum(counts), (10, 0))
+    ending_counts = counts[np.searchsorted(bigrams, triples["key"] >> WORD_BITS)]
+    levels = {
+        0: (spectra > 0, np.arange(len(spectra)), spectra, spectra),
+        1: (lefts > 0, words, lefts if kneser_ney else occurrences, np.zeros_like(words)),
+        2: (seen >= min_count, bigrams, counts, seen),
+        3: (triples["seen"] >= min_count, triples["key"], ending_counts, triples["seen"]),
+    }
+    return _stacked(levels)
+
+
+def _stacked(levels: dict[int, tuple[np.ndarray, ...]]) -> Columns:
+    """Rows of counts, from each level's mask of the wanted ones and its key, count and seen."""
     columns = {
         name: np.concatenate([part[place][part[0]] for part in levels.values()])
         for place, name in enumerate(("key", "count", "seen"), 1)
