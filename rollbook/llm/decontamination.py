@@ -22,7 +22,7 @@ from rollbook.llm.texts import Texts, lists, row_slices, text_function, text_sli
 
 _FULL_WEIGHT = 16
 _MOST_SHARED_SHINGLES = 2**20
-_WINDOWS_PER_SEARCH = 1024
+_WINDOWS_PER_SEARCH = 256
 _BLOCKS = 6
 _MATCH = np.dtype(
     [("item", "i8"), ("similarity", "f8"), ("distance", "i4"), ("start", "i8"), ("end", "i8")]
@@ -35,13 +35,13 @@ class LeakSettings:
 
     Its fingerprint must be within `radius` of the item's 64 bits, and the weighted Jaccard
     similarity of their shingles of `width` words at least `threshold`. A verbatim copy has distance
-    0; at a similarity of 0.75, 98 in 100 pairs are within 17 bits. A pass over the documents takes
-    about `bytes_per_pass` of the benchmark, which bounds what is broadcast.
+    0; at a similarity of 0.75, about one pair in 10,000 is beyond 23 bits. A pass over the
+    documents takes about `bytes_per_pass` of the benchmark, which bounds what is broadcast.
     """
 
     width: int = 5
     threshold: float = 0.75
-    radius: int = 17
+    radius: int = 23
     bytes_per_pass: int = 2**24
 
 

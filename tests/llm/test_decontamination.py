@@ -20,7 +20,7 @@ def benchmark(spark, items):
     return documents(spark, items).toDF("item_id", "text")
 
 
-@pytest.mark.parametrize("radius", [0, 5, 17, 18])
+@pytest.mark.parametrize("radius", [0, 5, 17, 18, 23])
 def test_the_blocks_find_every_fingerprint_within_the_radius(radius):
     draw = np.random.default_rng(radius)
     stored, kinds = draw.integers(0, 2**64, 300, np.uint64), np.arange(300) % 2
@@ -60,6 +60,14 @@ def test_leaks_equal_brute_force_over_several_passes(spark):
     assert min(expected.values()) < 0.9
 
 
+def test_the_default_radius_finds_copies_that_just_reach_the_threshold(spark):
+    items = [prose(n, 39).split() for n in range(500)]
+    copies = (" ".join([*words[:19], "changed", *words[20:]]) for words in items)
+    whole = benchmark(spark, enumerate(map(" ".join, items)))
+    found = with_leaks(documents(spark, enumerate(copies)), whole).select(F.inline("leaks"))
+    assert sorted(row[:2] for row in found.collect()) == [(n, 0.75) for n in range(500)]
+
+
 def test_a_restyled_item_is_found_at_the_end_of_a_long_text(spark):
     item, long = prose(1, 20), prose(2, 50_000)
     restyled = item.upper().replace(" ", ",\n")
