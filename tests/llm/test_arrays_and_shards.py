@@ -1,5 +1,6 @@
 """The helpers that all corpus operators rest on."""
 
+import pickle
 from collections import Counter
 
 import numpy as np
@@ -7,8 +8,16 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rollbook.llm.arrays import InvertedIndex, SortedHashes, sliding_min
-from rollbook.llm.shards import KEYED, deal, deal_by_key, make_records, with_repeated_keys
+from rollbook.llm.arrays import InvertedIndex, SortedHashes, mix, sliding_min
+from rollbook.llm.shards import (
+    KEYED,
+    Feed,
+    deal,
+    deal_by_key,
+    look_up,
+    make_records,
+    with_repeated_keys,
+)
 from rollbook.llm.steps import most_frequent
 from rollbook.llm.texts import Texts
 from tests.llm.corpus import ODD_TEXTS, documents, words_of
@@ -37,6 +46,8 @@ def test_lookups_find_exactly_the_stored_keys():
     keys = np.random.default_rng(0).permutation(400_000)
     found = SortedHashes(keys[:200_000]).find(keys)
     assert found.tolist() == [*range(200_000), *[-1] * 200_000]
+    for index in (SortedHashes(keys[:200_000]), SortedHashes(keys[:0])):
+        assert (pickle.loads(pickle.dumps(index)).find(keys) == index.find(keys)).all()
     assert SortedHashes(keys[:0]).find(keys[:2]).tolist() == [-1, -1]
     asked, places = InvertedIndex(np.array([7, 3, 7])).matches(np.array([3, 5, 7]))
     assert list(zip(asked, places)) == [(0, 1), (2, 0), (2, 2)]
@@ -55,6 +66,29 @@ def test_relayed_records_reach_their_shards(spark):
     assert sorted(row.held for row in rows.collect()) == [list(range(n, 500, 7)) for n in range(7)]
 
 
+def test_requests_for_a_hot_key_stream_past_their_table(spark):
+    dtype = np.dtype([("shard", "u4"), ("value", "i8")])
+
+    def feed(count, shards):
+        def produce(batches):
+            for values in (batch["id"].to_numpy() for batch in batches):
+                yield make_records(dtype, value=mix(values), shard=values % shards)
+
+        return Feed(spark.range(count, numPartitions=3), produce, dtype)
+
+    def answer(table, asked):
+        return (make_records(dtype, value=[len(part)], shard=len(table)) for part in asked)
+
+    answers = look_up(feed(2, 1), feed(3_000_000, 2), answer, dtype, 3)
+    rows = answers.to_rows(
+        lambda held: {"entries": held["shard"].tolist(), "requests": held["value"].tolist()},
+        "entries long, requests long",
+    ).collect()
+    totals = {n: sum(row.requests for row in rows if row.entries == n) for n in range(3)}
+    assert totals == {0: 1_500_000, 1: 0, 2: 1_500_000}
+    assert max(row.requests for row in rows) < 750_000
+
+
 def test_a_hot_key_is_counted_without_meeting_in_one_shard(spark):
     dtype = np.dtype(KEYED)
     docs = documents(spark, ((n, f"hot own{n} pair{n // 2}") for n in range(3000)))
