@@ -10,21 +10,17 @@ from pyspark.sql import functions as F
 from rollbook.llm.arrays import SortedHashes, segment_sums
 from rollbook.llm.ngram_store import row_key, with_stored_gain
 from rollbook.llm.ngrams import (
-    END,
     PAIR_MASK,
-    RARE,
-    WORD_BITS,
-    WORD_MASK,
     BackoffModel,
     Level,
     ModelSize,
     Resident,
-    choose_vocabulary,
     count_words,
     estimate,
 )
 from rollbook.llm.steps import Columns, settle
 from rollbook.llm.texts import Texts, lists, text_function
+from rollbook.llm.vocabulary import END, RARE, WORD_BITS, WORD_MASK
 
 _ROOT = 0
 _STRETCH = 32
@@ -102,7 +98,7 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, size: ModelSize = ModelSize(words=2**19)
+    docs: DataFrame, size: ModelSize = ModelSize(resident_words=2**19)
 ) -> LanguageModel:
     """Learn from the `text` of every row, repeated ones included. A null text is empty.
 
@@ -110,9 +106,8 @@ def train_language_model(
     Without any rows, the end and an unknown word are equally likely.
     """
     word_counts = count_words(docs, Texts.folded_words)
-    vocabulary = choose_vocabulary(word_counts, docs.count(), size)
     # Kneser-Ney's lower levels are made for unseen n-grams, and predict pruned ones badly.
-    ngrams = estimate(docs, Texts.folded_words, vocabulary, size, kneser_ney=False)
+    ngrams = estimate(docs, Texts.folded_words, word_counts, size, kneser_ney=False)
     return LanguageModel(ngrams, word_counts)
 
 
@@ -120,9 +115,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score for every row.
 
     `score` is the model's log10 probability of the text, and `base_score` that of an add-one
-    unigram model. Where the traversal fails for want of an arc that is stored, that arc's gain is
-    added. Words outside the vocabulary get their exact training counts by a join, and share the
-    probability of its class RARE by those counts plus one. A null text has only its end.
+    unigram model. Where the traversal fails for want of a word or an arc that is stored, its gain
+    is added. Words too rare for the model get their exact training counts by a join, and share the
+    probability of the class RARE by those counts plus one. A null text has only its end.
     Repeated rows and rows without a doc_id are scored like any other; other columns are ignored.
     """
     vocabulary, resident = model.ngrams.vocabulary, model.ngrams.resident
@@ -142,15 +137,16 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             F.expr("sum(log10(count + 1)) / count_if(place = 0) AS rare_log_counts"),
         )
     )
-    tokens = int(vocabulary.counts.sum())
-    distinct = len(vocabulary.words) + vocabulary.rare_words + bool(vocabulary.counts[END])
+    tokens, known = vocabulary.tokens, len(vocabulary.words) + vocabulary.stored_words
+    distinct = known + vocabulary.rare_words + bool(vocabulary.counts[END])
     base_total = F.log10(F.lit(tokens + distinct + 1))
     rare_total = F.log10(F.lit(int(vocabulary.counts[RARE]) + vocabulary.rare_words + 1))
     rare_log_counts = F.coalesce("rare_log_counts", F.lit(0.0))
     base_score = F.col("log_counts") + rare_log_counts - F.col("n_tokens") * base_total
     scored = walked.withColumn("n_rare", F.size("rare")).drop("rare")
     score = F.col("walked") + F.col("gain") + rare_log_counts - F.col("n_rare") * rare_total
-    return with_stored_gain(scored, docs, model.ngrams).join(rare, "row_key", "left").select(
+    gained = with_stored_gain(scored, docs, model.ngrams, F.expr("log10(count + 1)") - rare_total)
+    return gained.join(rare, "row_key", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),

@@ -1,40 +1,40 @@
-"""The n-grams of a backoff model that executors have no room for, and what they add to a score.
+"""The part of a backoff model that executors have no room for, and what it adds to a score.
 
 A text's log probability is a sum with one term for each of its n-grams that the model has: the
 n-gram's gain over backing off. Scoring with the resident n-grams and adding the gains of the stored
 ones therefore gives the whole model's score, wherever the line between the two is drawn.
+A stored word is first scored as RARE, and then trades the gains of that class for its own.
 """
 
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import SortedHashes, gathered, mix, owners
+from rollbook.llm.arrays import SortedHashes, gathered, mix, segment_sums
 from rollbook.llm.ngrams import (
-    END,
     GAIN_UNIT,
-    PAIR_MASK,
-    START,
-    WORD_BITS,
+    OF_RESIDENT_WORDS,
     BackoffModel,
     Level,
+    ngram_hashes,
+    pair_keys,
+    resident_keys,
     sum_runs,
 )
 from rollbook.llm.shards import RECORDS_PER_SHARD, Feed, look_up, make_records, shard_count
-from rollbook.llm.steps import Batches, Columns, settle
-from rollbook.llm.texts import Texts, text_slices
+from rollbook.llm.steps import Batches, Columns, map_batches, settle
+from rollbook.llm.texts import text_slices
+from rollbook.llm.vocabulary import RARE, START, Excerpts, any_of_three, cut_excerpts
 from rollbook.operators.keys import flag_present, join_on
 
 _REQUESTS_PER_SHARD = 2**22
-_STORED = np.dtype([("shard", "u4"), ("key", "i8"), ("gain", "i4")])
-_REQUEST = np.dtype([("shard", "u4"), ("key", "i8"), ("owner", "i8")])
+_STORED = np.dtype([("shard", "u4"), ("third", "i4"), ("key", "i8"), ("gain", "i4")])
+_REQUEST = np.dtype([("shard", "u4"), ("third", "i4"), ("key", "i8"), ("owner", "i8")])
 _ANSWER = np.dtype([("shard", "u4"), ("owner", "i8"), ("gain", "i8")])
-# The pair of ids that lies between two framed texts.
-_SEAM = START << WORD_BITS | END
 
 
 def row_key() -> Column:
@@ -42,17 +42,17 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", F.xxhash64("text")).alias("row_key")
 
 
-def with_stored_gain(scored: DataFrame, docs: DataFrame, model: BackoffModel) -> DataFrame:
-    """Add `gain`, the log10 factor by which the stored n-grams change each text's probability.
+def with_stored_gain(
+    scored: DataFrame, docs: DataFrame, model: BackoffModel, rare_share: Column
+) -> DataFrame:
+    """Add `gain`, the log10 factor by which stored words and n-grams change a text's probability.
 
-    `scored` has the doc_id, the `row_key` and the `n_tokens` of every row of `docs`.
+    `scored` has the doc_id, the `row_key` and the `n_tokens` of every row of `docs`. `rare_share`
+    is the log10 of the share of RARE that the caller gives a word with the training `count`.
     """
     spark, stored = docs.sparkSession, model.stored.count()
-    if not stored:
+    if not stored and not model.vocabulary.stored_words:
         return scored.withColumn("gain", F.lit(0.0))
-    tokens = scored.agg(F.sum("n_tokens")).first()[0] or 0
-    shards = max(shard_count(spark, stored), shard_count(spark, tokens, _REQUESTS_PER_SHARD))
-    router = _Router(model, shards)
     unclear = settle(scored.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL"))
 
     def owned(rows: DataFrame) -> DataFrame:
@@ -61,14 +61,23 @@ def with_stored_gain(scored: DataFrame, docs: DataFrame, model: BackoffModel) ->
         return flagged.withColumn("owner", F.expr("if(owner, row_key, bigint(doc_id))"))
 
     texts = owned(docs.select("doc_id", "text", row_key())).select("owner", "text")
-    answers = look_up(
-        Feed(model.stored, router.entries, _STORED),
-        Feed(texts, router.requests, _REQUEST),
-        partial(_answer, shards),
-        _ANSWER,
-        shards,
-    )
-    sums = settle(answers.to_rows(_sum_by_owner, "owner long, gain long"))
+    share = spark.sparkContext.broadcast
+    own_gain = F.rint(F.col("gain") - rare_share / GAIN_UNIT).cast("int")
+    words = model.stored_words.select("word", "id", own_gain.alias("gain"))
+    excerpts = cut_excerpts(texts, model.split, share(model.vocabulary), words)
+    trade = partial(_trade_rare_gains, share(_Gains(model.rare_ngrams.toArrow())))
+    parts = map_batches(excerpts.where("found IS NOT NULL"), trade, "owner long, gain long")
+    if stored:
+        tokens = scored.agg(F.sum("n_tokens")).first()[0] or 0
+        shards = max(shard_count(spark, stored), shard_count(spark, tokens, _REQUESTS_PER_SHARD))
+        router = _Router(model, shards)
+        requests = [Feed(excerpts, router.excerpt_requests, _REQUEST)]
+        if not model.stored.where(OF_RESIDENT_WORDS).isEmpty():
+            requests.append(Feed(texts, router.text_requests, _REQUEST))
+        table = Feed(model.stored, router.entries, _STORED)
+        answers = look_up(table, requests, partial(_answer, shards), _ANSWER, shards)
+        parts = parts.union(answers.to_rows(_sum_by_owner, "owner long, gain long"))
+    sums = settle(parts.groupBy("owner").agg(F.sum("gain").alias("gain")))
     # Every repeat of a row has asked for the same gains.
     gains = sums.join(owned(scored).groupBy("owner").count(), "owner").select(
         "owner", (F.col("gain") / F.col("count") * GAIN_UNIT).alias("gain")
@@ -89,39 +98,81 @@ class _Router:
     def entries(self, batches: Batches) -> Iterator[np.ndarray]:
         """The records of stored n-grams."""
         parts = (
-            make_records(_STORED, key=batch["key"].to_numpy(), gain=batch["gain"].to_numpy())
+            make_records(_STORED, **{name: batch[name].to_numpy() for name in batch.column_names})
             for batch in batches
         )
         for records in gathered(parts, RECORDS_PER_SHARD):
             keys = records["key"]
-            records["shard"] = self._shard(keys, self._is_resident(keys & PAIR_MASK))
+            records["shard"] = self._shard(keys, records["third"], self._is_resident(keys))
             yield records
 
-    def requests(self, batches: Batches) -> Iterator[np.ndarray]:
-        """A record for every place in the texts where the resident n-grams back off."""
-        return gathered((self._missing(*part) for part in text_slices(batches)), RECORDS_PER_SHARD)
-
-    def _missing(self, texts: Texts, rows: pa.RecordBatch) -> np.ndarray:
-        ids, bounds = self._resident.value.vocabulary.framed_ids(self._split(texts))
-        # A text's last bigram begins no trigram. With START after it, its key stays its own.
-        ids = np.append(ids, START)
-        pairs = ids[1:-1] << WORD_BITS | ids[:-2]
-        keys, resident = ids[2:] << 2 * WORD_BITS | pairs, self._is_resident(pairs)
-        missing = pairs != _SEAM
-        missing[resident] = ~self._is_resident(keys[resident])
-        at = np.flatnonzero(missing)
-        return make_records(
-            _REQUEST,
-            key=keys[at],
-            shard=self._shard(keys[at], resident[at]),
-            owner=rows["owner"].to_numpy()[owners(np.diff(bounds))[at]],
+    def text_requests(self, batches: Batches) -> Iterator[np.ndarray]:
+        """A record for every place among resident words where the resident n-grams back off."""
+
+        def parts() -> Iterator[np.ndarray]:
+            vocabulary = self._resident.value.vocabulary
+            for texts, rows in text_slices(batches):
+                ids, bounds = vocabulary.framed_ids(self._split(texts), closed=True)
+                inside = (ids[1:-1] != START) | (ids[2:] != START)
+                owner = np.repeat(rows["owner"].to_numpy(), np.diff(bounds))
+                yield self._missing(ids, owner, inside & ~any_of_three(ids == RARE))
+
+        return gathered(parts(), RECORDS_PER_SHARD)
+
+    def excerpt_requests(self, batches: Batches) -> Iterator[np.ndarray]:
+        """Such records for all the other places."""
+
+        def parts() -> Iterator[np.ndarray]:
+            for batch in batches:
+                excerpts = Excerpts(batch)
+                owner = np.repeat(batch["owner"].to_numpy(), np.diff(excerpts.bounds))
+                yield self._missing(excerpts.ids, owner, any_of_three(excerpts.read == RARE))
+
+        return gathered(parts(), RECORDS_PER_SHARD // 2)
+
+    def _missing(self, ids: np.ndarray, owner: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        at = np.flatnonzero(wanted)
+        keys, third = pair_keys(ids[at], ids[at + 1]), ids[at + 2]
+        resident = self._is_resident(keys)
+        missing = ~resident
+        missing[resident] = ~self._is_resident(keys[resident], third[resident])
+        keys, third = keys[missing], third[missing]
+        shard = self._shard(keys, third, resident[missing])
+        return make_records(_REQUEST, key=keys, third=third, shard=shard, owner=owner[at[missing]])
+
+    def _is_resident(self, keys: np.ndarray, third: np.ndarray | int = START) -> np.ndarray:
+        return self._resident.value.index(_all_keys).find(resident_keys(keys, third)) >= 0
+
+    def _shard(self, keys: np.ndarray, third: np.ndarray, resident: np.ndarray) -> np.ndarray:
+        return mix(ngram_hashes(keys, np.where(resident, third, START))) % self._shards
+
+
+class _Gains:
+    """The gains of some n-grams; all others have none."""
+
+    def __init__(self, ngrams: np.ndarray | Columns):
+        keys, third, gains = (np.asarray(ngrams[name]) for name in ("key", "third", "gain"))
+        # The gain at the end is the one that a failed search finds.
+        self._index, self._gains = SortedHashes(ngram_hashes(keys, third)), np.append(gains, 0)
+
+    def of(self, keys: np.ndarray, third: np.ndarray) -> np.ndarray:
+        """The gain of each bigram, and of the trigram that it begins."""
+        pairs, triples = (self._index.find(ngram_hashes(keys, last)) for last in (START, third))
+        return self._gains[pairs] + (third != START) * self._gains[triples]
+
+
+def _trade_rare_gains(rare: Broadcast[_Gains], batches: Batches) -> Iterator[Columns]:
+    """The gains of each text's stored words, less those that reading them as RARE has given it."""
+    for batch in batches:
+        excerpts = Excerpts(batch)
+        at = np.flatnonzero(any_of_three(excerpts.ids != excerpts.read))
+        due, given = (
+            rare.value.of(pair_keys(ids[at], ids[at + 1]), ids[at + 2])
+            for ids in (excerpts.ids, excerpts.read)
         )
-
-    def _is_resident(self, keys: np.ndarray) -> np.ndarray:
-        return self._resident.value.index(_all_keys).find(keys) >= 0
-
-    def _shard(self, keys: np.ndarray, resident_context: np.ndarray) -> np.ndarray:
-        return mix(np.where(resident_context, keys, keys & PAIR_MASK)) % self._shards
+        own = segment_sums(excerpts.found.field("gain").to_numpy(), excerpts.found_bounds)
+        traded = segment_sums(due - given, np.searchsorted(at, excerpts.bounds))
+        yield {"owner": batch["owner"], "gain": own + traded}
 
 
 def _all_keys(levels: list[Level]) -> SortedHashes:
@@ -129,11 +180,9 @@ def _all_keys(levels: list[Level]) -> SortedHashes:
 
 
 def _answer(shards: int, stored: np.ndarray, asked: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-    # The gain at the end is the one that a failed search finds.
-    index, gains = SortedHashes(stored["key"]), np.append(stored["gain"], 0)
+    gains = _Gains(stored)
     for requests in asked:
-        keys = requests["key"]
-        gain = gains[index.find(keys & PAIR_MASK)] + (keys > PAIR_MASK) * gains[index.find(keys)]
+        gain = gains.of(requests["key"], requests["third"])
         found = np.flatnonzero(gain)
         sums = _sum_by_owner({"owner": requests["owner"][found], "gain": gain[found]})
         yield make_records(_ANSWER, shard=mix(sums["owner"]) % shards, **sums)

@@ -1,8 +1,11 @@
 """Count the word trigrams of a whole corpus in Spark and smooth them into a backoff model.
 
 Every count, total and discount covers all the text, and the model grows with the corpus. Its most
-frequent n-grams are resident on every executor; the others stay in a table, which `ngram_store`
-consults. Words outside its vocabulary are the class RARE.
+frequent words and n-grams are resident on every executor; the others stay in tables, which
+`ngram_store` consults. Words seen less than `min_word_count` times are the class RARE.
+
+In a table, an n-gram is the `key` of its first two words and its `third`, which is START for a
+bigram. A resident one's key has `WORD_BITS` bits for each word, with the last in the highest.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,70 +13,76 @@ from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import SortedHashes, bounds_of, gathered, mix, ranges, runs
-from rollbook.llm.shards import RECORDS_PER_SHARD, Shards, deal, make_records, shard_count
-from rollbook.llm.steps import Batches, Columns, cutoff, map_batches, most_frequent, settle
-from rollbook.llm.texts import Texts, Words, text_slices
+from rollbook.llm.arrays import SortedHashes, bounds_of, gathered, mix, owners, runs
+from rollbook.llm.shards import (
+    RECORDS_PER_SHARD,
+    Feed,
+    Shards,
+    deal,
+    deal_together,
+    make_records,
+    shard_count,
+)
+from rollbook.llm.steps import Batches, Columns, cutoff, map_batches, settle
+from rollbook.llm.texts import Texts, text_slices
+from rollbook.llm.vocabulary import (
+    END,
+    RARE,
+    START,
+    WORD_BITS,
+    WORD_MASK,
+    Excerpts,
+    Splitter,
+    Vocabulary,
+    any_of_three,
+    cut_excerpts,
+    number_words,
+)
 
-START, END, RARE = 0, 1, 2
-# An n-gram's key has this many bits per word, with the last word in the highest.
-WORD_BITS = 21
-WORD_MASK = 2**WORD_BITS - 1
 PAIR_MASK = 2 ** (2 * WORD_BITS) - 1
 # Stored gains are whole multiples of this, so that their sums are the same in any order.
 GAIN_UNIT = 2.0**-20
 
+_ID_BITS = 32
+_ID_MASK = 2**_ID_BITS - 1
+_FIRST, _SECOND = f"(key & {_ID_MASK})", f"shiftright(key, {_ID_BITS})"
+_RESIDENT_PAIR = f"greatest({_FIRST}, {_SECOND}) < {WORD_MASK}"
+OF_RESIDENT_WORDS = f"{_RESIDENT_PAIR} AND third < {WORD_MASK}"
+
 _TOKENS_PER_BATCH = 3 * 2**19
+_NGRAMS_PER_BATCH = RECORDS_PER_SHARD // 2
 # The levels of a bigram's partial sums and of its trigrams, if those lie in many shards.
 _SPLIT_BIGRAM, _SPLIT_TRIGRAM = -1, -2
 _FALLBACK_DISCOUNTS = np.array([0, 0.5, 1, 1.5])
 _TRIGRAM = np.dtype([(name, "u4") for name in ("shard", "last", "middle", "first", "count")])
-_COUNTS = "level int, key long, count long, seen long"
-_NGRAM = np.dtype([("shard", "u4"), ("key", "i8"), ("count", "i8"), ("seen", "i8")])
-
-Splitter = Callable[[Texts], Words]
+_COUNTS = "level int, key long, third int, count long, seen long"
+_NGRAM = np.dtype(
+    [("shard", "u4"), ("third", "i4"), ("key", "i8"), ("count", "i8"), ("seen", "i8")]
+)
+_NGRAM_AND_WORDS = np.dtype([*_NGRAM.descr, ("unigram", "f8"), ("total", "i8"), ("backoff", "f8")])
 
 
 @dataclass(frozen=True)
 class ModelSize:
-    """The size of the vocabulary, and the count that a word and a longer n-gram need.
+    """How much of a model is broadcast, and the count that a word and a longer n-gram need.
 
-    At most `resident_ngrams` are broadcast and the rest are looked up; it changes no score.
+    Words beyond `resident_words` and n-grams beyond `resident_ngrams` are looked up in tables;
+    neither bound changes a score.
     """
 
-    words: int = 2**18
+    resident_words: int = 2**18
     resident_ngrams: int = 2**21
     min_word_count: int = 2
     min_ngram_count: int = 2
 
     def __post_init__(self):
-        if self.words + RARE > WORD_MASK:
-            raise ValueError(f"A model holds at most {WORD_MASK - RARE} words.")
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The commonest words, whose ids follow RARE, and totals over all words."""
-
-    words: SortedHashes
-    counts: np.ndarray
-    rare_words: int
-
-    def ids(self, words: Words) -> np.ndarray:
-        """The id of every word."""
-        return self.words.find(words.hashes) + (RARE + 1)
-
-    def framed_ids(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of every text between START, START and END, and the bounds between the texts."""
-        bounds = bounds_of(words.counts + 3)
-        framed = np.full(bounds[-1], START)
-        framed[ranges(bounds[:-1] + 2, words.counts)] = self.ids(words)
-        framed[bounds[1:] - 1] = END
-        return framed, bounds
+        if self.resident_words + RARE >= WORD_MASK:
+            raise ValueError(f"At most {WORD_MASK - RARE - 1} words can be resident.")
 
 
 @dataclass(frozen=True)
@@ -87,7 +96,7 @@ class Level:
 
 @dataclass(frozen=True)
 class Resident:
-    """The words and the frequent bigrams and trigrams, which every executor holds."""
+    """The frequent words, bigrams and trigrams, which every executor holds."""
 
     vocabulary: Vocabulary
     levels: list[Level]
@@ -103,29 +112,63 @@ class Resident:
 
 @dataclass(frozen=True)
 class BackoffModel:
-    """The resident n-grams, and a table with the `key` and `gain` of all others.
+    """The resident part of a model, and tables with the `gain` of all other n-grams and words.
 
     A gain is the log10 factor, in `GAIN_UNIT`, by which having an n-gram changes the probability of
-    a text that holds it. A bigram's includes the backoff weight that it puts on the next word.
+    a text that holds it. A bigram's includes the backoff weight that it puts on the next word, and
+    so does a word's, which is measured against RARE. `rare_ngrams` has the gains of the resident
+    n-grams with RARE in them, which a stored word must give back.
     """
 
     split: Splitter
     vocabulary: Vocabulary
     resident: Broadcast[Resident]
     stored: DataFrame
+    stored_words: DataFrame
+    rare_ngrams: DataFrame
 
 
 @dataclass(frozen=True)
 class _Smoothing:
-    """What turns counts into probabilities. None of it is longer than the vocabulary."""
+    """What turns counts into probabilities: discounts by length, and resident words' columns."""
+
+    discounts: np.ndarray
+    words: dict[str, np.ndarray]
+
+    def discounted(self, counts: np.ndarray, length: int) -> np.ndarray:
+        """The counts of n-grams of this length, less their discounts."""
+        return counts - self.discounts[length][np.minimum(counts, 3)]
+
+    def of_words(self, name: str, ids: np.ndarray, rows: np.ndarray | pa.RecordBatch) -> np.ndarray:
+        """A column's value for one word of each row. The rows bring those of stored words along."""
+        return np.where(ids > WORD_MASK, rows[name], self.words[name].take(ids, mode="clip"))
+
+    def bigrams(self, contexts: np.ndarray, records: np.ndarray) -> np.ndarray:
+        """The probability of each record's last word after the one before it."""
+        return self.discounted(records["count"], 2) / self.of_words("total", contexts, records)
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One number for each two ids."""
+    return second.astype(np.int64) << _ID_BITS | first
+
+
+def pair_words(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two ids of `pair_keys`."""
+    return keys & _ID_MASK, keys >> _ID_BITS
 
-    spectra: np.ndarray
-    unigrams: np.ndarray
-    totals: np.ndarray
 
-    def bigrams(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The probability of each bigram's second word after its first."""
-        return _discounted(counts, self.spectra[2]) / self.totals[keys & WORD_MASK]
+def ngram_hashes(keys: np.ndarray, third: np.ndarray | int = START) -> np.ndarray:
+    """A 64-bit hash of each n-gram."""
+    return mix(keys).view(np.int64) + third
+
+
+def resident_keys(keys: np.ndarray, third: np.ndarray | int = START) -> np.ndarray:
+    """The n-grams' keys in a `Level`. One with a stored word gets a key that no level has."""
+    first, second, third = (
+        np.minimum(ids, WORD_MASK, dtype=np.int64) for ids in (*pair_words(keys), third)
+    )
+    return (third << WORD_BITS | second) << WORD_BITS | first
 
 
 def count_words(docs: DataFrame, split: Splitter) -> DataFrame:
@@ -141,73 +184,117 @@ def count_words(docs: DataFrame, split: Splitter) -> DataFrame:
     return settle(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
 
 
-def choose_vocabulary(word_counts: DataFrame, texts: int, size: ModelSize) -> Vocabulary:
-    """Number the commonest words of a corpus of so many texts."""
-    tokens, distinct = word_counts.agg(F.sum("count"), F.count("*")).first()
-    chosen = most_frequent(word_counts.where(F.col("count") >= size.min_word_count), size.words)
-    order = np.lexsort((chosen["word"], -chosen["count"]))
-    counts = np.append([0, texts, (tokens or 0) - chosen["count"].sum()], chosen["count"][order])
-    return Vocabulary(SortedHashes(chosen["word"][order]), counts, distinct - len(order))
-
-
 def estimate(
-    docs: DataFrame, split: Splitter, vocabulary: Vocabulary, size: ModelSize, kneser_ney: bool
+    docs: DataFrame, split: Splitter, word_counts: DataFrame, size: ModelSize, kneser_ney: bool
 ) -> BackoffModel:
     """A trigram backoff model with three discounts per level.
 
     With `kneser_ney` a shorter n-gram counts once for each word that it follows, which makes this
     modified Kneser-Ney (Chen and Goodman, 1998). Otherwise it counts as often as it occurs.
     """
-    counts = _count_ngrams(docs, split, vocabulary, size.min_ngram_count, kneser_ney)
-    sums = counts.where("level < 2").groupBy("level", "key").sum("count", "seen").toArrow()
-    level, key, count, seen = (column.to_numpy() for column in sums.columns)
-    spectra = np.zeros((4, 5))
-    spectra.flat[key[level == 0]] = count[level == 0]
-    word_counts, totals = np.zeros((2, len(vocabulary.counts)), np.int64)
-    word_counts[key[level == 1]], totals[key[level == 1]] = count[level == 1], seen[level == 1]
-
-    shares = _discounted(word_counts, _spectrum(word_counts)) / max(word_counts.sum(), 1)
-    unigrams = shares + (1 - shares.sum()) / (len(shares) - 1)
-    spark, ngrams = docs.sparkSession, counts.where("level >= 2").drop("level")
-    smoothing = spark.sparkContext.broadcast(_Smoothing(spectra, unigrams, totals.clip(min=1)))
-    backoffs = _word_backoffs(counts.where("level = 2"), smoothing)
-    shared = spark.sparkContext.broadcast(backoffs)
+    spark, share = docs.sparkSession, docs.sparkSession.sparkContext.broadcast
+    vocabulary, stored_words = number_words(
+        word_counts, docs.count(), size.min_word_count, size.resident_words
+    )
+    counts = _count_ngrams(docs, split, vocabulary, stored_words, size.min_ngram_count, kneser_ney)
+    words, smoothing = _smooth_words(counts, vocabulary)
+    ngrams, shared = counts.where("level >= 2").drop("level"), share(smoothing)
 
     # An n-gram occurs no more often than its parts, so the parts of a resident one are resident.
-    most_stored = cutoff(ngrams, size.resident_ngrams, "seen")
+    most_stored = cutoff(ngrams.where(OF_RESIDENT_WORDS), size.resident_ngrams, "seen")
     # START START is never predicted, but is the context of every first word.
-    opening = spark.range(1, numPartitions=1).selectExpr("0L", "1L", f"{vocabulary.counts[END]}L")
+    texts = vocabulary.counts[END]
+    opening = spark.range(1, numPartitions=1).selectExpr("0L", "0", "1L", f"{texts}L")
+    joined = _with_stored_words(ngrams.union(opening), words, "total", "backoff")
     weighted = settle(
-        _deal_by_bigram(ngrams.union(opening), 0).to_rows(
-            lambda records: _weigh_shard(smoothing.value, shared.value, most_stored, records),
-            "key long, resident boolean, gain int, log_probability float, log_backoff float",
+        _deal_by_bigram(joined, ngrams.count(), _NGRAM_AND_WORDS, by_ending=False).to_rows(
+            lambda records: _weigh_shard(shared.value, most_stored, records),
+            "key long, third int, resident boolean, gain int, "
+            "log_probability float, log_backoff float",
         )
     )
+    unigrams, backoffs = smoothing.words["unigram"], smoothing.words["backoff"]
     levels = _resident_levels(weighted.where("resident"), unigrams, backoffs)
-    resident = spark.sparkContext.broadcast(Resident(vocabulary, levels))
-    stored = weighted.where("NOT resident").select("key", "gain")
-    return BackoffModel(split, vocabulary, resident, stored)
+    gain = F.log10(F.expr("unigram * backoff") / float(unigrams[RARE] * backoffs[RARE])) / GAIN_UNIT
+    word_gains = words.select("id", gain.alias("gain"))
+    return BackoffModel(
+        split,
+        vocabulary,
+        share(Resident(vocabulary, levels)),
+        stored=weighted.where("NOT resident").select("key", "third", "gain"),
+        stored_words=stored_words.join(word_gains.hint("merge"), "id"),
+        rare_ngrams=weighted.where("resident AND gain != 0").select("key", "third", "gain"),
+    )
 
 
-def _word_backoffs(bigrams: DataFrame, smoothing: Broadcast) -> np.ndarray:
-    """The backoff weight of every word, over all the bigrams that it begins."""
+def _smooth_words(counts: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, _Smoothing]:
+    """Each word's id, `unigram` probability, `backoff` weight and `total` of bigrams it begins."""
+    sums = settle(
+        counts.where("level < 2")
+        .groupBy("level", F.col("key").alias("id"))
+        .agg(F.sum("count").alias("count"), F.expr("greatest(sum(seen), 1) AS total"))
+    )
+    place = F.expr("if(level = 0, id, if(count < 5, 5 + count, -1))")
+    spectra, frequent, total = np.zeros((4, 5)), 0, 0
+    histogram = sums.groupBy("level", place).agg(F.count("*"), F.sum("count"))
+    for level, at, rows, count in histogram.collect():
+        total += count if level else 0
+        if at < 0:
+            frequent = rows
+        else:
+            spectra.flat[at] = rows if level else count
+    discounts = np.array([_discounts(spectrum) for spectrum in spectra])
+    freed = discounts[1] @ [*spectra[1][:3], spectra[1][3:].sum() + frequent]
+    floor = (freed / total if total else 1) / (len(vocabulary.counts) + vocabulary.stored_words - 1)
+    discount = F.lit(discounts[1].tolist())[F.expr("int(least(count, 3))")]
+    unigram = (F.col("count") - discount) / max(total, 1) + float(floor)
+    words = sums.where("level = 1").select("id", "total", unigram.alias("unigram"))
+
+    def resident(table: DataFrame, **defaults: float) -> _Smoothing:
+        found = table.where(F.col("id") < WORD_MASK).select("id", *defaults).toArrow()
+        columns = {name: np.full(len(vocabulary.counts), value) for name, value in defaults.items()}
+        for name, column in columns.items():
+            column[found["id"].to_numpy()] = found[name].to_numpy()
+        return _Smoothing(discounts, columns)
+
+    shared = counts.sparkSession.sparkContext.broadcast(resident(words, unigram=floor))
+    words = _with_backoffs(words, _with_stored_words(counts.where("level = 2"), words), shared)
+    return words, resident(words, unigram=floor, total=1, backoff=1.0)
+
+
+def _with_stored_words(ngrams: DataFrame, words: DataFrame, *of_context: str) -> DataFrame:
+    """Add the second word's `unigram` and columns of the last but one, or 0 if it is resident."""
+
+    def add(rows: DataFrame, word: str, *names: str) -> DataFrame:
+        # A common word would overload a task, so resident ones get scattered ids that find nothing.
+        rows = rows.withColumn("id", F.expr(f"if({word} > {WORD_MASK}, {word}, -key)"))
+        stored = words.where(F.col("id") > WORD_MASK).select("id", *names)
+        return rows.join(stored.hint("merge"), "id", "left").drop("id")
+
+    joined = add(ngrams.where(f"NOT {_RESIDENT_PAIR}"), _SECOND, "unigram")
+    if of_context:
+        joined = add(joined, f"if(third = {START}, {_FIRST}, {_SECOND})", *of_context)
+    return ngrams.where(_RESIDENT_PAIR).unionByName(joined, allowMissingColumns=True).fillna(0)
+
+
+def _with_backoffs(words: DataFrame, bigrams: DataFrame, smoothing: Broadcast) -> DataFrame:
+    """Add the backoff weight of every word, over all the bigrams that it begins."""
 
     def summed(batches: Batches) -> Iterator[Columns]:
         known = smoothing.value
-        taken, below = np.zeros((2, len(known.unigrams)))
         for batch in batches:
-            keys = batch["key"].to_numpy()
-            np.add.at(taken, keys & WORD_MASK, known.bigrams(keys, batch["count"].to_numpy()))
-            np.add.at(below, keys & WORD_MASK, known.unigrams[keys >> WORD_BITS])
-        words = np.flatnonzero(below)
-        yield {"word": words, "taken": taken[words], "below": below[words]}
+            first, second = pair_words(batch["key"].to_numpy())
+            ids, places = np.unique(first, return_inverse=True)
+            yield {
+                "id": ids,
+                "taken": np.bincount(places, known.discounted(batch["count"].to_numpy(), 2)),
+                "below": np.bincount(places, known.of_words("unigram", second, batch)),
+            }
 
-    parts = map_batches(bigrams, summed, "word long, taken double, below double")
-    sums = parts.groupBy("word").sum("taken", "below").toArrow()
-    words, taken, below = (column.to_numpy() for column in sums.columns)
-    backoffs = np.ones(len(smoothing.value.unigrams))
-    backoffs[words] = _backoffs(taken, below)
-    return backoffs
+    parts = map_batches(bigrams, summed, "id long, taken double, below double")
+    sums = parts.groupBy("id").agg(F.sum("taken").alias("taken"), F.sum("below").alias("below"))
+    backoff = "coalesce((1 - taken / total) / greatest(1 - below, 1e-12), 1) AS backoff"
+    return settle(words.join(sums.hint("merge"), "id", "left").selectExpr(*words.columns, backoff))
 
 
 def _backoffs(taken: np.ndarray, below: np.ndarray) -> np.ndarray:
@@ -215,55 +302,63 @@ def _backoffs(taken: np.ndarray, below: np.ndarray) -> np.ndarray:
     return (1 - taken) / np.maximum(1 - below, 1e-12)
 
 
-def _deal_by_bigram(ngrams: DataFrame, skipped_words: int) -> Shards:
+def _deal_by_bigram(ngrams: DataFrame, count: int, dtype: np.dtype, by_ending: bool) -> Shards:
     """Bring each trigram to its first or its last bigram, which gets at most one for every word."""
-    shards = shard_count(ngrams.sparkSession, ngrams.count())
+    shards = shard_count(ngrams.sparkSession, count, _NGRAMS_PER_BATCH)
 
     def produce(batches: Batches) -> Iterator[np.ndarray]:
         parts = (
-            make_records(_NGRAM, **{name: batch[name].to_numpy() for name in batch.column_names})
+            make_records(dtype, **{name: batch[name].to_numpy() for name in batch.column_names})
             for batch in batches
         )
-        for records in gathered(parts, RECORDS_PER_SHARD):
-            keys = records["key"]
-            inner = keys >> skipped_words * WORD_BITS & PAIR_MASK
-            records["shard"] = mix(np.where(keys > PAIR_MASK, inner, keys)) % shards
+        for records in gathered(parts, _NGRAMS_PER_BATCH):
+            records["shard"] = mix(_endings(records) if by_ending else records["key"]) % shards
             yield records
 
-    return deal(ngrams, produce, _NGRAM, shards)
+    return deal(ngrams, produce, dtype, shards)
+
 
+def _endings(records: np.ndarray) -> np.ndarray:
+    """The key of each n-gram's last two words."""
+    keys, third = records["key"], records["third"]
+    return np.where(third == START, keys, pair_keys(keys >> _ID_BITS, third))
 
-def _by_length(records: np.ndarray) -> list[np.ndarray]:
-    """The bigrams and the trigrams among records, each by ascending key."""
-    records = records.take(np.argsort(records["key"]))
-    return np.split(records, [np.count_nonzero(records["key"] <= PAIR_MASK)])
 
+def _by_length(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bigrams among records by ascending key, and the trigrams in a fixed order."""
+    short = records["third"] == START
+    pairs, triples = records.compress(short), records.compress(~short)
+    order = np.lexsort((triples["third"], triples["key"]))
+    return pairs.take(np.argsort(pairs["key"])), triples.take(order)
 
-def _weigh_shard(
-    smoothing: _Smoothing, word_backoffs: np.ndarray, most_stored: int, records: np.ndarray
-) -> Columns:
+
+def _weigh_shard(smoothing: _Smoothing, most_stored: int, records: np.ndarray) -> Columns:
     pairs, triples = _by_length(records)
-    keys, seen = (np.append(pairs[name], triples[name]) for name in ("key", "seen"))
-    heads = SortedHashes(pairs["key"]).find(triples["key"] & PAIR_MASK)
-    shares = _discounted(triples["seen"], smoothing.spectra[3]) / pairs["seen"][heads]
-    below = smoothing.bigrams(triples["key"] >> WORD_BITS, triples["count"])
+    keys, third, seen = (np.append(pairs[name], triples[name]) for name in ("key", "third", "seen"))
+    heads = SortedHashes(pairs["key"]).find(triples["key"])
+    shares = smoothing.discounted(triples["seen"], 3) / pairs["seen"][heads]
+    below = smoothing.bigrams(triples["key"] >> _ID_BITS, triples)
     backoffs = _backoffs(*(np.bincount(heads, part, len(keys)) for part in (shares, below)))
-    probabilities = np.append(smoothing.bigrams(pairs["key"], pairs["count"]), shares)
-    first, second = pairs["key"] & WORD_MASK, pairs["key"] >> WORD_BITS
-    without = np.append(word_backoffs[first] * smoothing.unigrams[second], backoffs[heads] * below)
+    first, second = pair_words(pairs["key"])
+    probabilities = np.append(smoothing.bigrams(first, pairs), shares)
+    weights = np.append(smoothing.of_words("backoff", first, pairs), backoffs[heads])
+    without = weights * np.append(smoothing.of_words("unigram", second, pairs), below)
     gains = np.rint(np.log10(probabilities * backoffs / without) / GAIN_UNIT).astype(np.int32)
-    resident = (seen > most_stored) | (keys == START)
+    ids = np.array([*pair_words(keys), third])
+    resident = (seen > most_stored) & (ids < WORD_MASK).all(axis=0) | (ids == START).all(axis=0)
     return {
         "key": keys,
+        "third": third,
         "resident": resident,
-        "gain": np.where(resident, 0, gains),
+        "gain": np.where(resident & (ids != RARE).all(axis=0), 0, gains),
         "log_probability": np.where(resident, _log10(probabilities), 0),
         "log_backoff": np.where(resident, _log10(backoffs), 0),
     }
 
 
 def _resident_levels(ngrams: DataFrame, unigrams: np.ndarray, backoffs: np.ndarray) -> list[Level]:
-    table = ngrams.select("key", "log_probability", "log_backoff").toArrow().sort_by("key")
+    packed = f"(bigint(third) * {2**WORD_BITS} + {_SECOND}) * {2**WORD_BITS} + {_FIRST} AS key"
+    table = ngrams.selectExpr(packed, "log_probability", "log_backoff").toArrow().sort_by("key")
     keys, log_probabilities, log_backoffs = (column.to_numpy() for column in table.columns)
     pairs = np.searchsorted(keys, PAIR_MASK, "right")
     return [
@@ -282,76 +377,115 @@ def _spectrum(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5), minlength=6)[:5]
 
 
-def _discounted(counts: np.ndarray, spectrum: np.ndarray) -> np.ndarray:
-    """Take off the discounts for counts of 1, 2 and more, or fixed ones if the data gives none."""
-    discounts = _FALLBACK_DISCOUNTS
+def _discounts(spectrum: np.ndarray) -> np.ndarray:
+    """The discounts for counts of 0, 1, 2 and more, or fixed ones if the data gives none."""
     if spectrum[1:].all():
         ranks, scale = np.arange(1, 4), spectrum[1] / (spectrum[1] + 2 * spectrum[2])
         estimated = ranks - (ranks + 1) * scale * spectrum[2:] / spectrum[1:-1]
         if (estimated > 0).all():
-            discounts = np.append(0, estimated)
-    return counts - discounts[np.minimum(counts, 3)]
+            return np.append(0, estimated)
+    return _FALLBACK_DISCOUNTS
 
 
 def _count_ngrams(
-    docs: DataFrame, split: Splitter, vocabulary: Vocabulary, min_count: int, kneser_ney: bool
+    docs: DataFrame,
+    split: Splitter,
+    vocabulary: Vocabulary,
+    stored_words: DataFrame,
+    min_count: int,
+    kneser_ney: bool,
 ) -> DataFrame:
-    """Rows of level, key, count and seen.
+    """Rows of level, key, third, count and seen.
 
     At levels 2 and 3 these are an n-gram, the count for smoothing of its last two words, and its
     occurrences. The others are partial sums: at level 1 of a word's count and of the counts of the
     bigrams that it begins, and at level 0 of the number of n-grams by length and small count.
 
+    Trigrams of resident words are counted in the texts, and all others in the excerpts.
     A trigram goes to the shard of its last word. If that word is frequent enough to overload one,
     the middle word decides with it, and if that is too, the first word as well.
     """
-    spark = docs.sparkSession
-    shards = shard_count(spark, vocabulary.counts.sum(), _TOKENS_PER_BATCH)
-    frequent = vocabulary.counts[RARE + 1 :] > vocabulary.counts.sum() / shards / 16
+    spark, docs = docs.sparkSession, docs.select("text")
+    shards = shard_count(spark, vocabulary.tokens, _TOKENS_PER_BATCH)
+    frequent = vocabulary.counts[RARE + 1 :] > vocabulary.tokens / shards / 16
     hot_words = RARE + 1 + np.count_nonzero(frequent)
     shared = spark.sparkContext.broadcast(vocabulary)
 
+    def addressed(records: np.ndarray) -> np.ndarray:
+        last, middle = records["last"], records["middle"]
+        ending = ngram_hashes(pair_keys(middle, last), records["first"] * (middle < hot_words))
+        records["shard"] = mix(np.where(last < hot_words, ending, last)) % shards
+        return records
+
     def trigrams(texts: Texts) -> np.ndarray:
         ids, _ = shared.value.framed_ids(split(texts))
-        return ((ids[2:] << WORD_BITS | ids[1:-1]) << WORD_BITS | ids[:-2])[ids[2:] != START]
+        wanted = (ids[2:] != START) & ~any_of_three(ids == RARE)
+        return ((ids[2:] << WORD_BITS | ids[1:-1]) << WORD_BITS | ids[:-2])[wanted]
 
-    def counted(batches: Batches) -> Iterator[np.ndarray]:
+    def in_texts(batches: Batches) -> Iterator[np.ndarray]:
         for keys in gathered((trigrams(t) for t, _ in text_slices(batches)), _TOKENS_PER_BATCH):
             keys, counts = np.unique(keys, return_counts=True)
-            last, middle = keys >> 2 * WORD_BITS, keys >> WORD_BITS & WORD_MASK
-            ending = np.where(middle < hot_words, keys, keys >> WORD_BITS)
-            shard = mix(np.where(last < hot_words, ending, last)) % shards
-            words = {"last": last, "middle": middle, "first": keys & WORD_MASK}
-            yield make_records(_TRIGRAM, shard=shard, count=counts, **words)
-
-    dealt = deal(docs.select("text"), counted, _TRIGRAM, shards)
+            records = make_records(_TRIGRAM, count=counts)
+            for place, name in enumerate(("first", "middle", "last")):
+                records[name] = keys >> place * WORD_BITS & WORD_MASK
+            yield addressed(records)
+
+    def restored(excerpts: Excerpts) -> np.ndarray:
+        ids = excerpts.ids
+        at = np.flatnonzero((ids[2:] != START) & any_of_three(excerpts.read == RARE))
+        return make_records(_TRIGRAM, first=ids[at], middle=ids[at + 1], last=ids[at + 2], count=1)
+
+    def in_excerpts(batches: Batches) -> Iterator[np.ndarray]:
+        for records in gathered(map(restored, map(Excerpts, batches)), _NGRAMS_PER_BATCH):
+            distinct, counts = _sum_trigrams(records)
+            distinct["count"] = counts
+            yield addressed(distinct)
+
+    excerpts = cut_excerpts(docs, split, shared, stored_words.select("word", "id"))
+    feeds = [Feed(docs, in_texts, _TRIGRAM), Feed(excerpts, in_excerpts, _TRIGRAM)]
+    dealt = deal_together(feeds, shards)
     rows = settle(dealt.to_rows(partial(_sum_shard, hot_words, min_count, kneser_ney), _COUNTS))
-    parts = _deal_by_bigram(rows.where("level < 0").drop("level"), 1)
+    apart = rows.where("level < 0").drop("level")
+    parts = _deal_by_bigram(apart, apart.count(), _NGRAM, by_ending=True)
     rejoined = settle(parts.to_rows(partial(_rejoin_shard, min_count, kneser_ney), _COUNTS))
     return rows.where("level >= 0").union(rejoined)
 
 
-def _sum_shard(hot_words: int, min_count: int, kneser_ney: bool, records: np.ndarray) -> Columns:
-    keys = records["last"].astype(np.int64) << WORD_BITS | records["middle"]
-    keys = keys << WORD_BITS | records["first"]
+def _sum_trigrams(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct trigrams, ordered by last, middle and first word, and their summed counts."""
+    keys = pair_keys(records["middle"], records["last"])
     order = np.argsort(keys)
-    trigrams, counts, _ = sum_runs(keys[order], records["count"][order])
-    bigrams, seen, lefts = sum_runs(trigrams >> WORD_BITS, counts)
-    last, middle = bigrams >> WORD_BITS, bigrams & WORD_MASK
+    keys = pair_keys(records["first"][order], owners(runs(keys[order])[1]))
+    within = np.argsort(keys)
+    order = order[within]
+    starts, _ = runs(keys[within])
+    distinct = records.take(order[starts])
+    return distinct, np.add.reduceat(records["count"][order], starts, dtype=np.int64)
+
+
+def _sum_shard(hot_words: int, min_count: int, kneser_ney: bool, records: np.ndarray) -> Columns:
+    records, counts = _sum_trigrams(records)
+    bigrams, seen, lefts = sum_runs(pair_keys(records["middle"], records["last"]), counts)
+    middle, last = pair_words(bigrams)
     whole, bigram_counts = np.maximum(last, middle) >= hot_words, lefts if kneser_ney else seen
 
-    totals = np.bincount(middle, bigram_counts, last[-1] + 1).astype(np.int64)
-    word_counts = np.bincount(last, whole * (1 if kneser_ney else seen), len(totals))
+    endings, ending_sums, _ = sum_runs(last, whole * (1 if kneser_ney else seen))
+    words, places = np.unique(np.append(middle, endings), return_inverse=True)
+    word_counts, totals = np.zeros((2, len(words)), np.int64)
+    np.add.at(totals, places[: len(middle)], bigram_counts)
+    word_counts[places[len(middle) :]] = ending_sums
     spectra = np.pad([*_spectrum(bigram_counts[whole]), *_spectrum(counts)], (10, 0))
-    kept, complete = counts >= min_count, np.repeat(whole, lefts)
-    ending_counts = np.repeat(whole * bigram_counts, lefts)
+    kept = np.flatnonzero(counts >= min_count)
+    records, counts, ending = records.take(kept), counts[kept], owners(lefts)[kept]
+    trigrams = pair_keys(records["first"], records["middle"]), records["last"]
+    complete, ending_counts = whole[ending], (whole * bigram_counts)[ending]
     levels = {
-        _SPLIT_TRIGRAM: (kept & ~complete, trigrams, ending_counts, counts),
-        _SPLIT_BIGRAM: (~whole, bigrams, bigram_counts, seen),
-        0: (spectra > 0, np.arange(len(spectra)), spectra, spectra),
-        1: (word_counts + totals > 0, np.arange(len(totals)), word_counts.astype(np.int64), totals),
-        2: (whole & (seen >= min_count), bigrams, bigram_counts, seen),
-        3: (kept & complete, trigrams, ending_counts, counts),
+        _SPLIT_TRIGRAM: (~complete, *trigrams, ending_counts, counts),
+        _SPLIT_BIGRAM: (~whole, bigrams, START, bigram_counts, seen),
+        0: (spectra > 0, np.arange(len(spectra)), START, spectra, spectra),
+        1: (word_counts + totals > 0, words, START, word_counts, totals),
+        2: (whole & (seen >= min_count), bigrams, START, bigram_counts, seen),
+        3: (complete, *trigrams, ending_counts, counts),
     }
     return _stacked(levels)
 
@@ -361,23 +495,26 @@ def _rejoin_shard(min_count: int, kneser_ney: bool, records: np.ndarray) -> Colu
     parts, triples = _by_length(records)
     bigrams, counts, _ = sum_runs(parts["key"], parts["count"])
     _, seen, _ = sum_runs(parts["key"], parts["seen"])
-    words, occurrences, lefts = sum_runs(bigrams >> WORD_BITS, seen)
+    words, occurrences, lefts = sum_runs(bigrams >> _ID_BITS, seen)
     spectra = np.pad(_spectrum(counts), (10, 0))
-    ending_counts = counts[np.searchsorted(bigrams, triples["key"] >> WORD_BITS)]
+    trigrams = triples["key"], triples["third"]
+    ending_counts = counts[np.searchsorted(bigrams, _endings(triples))]
     levels = {
-        0: (spectra > 0, np.arange(len(spectra)), spectra, spectra),
-        1: (lefts > 0, words, lefts if kneser_ney else occurrences, np.zeros_like(words)),
-        2: (seen >= min_count, bigrams, counts, seen),
-        3: (triples["seen"] >= min_count, triples["key"], ending_counts, triples["seen"]),
+        0: (spectra > 0, np.arange(len(spectra)), START, spectra, spectra),
+        1: (lefts > 0, words, START, lefts if kneser_ney else occurrences, 0),
+        2: (seen >= min_count, bigrams, START, counts, seen),
+        3: (triples["seen"] >= min_count, *trigrams, ending_counts, triples["seen"]),
     }
     return _stacked(levels)
 
 
-def _stacked(levels: dict[int, tuple[np.ndarray, ...]]) -> Columns:
-    """Rows of counts, from each level's mask of the wanted ones and its key, count and seen."""
+def _stacked(levels: dict[int, tuple[np.ndarray | int, ...]]) -> Columns:
+    """Rows of counts, from each level's mask of the wanted ones and its other columns."""
     columns = {
-        name: np.concatenate([part[place][part[0]] for part in levels.values()])
-        for place, name in enumerate(("key", "count", "seen"), 1)
+        name: np.concatenate(
+            [np.broadcast_to(part[place], len(part[0]))[part[0]] for part in levels.values()]
+        )
+        for place, name in enumerate(("key", "third", "count", "seen"), 1)
     }
     return columns | {"level": np.repeat([*levels], [part[0].sum() for part in levels.values()])}
 

@@ -7,6 +7,7 @@ Records are NumPy structured arrays whose field `shard` says where they go.
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain
 from math import ceil, isqrt
 from typing import NamedTuple
@@ -83,9 +84,15 @@ def deal(
     return Shards(blocks.repartitionById(count, F.col("target")), dtype)
 
 
+def deal_together(feeds: list[Feed], count: int) -> Shards:
+    """Like `deal`, for records of one type that are made of several kinds of rows."""
+    blocks = reduce(DataFrame.union, (_addressed(feed, count, _FAN_OUT) for feed in feeds))
+    return Shards(blocks.repartitionById(count, F.col("target")), feeds[0].dtype)
+
+
 def look_up(
     table: Feed,
-    requests: Feed,
+    requests: Feed | list[Feed],
     answer: Callable[[np.ndarray, Iterator[np.ndarray]], Iterable[np.ndarray]],
     dtype: np.dtype,
     count: int,
@@ -94,7 +101,8 @@ def look_up(
 
     A task holds its share of the table and streams the requests, however many ask for one key.
     """
-    entry, request = table.dtype, requests.dtype
+    feeds = [requests] if isinstance(requests, Feed) else requests
+    entry, request = table.dtype, feeds[0].dtype
 
     def answered(batches: Batches) -> Iterable[np.ndarray]:
         held = []
@@ -107,11 +115,12 @@ def look_up(
                 return answer(next(_unpack(held, entry), np.zeros(0, entry)), asked)
         return ()
 
-    held, asking = (
-        _addressed(feed, count, _FAN_OUT).withColumn("asks", F.lit(feed is requests))
-        for feed in (table, requests)
+    parts = (
+        _addressed(feed, count, _FAN_OUT).withColumn("asks", F.lit(feed is not table))
+        for feed in (table, *feeds)
     )
-    met = held.union(asking).repartitionById(count, F.col("target")).sortWithinPartitions("asks")
+    blocks = reduce(DataFrame.union, parts)
+    met = blocks.repartitionById(count, F.col("target")).sortWithinPartitions("asks")
     return deal(met, answered, dtype, count)
 
 
