@@ -1,15 +1,16 @@
 """CSV files of any size, such as batches and logs, which grow with the whole chain of centers.
 
-Spark's text reader streams a long file line by line. Only the cutting into blocks, which must know
-whether a line break lies within quotes, follows the file's order; blocks are parsed in parallel.
+Spark's text reader streams the splits of a long file line by line. Whether a split begins within
+quotes depends on those before it, so a first pass sums up each split for both cases. Only these
+summaries are chained in the file's order; all splits are then cut into blocks in parallel.
 """
 
 import re
 from collections.abc import Iterator
-from itertools import chain, groupby, islice
+from itertools import chain, groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.sources.csv_records import RECORDS_PER_BLOCK, csv_blocks
@@ -37,8 +38,8 @@ def read_blocks(
     blocks = _cut_into_blocks(
         lines.selectExpr(
             f"xxhash64(url_decode({escaped})) AS file_id",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS place",
+            "_metadata.file_block_start AS start",
+            "_metadata.file_block_length AS size",
             "binary(value) AS line",
         )
     )
@@ -61,39 +62,90 @@ def with_row_ids(rows: DataFrame, files: DataFrame, name: str) -> DataFrame:
 
 
 def _cut_into_blocks(lines: DataFrame) -> DataFrame:
-    def records(file_lines: Iterator[tuple[int, bytes]]) -> Iterator[bytes]:
-        begun = []
-        for _, line in file_lines:
-            continued = b'"' + line if begun else line
-            if b'"' in continued and _ENDS_IN_QUOTES.match(continued):
-                begun.append(line)
-            elif begun or line not in (b"", b"\r"):
-                yield b"\n".join([*begun, line, b""])
-                begun = []
-        if begun:
-            yield b"\n".join(begun)
+    # Tasks run only the functions that are defined in here, so that workers need no library.
+    def splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[bytes]]]:
+        rows = (zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
+        for split, own in groupby(chain.from_iterable(rows), key=lambda row: row[:-1]):
+            yield split, (row[-1] for row in own)
+
+    def read(line: bytes, quoted: bool) -> tuple[bool, bool]:
+        """Whether a line begins a record, and whether it ends within quotes."""
+        begins = not quoted and line not in (b"", b"\r")
+        if b'"' in line:
+            quoted = bool(_ENDS_IN_QUOTES.match(b'"' + line if quoted else line))
+        return begins, quoted
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split, own in splits(batches):
+            quoted, records = [False, True], [0, 0]
+            for line in own:
+                for case in (0, 1):
+                    begins, quoted[case] = read(line, quoted[case])
+                    records[case] += begins
+            yield pa.record_batch([[split], [quoted], [records]], ["split", "quoted", "records"])
+
+    def pieces(own: Iterator[bytes], quoted: bool, records: int) -> Iterator[tuple[int, list]]:
+        """First rows and lines. The header and a record that crosses splits stand alone."""
+        first_row, block, record = records - quoted, [], []
+        alone = quoted or not records
+        for line in own:
+            begins, ends_quoted = read(line, quoted)
+            if begins or quoted:
+                record.append(line + b"\n")
+            quoted, records = ends_quoted, records + begins
+            if record and not quoted:
+                block.append(b"".join(record))
+                record = []
+                if alone or len(block) == RECORDS_PER_BLOCK:
+                    yield first_row, block
+                    first_row, block, alone = records, [], False
+        if block or not records:
+            yield first_row, block
+        if record:
+            yield records - 1, record
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (zip(batch["file_id"].to_pylist(), batch["line"].to_pylist()) for batch in batches)
-        for file_id, file_lines in groupby(chain.from_iterable(pairs), key=lambda pair: pair[0]):
-            remaining = records(file_lines)
-            block, first_row = list(islice(remaining, RECORDS_PER_BLOCK)) or [b""], 0
-            header = block[0].removesuffix(b"\n").removesuffix(b"\r")
-            while block:
-                columns = [file_id], [header], [first_row], [b"".join(block)]
-                yield pa.record_batch(list(columns), ["file_id", "header", "first_row", "text"])
-                first_row += len(block)
-                block = list(islice(remaining, RECORDS_PER_BLOCK))
-
-    return (
-        lines.repartition("file_id")
-        .sortWithinPartitions("file_id", "split", "place")
-        .mapInArrow(cut, "file_id long, header binary, first_row long, text binary")
-        .selectExpr(
-            "file_id",
-            "string(header) AS header_line",
-            "first_row",
-            "string(text) AS text",
-            "is_valid_utf8(string(text)) AS is_utf8",
+        for (file_id, start, size), own in splits(batches):
+            quoted, records, unclosed_row = shared.value[file_id, start, size]
+            for first_row, parts in pieces(own, quoted, records):
+                text = b"".join(parts)
+                text = text[:-1] if first_row == unclosed_row else text
+                columns = [file_id], [first_row], [start], [text]
+                yield pa.record_batch(list(columns), ["file_id", "first_row", "start", "text"])
+
+    def blocks(rows: DataFrame) -> DataFrame:
+        text = "array_join(sort_array(collect_list(struct(start, string(text) AS text))).text, '')"
+        return (
+            rows.mapInArrow(cut, "file_id long, first_row long, start long, text binary")
+            .groupBy("file_id", "first_row")
+            .agg(F.expr(text).alias("text"))
         )
+
+    summary = "split array<long>, quoted array<boolean>, records array<long>"
+    entries = _chain(lines.mapInArrow(summarize, summary).collect())
+    shared = lines.sparkSession.sparkContext.broadcast(entries)
+    openings = {start for (_, start, _), (quoted, before, _) in entries.items() if before <= quoted}
+    headers = (
+        blocks(lines.where(F.col("start").isin(openings)))
+        .where("first_row = 0")
+        .select("file_id", F.regexp_replace("text", r"\r?\n?\z", "").alias("header_line"))
     )
+    return blocks(lines).join(F.broadcast(headers), "file_id").selectExpr(
+        "file_id", "header_line", "first_row", "text", "is_valid_utf8(text) AS is_utf8"
+    )
+
+
+def _chain(summaries: list[Row]) -> dict[tuple, tuple[bool, int, int | None]]:
+    """Whether each split begins within quotes, and how many records begin before it.
+
+    A file's last split also gets the number of a record whose quotes never close.
+    """
+    entries = {}
+    for _, own in groupby(sorted(summaries), key=lambda summary: summary.split[0]):
+        quoted, records = False, 0
+        for split, ends_quoted, begun in own:
+            entries[tuple(split)] = entry = quoted, records, None
+            quoted, records = ends_quoted[quoted], records + begun[quoted]
+        if quoted:
+            entries[tuple(split)] = *entry[:2], records - 1
+    return entries

@@ -1,6 +1,7 @@
 """Reading CSV text, workbooks, folders and control files."""
 
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -105,6 +106,27 @@ def test_a_streamed_file_gives_the_records_of_one_that_is_read_whole(spark, tmp_
     assert min(found).is_utf8 is False
 
 
+def test_the_splits_of_a_long_file_are_cut_where_they_are_read(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    # Made up for the test: fields that span several splits, and quotes that never close.
+    tall = '"' + 'a ""b"",\n\n' * 250
+    rows = "".join(f'{n},"x\ny"\r\n\n' for n in range(300))
+    put(tmp_path / "tall.csv", "\n" * 1500 + f'{tall}",h\r\n{rows}{tall}",z\n{"w" * 2500}\n{tall}.')
+    put(tmp_path / "blank.csv", "\n" * 1500)
+    streamed, whole = (read_blocks(session, str(tmp_path), whole_up_to=n) for n in (0, 2**20))
+    found, expected = (
+        sorted(csv_records(blocks).select("row_no", "header_line", "line").collect())
+        for blocks in (streamed, whole)
+    )
+    assert found == expected
+    # After quotes that never close, each of the 251 filled lines is a record.
+    assert len(found) == 303 + 251
+    assert streamed.where("first_row = 0").count() == 2
+    plan = streamed._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"RepartitionByExpression \[file_id#\w+\].*\n.* AS line#", plan)
+
+
 def test_level_lookup_is_found_under_a_longer_header(spark, tmp_path):
     path = put(tmp_path / "levels.csv", "\ufeffLvs Value,Our Wks. Level\n3.0,MA3\ntbd,MZ\n")
     assert sorted(read_level_codes(spark, path).collect()) == [("MA3", 3), ("MZ", None)]
