@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations, pairwise
 from math import ceil
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import InvertedIndex, SortedHashes, bounds_of, mix, ranges
-from rollbook.llm.steps import Batches, Columns, map_batches, most_frequent, settle, text_bytes
+from rollbook.llm.steps import Batches, Columns, map_batches, settle, text_bytes
 from rollbook.llm.texts import Texts, lists, row_slices, text_function, text_slices
 
 _FULL_WEIGHT = 16
-_MOST_SHARED_SHINGLES = 2**20
+_CARRIED, _CARRIED_TYPE = "_shared_shingles", "array<struct<shingle long, weight byte>>"
 _WINDOWS_PER_SEARCH = 256
 _BLOCKS = 6
 _MATCH = np.dtype(
@@ -36,13 +37,15 @@ class LeakSettings:
     Its fingerprint must be within `radius` of the item's 64 bits, and the weighted Jaccard
     similarity of their shingles of `width` words at least `threshold`. A verbatim copy has distance
     0; at a similarity of 0.75, about one pair in 10,000 is beyond 23 bits. A pass over the
-    documents takes about `bytes_per_pass` of the benchmark, which bounds what is broadcast.
+    documents takes about `bytes_per_pass` of the benchmark and the weights of about
+    `shingles_per_pass` shingles that items share. Both bound what is broadcast and change no leak.
     """
 
     width: int = 5
     threshold: float = 0.75
     radius: int = 23
     bytes_per_pass: int = 2**24
+    shingles_per_pass: int = 2**20
 
 
 def with_leaks(
@@ -57,23 +60,63 @@ def with_leaks(
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
     passes = max(ceil(text_bytes(items) / settings.bytes_per_pass), 1)
-    weights = _ShingleWeights(items, settings.width)
+    parts = _shared_shingles(items, settings)
+    weights, nothing = next(parts), F.array().cast(_CARRIED_TYPE)
+    docs, items = (rows.withColumn(_CARRIED, nothing) for rows in (docs, items))
+    # One part of the weights goes with every search. Of the others, a text carries what it needs.
+    for part in parts:
+        docs, items = (_carry(rows, part, settings.width) for rows in (docs, items))
     for number in range(passes):
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
         found = _leaks_of(docs, _ItemIndex(share.toArrow(), weights, settings))
         if number:
             docs, found = settle(docs), F.concat("leaks", found)
         docs = docs.withColumn("leaks", F.array_sort(found))
-    return docs
+    return docs.drop(_CARRIED)
+
+
+def _shared_shingles(items: DataFrame, settings: LeakSettings) -> Iterator["_ShingleWeights"]:
+    """The weights of all shingles that several items have, in one or more parts.
+
+    A shingle's weight falls with the logarithm of the number of items that have it.
+    """
+
+    def distinct(batches: Batches) -> Iterator[Columns]:
+        for texts, _ in text_slices(batches):
+            shingles, _, item = texts.plain_words().grams(settings.width)
+            yield {"shingle": np.unique([item, shingles.view(np.int64)], axis=1)[1]}
+
+    counts = map_batches(items, distinct, "shingle long").groupBy("shingle").count()
+    shared = settle(counts.where("count > 1"))
+    parts = max(ceil(shared.count() / settings.shingles_per_pass), 1)
+    for number in range(parts):
+        part = shared.where(F.pmod(F.xxhash64("shingle"), F.lit(parts)) == number).toArrow()
+        weights = np.ceil(_FULL_WEIGHT / (1 + np.log2(part["count"].to_numpy())))
+        yield _ShingleWeights(part["shingle"].to_numpy(), weights)
+
+
+def _carry(rows: DataFrame, part: "_ShingleWeights", width: int) -> DataFrame:
+    """Add to what each text carries those of the part's weights that it needs."""
+    shared = rows.sparkSession.sparkContext.broadcast(part)
+
+    def needed(texts: Texts) -> Columns:
+        shingles, _, text = texts.plain_words().grams(width)
+        weights = shared.value.of(shingles)
+        at = np.flatnonzero(weights < _FULL_WEIGHT)
+        columns = {"shingle": shingles[at].view(np.int64), "weight": weights[at]}
+        return {"found": lists(np.searchsorted(text[at], range(len(texts) + 1)), columns)}
+
+    found = text_function(needed, f"found {_CARRIED_TYPE}")("text")["found"]
+    return settle(rows.withColumn(_CARRIED, F.concat(_CARRIED, found)))
 
 
 def _leaks_of(docs: DataFrame, index: "_ItemIndex") -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(index)
     search = text_function(
-        lambda texts: {"leaks": shared.value.search(texts)},
+        lambda texts, carried: {"leaks": shared.value.search(texts, carried)},
         "leaks array<struct<item_id long, similarity double, distance int, start long, end long>>",
     )
-    return search("text")["leaks"]
+    return search("text", _CARRIED)["leaks"]
 
 
 def simhashes(
@@ -123,23 +166,24 @@ class HammingIndex:
 
 
 class _ShingleWeights:
-    """A shingle's weight falls with the logarithm of the number of items that have it."""
-
-    def __init__(self, items: DataFrame, width: int):
-        def distinct(batches: Batches) -> Iterator[Columns]:
-            for texts, _ in text_slices(batches):
-                shingles, _, item = texts.plain_words().grams(width)
-                yield {"shingle": np.unique([item, shingles.view(np.int64)], axis=1)[1]}
+    """The weights of some distinct shingles, on top of `others`. The rest have the full weight."""
 
-        counts = map_batches(items, distinct, "shingle long").groupBy("shingle").count()
-        shared = most_frequent(settle(counts.where("count > 1")), _MOST_SHARED_SHINGLES)
-        self._shingles = SortedHashes(shared["shingle"])
-        weights = np.ceil(_FULL_WEIGHT / (1 + np.log2(np.append(shared["count"], 1))))
-        self._weights = weights.astype(np.int8)
+    def __init__(self, shingles: np.ndarray, weights: np.ndarray, others: Self | None = None):
+        self._shingles, self._others = SortedHashes(shingles), others
+        self._weights = np.append(weights, _FULL_WEIGHT).astype(np.int8)
 
     def of(self, shingles: np.ndarray) -> np.ndarray:
         """The weight of every shingle."""
-        return self._weights[self._shingles.find(shingles)]
+        weights = self._weights[self._shingles.find(shingles)]
+        return np.minimum(weights, self._others.of(shingles)) if self._others else weights
+
+    def plus(self, carried: pa.Array) -> "_ShingleWeights":
+        """These weights and those that some texts carry."""
+        entries = carried.flatten()
+        if not len(entries):
+            return self
+        shingles, first = np.unique(entries.field("shingle").to_numpy(), return_index=True)
+        return _ShingleWeights(shingles, entries.field("weight").to_numpy()[first], self)
 
 
 class _ItemIndex:
@@ -152,25 +196,27 @@ class _ItemIndex:
         sizes = np.bincount(item, minlength=len(column))
         self._bounds, self._sizes = bounds_of(sizes), sorted(set(sizes.tolist()) - {0})
         fingerprints = np.zeros(len(column), np.uint64)
+        weights = weights.plus(items[_CARRIED].combine_chunks())
         for rows in row_slices(column):
             starts, stops = self._bounds[:-1][rows], self._bounds[1:][rows]
-            fingerprints[rows] = self._fingerprints(self._shingles, starts, stops)
+            fingerprints[rows] = self._fingerprints(self._shingles, weights, starts, stops)
         self._near = HammingIndex(fingerprints, sizes, settings.radius)
         # For each shingle, a bit for the size (modulo 64) of every item that has it.
         distinct, places = np.unique(self._shingles, return_inverse=True)
         self._known, self._size_bits = SortedHashes(distinct), np.zeros(len(distinct), np.uint64)
         np.bitwise_or.at(self._size_bits, places, 1 << (sizes[item] % 64).view(np.uint64))
 
-    def search(self, texts: Texts) -> pa.Array:
+    def search(self, texts: Texts, carried: pa.Array) -> pa.Array:
         """The list of leaks of each text."""
         words, width = texts.plain_words(), self._settings.width
         shingles, first, text = words.grams(width)
+        weights = self._weights.plus(carried)
         best: dict[tuple[int, int], tuple] = {}
-        for size, starts, stops in self._windows(shingles, text):
-            fingerprints = self._fingerprints(shingles, starts, stops)
+        for size, starts, stops in self._windows(shingles, weights, text):
+            fingerprints = self._fingerprints(shingles, weights, starts, stops)
             for window, item, distance in self._near.near(fingerprints, size):
                 start, stop = starts[window], stops[window]
-                similarity, row = self._similarity(shingles[start:stop], item), text[start]
+                similarity, row = self._similarity(shingles[start:stop], weights, item), text[start]
                 so_far = best[row, item][1] if (row, item) in best else 0
                 if similarity >= self._settings.threshold and similarity > so_far:
                     span = words.starts[first[start]], words.ends[first[stop - 1] + width - 1]
@@ -182,7 +228,7 @@ class _ItemIndex:
         return lists(np.searchsorted([row for row, _ in keys], range(len(texts) + 1)), columns)
 
     def _windows(
-        self, shingles: np.ndarray, text: np.ndarray
+        self, shingles: np.ndarray, known: _ShingleWeights, text: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Batches of an item size and the starts and stops of windows of that size.
 
@@ -201,7 +247,7 @@ class _ItemIndex:
             low, high = bounds[text[near]], bounds[text[near] + 1]
             stops = np.minimum(near + size, high)
             ends = np.searchsorted(near, stops)
-            weights = self._weights.of(shingles[near])
+            weights = known.of(shingles[near])
             total, shared = bounds_of(weights), bounds_of(weights * np.isin(near, own))
             whole = (ends - np.arange(len(near)) == stops - near) & (
                 (stops - near == size) | (near == low)
@@ -215,16 +261,16 @@ class _ItemIndex:
                 yield size, starts[batch], stops[batch]
 
     def _fingerprints(
-        self, shingles: np.ndarray, starts: np.ndarray, stops: np.ndarray
+        self, shingles: np.ndarray, known: _ShingleWeights, starts: np.ndarray, stops: np.ndarray
     ) -> np.ndarray:
         used = _covered(starts, stops)
         shingles, first = shingles[used], np.searchsorted(used, starts)
-        return simhashes(shingles, self._weights.of(shingles), first, first + stops - starts)
+        return simhashes(shingles, known.of(shingles), first, first + stops - starts)
 
-    def _similarity(self, window: np.ndarray, item: int) -> float:
+    def _similarity(self, window: np.ndarray, known: _ShingleWeights, item: int) -> float:
         wanted = self._shingles[self._bounds[item] : self._bounds[item + 1]]
         both = np.append(window, wanted)
-        weights = self._weights.of(both).tolist()
+        weights = known.of(both).tolist()
         weight_of = dict(zip(both.tolist(), weights))
         common = Counter(window.tolist()) & Counter(wanted.tolist())
         shared = sum(weight_of[shingle] * count for shingle, count in common.items())

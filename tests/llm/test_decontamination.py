@@ -32,6 +32,23 @@ def test_the_blocks_find_every_fingerprint_within_the_radius(radius):
     assert list(found) == [(a, b, distances[a, b]) for a, b in within]
 
 
+@pytest.mark.parametrize("bytes_per_pass", [2**24, 2000])
+def test_leaks_do_not_depend_on_how_many_weights_a_pass_takes(spark, bytes_per_pass):
+    passages = [prose(n, 20) for n in range(9)]
+    items = [f"{passages[n]} {prose(n + 20, 30)} {passages[n + 1]}" for n in range(8)]
+    texts = [f"{prose(-n, n)} {edited(items[n % 8], n, n % 3)}" for n in range(24)]
+    texts += [f"{item.rsplit(' ', 8)[0]} {passages[n - 3]}" for n, item in enumerate(items)]
+    docs = documents(spark, enumerate([*texts, *ODD_TEXTS]))
+    in_parts = LeakSettings(bytes_per_pass=bytes_per_pass, shingles_per_pass=40)
+    found, expected = (
+        with_leaks(docs, benchmark(spark, enumerate(items)), settings)
+        for settings in (in_parts, LeakSettings())
+    )
+    assert found.columns == ["doc_id", "text", "leaks"]
+    assert sorted(found.collect()) == sorted(expected.collect())
+    assert found.where("exists(leaks, leak -> leak.similarity < 1)").count() > 10
+
+
 def test_leaks_equal_brute_force_over_several_passes(spark):
     preamble = prose(0, 12)
     items = [f"{preamble} {prose(n, 8 * n)}" for n in range(1, 11)] + [prose(11, 5)]
