@@ -12,7 +12,7 @@ from rollbook.llm.jaccard_join import JaccardJoin
 from rollbook.llm.licenses import find_licenses
 from rollbook.llm.lm_scoring import score_texts, train_language_model
 from rollbook.llm.packing import pack, token_pieces
-from rollbook.llm.quality import judge_quality, train_perplexity_model
+from rollbook.llm.quality import judge_corpus
 from rollbook.llm.substring_dedup import remove_repeats
 from rollbook.llm.token_counts import count_tokens
 from rollbook.llm.toxicity import ToxicityModel, toxicity_score, train_toxicity_model
@@ -108,9 +108,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep or reject every document, by its counts and by a model of the whole corpus."""
-    docs = read_documents(spark, data_dir)
-    return judge_quality(docs, train_perplexity_model(docs))
+    """Keep or reject every document, by its counts and by a model of the corpus's other texts."""
+    return judge_corpus(read_documents(spark, data_dir))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

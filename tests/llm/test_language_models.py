@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.lm_scoring import score_texts, train_language_model
 from rollbook.llm.ngrams import ModelSize
-from rollbook.llm.quality import QualityRules, judge_quality, train_perplexity_model
+from rollbook.llm.quality import QualityRules, judge_corpus, judge_quality, train_perplexity_model
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 
 START, END, RARE = "start mark", "end mark", "rare word"
@@ -190,6 +190,36 @@ def test_perplexity_is_kneser_ney_and_bands_follow_the_language(spark, resident)
     assert form.perplexity < form.min_perplexity
 
 
+def test_the_perplexity_model_knows_the_word_order_of_a_phrase_seen_twice(spark):
+    phrase = [f"form{n}" for n in range(20)]
+    texts = [*(chained(n, 40) for n in range(50)), *[" ".join(phrase)] * 2]
+    model = train_perplexity_model(documents(spark, enumerate(texts)))
+    docs = documents(spark, enumerate(map(" ".join, (phrase, phrase[::-1]))))
+    forth, back = sorted(judge_quality(docs.withColumn("lang", F.lit("en")), model).collect())
+    assert 10 * forth.perplexity < back.perplexity
+
+
+def test_a_corpus_is_judged_by_models_that_have_not_counted_the_text(spark):
+    # Gibberish and a template that are made up for the test.
+    junk = " ".join(random.Random(0).sample(words_of(chained(-1, 200, 300)), 200))
+    form = " ".join(f"form{n}" for n in range(200))
+    usual = [chained(n, 150, 300) for n in range(400)]
+    texts = [*[junk] * 40, *(f"{form} {n}" for n in range(20)), *usual, *usual[:9], *ODD_TEXTS]
+    docs = documents(spark, enumerate(texts)).withColumn("lang", F.lit("en"))
+    found = sorted(judge_corpus(docs, rules=QualityRules(spreads_below=4)).collect())
+
+    folds = dict(docs.select("text", F.pmod(F.xxhash64("text"), F.lit(2))).collect())
+    models = [PlainModel([words_of(t) for t in texts if folds[t] != n], 2, True) for n in (0, 1)]
+    for row, text in zip(found, texts, strict=True):
+        plain, words = models[folds[text]], words_of(text)
+        rare = sum(word not in plain.known for word in words)
+        score = plain.score(words) - rare * log10(len(plain.words) - len(plain.known) + 1)
+        assert log10(row.perplexity) == pytest.approx(-score / (len(words) + 1), rel=1e-4)
+    assert all(row.perplexity > row.max_perplexity for row in found[:40])
+    assert all(row.perplexity < row.min_perplexity for row in found[40:60])
+    assert np.mean([row.kept for row in found[60:] if not row.base_failed]) > 0.9
+
+
 def test_models_of_an_empty_table(spark):
     empty = documents(spark, []).withColumn("lang", F.lit("en"))
     assert judge_quality(empty, train_perplexity_model(empty)).isEmpty()
