@@ -8,7 +8,7 @@ from rollbook.operators import repairs
 from rollbook.operators.loading import find_links
 from rollbook.sinks.exports import report_counts
 from rollbook.sinks.tables import Table
-from rollbook.workspace import materialize
+from rollbook.workspace import materialize, write_through
 
 
 def _store_changes(progress: Table, whole_months: DataFrame, changed: str) -> int:
@@ -27,7 +27,7 @@ def preview_patch(patch: DataFrame, progress: Table) -> DataFrame:
 def apply_patch(patch: DataFrame, progress: Table, output: str) -> DataFrame:
     """Patch worksheet numbers and report `patch`. Returns the table with `patched` rows marked."""
     months = progress.count_by_month(patch)
-    patched = materialize(repairs.patch_numbers(progress.read(months), patch))
+    patched = write_through(repairs.patch_numbers(progress.read(months), patch))
     updated = _store_changes(progress, patched, "patched")
     report_counts(patch.sparkSession, output, "patch", {"updated": updated})
     return patched.unionByName(progress.read_except(months).withColumn("patched", F.lit(False)))

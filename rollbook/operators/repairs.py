@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import parse_date
 from rollbook.functions.text import as_code, fold_email, full_name, normalize, strip
-from rollbook.operators.key_filter import narrow_to
+from rollbook.operators.key_filter import narrow_to, split_by_batch
 from rollbook.operators.keys import absent_from, flag_present, join_on
 from rollbook.operators.loading import best_progress_rows, new_progress, roster_ids
 from rollbook.schemas import PERSON_KEY, PROGRESS, PROGRESS_KEY, RAW_DATES, STUDENT_KEY
@@ -26,9 +26,14 @@ def _overwrite_numbers(progress: DataFrame, numbers: DataFrame) -> DataFrame:
 
 
 def patch_numbers(progress: DataFrame, patch: DataFrame) -> DataFrame:
-    """Give stored rows the wks_no of their key's last patch row; `patched` marks the changes."""
+    """Give stored rows the wks_no of their key's last patch row; `patched` marks the changes.
+
+    Rows whose key the patch surely lacks bypass the join.
+    """
     last = patch.groupBy(*PROGRESS_KEY).agg(F.max_by("wks_no", "row_id").alias("wks_no"))
-    return _overwrite_numbers(progress, last)
+    addressed, others = split_by_batch(progress, patch, PROGRESS_KEY)
+    unchanged = others.withColumn("patched", F.lit(False))
+    return _overwrite_numbers(addressed, last).unionByName(unchanged)
 
 
 def preview_patch(progress: DataFrame, patch: DataFrame) -> DataFrame:

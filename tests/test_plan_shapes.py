@@ -1,11 +1,15 @@
 """The physical plans that the scale of the jobs depends on."""
 
+from collections import Counter
+
 import pytest
 
 from rollbook.analytics.levels import active_level_drops
-from rollbook.operators.key_filter import narrow_to
+from rollbook.jobs.backups import _differences
+from rollbook.operators.key_filter import narrow_to, split_by_batch
 from rollbook.operators.keys import join_on
 from rollbook.operators.loading import best_progress_rows
+from rollbook.operators.repairs import patch_numbers
 from rollbook.plans import loads, repairs
 from rollbook.plans.inputs import REPORT_MONTH
 from rollbook.schemas import PROGRESS
@@ -58,6 +62,31 @@ def test_stored_rows_are_narrowed_at_their_scan(spark, sizeable, query):
     assert "LeftSemi" in "".join(lines[scan - 2 : scan])
 
 
+@pytest.mark.parametrize(("size", "kept"), [(2, 4), (10**7, 4), (10**9, 100)])
+def test_a_split_puts_every_stored_row_on_one_side(spark, size, kept):
+    stored, batch = (spark.range(n).selectExpr("nullif(id % 50, 0) AS key") for n in (100, 2))
+    addressed, others = (side.collect() for side in split_by_batch(stored, batch, ["key"], size))
+    assert Counter(addressed + others) == Counter(stored.collect())
+    assert len(addressed) == kept and not {(None,), (1,)} & set(others)
+
+
+def test_a_patch_joins_only_the_rows_that_it_may_change(spark, sizeable):
+    large = _as_if_large(spark)
+    tables = (read_table(large, sizeable.path, n) for n in ("stored_progress", "progress_batch"))
+    joined, _, bypassing = _plan(patch_numbers(*tables)).partition("LeftAnti")
+    assert "LeftSemi" in joined.partition("stored_progress")[0]
+    assert "stored_progress" in bypassing and "hashpartitioning" not in bypassing
+
+
+def test_a_restore_tells_rows_apart_without_shuffling_them(spark):
+    same, schema = (None, "x", "y"), "center string, one string, two string"
+    live = [same] * 3 + [(None, "ab", "c"), (None, None, ""), (None, "-", "a "), (None, "1:a", "")]
+    saved = [same, (None, "a", "bc"), (None, "", None), (None, None, "a "), (None, "-", "a")]
+    changes = _differences(*(spark.createDataFrame(rows, schema) for rows in (live, saved)))
+    assert not any("one#" in line for line in _plan(changes).splitlines() if "Aggregate" in line)
+    assert changes.collect() == [(None, 7, 6, 4)]
+
+
 def test_small_files_of_a_large_scan_are_not_shuffled(spark):
     files = _as_if_large(spark).range(999, numPartitions=99)
     plan = _plan(csv_blocks(files.selectExpr("id AS file_id", "string(id) AS csv_text")))
