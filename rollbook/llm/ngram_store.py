@@ -26,9 +26,16 @@ from rollbook.llm.ngrams import (
     sum_runs,
 )
 from rollbook.llm.shards import RECORDS_PER_SHARD, Feed, look_up, make_records, shard_count
-from rollbook.llm.steps import Batches, Columns, map_batches, settle
+from rollbook.llm.steps import Batches, Columns, interim_steps, map_batches, settle
 from rollbook.llm.texts import text_slices
-from rollbook.llm.vocabulary import RARE, START, Excerpts, any_of_three, cut_excerpts
+from rollbook.llm.vocabulary import (
+    RARE,
+    START,
+    Excerpts,
+    any_of_three,
+    cut_excerpts,
+    excerpt_slices,
+)
 from rollbook.operators.keys import flag_present, join_on
 
 _REQUESTS_PER_SHARD = 2**22
@@ -61,15 +68,29 @@ def with_stored_gain(
         return flagged.withColumn("owner", F.expr("if(owner, row_key, bigint(doc_id))"))
 
     texts = owned(docs.select("doc_id", "text", row_key())).select("owner", "text")
-    share = spark.sparkContext.broadcast
+    tokens = scored.agg(F.sum("n_tokens")).first()[0] or 0
+    shards = max(shard_count(spark, stored), shard_count(spark, tokens, _REQUESTS_PER_SHARD))
+    with interim_steps(spark) as keep:
+        parts = _partial_gains(texts, model, rare_share, shards)
+        sums = keep(parts.groupBy("owner").agg(F.sum("gain").alias("gain")))
+    # Every repeat of a row has asked for the same gains.
+    gains = sums.join(owned(scored).groupBy("owner").count(), "owner").select(
+        "owner", (F.col("gain") / F.col("count") * GAIN_UNIT).alias("gain")
+    )
+    return join_on(owned(scored), gains, ["owner"], "left").fillna(0.0, ["gain"]).drop("owner")
+
+
+def _partial_gains(
+    texts: DataFrame, model: BackoffModel, rare_share: Column, shards: int
+) -> DataFrame:
+    """Rows of owner and gain, which add up to the gain of that owner's texts."""
+    share = texts.sparkSession.sparkContext.broadcast
     own_gain = F.rint(F.col("gain") - rare_share / GAIN_UNIT).cast("int")
     words = model.stored_words.select("word", "id", own_gain.alias("gain"))
     excerpts = cut_excerpts(texts, model.split, share(model.vocabulary), words)
     trade = partial(_trade_rare_gains, share(_Gains(model.rare_ngrams.toArrow())))
     parts = map_batches(excerpts.where("found IS NOT NULL"), trade, "owner long, gain long")
-    if stored:
-        tokens = scored.agg(F.sum("n_tokens")).first()[0] or 0
-        shards = max(shard_count(spark, stored), shard_count(spark, tokens, _REQUESTS_PER_SHARD))
+    if not model.stored.isEmpty():
         router = _Router(model, shards)
         requests = [Feed(excerpts, router.excerpt_requests, _REQUEST)]
         if not model.stored.where(OF_RESIDENT_WORDS).isEmpty():
@@ -77,12 +98,7 @@ def with_stored_gain(
         table = Feed(model.stored, router.entries, _STORED)
         answers = look_up(table, requests, partial(_answer, shards), _ANSWER, shards)
         parts = parts.union(answers.to_rows(_sum_by_owner, "owner long, gain long"))
-    sums = settle(parts.groupBy("owner").agg(F.sum("gain").alias("gain")))
-    # Every repeat of a row has asked for the same gains.
-    gains = sums.join(owned(scored).groupBy("owner").count(), "owner").select(
-        "owner", (F.col("gain") / F.col("count") * GAIN_UNIT).alias("gain")
-    )
-    return join_on(owned(scored), gains, ["owner"], "left").fillna(0.0, ["gain"]).drop("owner")
+    return parts
 
 
 class _Router:
@@ -123,7 +139,7 @@ class _Router:
         """Such records for all the other places."""
 
         def parts() -> Iterator[np.ndarray]:
-            for batch in batches:
+            for batch in excerpt_slices(batches):
                 excerpts = Excerpts(batch)
                 owner = np.repeat(batch["owner"].to_numpy(), np.diff(excerpts.bounds))
                 yield self._missing(excerpts.ids, owner, any_of_three(excerpts.read == RARE))
@@ -163,7 +179,7 @@ class _Gains:
 
 def _trade_rare_gains(rare: Broadcast[_Gains], batches: Batches) -> Iterator[Columns]:
     """The gains of each text's stored words, less those that reading them as RARE has given it."""
-    for batch in batches:
+    for batch in excerpt_slices(batches):
         excerpts = Excerpts(batch)
         at = np.flatnonzero(any_of_three(excerpts.ids != excerpts.read))
         due, given = (

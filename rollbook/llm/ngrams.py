@@ -28,7 +28,7 @@ from rollbook.llm.shards import (
     make_records,
     shard_count,
 )
-from rollbook.llm.steps import Batches, Columns, cutoff, map_batches, settle
+from rollbook.llm.steps import Batches, Columns, cutoff, interim_steps, map_batches, settle
 from rollbook.llm.texts import Texts, text_slices
 from rollbook.llm.vocabulary import (
     END,
@@ -41,6 +41,7 @@ from rollbook.llm.vocabulary import (
     Vocabulary,
     any_of_three,
     cut_excerpts,
+    excerpt_slices,
     number_words,
 )
 
@@ -193,36 +194,38 @@ def estimate(
     modified Kneser-Ney (Chen and Goodman, 1998). Otherwise it counts as often as it occurs.
     """
     spark, share = docs.sparkSession, docs.sparkSession.sparkContext.broadcast
-    vocabulary, stored_words = number_words(
-        word_counts, docs.count(), size.min_word_count, size.resident_words
-    )
-    counts = _count_ngrams(docs, split, vocabulary, stored_words, size.min_ngram_count, kneser_ney)
-    words, smoothing = _smooth_words(counts, vocabulary)
-    ngrams, shared = counts.where("level >= 2").drop("level"), share(smoothing)
-
-    # An n-gram occurs no more often than its parts, so the parts of a resident one are resident.
-    most_stored = cutoff(ngrams.where(OF_RESIDENT_WORDS), size.resident_ngrams, "seen")
-    # START START is never predicted, but is the context of every first word.
-    texts = vocabulary.counts[END]
-    opening = spark.range(1, numPartitions=1).selectExpr("0L", "0", "1L", f"{texts}L")
-    joined = _with_stored_words(ngrams.union(opening), words, "total", "backoff")
-    weighted = settle(
-        _deal_by_bigram(joined, ngrams.count(), _NGRAM_AND_WORDS, by_ending=False).to_rows(
-            lambda records: _weigh_shard(shared.value, most_stored, records),
-            "key long, third int, resident boolean, gain int, "
-            "log_probability float, log_backoff float",
+    with interim_steps(spark) as keep:
+        vocabulary, numbered = number_words(
+            word_counts, docs.count(), size.min_word_count, size.resident_words
         )
-    )
-    unigrams, backoffs = smoothing.words["unigram"], smoothing.words["backoff"]
+        counts = _count_ngrams(docs, split, vocabulary, numbered, size.min_ngram_count, kneser_ney)
+        words, smoothing = _smooth_words(counts, vocabulary)
+        ngrams, shared = counts.where("level >= 2").drop("level"), share(smoothing)
+
+        # An n-gram occurs no more often than its parts, so those of a resident one are resident.
+        most_stored = cutoff(ngrams.where(OF_RESIDENT_WORDS), size.resident_ngrams, "seen")
+        # START START is never predicted, but is the context of every first word.
+        texts = vocabulary.counts[END]
+        opening = spark.range(1, numPartitions=1).selectExpr("0L", "0", "1L", f"{texts}L")
+        joined = _with_stored_words(ngrams.union(opening), words, "total", "backoff")
+        weighted = keep(
+            _deal_by_bigram(joined, ngrams.count(), _NGRAM_AND_WORDS, by_ending=False).to_rows(
+                lambda records: _weigh_shard(shared.value, most_stored, records),
+                "key long, third int, resident boolean, gain int, "
+                "log_probability float, log_backoff float",
+            )
+        )
+        unigrams, backoffs = smoothing.words["unigram"], smoothing.words["backoff"]
+        gain = F.log10(F.expr("unigram * backoff") / float(unigrams[RARE] * backoffs[RARE]))
+        word_gains = words.select("id", (gain / GAIN_UNIT).alias("gain"))
+        stored_words = keep(numbered.join(word_gains.hint("merge"), "id"))
     levels = _resident_levels(weighted.where("resident"), unigrams, backoffs)
-    gain = F.log10(F.expr("unigram * backoff") / float(unigrams[RARE] * backoffs[RARE])) / GAIN_UNIT
-    word_gains = words.select("id", gain.alias("gain"))
     return BackoffModel(
         split,
         vocabulary,
         share(Resident(vocabulary, levels)),
         stored=weighted.where("NOT resident").select("key", "third", "gain"),
-        stored_words=stored_words.join(word_gains.hint("merge"), "id"),
+        stored_words=stored_words,
         rare_ngrams=weighted.where("resident AND gain != 0").select("key", "third", "gain"),
     )
 
@@ -436,7 +439,8 @@ def _count_ngrams(
         return make_records(_TRIGRAM, first=ids[at], middle=ids[at + 1], last=ids[at + 2], count=1)
 
     def in_excerpts(batches: Batches) -> Iterator[np.ndarray]:
-        for records in gathered(map(restored, map(Excerpts, batches)), _NGRAMS_PER_BATCH):
+        parts = (restored(Excerpts(batch)) for batch in excerpt_slices(batches))
+        for records in gathered(parts, _NGRAMS_PER_BATCH):
             distinct, counts = _sum_trigrams(records)
             distinct["count"] = counts
             yield addressed(distinct)
@@ -470,7 +474,9 @@ def _sum_shard(hot_words: int, min_count: int, kneser_ney: bool, records: np.nda
     whole, bigram_counts = np.maximum(last, middle) >= hot_words, lefts if kneser_ney else seen
 
     endings, ending_sums, _ = sum_runs(last, whole * (1 if kneser_ney else seen))
-    words, places = np.unique(np.append(middle, endings), return_inverse=True)
+    # By plain counts a word begins as many bigrams as it ends, and a shard has few last words.
+    contexts = middle if kneser_ney else np.where(last == END, START, last)
+    words, places = np.unique(np.append(contexts, endings), return_inverse=True)
     word_counts, totals = np.zeros((2, len(words)), np.int64)
     np.add.at(totals, places[: len(middle)], bigram_counts)
     word_counts[places[len(middle) :]] = ending_sums

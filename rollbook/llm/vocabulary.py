@@ -5,19 +5,20 @@ RARE. Those of them that have an id are stored in a table. A join restores it in
 hold only the surroundings of such words, so that no text is shuffled.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import SortedHashes, bounds_of, owners, ranges
 from rollbook.llm.shards import shard_count
-from rollbook.llm.steps import Columns, most_frequent, settle
-from rollbook.llm.texts import Texts, Words, lists, text_function
+from rollbook.llm.steps import Batches, Columns, interim_steps, most_frequent, settle
+from rollbook.llm.texts import Texts, Words, byte_strings, lists, row_slices, text_function
 
 START, END, RARE = 0, 1, 2
 # Three resident ids fit in one number. No word has the id WORD_MASK, and stored ones lie above it.
@@ -93,7 +94,7 @@ def any_of_three(marks: np.ndarray) -> np.ndarray:
 def cut_excerpts(
     docs: DataFrame, split: Splitter, vocabulary: Broadcast[Vocabulary], stored_words: DataFrame
 ) -> DataFrame:
-    """Replace each text by the `ids` within two places of a RARE, if it has any.
+    """Replace each text by the packed 32-bit `ids` within two places of a RARE, if it has any.
 
     `found` lists the text's stored words: their `place` among its RARE ones, and their columns of
     `stored_words`. It is null if there are none.
@@ -106,30 +107,37 @@ def cut_excerpts(
         asked = np.flatnonzero(ids[ids >= RARE] == RARE)
         hashes = words.hashes[asked].view(np.int64)
         return {
-            "ids": lists(np.searchsorted(near, bounds), ids[near].astype(np.int32)),
+            "ids": byte_strings(np.searchsorted(near, bounds), ids[near].astype(np.int32)),
             "asked": lists(np.searchsorted(asked, words.bounds), hashes),
         }
 
-    excerpt = text_function(cut, "ids array<int>, asked array<long>")
+    excerpt = text_function(cut, "ids binary, asked array<long>")
     number = F.monotonically_increasing_id().alias("number")
     rows = docs.withColumn("text", excerpt("text"))
-    excerpts = settle(rows.select(*docs.drop("text").columns, "text.*", number))
-    found = settle(
-        excerpts.select("number", F.posexplode("asked").alias("place", "word"))
-        .join(stored_words.hint("merge"), "word")
-        .groupBy("number")
-        .agg(F.collect_list(F.struct("place", *stored_words.drop("word").columns)).alias("found"))
-    )
-    filled = excerpts.drop("asked").where("size(ids) > 0")
-    return filled.join(found.hint("merge"), "number", "left").drop("number")
+    entry = F.struct("place", *stored_words.drop("word").columns)
+    with interim_steps(docs.sparkSession) as keep:
+        excerpts = settle(rows.select(*docs.drop("text").columns, "text.*", number))
+        found = settle(
+            excerpts.select("number", F.posexplode("asked").alias("place", "word"))
+            .join(stored_words.hint("merge"), "word")
+            .groupBy("number")
+            .agg(F.collect_list(entry).alias("found"))
+        )
+        filled = excerpts.drop("asked").where("length(ids) > 0")
+        return keep(filled.join(found.hint("merge"), "number", "left").drop("number"))
+
+
+def excerpt_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """A task's rows of `cut_excerpts`, in slices that keep the arrays made of them small."""
+    return (batch[rows] for batch in batches for rows in row_slices(batch["ids"]))
 
 
 class Excerpts:
     """A batch of `cut_excerpts`: its ids as they were `read`, and with the stored ones restored."""
 
     def __init__(self, batch: pa.RecordBatch):
-        self.read = batch["ids"].flatten().to_numpy().astype(np.int64)
-        self.bounds = bounds_of(batch["ids"].value_lengths().to_numpy())
+        self.read = np.frombuffer(b"".join(batch["ids"].to_pylist()), np.int32).astype(np.int64)
+        self.bounds = bounds_of(pc.binary_length(batch["ids"]).to_numpy() // 4)
         self.found = batch["found"].flatten()
         self.found_bounds = bounds_of(batch["found"].value_lengths().fill_null(0).to_numpy())
         asked = np.flatnonzero(self.read == RARE)

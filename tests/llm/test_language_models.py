@@ -6,12 +6,14 @@ from functools import cache
 from math import log10
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from rollbook.llm.lm_scoring import score_texts, train_language_model
 from rollbook.llm.ngrams import ModelSize
 from rollbook.llm.quality import QualityRules, judge_corpus, judge_quality, train_perplexity_model
+from rollbook.workspace import shared_folder
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 
 START, END, RARE = "start mark", "end mark", "rare word"
@@ -225,3 +227,17 @@ def test_models_of_an_empty_table(spark):
     assert judge_quality(empty, train_perplexity_model(empty)).isEmpty()
     row = score_texts(documents(spark, [(1, "two words")]), train_language_model(empty)).first()
     assert row[1:] == (3, 0, 0, 0, pytest.approx(3 * log10(0.5)))
+
+
+def test_scoring_leaves_no_counts_or_excerpts_behind(spark, tmp_path):
+    shared_folder(spark)
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    (tmp_path / "notes.txt").write_text("someone else's")
+    docs = documents(session, enumerate(chained(n, 40) for n in range(60)))
+    model = train_language_model(docs, ModelSize(20, 20))
+    assert len(score_texts(docs, model).collect()) == 60
+    left = {name for file in tmp_path.rglob("*.parquet") for name in pq.read_schema(file).names}
+    assert "log_backoff" in left and not {"seen", "ids", "found"} & left
+    assert (tmp_path / "notes.txt").exists()
