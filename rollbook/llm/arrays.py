@@ -108,50 +108,54 @@ def gram_hashes(hashes: np.ndarray, width: int, step: int = 1) -> np.ndarray:
 
 
 def gathered(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
-    """Join consecutive arrays until they have `size` elements, or none are left."""
+    """Join consecutive arrays until they have `size` elements, or none are left.
+
+    No reference to a joined array is kept, so a caller that uses `map` holds one at a time.
+    """
     held, count = [], 0
+
+    def joined() -> np.ndarray:
+        whole = np.concatenate(held)
+        held.clear()
+        return whole
+
     for part in parts:
         held.append(part)
         count += len(part)
         if count >= size:
-            whole, held, count = np.concatenate(held), [], 0
-            yield whole
+            count = 0
+            yield joined()
     if count:
-        yield np.concatenate(held)
+        yield joined()
 
 
-class SortedHashes:
+class HashSet:
     """Distinct integer keys, stored as a sorted array of their hashes.
 
     Hashes are spread evenly, so their top bits tell where to look and a search takes a step or two.
     """
 
-    def __init__(self, keys: np.ndarray):
-        self.__setstate__({"hashes": mix(keys)})
+    def __init__(self, *keys: np.ndarray):
+        self._arrange(map(mix, keys))
 
-    def __getstate__(self) -> dict[str, np.ndarray]:
-        """Only the hashes travel, in the order of their keys; that is under half of the index."""
-        hashes = np.empty(len(self), np.uint64)
-        hashes[self._places[:-1]] = self._hashes[:-1]
-        return {"hashes": hashes}
-
-    def __setstate__(self, state: dict[str, np.ndarray]) -> None:
-        hashes = state["hashes"]
-        bits = max(len(hashes).bit_length(), 16)
-        self._shift = 64 - bits
-        self._places = np.append(np.argsort(hashes).astype(np.int32), np.int32(-1))
-        self._hashes = np.append(hashes, ~np.uint64(0))
+    def _arrange(self, hashes: Iterable[np.ndarray]) -> None:
+        self._hashes = np.concatenate([*hashes, [~np.uint64(0)]])
         self._hashes.sort()
+        bits = max(len(self).bit_length(), 16)
+        self._shift = 64 - bits
         self._slot_starts = np.zeros(2**bits + 1, np.int32)
         slots = (self._hashes[:-1] >> self._shift).view(np.int64)
         np.add.at(self._slot_starts[1:], slots, np.int32(1))
         np.cumsum(self._slot_starts, dtype=np.int32, out=self._slot_starts)
 
     def __len__(self) -> int:
-        return len(self._places) - 1
+        return len(self._hashes) - 1
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The place that each key had when the keys were given, or -1."""
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each key is among the given ones."""
+        return self._search(keys)[0]
+
+    def _search(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         wanted = mix(keys)
         at = self._slot_starts.take((wanted >> self._shift).view(np.int64)).astype(np.int64)
         found = self._hashes.take(at)
@@ -160,7 +164,30 @@ class SortedHashes:
             at[behind] = onward = at[behind] + 1
             found[behind] = following = self._hashes.take(onward)
             behind = behind[following < wanted[behind]]
-        return self._places.take(np.where(found == wanted, at, -1)).astype(np.int64)
+        return found == wanted, at
+
+
+class SortedHashes(HashSet):
+    """A `HashSet` that also knows the order in which its keys were given."""
+
+    def __init__(self, keys: np.ndarray):
+        self.__setstate__({"hashes": mix(keys)})
+
+    def __getstate__(self) -> dict[str, np.ndarray]:
+        """Only the hashes travel, in the order of their keys; that is under half of the index."""
+        hashes = np.empty(len(self), np.uint64)
+        hashes[self._places[:-1]] = self._hashes[:-1]
+        return {"hashes": hashes}
+
+    def __setstate__(self, state: dict[str, np.ndarray]) -> None:
+        hashes = state["hashes"]
+        self._places = np.append(np.argsort(hashes).astype(np.int32), np.int32(-1))
+        self._arrange([hashes])
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The place that each key had when the keys were given, or -1."""
+        present, at = self._search(keys)
+        return self._places.take(np.where(present, at, -1)).astype(np.int64)
 
 
 class InvertedIndex:

@@ -7,17 +7,18 @@ A stored word is first scored as RARE, and then trades the gains of that class f
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import SortedHashes, gathered, mix, segment_sums
+from rollbook.llm.arrays import HashSet, SortedHashes, gathered, mix, segment_sums
 from rollbook.llm.ngrams import (
     GAIN_UNIT,
-    OF_RESIDENT_WORDS,
+    IN_EXCERPTS,
+    IN_TEXTS,
     BackoffModel,
     Level,
     ngram_hashes,
@@ -25,8 +26,8 @@ from rollbook.llm.ngrams import (
     resident_keys,
     sum_runs,
 )
-from rollbook.llm.shards import RECORDS_PER_SHARD, Feed, look_up, make_records, shard_count
-from rollbook.llm.steps import Batches, Columns, interim_steps, map_batches, settle
+from rollbook.llm.shards import RECORDS_PER_BATCH, Feed, look_up, make_records, shard_count
+from rollbook.llm.steps import Batches, Columns, interim_steps, map_batches, settle, share
 from rollbook.llm.texts import text_slices
 from rollbook.llm.vocabulary import (
     RARE,
@@ -57,7 +58,7 @@ def with_stored_gain(
     `scored` has the doc_id, the `row_key` and the `n_tokens` of every row of `docs`. `rare_share`
     is the log10 of the share of RARE that the caller gives a word with the training `count`.
     """
-    spark, stored = docs.sparkSession, model.stored.count()
+    spark, stored = docs.sparkSession, sum(model.stored.sizes[p] for p in (IN_TEXTS, IN_EXCERPTS))
     if not stored and not model.vocabulary.stored_words:
         return scored.withColumn("gain", F.lit(0.0))
     unclear = settle(scored.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL"))
@@ -83,22 +84,27 @@ def with_stored_gain(
 def _partial_gains(
     texts: DataFrame, model: BackoffModel, rare_share: Column, shards: int
 ) -> DataFrame:
-    """Rows of owner and gain, which add up to the gain of that owner's texts."""
-    share = texts.sparkSession.sparkContext.broadcast
+    """Rows of owner and gain, which add up to the gain of that owner's texts.
+
+    The two piles of n-grams are looked up in turn, so only one's requests are on disk at a time.
+    """
+    spark, router, parts = texts.sparkSession, _Router(model, shards), []
+
+    def gains_of(pile: str, requests: Feed) -> DataFrame:
+        table = model.stored.feed(pile, dtype=_STORED).addressed(router.home)
+        answers = look_up(table, requests, partial(_answer, shards), _ANSWER, shards)
+        return settle(answers.to_rows(_sum_by_owner, "owner long, gain long"))
+
+    if model.stored.sizes[IN_TEXTS]:
+        parts.append(gains_of(IN_TEXTS, Feed(texts, router.text_requests, _REQUEST)))
     own_gain = F.rint(F.col("gain") - rare_share / GAIN_UNIT).cast("int")
     words = model.stored_words.select("word", "id", own_gain.alias("gain"))
-    excerpts = cut_excerpts(texts, model.split, share(model.vocabulary), words)
-    trade = partial(_trade_rare_gains, share(_Gains(model.rare_ngrams.toArrow())))
-    parts = map_batches(excerpts.where("found IS NOT NULL"), trade, "owner long, gain long")
-    if not model.stored.isEmpty():
-        router = _Router(model, shards)
-        requests = [Feed(excerpts, router.excerpt_requests, _REQUEST)]
-        if not model.stored.where(OF_RESIDENT_WORDS).isEmpty():
-            requests.append(Feed(texts, router.text_requests, _REQUEST))
-        table = Feed(model.stored, router.entries, _STORED)
-        answers = look_up(table, requests, partial(_answer, shards), _ANSWER, shards)
-        parts = parts.union(answers.to_rows(_sum_by_owner, "owner long, gain long"))
-    return parts
+    excerpts = cut_excerpts(texts, model.split, share(spark, model.vocabulary), words)
+    if model.stored.sizes[IN_EXCERPTS]:
+        parts.append(gains_of(IN_EXCERPTS, Feed(excerpts, router.excerpt_requests, _REQUEST)))
+    trade = partial(_trade_rare_gains, share(spark, _Gains(model.rare_ngrams.toArrow())))
+    parts.append(map_batches(excerpts.where("found IS NOT NULL"), trade, "owner long, gain long"))
+    return reduce(DataFrame.union, parts)
 
 
 class _Router:
@@ -111,32 +117,29 @@ class _Router:
     def __init__(self, model: BackoffModel, shards: int):
         self._split, self._resident, self._shards = model.split, model.resident, shards
 
-    def entries(self, batches: Batches) -> Iterator[np.ndarray]:
-        """The records of stored n-grams."""
-        parts = (
-            make_records(_STORED, **{name: batch[name].to_numpy() for name in batch.column_names})
-            for batch in batches
-        )
-        for records in gathered(parts, RECORDS_PER_SHARD):
-            keys = records["key"]
-            records["shard"] = self._shard(keys, records["third"], self._is_resident(keys))
-            yield records
+    def home(self, stored: np.ndarray) -> np.ndarray:
+        """The shard of each stored n-gram."""
+        return self._shard(stored["key"], stored["third"], self._is_resident(stored["key"]))
 
     def text_requests(self, batches: Batches) -> Iterator[np.ndarray]:
-        """A record for every place among resident words where the resident n-grams back off."""
+        """A record for every two resident words at which the resident n-grams back off.
+
+        If RARE follows them, only their bigram is asked for; the trigram lies in an excerpt.
+        """
 
         def parts() -> Iterator[np.ndarray]:
             vocabulary = self._resident.value.vocabulary
             for texts, rows in text_slices(batches):
                 ids, bounds = vocabulary.framed_ids(self._split(texts), closed=True)
-                inside = (ids[1:-1] != START) | (ids[2:] != START)
+                inside, rare = (ids[1:-1] != START) | (ids[2:] != START), ids == RARE
                 owner = np.repeat(rows["owner"].to_numpy(), np.diff(bounds))
-                yield self._missing(ids, owner, inside & ~any_of_three(ids == RARE))
+                ids[rare] = START
+                yield self._missing(ids, owner, inside & ~rare[:-2] & ~rare[1:-1])
 
-        return gathered(parts(), RECORDS_PER_SHARD)
+        return gathered(parts(), RECORDS_PER_BATCH)
 
     def excerpt_requests(self, batches: Batches) -> Iterator[np.ndarray]:
-        """Such records for all the other places."""
+        """Such records for every three words of which one was read as RARE."""
 
         def parts() -> Iterator[np.ndarray]:
             for batch in excerpt_slices(batches):
@@ -144,7 +147,7 @@ class _Router:
                 owner = np.repeat(batch["owner"].to_numpy(), np.diff(excerpts.bounds))
                 yield self._missing(excerpts.ids, owner, any_of_three(excerpts.read == RARE))
 
-        return gathered(parts(), RECORDS_PER_SHARD // 2)
+        return gathered(parts(), RECORDS_PER_BATCH)
 
     def _missing(self, ids: np.ndarray, owner: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         at = np.flatnonzero(wanted)
@@ -157,7 +160,7 @@ class _Router:
         return make_records(_REQUEST, key=keys, third=third, shard=shard, owner=owner[at[missing]])
 
     def _is_resident(self, keys: np.ndarray, third: np.ndarray | int = START) -> np.ndarray:
-        return self._resident.value.index(_all_keys).find(resident_keys(keys, third)) >= 0
+        return self._resident.value.index(_all_keys).has(resident_keys(keys, third))
 
     def _shard(self, keys: np.ndarray, third: np.ndarray, resident: np.ndarray) -> np.ndarray:
         return mix(ngram_hashes(keys, np.where(resident, third, START))) % self._shards
@@ -186,13 +189,12 @@ def _trade_rare_gains(rare: Broadcast[_Gains], batches: Batches) -> Iterator[Col
             rare.value.of(pair_keys(ids[at], ids[at + 1]), ids[at + 2])
             for ids in (excerpts.ids, excerpts.read)
         )
-        own = segment_sums(excerpts.found.field("gain").to_numpy(), excerpts.found_bounds)
         traded = segment_sums(due - given, np.searchsorted(at, excerpts.bounds))
-        yield {"owner": batch["owner"], "gain": own + traded}
+        yield {"owner": batch["owner"], "gain": batch["gain"].to_numpy() + traded}
 
 
-def _all_keys(levels: list[Level]) -> SortedHashes:
-    return SortedHashes(np.concatenate([level.keys for level in levels[1:]]))
+def _all_keys(levels: list[Level]) -> HashSet:
+    return HashSet(*(level.keys for level in levels[1:]))
 
 
 def _answer(shards: int, stored: np.ndarray, asked: Iterator[np.ndarray]) -> Iterator[np.ndarray]:

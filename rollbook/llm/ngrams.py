@@ -10,25 +10,27 @@ bigram. A resident one's key has `WORD_BITS` bits for each word, with the last i
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
+from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import SortedHashes, bounds_of, gathered, mix, owners, runs
+from rollbook.llm.arrays import SortedHashes, bounds_of, gathered, mix, owners, runs, stable_order
 from rollbook.llm.shards import (
-    RECORDS_PER_SHARD,
+    RECORDS_PER_BATCH,
     Feed,
+    Piled,
+    Piles,
     Shards,
-    deal,
     deal_together,
     make_records,
     shard_count,
 )
-from rollbook.llm.steps import Batches, Columns, cutoff, interim_steps, map_batches, settle
+from rollbook.llm.steps import Batches, Columns, cutoff, interim_steps, map_batches, settle, share
 from rollbook.llm.texts import Texts, text_slices
 from rollbook.llm.vocabulary import (
     END,
@@ -48,24 +50,26 @@ from rollbook.llm.vocabulary import (
 PAIR_MASK = 2 ** (2 * WORD_BITS) - 1
 # Stored gains are whole multiples of this, so that their sums are the same in any order.
 GAIN_UNIT = 2.0**-20
+# The piles of stored n-grams: those of resident words alone, and those with RARE or a stored word.
+IN_TEXTS, IN_EXCERPTS = "in texts", "in excerpts"
 
 _ID_BITS = 32
 _ID_MASK = 2**_ID_BITS - 1
 _FIRST, _SECOND = f"(key & {_ID_MASK})", f"shiftright(key, {_ID_BITS})"
-_RESIDENT_PAIR = f"greatest({_FIRST}, {_SECOND}) < {WORD_MASK}"
-OF_RESIDENT_WORDS = f"{_RESIDENT_PAIR} AND third < {WORD_MASK}"
 
 _TOKENS_PER_BATCH = 3 * 2**19
-_NGRAMS_PER_BATCH = RECORDS_PER_SHARD // 2
-# The levels of a bigram's partial sums and of its trigrams, if those lie in many shards.
-_SPLIT_BIGRAM, _SPLIT_TRIGRAM = -1, -2
+# By length, the piles of n-grams whose first two words are resident, and those of the others.
+_COMMON = {2: "common bigrams", 3: "common trigrams"}
+_UNCOMMON = {2: "uncommon bigrams", 3: "uncommon trigrams"}
+_SPLIT, _WORD_SUMS, _TALLIES, _RESIDENT = "split", "word sums", "tallies", "resident"
 _FALLBACK_DISCOUNTS = np.array([0, 0.5, 1, 1.5])
 _TRIGRAM = np.dtype([(name, "u4") for name in ("shard", "last", "middle", "first", "count")])
-_COUNTS = "level int, key long, third int, count long, seen long"
 _NGRAM = np.dtype(
     [("shard", "u4"), ("third", "i4"), ("key", "i8"), ("count", "i8"), ("seen", "i8")]
 )
 _NGRAM_AND_WORDS = np.dtype([*_NGRAM.descr, ("unigram", "f8"), ("total", "i8"), ("backoff", "f8")])
+_GAIN = [("key", "i8"), ("third", "i4"), ("gain", "i4")]
+_WEIGHTED = np.dtype([*_GAIN, ("log_probability", "f4"), ("log_backoff", "f4")])
 
 
 @dataclass(frozen=True)
@@ -94,6 +98,19 @@ class Level:
     log_probabilities: np.ndarray
     log_backoffs: np.ndarray
 
+    def __getstate__(self) -> dict[str, tuple[np.dtype, list[bytes]]]:
+        """A level travels compressed, as every executor keeps a broadcast on its disk."""
+        state = {}
+        for name, values in vars(self).items():
+            planes = values.view(np.uint8).reshape(-1, values.itemsize).T
+            state[name] = values.dtype, [zstandard.compress(part.tobytes(), 1) for part in planes]
+        return state
+
+    def __setstate__(self, state: dict[str, tuple[np.dtype, list[bytes]]]) -> None:
+        for name, (dtype, packed) in state.items():
+            planes = [np.frombuffer(zstandard.decompress(part), np.uint8) for part in packed]
+            vars(self)[name] = np.stack(planes, axis=1).ravel().view(dtype)
+
 
 @dataclass(frozen=True)
 class Resident:
@@ -124,7 +141,7 @@ class BackoffModel:
     split: Splitter
     vocabulary: Vocabulary
     resident: Broadcast[Resident]
-    stored: DataFrame
+    stored: Piles
     stored_words: DataFrame
     rare_ngrams: DataFrame
 
@@ -140,7 +157,7 @@ class _Smoothing:
         """The counts of n-grams of this length, less their discounts."""
         return counts - self.discounts[length][np.minimum(counts, 3)]
 
-    def of_words(self, name: str, ids: np.ndarray, rows: np.ndarray | pa.RecordBatch) -> np.ndarray:
+    def of_words(self, name: str, ids: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """A column's value for one word of each row. The rows bring those of stored words along."""
         return np.where(ids > WORD_MASK, rows[name], self.words[name].take(ids, mode="clip"))
 
@@ -175,11 +192,14 @@ def resident_keys(keys: np.ndarray, third: np.ndarray | int = START) -> np.ndarr
 def count_words(docs: DataFrame, split: Splitter) -> DataFrame:
     """The `count` of every distinct `word`, which is given as its hash."""
 
+    def distinct(hashes: np.ndarray) -> Columns:
+        hashes.sort()
+        starts, counts = runs(hashes)
+        return {"word": hashes[starts].view(np.int64), "count": counts}
+
     def counted(batches: Batches) -> Iterator[Columns]:
         hashes = (split(texts).hashes for texts, _ in text_slices(batches))
-        for batch in gathered(hashes, 2 * _TOKENS_PER_BATCH):
-            words, counts = np.unique(batch, return_counts=True)
-            yield {"word": words.view(np.int64), "count": counts}
+        return map(distinct, gathered(hashes, 2 * _TOKENS_PER_BATCH))
 
     partial_counts = map_batches(docs.select("text"), counted, "word long, count long")
     return settle(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
@@ -193,65 +213,70 @@ def estimate(
     With `kneser_ney` a shorter n-gram counts once for each word that it follows, which makes this
     modified Kneser-Ney (Chen and Goodman, 1998). Otherwise it counts as often as it occurs.
     """
-    spark, share = docs.sparkSession, docs.sparkSession.sparkContext.broadcast
+    spark = docs.sparkSession
     with interim_steps(spark) as keep:
         vocabulary, numbered = number_words(
             word_counts, docs.count(), size.min_word_count, size.resident_words
         )
         counts = _count_ngrams(docs, split, vocabulary, numbered, size.min_ngram_count, kneser_ney)
-        words, smoothing = _smooth_words(counts, vocabulary)
-        ngrams, shared = counts.where("level >= 2").drop("level"), share(smoothing)
+        tallies = settle(
+            counts.feed(_TALLIES)
+            .fields("third int, key long, count long")
+            .groupBy(F.col("third").alias("length"), F.col("key").alias("value"))
+            .agg(F.sum("count").alias("rows"))
+        )
+        words, smoothing = _smooth_words(counts, tallies.where("length > 0"), vocabulary)
+        shared = share(spark, smoothing)
 
         # An n-gram occurs no more often than its parts, so those of a resident one are resident.
-        most_stored = cutoff(ngrams.where(OF_RESIDENT_WORDS), size.resident_ngrams, "seen")
+        most_stored = cutoff(tallies.where("length = 0").drop("length"), size.resident_ngrams)
         # START START is never predicted, but is the context of every first word.
         texts = vocabulary.counts[END]
-        opening = spark.range(1, numPartitions=1).selectExpr("0L", "0", "1L", f"{texts}L")
-        joined = _with_stored_words(ngrams.union(opening), words, "total", "backoff")
-        weighted = keep(
-            _deal_by_bigram(joined, ngrams.count(), _NGRAM_AND_WORDS, by_ending=False).to_rows(
-                lambda records: _weigh_shard(shared.value, most_stored, records),
-                "key long, third int, resident boolean, gain int, "
-                "log_probability float, log_backoff float",
-            )
+        opening = spark.range(1, numPartitions=1).selectExpr("1L AS count", f"{texts}L AS seen")
+        feeds = _with_stored_words(counts, [2, 3], words, "total", "backoff")
+        feeds.append(Feed.of_columns(opening, _NGRAM_AND_WORDS))
+        ngrams = sum(counts.sizes[pile] for pile in (*_COMMON.values(), *_UNCOMMON.values()))
+        weighted = _deal_by(itemgetter("key"), feeds, ngrams).to_piles(
+            lambda records: _weigh_shard(shared.value, most_stored, records), _WEIGHTED, keep
         )
+        schema = "key long, third int, gain int, log_probability float, log_backoff float"
+        resident = keep(weighted.feed(_RESIDENT).fields(schema))
         unigrams, backoffs = smoothing.words["unigram"], smoothing.words["backoff"]
         gain = F.log10(F.expr("unigram * backoff") / float(unigrams[RARE] * backoffs[RARE]))
         word_gains = words.select("id", (gain / GAIN_UNIT).alias("gain"))
         stored_words = keep(numbered.join(word_gains.hint("merge"), "id"))
-    levels = _resident_levels(weighted.where("resident"), unigrams, backoffs)
     return BackoffModel(
         split,
         vocabulary,
-        share(Resident(vocabulary, levels)),
-        stored=weighted.where("NOT resident").select("key", "third", "gain"),
+        share(spark, Resident(vocabulary, _resident_levels(resident, unigrams, backoffs))),
+        stored=weighted,
         stored_words=stored_words,
-        rare_ngrams=weighted.where("resident AND gain != 0").select("key", "third", "gain"),
+        rare_ngrams=resident.where("gain != 0").select("key", "third", "gain"),
     )
 
 
-def _smooth_words(counts: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, _Smoothing]:
+def _smooth_words(
+    counts: Piles, tallies: DataFrame, vocabulary: Vocabulary
+) -> tuple[DataFrame, _Smoothing]:
     """Each word's id, `unigram` probability, `backoff` weight and `total` of bigrams it begins."""
-    sums = settle(
-        counts.where("level < 2")
-        .groupBy("level", F.col("key").alias("id"))
-        .agg(F.sum("count").alias("count"), F.expr("greatest(sum(seen), 1) AS total"))
-    )
-    place = F.expr("if(level = 0, id, if(count < 5, 5 + count, -1))")
+    parts = _deal_by(itemgetter("key"), [counts.feed(_WORD_SUMS)], counts.sizes[_WORD_SUMS])
+    sums = settle(parts.to_rows(_sum_words, "id long, count long, total long"))
     spectra, frequent, total = np.zeros((4, 5)), 0, 0
-    histogram = sums.groupBy("level", place).agg(F.count("*"), F.sum("count"))
-    for level, at, rows, count in histogram.collect():
-        total += count if level else 0
-        if at < 0:
-            frequent = rows
+    for length, count, rows in tallies.collect():
+        spectra[length, count] = rows
+    histogram = sums.groupBy(F.expr("least(count, 5)")).agg(F.count("*"), F.sum("count"))
+    for count, rows, summed in histogram.collect():
+        total += summed
+        if count < 5:
+            spectra[1, count] = rows
         else:
-            spectra.flat[at] = rows if level else count
+            frequent = rows
     discounts = np.array([_discounts(spectrum) for spectrum in spectra])
     freed = discounts[1] @ [*spectra[1][:3], spectra[1][3:].sum() + frequent]
     floor = (freed / total if total else 1) / (len(vocabulary.counts) + vocabulary.stored_words - 1)
     discount = F.lit(discounts[1].tolist())[F.expr("int(least(count, 3))")]
     unigram = (F.col("count") - discount) / max(total, 1) + float(floor)
-    words = sums.where("level = 1").select("id", "total", unigram.alias("unigram"))
+    words = sums.select("id", "total", unigram.alias("unigram"))
 
     def resident(table: DataFrame, **defaults: float) -> _Smoothing:
         found = table.where(F.col("id") < WORD_MASK).select("id", *defaults).toArrow()
@@ -260,13 +285,22 @@ def _smooth_words(counts: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame,
             column[found["id"].to_numpy()] = found[name].to_numpy()
         return _Smoothing(discounts, columns)
 
-    shared = counts.sparkSession.sparkContext.broadcast(resident(words, unigram=floor))
-    words = _with_backoffs(words, _with_stored_words(counts.where("level = 2"), words), shared)
+    shared = share(sums.sparkSession, resident(words, unigram=floor))
+    words = _with_backoffs(words, _with_stored_words(counts, [2], words), shared)
     return words, resident(words, unigram=floor, total=1, backoff=1.0)
 
 
-def _with_stored_words(ngrams: DataFrame, words: DataFrame, *of_context: str) -> DataFrame:
-    """Add the second word's `unigram` and columns of the last but one, or 0 if it is resident."""
+def _sum_words(records: np.ndarray) -> Columns:
+    records = records.take(stable_order(records["key"]))
+    ids, counts, _ = sum_runs(records["key"], records["count"])
+    _, totals, _ = sum_runs(records["key"], records["seen"])
+    return {"id": ids, "count": counts, "total": np.maximum(totals, 1)}
+
+
+def _with_stored_words(
+    counts: Piles, lengths: list[int], words: DataFrame, *of_context: str
+) -> list[Feed]:
+    """N-grams with their second word's `unigram` and columns of the last but one; 0 if resident."""
 
     def add(rows: DataFrame, word: str, *names: str) -> DataFrame:
         # A common word would overload a task, so resident ones get scattered ids that find nothing.
@@ -274,27 +308,32 @@ def _with_stored_words(ngrams: DataFrame, words: DataFrame, *of_context: str) ->
         stored = words.where(F.col("id") > WORD_MASK).select("id", *names)
         return rows.join(stored.hint("merge"), "id", "left").drop("id")
 
-    joined = add(ngrams.where(f"NOT {_RESIDENT_PAIR}"), _SECOND, "unigram")
-    if of_context:
-        joined = add(joined, f"if(third = {START}, {_FIRST}, {_SECOND})", *of_context)
-    return ngrams.where(_RESIDENT_PAIR).unionByName(joined, allowMissingColumns=True).fillna(0)
+    common, uncommon = ([piles[length] for length in lengths] for piles in (_COMMON, _UNCOMMON))
+    feeds = [counts.feed(*common, dtype=_NGRAM_AND_WORDS)]
+    if any(counts.sizes[pile] for pile in uncommon):
+        ngrams = counts.feed(*uncommon).fields("key long, third int, count long, seen long")
+        joined = add(ngrams, _SECOND, "unigram")
+        if of_context:
+            joined = add(joined, f"if(third = {START}, {_FIRST}, {_SECOND})", *of_context)
+        feeds.append(Feed.of_columns(joined.fillna(0), _NGRAM_AND_WORDS))
+    return feeds
 
 
-def _with_backoffs(words: DataFrame, bigrams: DataFrame, smoothing: Broadcast) -> DataFrame:
+def _with_backoffs(words: DataFrame, bigrams: list[Feed], smoothing: Broadcast) -> DataFrame:
     """Add the backoff weight of every word, over all the bigrams that it begins."""
 
-    def summed(batches: Batches) -> Iterator[Columns]:
-        known = smoothing.value
-        for batch in batches:
-            first, second = pair_words(batch["key"].to_numpy())
-            ids, places = np.unique(first, return_inverse=True)
-            yield {
-                "id": ids,
-                "taken": np.bincount(places, known.discounted(batch["count"].to_numpy(), 2)),
-                "below": np.bincount(places, known.of_words("unigram", second, batch)),
-            }
-
-    parts = map_batches(bigrams, summed, "id long, taken double, below double")
+    def summed(records: np.ndarray) -> Columns:
+        known, (first, second) = smoothing.value, pair_words(records["key"])
+        order = stable_order(first)
+        starts, _ = runs(first[order])
+        return {
+            "id": first[order[starts]],
+            "taken": np.add.reduceat(known.discounted(records["count"], 2)[order], starts),
+            "below": np.add.reduceat(known.of_words("unigram", second, records)[order], starts),
+        }
+
+    schema = "id long, taken double, below double"
+    parts = reduce(DataFrame.union, (feed.to_rows(summed, schema) for feed in bigrams))
     sums = parts.groupBy("id").agg(F.sum("taken").alias("taken"), F.sum("below").alias("below"))
     backoff = "coalesce((1 - taken / total) / greatest(1 - below, 1e-12), 1) AS backoff"
     return settle(words.join(sums.hint("merge"), "id", "left").selectExpr(*words.columns, backoff))
@@ -305,20 +344,11 @@ def _backoffs(taken: np.ndarray, below: np.ndarray) -> np.ndarray:
     return (1 - taken) / np.maximum(1 - below, 1e-12)
 
 
-def _deal_by_bigram(ngrams: DataFrame, count: int, dtype: np.dtype, by_ending: bool) -> Shards:
-    """Bring each trigram to its first or its last bigram, which gets at most one for every word."""
-    shards = shard_count(ngrams.sparkSession, count, _NGRAMS_PER_BATCH)
-
-    def produce(batches: Batches) -> Iterator[np.ndarray]:
-        parts = (
-            make_records(dtype, **{name: batch[name].to_numpy() for name in batch.column_names})
-            for batch in batches
-        )
-        for records in gathered(parts, _NGRAMS_PER_BATCH):
-            records["shard"] = mix(_endings(records) if by_ending else records["key"]) % shards
-            yield records
-
-    return deal(ngrams, produce, dtype, shards)
+def _deal_by(key: Callable[[np.ndarray], np.ndarray], feeds: list[Feed], count: int) -> Shards:
+    """Bring together the records of a word or a bigram: at most one for every word and shard."""
+    shards = shard_count(feeds[0].rows.sparkSession, count, RECORDS_PER_BATCH)
+    addressed = [feed.addressed(lambda records: mix(key(records)) % shards) for feed in feeds]
+    return deal_together(addressed, shards)
 
 
 def _endings(records: np.ndarray) -> np.ndarray:
@@ -335,7 +365,7 @@ def _by_length(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return pairs.take(np.argsort(pairs["key"])), triples.take(order)
 
 
-def _weigh_shard(smoothing: _Smoothing, most_stored: int, records: np.ndarray) -> Columns:
+def _weigh_shard(smoothing: _Smoothing, most_stored: int, records: np.ndarray) -> Piled:
     pairs, triples = _by_length(records)
     keys, third, seen = (np.append(pairs[name], triples[name]) for name in ("key", "third", "seen"))
     heads = SortedHashes(pairs["key"]).find(triples["key"])
@@ -347,16 +377,21 @@ def _weigh_shard(smoothing: _Smoothing, most_stored: int, records: np.ndarray) -
     weights = np.append(smoothing.of_words("backoff", first, pairs), backoffs[heads])
     without = weights * np.append(smoothing.of_words("unigram", second, pairs), below)
     gains = np.rint(np.log10(probabilities * backoffs / without) / GAIN_UNIT).astype(np.int32)
-    ids = np.array([*pair_words(keys), third])
-    resident = (seen > most_stored) & (ids < WORD_MASK).all(axis=0) | (ids == START).all(axis=0)
-    return {
-        "key": keys,
-        "third": third,
-        "resident": resident,
-        "gain": np.where(resident & (ids != RARE).all(axis=0), 0, gains),
-        "log_probability": np.where(resident, _log10(probabilities), 0),
-        "log_backoff": np.where(resident, _log10(backoffs), 0),
-    }
+    ids = np.array([*pair_words(keys), third], np.int32)
+    of_resident_words, with_rare = (ids < WORD_MASK).all(axis=0), (ids == RARE).any(axis=0)
+    resident = (seen > most_stored) & of_resident_words | (ids == START).all(axis=0)
+    weighted = make_records(
+        _WEIGHTED,
+        key=keys,
+        third=third,
+        gain=np.where(resident & ~with_rare, 0, gains),
+        log_probability=np.where(resident, _log10(probabilities), 0),
+        log_backoff=np.where(resident, _log10(backoffs), 0),
+    )
+    in_texts = of_resident_words & ~with_rare
+    yield _RESIDENT, weighted.compress(resident)
+    yield IN_TEXTS, weighted.compress(~resident & in_texts)
+    yield IN_EXCERPTS, weighted.compress(~resident & ~in_texts)
 
 
 def _resident_levels(ngrams: DataFrame, unigrams: np.ndarray, backoffs: np.ndarray) -> list[Level]:
@@ -375,9 +410,10 @@ def _log10(values: np.ndarray) -> np.ndarray:
     return np.log10(values).astype(np.float32)
 
 
-def _spectrum(counts: np.ndarray) -> np.ndarray:
-    """How many of the counts are 0, 1, 2, 3 and 4."""
-    return np.bincount(np.minimum(counts, 5), minlength=6)[:5]
+def _spectrum(length: int, counts: np.ndarray) -> np.ndarray:
+    """The tallies of how many counts of n-grams of this length are 0, 1, 2, 3 and 4."""
+    rows = np.bincount(np.minimum(counts, 5), minlength=6)[:5]
+    return make_records(_NGRAM, key=np.arange(5), third=length, count=rows)
 
 
 def _discounts(spectrum: np.ndarray) -> np.ndarray:
@@ -397,12 +433,13 @@ def _count_ngrams(
     stored_words: DataFrame,
     min_count: int,
     kneser_ney: bool,
-) -> DataFrame:
-    """Rows of level, key, third, count and seen.
+) -> Piles:
+    """Records of key, third, count and seen.
 
-    At levels 2 and 3 these are an n-gram, the count for smoothing of its last two words, and its
-    occurrences. The others are partial sums: at level 1 of a word's count and of the counts of the
-    bigrams that it begins, and at level 0 of the number of n-grams by length and small count.
+    Most are an n-gram, the count for smoothing of its last two words, and its occurrences. The
+    others are partial sums. `_WORD_SUMS` has those of a word's count and of the counts of the
+    bigrams that it begins. `_TALLIES` has the number of n-grams by small count (key) and length
+    (third), and under length 0 the number of those with only resident words by their occurrences.
 
     Trigrams of resident words are counted in the texts, and all others in the excerpts.
     A trigram goes to the shard of its last word. If that word is frequent enough to overload one,
@@ -412,47 +449,52 @@ def _count_ngrams(
     shards = shard_count(spark, vocabulary.tokens, _TOKENS_PER_BATCH)
     frequent = vocabulary.counts[RARE + 1 :] > vocabulary.tokens / shards / 16
     hot_words = RARE + 1 + np.count_nonzero(frequent)
-    shared = spark.sparkContext.broadcast(vocabulary)
+    shared = share(spark, vocabulary)
 
-    def addressed(records: np.ndarray) -> np.ndarray:
-        last, middle = records["last"], records["middle"]
-        ending = ngram_hashes(pair_keys(middle, last), records["first"] * (middle < hot_words))
-        records["shard"] = mix(np.where(last < hot_words, ending, last)) % shards
-        return records
+    def shard(records: np.ndarray) -> np.ndarray:
+        keys = records["last"].astype(np.int64)
+        hot = np.flatnonzero(keys < hot_words)
+        first, middle = records["first"][hot], records["middle"][hot]
+        keys[hot] = ngram_hashes(pair_keys(middle, keys[hot]), first * (middle < hot_words))
+        return mix(keys) % shards
 
     def trigrams(texts: Texts) -> np.ndarray:
         ids, _ = shared.value.framed_ids(split(texts))
         wanted = (ids[2:] != START) & ~any_of_three(ids == RARE)
         return ((ids[2:] << WORD_BITS | ids[1:-1]) << WORD_BITS | ids[:-2])[wanted]
 
+    def counted(keys: np.ndarray) -> np.ndarray:
+        keys.sort()
+        starts, counts = runs(keys)
+        records, distinct = make_records(_TRIGRAM, count=counts), keys[starts]
+        for place, name in enumerate(("first", "middle", "last")):
+            records[name] = distinct >> place * WORD_BITS & WORD_MASK
+        return records
+
     def in_texts(batches: Batches) -> Iterator[np.ndarray]:
-        for keys in gathered((trigrams(t) for t, _ in text_slices(batches)), _TOKENS_PER_BATCH):
-            keys, counts = np.unique(keys, return_counts=True)
-            records = make_records(_TRIGRAM, count=counts)
-            for place, name in enumerate(("first", "middle", "last")):
-                records[name] = keys >> place * WORD_BITS & WORD_MASK
-            yield addressed(records)
+        parts = (trigrams(texts) for texts, _ in text_slices(batches))
+        return map(counted, gathered(parts, _TOKENS_PER_BATCH))
 
     def restored(excerpts: Excerpts) -> np.ndarray:
         ids = excerpts.ids
         at = np.flatnonzero((ids[2:] != START) & any_of_three(excerpts.read == RARE))
         return make_records(_TRIGRAM, first=ids[at], middle=ids[at + 1], last=ids[at + 2], count=1)
 
+    def summed(records: np.ndarray) -> np.ndarray:
+        distinct, counts = _sum_trigrams(records)
+        distinct["count"] = counts
+        return distinct
+
     def in_excerpts(batches: Batches) -> Iterator[np.ndarray]:
         parts = (restored(Excerpts(batch)) for batch in excerpt_slices(batches))
-        for records in gathered(parts, _NGRAMS_PER_BATCH):
-            distinct, counts = _sum_trigrams(records)
-            distinct["count"] = counts
-            yield addressed(distinct)
+        return map(summed, gathered(parts, RECORDS_PER_BATCH))
 
     excerpts = cut_excerpts(docs, split, shared, stored_words.select("word", "id"))
     feeds = [Feed(docs, in_texts, _TRIGRAM), Feed(excerpts, in_excerpts, _TRIGRAM)]
-    dealt = deal_together(feeds, shards)
-    rows = settle(dealt.to_rows(partial(_sum_shard, hot_words, min_count, kneser_ney), _COUNTS))
-    apart = rows.where("level < 0").drop("level")
-    parts = _deal_by_bigram(apart, apart.count(), _NGRAM, by_ending=True)
-    rejoined = settle(parts.to_rows(partial(_rejoin_shard, min_count, kneser_ney), _COUNTS))
-    return rows.where("level >= 0").union(rejoined)
+    dealt = deal_together([feed.addressed(shard) for feed in feeds], shards)
+    counts = dealt.to_piles(partial(_sum_shard, hot_words, min_count, kneser_ney), _NGRAM)
+    parts = _deal_by(_endings, [counts.feed(_SPLIT)], counts.sizes[_SPLIT])
+    return counts + parts.to_piles(partial(_rejoin_shard, min_count, kneser_ney), _NGRAM)
 
 
 def _sum_trigrams(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -467,7 +509,8 @@ def _sum_trigrams(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, np.add.reduceat(records["count"][order], starts, dtype=np.int64)
 
 
-def _sum_shard(hot_words: int, min_count: int, kneser_ney: bool, records: np.ndarray) -> Columns:
+def _sum_shard(hot_words: int, min_count: int, kneser_ney: bool, records: np.ndarray) -> Piled:
+    """Count a shard. A bigram whose trigrams lie in many shards goes to `_SPLIT` with them."""
     records, counts = _sum_trigrams(records)
     bigrams, seen, lefts = sum_runs(pair_keys(records["middle"], records["last"]), counts)
     middle, last = pair_words(bigrams)
@@ -480,49 +523,48 @@ def _sum_shard(hot_words: int, min_count: int, kneser_ney: bool, records: np.nda
     word_counts, totals = np.zeros((2, len(words)), np.int64)
     np.add.at(totals, places[: len(middle)], bigram_counts)
     word_counts[places[len(middle) :]] = ending_sums
-    spectra = np.pad([*_spectrum(bigram_counts[whole]), *_spectrum(counts)], (10, 0))
+    yield _WORD_SUMS, _chosen(word_counts + totals > 0, words, START, word_counts, totals)
+    yield _TALLIES, np.append(_spectrum(2, bigram_counts[whole]), _spectrum(3, counts))
+
     kept = np.flatnonzero(counts >= min_count)
     records, counts, ending = records.take(kept), counts[kept], owners(lefts)[kept]
     trigrams = pair_keys(records["first"], records["middle"]), records["last"]
     complete, ending_counts = whole[ending], (whole * bigram_counts)[ending]
-    levels = {
-        _SPLIT_TRIGRAM: (~complete, *trigrams, ending_counts, counts),
-        _SPLIT_BIGRAM: (~whole, bigrams, START, bigram_counts, seen),
-        0: (spectra > 0, np.arange(len(spectra)), START, spectra, spectra),
-        1: (word_counts + totals > 0, words, START, word_counts, totals),
-        2: (whole & (seen >= min_count), bigrams, START, bigram_counts, seen),
-        3: (complete, *trigrams, ending_counts, counts),
-    }
-    return _stacked(levels)
-
-
-def _rejoin_shard(min_count: int, kneser_ney: bool, records: np.ndarray) -> Columns:
+    yield _SPLIT, _chosen(~complete, *trigrams, ending_counts, counts)
+    yield _SPLIT, _chosen(~whole, bigrams, START, bigram_counts, seen)
+    yield from _piled(2, _chosen(whole & (seen >= min_count), bigrams, START, bigram_counts, seen))
+    yield from _piled(3, _chosen(complete, *trigrams, ending_counts, counts))
+
+
+def _rejoin_shard(min_count: int, kneser_ney: bool, records: np.ndarray) -> Piled:
     """Add up the parts of split bigrams, and give their trigrams the sums."""
     parts, triples = _by_length(records)
     bigrams, counts, _ = sum_runs(parts["key"], parts["count"])
     _, seen, _ = sum_runs(parts["key"], parts["seen"])
     words, occurrences, lefts = sum_runs(bigrams >> _ID_BITS, seen)
-    spectra = np.pad(_spectrum(counts), (10, 0))
-    trigrams = triples["key"], triples["third"]
     ending_counts = counts[np.searchsorted(bigrams, _endings(triples))]
-    levels = {
-        0: (spectra > 0, np.arange(len(spectra)), START, spectra, spectra),
-        1: (lefts > 0, words, START, lefts if kneser_ney else occurrences, 0),
-        2: (seen >= min_count, bigrams, START, counts, seen),
-        3: (triples["seen"] >= min_count, *trigrams, ending_counts, triples["seen"]),
-    }
-    return _stacked(levels)
-
-
-def _stacked(levels: dict[int, tuple[np.ndarray | int, ...]]) -> Columns:
-    """Rows of counts, from each level's mask of the wanted ones and its other columns."""
-    columns = {
-        name: np.concatenate(
-            [np.broadcast_to(part[place], len(part[0]))[part[0]] for part in levels.values()]
-        )
-        for place, name in enumerate(("key", "third", "count", "seen"), 1)
-    }
-    return columns | {"level": np.repeat([*levels], [part[0].sum() for part in levels.values()])}
+    trigrams = triples["key"], triples["third"], ending_counts, triples["seen"]
+    yield _WORD_SUMS, _chosen(lefts > 0, words, START, lefts if kneser_ney else occurrences, 0)
+    yield _TALLIES, _spectrum(2, counts)
+    yield from _piled(2, _chosen(seen >= min_count, bigrams, START, counts, seen))
+    yield from _piled(3, _chosen(triples["seen"] >= min_count, *trigrams))
+
+
+def _chosen(wanted: np.ndarray, *columns: np.ndarray | int) -> np.ndarray:
+    """Records of counts, from a mask of the wanted ones and their key, third, count and seen."""
+    at = np.flatnonzero(wanted)
+    fields = (np.broadcast_to(column, len(wanted))[at] for column in columns)
+    return make_records(_NGRAM, **dict(zip(("key", "third", "count", "seen"), fields)))
+
+
+def _piled(length: int, ngrams: np.ndarray) -> Piled:
+    """Fully counted n-grams of one length in their piles, and their tallies."""
+    common = np.maximum(*pair_words(ngrams["key"])) < WORD_MASK
+    occurrences = ngrams["seen"][common & (ngrams["third"] < WORD_MASK)]
+    seen, rows = np.unique(occurrences, return_counts=True)
+    yield _TALLIES, make_records(_NGRAM, key=seen, count=rows)
+    yield _COMMON[length], ngrams.compress(common)
+    yield _UNCOMMON[length], ngrams.compress(~common)
 
 
 def sum_runs(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

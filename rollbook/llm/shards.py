@@ -5,6 +5,7 @@ compressed block of records that are bound for one shard, and Spark gives each s
 Records are NumPy structured arrays whose field `shard` says where they go.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -20,15 +21,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import LOW_32, bounds_of, gathered, mix, runs, stable_order
-from rollbook.llm.steps import Batches, Columns, map_batches
+from rollbook.llm.steps import Batches, Columns, map_batches, settle
 from rollbook.llm.texts import Texts, text_slices
 
 RECORDS_PER_SHARD = 2**20
+RECORDS_PER_BATCH = RECORDS_PER_SHARD // 2
 # The fields that `deal_by_key` and `with_repeated_keys` need.
 KEYED = [("shard", "u4"), ("key", "u8"), ("count", "u4"), ("doc_id", "i8")]
 _FAN_OUT = 2048
+# About so many records are compressed before their blocks are handed to Spark.
+_PACKED_AT_ONCE = 50_000
 
 Producer = Callable[[Batches], Iterable[np.ndarray]]
+Piled = Iterator[tuple[str, np.ndarray]]
 
 
 class Feed(NamedTuple):
@@ -38,6 +43,65 @@ class Feed(NamedTuple):
     produce: Producer
     dtype: np.dtype
 
+    @classmethod
+    def of_columns(cls, rows: DataFrame, dtype: np.dtype) -> "Feed":
+        """A record for each row, with its columns in the fields of their names."""
+
+        def produce(batches: Batches) -> Iterator[np.ndarray]:
+            parts = (
+                make_records(dtype, **{name: batch[name].to_numpy() for name in batch.column_names})
+                for batch in batches
+            )
+            return gathered(parts, RECORDS_PER_BATCH)
+
+        return cls(rows, produce, dtype)
+
+    def addressed(self, shard: Callable[[np.ndarray], np.ndarray]) -> "Feed":
+        """The same records, bound for the shards that a function of them gives."""
+        produce = self.produce
+
+        def address(records: np.ndarray) -> np.ndarray:
+            records["shard"] = shard(records)
+            return records
+
+        return self._replace(produce=lambda batches: map(address, produce(batches)))
+
+    def to_rows(self, work: Callable[[np.ndarray], Columns], schema: str) -> DataFrame:
+        """The rows that `work` makes of each batch of records."""
+        produce = self.produce
+        return map_batches(self.rows, lambda batches: map(work, produce(batches)), schema)
+
+    def fields(self, schema: str) -> DataFrame:
+        """A row for each record, of the fields that the schema names."""
+        return self.to_rows(np.asarray, schema)
+
+
+@dataclass(frozen=True)
+class Piles:
+    """Named sets of records that wait in a table between two shuffles, still as blocks."""
+
+    blocks: DataFrame
+    dtype: np.dtype
+    sizes: Counter[str]
+
+    def __add__(self, other: "Piles") -> "Piles":
+        return Piles(self.blocks.union(other.blocks), self.dtype, self.sizes + other.sizes)
+
+    def feed(self, *names: str, dtype: np.dtype | None = None) -> Feed:
+        """The records of these piles. In another `dtype` they keep the fields that it has."""
+        held, wanted = self.dtype, self.dtype if dtype is None else dtype
+        kept = [name for name in held.names if name in wanted.names]
+
+        def converted(records: np.ndarray) -> np.ndarray:
+            return make_records(wanted, **{name: records[name] for name in kept})
+
+        def produce(batches: Batches) -> Iterator[np.ndarray]:
+            rows = (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
+            parts = (records for row in rows for records in _unpack([row], held))
+            return gathered(parts if wanted == held else map(converted, parts), RECORDS_PER_BATCH)
+
+        return Feed(self.blocks.where(F.col("pile").isin(*names)).select("block"), produce, wanted)
+
 
 def shard_count(spark: SparkSession, records: float, per_shard: int = RECORDS_PER_SHARD) -> int:
     """Enough shards to keep each of them small and every core busy."""
@@ -64,6 +128,25 @@ class Shards:
         dtype = self.dtype
         return map_batches(self.blocks, lambda batches: map(work, _unpack(batches, dtype)), schema)
 
+    def to_piles(
+        self,
+        work: Callable[[np.ndarray], Piled],
+        dtype: np.dtype,
+        keep: Callable[[DataFrame], DataFrame] = settle,
+    ) -> Piles:
+        """Have `keep` write the records that `work` makes of each shard's, by their pile's name."""
+        held = self.dtype
+
+        def piled(batches: Batches) -> Iterator[Columns]:
+            compressor = zstandard.ZstdCompressor(level=1)
+            for name, records in chain.from_iterable(map(work, _unpack(batches, held))):
+                for at in range(0, len(records), _PACKED_AT_ONCE):
+                    part = records[at : at + _PACKED_AT_ONCE]
+                    yield {"pile": [name], "size": [len(part)], "block": [_pack(part, compressor)]}
+
+        blocks = keep(map_batches(self.blocks, piled, "pile string, size long, block binary"))
+        return Piles(blocks, dtype, Counter(dict(blocks.groupBy("pile").sum("size").collect())))
+
     def redeal(
         self, work: Callable[[np.ndarray], np.ndarray], dtype: np.dtype, count: int
     ) -> "Shards":
@@ -141,15 +224,21 @@ def _addressed(feed: Feed, count: int, fan_out: int) -> DataFrame:
 def _blocks(
     rows: DataFrame, produce: Producer, route: Callable[[np.ndarray], np.ndarray] = np.asarray
 ) -> DataFrame:
+    def packed(records: np.ndarray) -> Iterator[Columns]:
+        compressor, targets = zstandard.ZstdCompressor(level=1), route(records["shard"])
+        order = stable_order(targets)
+        starts, _ = runs(targets[order])
+        targets, places = targets[order[starts]], np.split(order, starts[1:])
+        for first, count in zip(*runs(starts // _PACKED_AT_ONCE)):
+            parts = (records.take(at) for at in places[first : first + count])
+            yield {
+                "target": targets[first : first + count],
+                "block": [_pack(part, compressor) for part in parts],
+            }
+
     def blocks(batches: Batches) -> Iterator[Columns]:
-        compressor = zstandard.ZstdCompressor(level=1)
-        for records in produce(batches):
-            targets = route(records["shard"])
-            order = stable_order(targets)
-            starts, sizes = runs(targets[order])
-            parts = (records.take(order[at : at + size]) for at, size in zip(starts, sizes))
-            packed = [_pack(part, compressor) for part in parts]
-            yield {"target": targets[order[starts]], "block": packed}
+        # A loop's variable would hold each batch of records until the next one has been made.
+        return chain.from_iterable(map(packed, produce(batches)))
 
     return map_batches(rows, blocks, "target int, block binary")
 

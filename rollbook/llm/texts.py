@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import gram_hashes, owners, ranges, runs, span_hashes
+from rollbook.llm.arrays import bounds_of, gram_hashes, owners, ranges, runs, span_hashes
 from rollbook.llm.steps import Batches, Columns, prepare_workers
 
 _SLICE_BYTES = 2**19
@@ -161,3 +161,10 @@ def byte_strings(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
     offsets = bounds.astype(np.int64) * values.itemsize
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.view(np.uint8))]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def byte_values(column: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds and the values that `byte_strings` made a column of. A null has no values."""
+    column = column.fill_null(b"")
+    lengths = pc.binary_length(column).to_numpy() // np.dtype(dtype).itemsize
+    return bounds_of(lengths), np.frombuffer(b"".join(column.to_pylist()), dtype)

@@ -1,30 +1,35 @@
 """An id for every word that a corpus has often enough, however many such words there are.
 
 The commonest words are resident on every executor, and a pass over the texts reads all others as
-RARE. Those of them that have an id are stored in a table. A join restores it in excerpts, which
+RARE. Those of them that have an id are stored in a table. A lookup restores it in excerpts, which
 hold only the surroundings of such words, so that no text is shuffled.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rollbook.llm.arrays import SortedHashes, bounds_of, owners, ranges
-from rollbook.llm.shards import shard_count
-from rollbook.llm.steps import Batches, Columns, interim_steps, most_frequent, settle
-from rollbook.llm.texts import Texts, Words, byte_strings, lists, row_slices, text_function
+from rollbook.llm.arrays import SortedHashes, bounds_of, gathered, mix, ranges, runs
+from rollbook.llm.shards import RECORDS_PER_BATCH, Feed, look_up, make_records, shard_count
+from rollbook.llm.steps import Batches, Columns, interim_steps, map_batches, most_frequent, settle
+from rollbook.llm.texts import Texts, Words, byte_strings, byte_values, row_slices, text_slices
 
 START, END, RARE = 0, 1, 2
 # Three resident ids fit in one number. No word has the id WORD_MASK, and stored ones lie above it.
 WORD_BITS = 21
 WORD_MASK = 2**WORD_BITS - 1
 
+_WORD = np.dtype([("shard", "u4"), ("id", "i4"), ("word", "i8"), ("gain", "i4")])
+_ASKED = np.dtype([("shard", "u4"), ("place", "i4"), ("number", "i8"), ("word", "i8")])
+_FOUND = np.dtype([*_ASKED.descr[:-1], ("id", "i4"), ("gain", "i4")])
+
 Splitter = Callable[[Texts], Words]
 
 
@@ -96,35 +101,89 @@ def cut_excerpts(
 ) -> DataFrame:
     """Replace each text by the packed 32-bit `ids` within two places of a RARE, if it has any.
 
-    `found` lists the text's stored words: their `place` among its RARE ones, and their columns of
-    `stored_words`. It is null if there are none.
+    `stored_words` has word, id and perhaps gain. `found` packs the true ids of the text's RARE
+    words, up to the last stored one, and `gain` sums up theirs. Both are null if none is stored.
     """
-
-    def cut(texts: Texts) -> Columns:
-        words = split(texts)
-        ids, bounds = vocabulary.value.framed_ids(words, closed=True)
-        near = np.flatnonzero(any_of_three(any_of_three(np.pad(ids == RARE, 2))))
-        asked = np.flatnonzero(ids[ids >= RARE] == RARE)
-        hashes = words.hashes[asked].view(np.int64)
-        return {
-            "ids": byte_strings(np.searchsorted(near, bounds), ids[near].astype(np.int32)),
-            "asked": lists(np.searchsorted(asked, words.bounds), hashes),
-        }
-
-    excerpt = text_function(cut, "ids binary, asked array<long>")
-    number = F.monotonically_increasing_id().alias("number")
-    rows = docs.withColumn("text", excerpt("text"))
-    entry = F.struct("place", *stored_words.drop("word").columns)
+    others = docs.drop("text").schema
+
+    def cut(batches: Batches) -> Iterator[Columns]:
+        for texts, rows in text_slices(batches):
+            words = split(texts)
+            ids, bounds = vocabulary.value.framed_ids(words, closed=True)
+            near = np.flatnonzero(any_of_three(any_of_three(np.pad(ids == RARE, 2))))
+            asked = np.flatnonzero(ids[ids >= RARE] == RARE)
+            asked_bounds = np.searchsorted(asked, words.bounds)
+            yield {name: rows[name] for name in others.names} | {
+                "ids": byte_strings(np.searchsorted(near, bounds), ids[near].astype(np.int32)),
+                "asked": byte_strings(asked_bounds, words.hashes[asked]),
+                "n_asked": np.diff(asked_bounds),
+            }
+
+    schema = StructType([*others, *StructType.fromDDL("ids binary, asked binary, n_asked long")])
+    rows = map_batches(docs, cut, schema).where("n_asked > 0")
+    if not (stored := vocabulary.value.stored_words):
+        nothing = "binary(NULL) AS found", "bigint(NULL) AS gain"
+        return settle(rows.selectExpr(*others.names, "ids", *nothing))
     with interim_steps(docs.sparkSession) as keep:
-        excerpts = settle(rows.select(*docs.drop("text").columns, "text.*", number))
-        found = settle(
-            excerpts.select("number", F.posexplode("asked").alias("place", "word"))
-            .join(stored_words.hint("merge"), "word")
-            .groupBy("number")
-            .agg(F.collect_list(entry).alias("found"))
+        excerpts = settle(rows.withColumn("number", F.monotonically_increasing_id()))
+        found = settle(_find_words(excerpts, stored_words, stored))
+        filled = excerpts.join(found.hint("merge"), "number", "left")
+        return keep(filled.select(*others.names, "ids", "found", "gain"))
+
+
+def _find_words(excerpts: DataFrame, stored_words: DataFrame, stored: int) -> DataFrame:
+    """The number, `found` and `gain` of every excerpt that has asked for a stored word."""
+    asked = excerpts.agg(F.sum("n_asked")).first()[0] or 0
+    shards = shard_count(excerpts.sparkSession, max(asked, stored))
+
+    def requests(batches: Batches) -> Iterator[np.ndarray]:
+        slices = (batch[rows] for batch in batches for rows in row_slices(batch["asked"]))
+        return gathered(map(_word_requests, slices), RECORDS_PER_BATCH)
+
+    def shard(records: np.ndarray) -> np.ndarray:
+        return mix(records["word"]) % shards
+
+    table = Feed.of_columns(stored_words, _WORD).addressed(shard)
+    asking = Feed(excerpts.select("number", "asked"), requests, _ASKED).addressed(shard)
+    answers = look_up(table, asking, partial(_answer_words, shards), _FOUND, shards)
+    return answers.to_rows(_found_by_excerpt, "number long, found binary, gain long")
+
+
+def _word_requests(excerpts: pa.RecordBatch) -> np.ndarray:
+    bounds, words = byte_values(excerpts["asked"], np.int64)
+    counts = np.diff(bounds)
+    numbers = np.repeat(excerpts["number"].to_numpy(), counts)
+    return make_records(_ASKED, word=words, number=numbers, place=ranges(0, counts))
+
+
+def _answer_words(
+    shards: int, stored: np.ndarray, asked: Iterator[np.ndarray]
+) -> Iterator[np.ndarray]:
+    index = SortedHashes(stored["word"])
+    for requests in asked:
+        at = index.find(requests["word"])
+        requests, words = requests.compress(at >= 0), stored.take(at[at >= 0])
+        yield make_records(
+            _FOUND,
+            shard=mix(requests["number"]) % shards,
+            place=requests["place"],
+            number=requests["number"],
+            id=words["id"],
+            gain=words["gain"],
         )
-        filled = excerpts.drop("asked").where("length(ids) > 0")
-        return keep(filled.join(found.hint("merge"), "number", "left").drop("number"))
+
+
+def _found_by_excerpt(answers: np.ndarray) -> Columns:
+    answers = answers.take(np.argsort(answers["number"], stable=True))
+    starts, sizes = runs(answers["number"])
+    bounds = bounds_of(np.maximum.reduceat(answers["place"], starts) + 1)
+    ids = np.full(bounds[-1], RARE, np.int32)
+    ids[np.repeat(bounds[:-1], sizes) + answers["place"]] = answers["id"]
+    return {
+        "number": answers["number"][starts],
+        "found": byte_strings(bounds, ids),
+        "gain": np.add.reduceat(answers["gain"], starts, dtype=np.int64),
+    }
 
 
 def excerpt_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -136,12 +195,9 @@ class Excerpts:
     """A batch of `cut_excerpts`: its ids as they were `read`, and with the stored ones restored."""
 
     def __init__(self, batch: pa.RecordBatch):
-        self.read = np.frombuffer(b"".join(batch["ids"].to_pylist()), np.int32).astype(np.int64)
-        self.bounds = bounds_of(pc.binary_length(batch["ids"]).to_numpy() // 4)
-        self.found = batch["found"].flatten()
-        self.found_bounds = bounds_of(batch["found"].value_lengths().fill_null(0).to_numpy())
-        asked = np.flatnonzero(self.read == RARE)
-        earlier = np.searchsorted(asked, self.bounds)[owners(np.diff(self.found_bounds))]
-        places, ids = (self.found.field(name).to_numpy() for name in ("place", "id"))
-        self.ids = self.read.copy()
-        self.ids[asked[earlier + places]] = ids
+        self.bounds, read = byte_values(batch["ids"], np.int32)
+        found_bounds, found = byte_values(batch["found"], np.int32)
+        asked = np.flatnonzero(read == RARE)
+        earlier = np.searchsorted(asked, self.bounds[:-1])
+        self.read, self.ids = read.astype(np.int64), read.astype(np.int64)
+        self.ids[asked[ranges(earlier, np.diff(found_bounds))]] = found

@@ -1,14 +1,17 @@
 """The helpers that all corpus operators rest on."""
 
 import pickle
+import weakref
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
 
-from rollbook.llm.arrays import InvertedIndex, SortedHashes, mix, sliding_min
+from rollbook.llm.arrays import HashSet, InvertedIndex, SortedHashes, gathered, mix, sliding_min
 from rollbook.llm.shards import (
     KEYED,
     Feed,
@@ -18,7 +21,7 @@ from rollbook.llm.shards import (
     make_records,
     with_repeated_keys,
 )
-from rollbook.llm.steps import most_frequent
+from rollbook.llm.steps import interim_steps, most_frequent, share
 from rollbook.llm.texts import Texts
 from tests.llm.corpus import ODD_TEXTS, documents, words_of
 
@@ -54,6 +57,64 @@ def test_lookups_find_exactly_the_stored_keys():
     assert sliding_min(keys[:99], 27).tolist() == [min(keys[i : i + 27]) for i in range(73)]
 
 
+def test_a_set_has_the_keys_of_all_its_parts():
+    keys = np.random.default_rng(0).permutation(300_000)
+    found = HashSet(keys[:150_000], keys[:0], keys[150_000:200_000]).has(keys)
+    assert found.tolist() == [True] * 200_000 + [False] * 100_000
+
+
+def test_a_worker_lets_go_of_a_batch_before_it_gathers_the_next(spark):
+    dtype = np.dtype([("shard", "u4"), ("alive", "i8")])
+
+    def produce(batches):
+        earlier = []
+
+        def watched(records):
+            earlier.append(weakref.ref(records))
+            return records
+
+        rows = (row for batch in batches for row in batch["id"])
+        parts = (make_records(dtype, alive=[sum(r() is not None for r in earlier)]) for _ in rows)
+        return map(watched, gathered(parts, 2))
+
+    shards = deal(spark.range(6, numPartitions=1), produce, dtype, 1)
+    rows = shards.to_rows(lambda held: {"alive": held["alive"].tolist()}, "alive long").collect()
+    assert [row.alive for row in rows] == [0] * 6
+
+
+def test_piles_give_back_their_own_records_from_few_rows(spark):
+    dtype = np.dtype([("shard", "u4"), ("id", "i8")])
+    feed = Feed.of_columns(spark.range(400_000), dtype).addressed(lambda held: held["id"] % 2)
+
+    def sort_out(records):
+        yield "low", records[records["id"] < 5]
+        yield "high", records[records["id"] >= 5]
+        yield "none", records[:0]
+
+    piles = deal(*feed, 2).to_piles(sort_out, dtype)
+    assert piles.sizes == {"low": 5, "high": 399_995} and piles.blocks.count() <= 10
+    high = piles.feed("high", "none").fields("id long").toArrow()["id"]
+    assert sorted(high.to_pylist()) == list(range(5, 400_000))
+    wider = piles.feed("low", dtype=np.dtype([("id", "i8"), ("more", "i4")]))
+    assert sorted(wider.fields("id long, more int").collect()) == [(n, 0) for n in range(5)]
+
+
+def test_a_broadcast_ends_with_its_own_block_of_interim_steps(spark):
+    def read(shared):
+        return spark.sparkContext.parallelize([0], 1).map(lambda _: shared.value).collect()
+
+    with interim_steps(spark):
+        with interim_steps(spark):
+            inner = share(spark, "inner")
+        outer = share(spark, "outer")
+        with pytest.raises(Py4JJavaError, match="destroyed"):
+            read(inner)
+        assert read(outer) == ["outer"]
+    with pytest.raises(Py4JJavaError, match="destroyed"):
+        read(outer)
+    assert read(share(spark, "lasting")) == ["lasting"]
+
+
 def test_relayed_records_reach_their_shards(spark):
     dtype = np.dtype([("shard", "u4"), ("value", "i8")])
 

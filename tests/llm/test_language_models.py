@@ -240,4 +240,7 @@ def test_scoring_leaves_no_counts_or_excerpts_behind(spark, tmp_path):
     assert len(score_texts(docs, model).collect()) == 60
     left = {name for file in tmp_path.rglob("*.parquet") for name in pq.read_schema(file).names}
     assert "log_backoff" in left and not {"seen", "ids", "found"} & left
+    tables = (pq.read_table(file).to_pydict() for file in tmp_path.rglob("*.parquet"))
+    piles = {pile for table in tables for pile in table.get("pile", ())}
+    assert piles == {"resident", "in texts", "in excerpts"}
     assert (tmp_path / "notes.txt").exists()
